@@ -63,7 +63,7 @@ class Recurrences:
         runs = _Runs(starts, len(prices), before["unpriced_bars"])
         after = {"price": prices, "unpriced_bars": runs.rows_since(~np.isnan(prices))}
         for span in self.spans:
-            after[f"ema_{span}"] = runs.average(prices, before[f"ema_{span}"], span)
+            after[f"ema_{span}"] = runs.average(prices, before[f"ema_{span}"], span, gaps_age=True)
         if self.signal:
             line = after[f"ema_{MACD_FAST}"] - after[f"ema_{MACD_SLOW}"]
             after["signal_line"] = runs.average(line, before["signal_line"], MACD_SIGNAL)
@@ -89,11 +89,18 @@ class _Runs:
         self._row_slots = np.arange(size) + np.repeat(shifts, lengths)
         self._labels = np.repeat(np.arange(len(starts)), lengths + leads)
 
-    def average(self, values: np.ndarray, seeds: np.ndarray, span: int) -> np.ndarray:
-        """Each series' exponential average of ``values``."""
+    def average(
+        self, values: np.ndarray, seeds: np.ndarray, span: int, gaps_age: bool = False
+    ) -> np.ndarray:
+        """Each series' exponential average of ``values``.
+
+        Only an average of the price itself waits, and ages, over missing prices. The others have
+        already advanced on those rows.
+        """
         slots = pd.Series(self._lay_out(values, seeds))
         series = slots.groupby(self._labels, sort=False) if len(seeds) > 1 else slots
-        return series.ewm(span=span, adjust=False).mean().to_numpy()[self._row_slots]
+        averages = series.ewm(span=span, adjust=False, ignore_na=not gaps_age).mean()
+        return averages.to_numpy()[self._row_slots]
 
     def rows_since(self, marked: np.ndarray) -> np.ndarray:
         """How many rows back each series' latest marked row lies."""

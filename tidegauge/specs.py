@@ -2,7 +2,7 @@
 
 The statements lie in the ``sql`` folder beside the jobs, one file per result, and read the input
 tables under their own names. The tests hold the jobs to them. A file builds on others by naming
-them in a ``-- uses:`` line.
+them in a ``-- uses:`` line, where ``a as b`` lets ``a`` stand in for ``b`` from there on.
 """
 
 from __future__ import annotations
@@ -26,8 +26,11 @@ def spec_sql(name: str) -> str:
 
     def include(part: str) -> None:
         for line in _USES.findall(statements[part]):
-            for used in line.split(", "):
+            for item in line.split(", "):
+                used, _, role = item.partition(" as ")
                 include(used)
+                if role:
+                    needed[role] = f"{role} AS (SELECT * FROM {used})"
         needed.setdefault(part, f"{part} AS MATERIALIZED (\n{statements[part]})")
 
     include(name)

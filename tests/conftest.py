@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 
 import pytest
 
+from tests.awkward import awkward_tables
+from tests.building import write_inputs
 from tidegauge.session import build_session
 
 
@@ -33,3 +36,37 @@ def sample() -> str:
 def tiny_sample() -> str:
     """The folder of sample tables with a handful of series."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> str:
+    """A folder of small tables that are full of odd rows."""
+    return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> str:
+    """A folder of tables without rows."""
+    return write_inputs(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def output(tmp_path) -> str:
+    """A new folder for a job's tables."""
+    return str(tmp_path / "output")
+
+
+@pytest.fixture
+def setting(spark):
+    """Changes a Spark setting for the length of a block."""
+
+    @contextmanager
+    def changed(key: str, value: object):
+        before = spark.conf.get(key)
+        spark.conf.set(key, str(value))
+        try:
+            yield
+        finally:
+            spark.conf.set(key, before)
+
+    return changed

@@ -1,0 +1,51 @@
+"""Quote-by-quote indicators give the same values however their series are cut."""
+
+import random
+from datetime import timedelta
+
+import pytest
+
+from tests import by_hand
+from tests.awkward import walk
+from tests.building import column, frame, source_of, utc
+from tests.comparing import assert_same_rows, sql_result
+from tidegauge.operators.blocks import TimeBlocks
+from tidegauge.plans.quotes import tick_band_breakouts, tick_macd, tick_rsi
+
+
+def quotes(series, prices, start="2025-09-01", step=timedelta(seconds=1)):
+    return [
+        {"point_id": number, "series": series, "ts": utc(start) + number * step, "price": price}
+        for number, price in enumerate(prices)
+    ]
+
+
+@pytest.mark.parametrize("job", [tick_macd, tick_rsi, tick_band_breakouts])
+@pytest.mark.parametrize(("folder", "block_rows"), [("awkward", 1), ("awkward", 7), ("sample", 200)])
+def test_cut_series_equal_whole_ones(spark, request, job, folder, block_rows):
+    source = request.getfixturevalue(folder)
+    assert_same_rows(job(spark, source, block_rows), sql_result(job.__name__, source))
+
+
+def test_a_burst_of_one_series_is_cut_evenly(spark):
+    burst = quotes("btc", [1.0] * 20_000, step=timedelta(microseconds=1))
+    trickle = quotes("btc", [1.0] * 200, "1970-01-01", timedelta(days=100)) + quotes("eth", [1.0] * 20)
+    points = frame(spark, "price_points", burst + trickle)
+    sizes = TimeBlocks.measure(points, 1_000).assign(points).groupBy("series", "block").count()
+    assert max(row["count"] for row in sizes.collect()) < 2_000
+    assert sizes.where("series = 'eth'").count() == 1
+
+
+def test_a_spike_is_remembered_across_many_blocks(spark):
+    prices = walk(random.Random(5), 3_000, 1e-6)
+    prices[10] = 1e9
+    rows = tick_macd(spark, source_of(spark, price_points=quotes("aaa", prices)), block_rows=100)
+    assert column(rows, "ema_200", "ts") == pytest.approx(by_hand.ema(prices, 200), rel=1e-10, abs=0)
+
+
+@pytest.mark.parametrize("block_rows", [None, 1_500])
+def test_rsi_outlasts_any_standstill(spark, block_rows):
+    source = source_of(spark, price_points=quotes("aaa", [1.0, 4.0] + [3.0] * 9_000 + [2.0]))
+    first, second, *still, last = column(tick_rsi(spark, source, block_rows), "rsi_14", "ts")
+    assert (first, second, last) == pytest.approx((None, 100, 0))
+    assert still == pytest.approx([by_hand.rsi([1, 4, 3])[-1]] * 9_000)

@@ -39,22 +39,24 @@ def align_metrics(charts: DataFrame, measures: Sequence[str] = PRICE_MEASURES) -
     response's row, so the points are not shuffled. Where an array repeats a millisecond, its last
     non-null value counts.
     """
-    arrays = {measure: f"body.{ARRAYS[measure]}" for measure in measures}
-    shared, *others = (f"transform({pairs}, p -> p[0])" for pairs in arrays.values())
+    arrays = {measure: ARRAYS[measure] for measure in measures}
+    shared, *others = (f"transform(body.{name}, p -> p[0])" for name in arrays.values())
     for instants in others:
         shared = f"array_intersect({shared}, {instants})"
     # Each array's milliseconds back to front, blanked where the value is null.
     indexes = ", ".join(
-        f"reverse(transform({pairs}, p -> IF(p[1] IS NULL, NULL, p[0]))) AS {measure}"
-        for measure, pairs in arrays.items()
+        f"reverse(transform(body.{name}, p -> IF(p[1] IS NULL, NULL, p[0]))) AS {name}"
+        for name in arrays.values()
     )
-    values = ", ".join(
-        f"get({pairs}, size({pairs}) - int(array_position(index.{measure}, ms)))[1] AS {measure}"
-        for measure, pairs in arrays.items()
+    # A response holds a year of points, and scanning so few beats building a map of them.
+    values = (
+        f"get(body.{name}, size({name}) - int(array_position({name}, ms)))[1] AS {measure}"
+        for measure, name in arrays.items()
     )
-    points = f"transform({shared}, ms -> struct(bigint(ms) AS ts_ms, {values}))"
-    return charts.selectExpr(
-        "payload_id", "series", f"inline(transform(array(struct({indexes})), index -> {points})[0])"
+    return (
+        charts.selectExpr("*", f"inline(array(struct({shared} AS shared, {indexes})))")
+        .selectExpr("*", "explode(shared) AS ms")
+        .selectExpr("payload_id", "series", "bigint(ms) AS ts_ms", *values)
     )
 
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions.documents import parse_object
 from tidegauge.session import cached
-from tidegauge.sources.inputs import spread
 from tidegauge.sources.schema import Table
 from tidegauge.sources.tables import rejects_of
 
@@ -45,7 +44,7 @@ def screen(responses: DataFrame, feed: Feed) -> DataFrame:
     }
     cases = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in flaws.items())
     # Filters cannot pass below a generator, where each of them would parse the body again.
-    parsed = spread(responses, "payload_id").withColumn("body", F.explode(bodies))
+    parsed = responses.withColumn("body", F.explode(bodies))
     return parsed.withColumn("reason", F.expr(f"CASE {cases} END")).drop("payload")
 
 

@@ -29,7 +29,7 @@ def with_market_caps(
             )
         )
     )
-    return rows.join(F.broadcast(caps), day, "left")
+    return rows.join(F.broadcast(caps), day, "left").select(*rows.columns, *series)
 
 
 def with_latest_readings(
@@ -51,7 +51,7 @@ def with_latest_readings(
         .groupBy(F.expr("day + age AS close_date"))
         .agg(*(F.expr(f"max(IF(name = '{name}', value, NULL)) AS {name}") for name in readings))
     )
-    return rows.join(F.broadcast(calendar), "close_date", "left")
+    return rows.join(F.broadcast(calendar), "close_date", "left").select(*rows.columns, *readings)
 
 
 def _changes(name: str, reading: DataFrame, start: date, end: date) -> DataFrame:

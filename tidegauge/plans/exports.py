@@ -14,7 +14,7 @@ from tidegauge.plans.indicators import INDICATOR_TABLES, write_indicator_tables
 from tidegauge.plans.reading import closed_bars
 from tidegauge.session import cached
 from tidegauge.sources import tables
-from tidegauge.sources.inputs import Source, read_input, spread
+from tidegauge.sources.inputs import Source, read_input
 from tidegauge.sources.outputs import Output, open_csv_store, open_store
 from tidegauge.sources.store import Store
 
@@ -74,4 +74,4 @@ def chart_rows(store: Store, period: int = CHART_PERIOD) -> DataFrame:
 
 
 def _screened_lines(spark: SparkSession, source: Source) -> DataFrame:
-    return price_files.screen_lines(spread(read_input(spark, source, "price_exports"), "file_id"))
+    return price_files.screen_lines(read_input(spark, source, "price_exports"))

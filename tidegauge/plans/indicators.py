@@ -10,8 +10,9 @@ from tidegauge.defaults import AS_OF
 from tidegauge.operators import resample
 from tidegauge.operators.changes import with_price_change
 from tidegauge.operators.indicators import BANDS, EMA, RSI, SMA, macd_of_averages, with_indicators
-from tidegauge.operators.panel import join_panel
-from tidegauge.operators.rolling import RollingMean, with_rolling
+from tidegauge.operators.panel import compute_panel, join_panel
+from tidegauge.operators.ranking import last_n_rows
+from tidegauge.operators.rolling import RollingMean, RollingStd, with_rolling
 from tidegauge.plans.reading import bar_closes, closed_bars
 from tidegauge.session import cached, side_by_side
 from tidegauge.sources import tables
@@ -77,6 +78,20 @@ def indicator_panel(
     return join_panel(prices, map(store.read, INDICATOR_TABLES), as_of)
 
 
+def latest_indicators(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
+    """Give each series' latest panel row: the unrounded numbers behind its report."""
+    panel = compute_panel(closed_bars(spark, source, as_of), as_of)
+    return last_n_rows(panel, 1).select(*tables.INDICATORS.columns)
+
+
+def rolling_moments(
+    spark: SparkSession, source: Source, as_of: date = AS_OF, length: int = 200
+) -> DataFrame:
+    """Give the mean and sample standard deviation of any number of bars, none of them unpriced."""
+    moments = {"rolling_mean": RollingMean(length), "rolling_std": RollingStd(length)}
+    return with_rolling(closed_bars(spark, source, as_of), "price", moments)
+
+
 def price_change(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Give each bar's change from the previous one, split into gain and loss."""
     return with_price_change(closed_bars(spark, source, as_of)).drop("price")

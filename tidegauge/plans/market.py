@@ -157,5 +157,4 @@ def market_context_panel(spark: SparkSession, source: Source, as_of: date = AS_O
             "status_timestamp", _OTHERS_DOMINANCE, "payload_id"
         ),
     }
-    beside = with_latest_readings(lookback_window(panel, as_of), market_wide, *lookback_range(as_of))
-    return beside.select(*panel.columns, *market_wide)
+    return with_latest_readings(lookback_window(panel, as_of), market_wide, *lookback_range(as_of))

@@ -10,15 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.defaults import AS_OF
-from tidegauge.feeds import charts
+from tidegauge.feeds import charts, observations, snapshots
 from tidegauge.feeds.bars import downloaded_closes
-from tidegauge.feeds.responses import usable
+from tidegauge.feeds.responses import rejected, screen, usable
 from tidegauge.functions.dates import utc_date
 from tidegauge.functions.documents import leaf_fields, parse_object
 from tidegauge.functions.numbers import percent_change
 from tidegauge.operators.runs import unpriced_stretches, value_runs
 from tidegauge.plans.reading import closed_bars
-from tidegauge.sources.inputs import Source, read_input, spread
+from tidegauge.sources.inputs import Source, read_input
+
+FEEDS = {
+    "chart": charts.MARKET_CHART,
+    "metric": observations.ASSET_METRIC,
+    "sentiment": observations.SENTIMENT_INDEX,
+    "macro": observations.MACRO_SERIES,
+    "snapshot": snapshots.GLOBAL_METRICS,
+}
 
 # The top-level fields that each feed's responses need.
 NEEDED_FIELDS = {
@@ -62,6 +70,17 @@ def _classified(responses: DataFrame, feed: str, fields: Sequence[str]) -> DataF
     )
 
 
+def rejected_responses(spark: SparkSession, source: Source) -> DataFrame:
+    """List the responses of all five feeds that a load would reject, and why, without loading."""
+    rejects = (
+        rejected(screen(read_input(spark, source, f"{name}_payloads"), feed)).selectExpr(
+            f"'{name}' AS feed", "*"
+        )
+        for name, feed in FEEDS.items()
+    )
+    return reduce(DataFrame.unionByName, rejects)
+
+
 def flatten_snapshot_fields(spark: SparkSession, source: Source) -> DataFrame:
     """List every field that snapshot responses have had, to show when the feed's schema drifts."""
     answered = read_input(spark, source, "snapshot_payloads").where("http_status = 200")

@@ -144,10 +144,14 @@ def run_jobs(jobs: Sequence[Job], store: Store, as_of: date, resume: bool = Fals
     def settle(job: Job) -> Outcome:
         inputs = {name: futures[name].result().version for name in job.after}
         record = Record(store.spark, f"{store.root}/_runs/{as_of}/{job.name}")
-        saved = record.read() if resume else None
-        if saved and saved["status"] == "done" and saved["inputs"] == inputs and store.exists(job.table):
+        saved = record.read()
+        is_current = saved and saved["status"] == "done" and saved["inputs"] == inputs
+        if resume and is_current and store.exists(job.table):
             log.info("%s: skipped, its table is current", job.name)
             return replace(Outcome(**saved), status="skipped", seconds=0.0)
+        if saved:
+            # From here on the saved outcome may no longer describe the table.
+            record.write(None)
         outcome = replace(_attempt(job, store), inputs=inputs)
         record.write(asdict(outcome))
         return outcome

@@ -1,6 +1,6 @@
 -- The price table, with NaN as null.
 SELECT series, close_date,
-       if(isnan(price), NULL, price) AS price,
-       if(isnan(market_cap), NULL, market_cap) AS market_cap,
-       if(isnan(total_volume), NULL, total_volume) AS total_volume
+       if(isfinite(price), price, NULL) AS price,
+       if(isfinite(market_cap), market_cap, NULL) AS market_cap,
+       if(isfinite(total_volume), total_volume, NULL) AS total_volume
 FROM daily_prices

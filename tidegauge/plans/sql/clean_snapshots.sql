@@ -1,3 +1,3 @@
 -- The snapshot log, with NaN as null.
-SELECT payload_id, status_timestamp, if(isnan(COLUMNS('^data_.*')), NULL, COLUMNS('^data_.*')) AS "\0"
+SELECT payload_id, status_timestamp, if(isfinite(COLUMNS('^data_.*')), COLUMNS('^data_.*'), NULL) AS "\0"
 FROM market_snapshots

@@ -1,7 +1,7 @@
 -- Correlation and beta against the broad index over 30 pairs of returns.
 -- uses: bars
 WITH levels AS (
-    SELECT bar_date AS close_date, arg_max_null(if(isnan(close_price), NULL, close_price), download_id) AS level
+    SELECT bar_date AS close_date, arg_max_null(if(isfinite(close_price), close_price, NULL), download_id) AS level
     FROM quote_bars
     WHERE series = 'idx-broad'
     GROUP BY bar_date

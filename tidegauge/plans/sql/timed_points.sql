@@ -1,7 +1,7 @@
 -- The quotes that have a time, with NaN as null.
 SELECT point_id, series, ts, received_at, timezone('UTC', ts)::DATE AS day,
-       if(isnan(price), NULL, price) AS price,
-       if(isnan(market_cap), NULL, market_cap) AS market_cap,
-       if(isnan(total_volume), NULL, total_volume) AS total_volume
+       if(isfinite(price), price, NULL) AS price,
+       if(isfinite(market_cap), market_cap, NULL) AS market_cap,
+       if(isfinite(total_volume), total_volume, NULL) AS total_volume
 FROM price_points
 WHERE ts IS NOT NULL

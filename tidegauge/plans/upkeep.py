@@ -91,7 +91,11 @@ def rebuild_corrected_indicators(
 
     history = bars.join(since, "series", "left_semi").join(corrections, _BAR, "full")
     corrected = history.selectExpr(*_BAR, "coalesce(corrected, price) AS price")
-    warehouse.merge(INDICATORS, affected(with_indicators(corrected)))
+    rebuilt = with_indicators(corrected)
+    warehouse.merge(INDICATORS, affected(rebuilt))
+    if warehouse.exists(INDICATOR_STATE):
+        # Later extensions must go on from the corrected history too.
+        warehouse.merge(INDICATOR_STATE, advance_state(rebuilt, None))
     return affected(closed_days(warehouse.read(INDICATORS), as_of))
 
 
@@ -104,16 +108,18 @@ def extend_indicators(
 ) -> DataFrame:
     """Extend the stored indicators by newly closed days, and return their rows from ``since`` on.
 
-    Only prices from ``since`` on are read, by default from the first of the month of the last
-    closed day. An output without saved state first gets one run over all earlier bars.
+    ``since`` defaults to the first of the month of the last closed day. Earlier prices are read
+    only as far as no run has covered them, so a new output first gets one run over all of those.
     """
     since = since or (as_of - timedelta(1)).replace(day=1)
     warehouse = open_warehouse(spark, output)
     bars = closed_bars(spark, source, as_of)
-    if not warehouse.exists(INDICATOR_STATE):
-        append_indicators(closed_days(bars, since), warehouse)
-    append_indicators(history_range(bars, "close_date", since, as_of), warehouse)
-    return warehouse.read_since(INDICATORS, since)
+    covered = warehouse.bookmark(INDICATOR_STATE, "covered")
+    for start, end in ((covered.day, min(since, as_of)), (since, as_of)):
+        if start < end:
+            append_indicators(history_range(bars, "close_date", start, end - timedelta(1)), warehouse)
+            covered.advance(end)
+    return closed_days(warehouse.read_since(INDICATORS, since), as_of)
 
 
 def append_indicators(bars: DataFrame, warehouse: Warehouse) -> None:

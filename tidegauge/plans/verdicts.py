@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tidegauge.defaults import AS_OF, REPORT_TIME
 from tidegauge.operators.report import family_rows, report_text, summary
 from tidegauge.operators.runs import value_runs
-from tidegauge.operators.signals import VERDICT_COLUMNS, score, score_latest
+from tidegauge.operators.signals import FAMILIES, VERDICT_COLUMNS, score, score_latest
 from tidegauge.plans.ingest import ingest_market_chart
 from tidegauge.plans.reading import voting_panel
 from tidegauge.session import cached
@@ -72,9 +72,16 @@ def feed_to_sentiment(
     return overall_sentiment(spark, loaded, as_of).drop("summary")
 
 
+def vote_tally(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
+    """Show the six signals of every panel day side by side with their tally, to explain a verdict."""
+    signals = (family.column for family in FAMILIES)
+    scored = score(voting_panel(spark, source, as_of))
+    return scored.select("series", "close_date", *signals, *VERDICT_COLUMNS)
+
+
 def sentiment_history(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Score every day of the panel, not only the latest, to give each verdict over time."""
-    return score(voting_panel(spark, source, as_of)).select("series", "close_date", *VERDICT_COLUMNS)
+    return vote_tally(spark, source, as_of).select("series", "close_date", *VERDICT_COLUMNS)
 
 
 def sentiment_spells(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:

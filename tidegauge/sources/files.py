@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from datetime import date
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -10,7 +11,10 @@ from pyspark.sql import SparkSession
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    # The local file system keeps checksums in a second file, which a stop could leave out of step.
+    is_local = file_system.getUri().getScheme() == "file"
+    return (file_system.getRawFileSystem() if is_local else file_system), location
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -60,3 +64,17 @@ class Record:
             return None
         finally:
             stream.close()
+
+
+class Bookmark:
+    """The first day that a job has not dealt with yet. It only ever moves forward."""
+
+    def __init__(self, record: Record) -> None:
+        self._record = record
+        self.day = date.fromisoformat(record.read() or date.min.isoformat())
+
+    def advance(self, day: date) -> None:
+        """Note that all days before ``day`` are dealt with."""
+        if day > self.day:
+            self._record.write(day)
+            self.day = day

@@ -62,6 +62,9 @@ INPUT_SCHEMAS: dict[str, dict[str, str]] = {
     "snapshot_payloads": _RESPONSE,
 }
 
+# The columns that hold a whole document, and the id that goes with each.
+_DOCUMENT_IDS = {"payload": "payload_id", "csv_text": "file_id"}
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -98,7 +101,8 @@ def read_input(spark: SparkSession, source: Source, name: str) -> DataFrame:
     inputs = Inputs.of(source)
     if name in inputs.readers:
         return _declared(inputs.readers[name](), name)
-    return _declared(spark.read.schema(input_ddl(name)).parquet(inputs.path(name)), name)
+    rows = spark.read.schema(input_ddl(name)).parquet(inputs.path(name))
+    return _declared(spread_documents(rows), name)
 
 
 def stream_input(
@@ -123,16 +127,15 @@ def input_ddl(name: str) -> str:
     return ", ".join(f"{column} {kind}" for column, kind in INPUT_SCHEMAS[name].items())
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of ``rows`` when the scan alone would leave some idle.
+def spread_documents(scan: DataFrame) -> DataFrame:
+    """Give every core a share of a table of documents when its scan would leave some idle.
 
     Documents compress so well that a file too small to split can take long to parse. Large
-    inputs already have enough splits and are not shuffled.
+    inputs have enough splits already, and are not shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
-        return rows
-    return rows.repartition(cores, key)
+    ids = [_DOCUMENT_IDS[name] for name in scan.columns if name in _DOCUMENT_IDS]
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, *ids) if ids and scan.rdd.getNumPartitions() < cores else scan
 
 
 def _declared(rows: DataFrame, name: str) -> DataFrame:

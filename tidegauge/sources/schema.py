@@ -55,5 +55,9 @@ class Table:
         missing = [name for name in self.columns if name not in present]
         if missing:
             raise SchemaError(f"Rows for table {self.name} lack: {', '.join(missing)}")
-        casts = (f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.fields)
-        return rows.selectExpr(*casts).to(self.schema)
+        return rows.select(*map(_as_declared, self.fields))
+
+
+def _as_declared(field: StructField) -> Column:
+    typed = F.expr(f"CAST({field.name} AS {field.dataType.simpleString()})")
+    return typed.alias(field.name, metadata=field.metadata)

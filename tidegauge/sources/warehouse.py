@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType
 
 from tidegauge.session import cached
-from tidegauge.sources.files import Record
+from tidegauge.sources.files import Bookmark, Record
 from tidegauge.sources.schema import Table
 from tidegauge.sources.store import Store
 
@@ -49,19 +49,28 @@ class Warehouse(Store):
 
     def read_since(self, table: Table, first_day: date) -> DataFrame:
         """The rows dated ``first_day`` or later, without opening older partitions."""
-        rows = self._scan(table).where(F.col(table.date_column) >= first_day)
+        start = F.expr(f"DATE '{first_day}'")
+        rows = self._scan(table).where(F.col(table.date_column) >= start)
         if table.grain:
-            rows = rows.where(F.col("period") >= table.period(F.lit(first_day)))
+            rows = rows.where(F.col("period") >= table.period(start))
         return rows.drop("copy", "period")
 
+    def read_periods(self, table: Table, periods: Collection[date]) -> DataFrame:
+        """The rows of the partitions that begin on the given days."""
+        return self._scan(table).where(_period_among(periods)).drop("copy", "period")
+
     def read_around(self, table: Table, rows: DataFrame) -> DataFrame:
-        return self._read_periods(table, _periods(table, rows)) if table.grain else self.read(table)
+        return self.read_periods(table, _periods(table, rows)) if table.grain else self.read(table)
 
     def describe(self, table: Table) -> dict[str, object]:
         """The stored description of a table and of its columns."""
         stored = self._record(table).read()
         return {"description": stored["description"], "columns": stored["columns"]}
 
+    def bookmark(self, table: Table, name: str) -> Bookmark:
+        """A named mark of how far a job has got with ``table``, kept in the table's folder."""
+        return Bookmark(Record(self.spark, f"{self.folder(table)}/_{name}"))
+
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Truncate and reload: partitions that ``rows`` do not fill are gone afterwards."""
         live = self._layout(table)
@@ -99,16 +108,13 @@ class Warehouse(Store):
                 return frozenset()
             touched = _periods(table, incoming)
             if touched:
-                merged = combine(self._read_periods(table, touched), incoming)
+                merged = combine(self.read_periods(table, touched), incoming)
                 after = _Layout(live.side, live.flipped ^ touched)
                 writer = _writer(table, merged, after).option("partitionOverwriteMode", "dynamic")
                 writer.parquet(self._path(table, after), mode="overwrite")
                 self._switch(table, after)
         return touched
 
-    def _read_periods(self, table: Table, periods: Collection[date]) -> DataFrame:
-        return self._scan(table).where(_period_among(periods)).drop("copy", "period")
-
     def _scan(self, table: Table) -> DataFrame:
         live = self._layout(table)
         if live is None:

@@ -16,7 +16,6 @@ from tidegauge.operators.ticks import priced_points
 from tidegauge.plans.reading import closed_bars
 from tidegauge.session import cached
 from tidegauge.sources import tables
-from tidegauge.sources.files import Record
 from tidegauge.sources.inputs import Source, stream_input
 from tidegauge.sources.outputs import open_warehouse
 from tidegauge.streaming.runner import catch_up
@@ -55,10 +54,9 @@ def stream_closed_days(
     a close. Late points, and any that land after their day was published, go to ``late_points``.
     """
     warehouse = open_warehouse(spark, output)
-    progress = Record(spark, f"{warehouse.folder(tables.PUBLISHED_CLOSES)}/_first_open")
-    first_open = date.fromisoformat(progress.read() or date.min.isoformat())
+    sealed, published = (warehouse.bookmark(tables.PUBLISHED_CLOSES, n) for n in ("sealed", "published"))
     arrival_day = epoch_date(F.unix_seconds("received_at") - grace_seconds)
-    in_time = (arrival_day <= utc_date("ts")) & (close_date("ts") >= F.expr(f"DATE '{first_open}'"))
+    in_time = (arrival_day <= utc_date("ts")) & (close_date("ts") >= F.expr(f"DATE '{sealed.day}'"))
 
     def take_in(batch: DataFrame) -> None:
         late = batch.where(~in_time).distinct().withColumn("close_date", close_date("ts"))
@@ -66,15 +64,31 @@ def stream_closed_days(
         warehouse.merge(tables.PENDING_CLOSES, stamped_closes(batch.where(in_time)), combine_closes)
 
     points = stream_input(spark, source, "price_points", files_per_batch)
-    pending = catch_up(points, warehouse, tables.PENDING_CLOSES, take_in)
+    catch_up(points, warehouse, tables.PENDING_CLOSES, take_in)
     # The quotes of the open day are those that close the day before it.
-    now_open = max(as_of - timedelta(1), first_open)
-    due = closed_days(pending, now_open).where(f"close_date >= DATE '{first_open}'")
+    sealed.advance(as_of - timedelta(1))
+    due = closed_days(warehouse.read_since(tables.PENDING_CLOSES, published.day), sealed.day)
     warehouse.append_new(tables.PUBLISHED_CLOSES, due)
-    progress.write(now_open)
+    published.advance(sealed.day)
     return warehouse.read(tables.PUBLISHED_CLOSES)
 
 
+def repair_closed_days(
+    spark: SparkSession, source: Source, output: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Give the closes that the late points add or change, once publication has caught up.
+
+    The published table stays as it is. These rows laid over it give the closes of all quotes.
+    """
+    warehouse = open_warehouse(spark, output)
+    published = stream_closed_days(spark, source, warehouse.root, as_of)
+    if not warehouse.exists(tables.LATE_POINTS):
+        return published.limit(0)
+    late = stamped_closes(closed_days(warehouse.read(tables.LATE_POINTS), as_of - timedelta(1)))
+    in_time = warehouse.read(tables.PENDING_CLOSES).join(late, ["series", "close_date"], "semi")
+    return combine_closes(in_time, late).select(*published.columns).subtract(published)
+
+
 def stream_quotes_to_indicators(
     spark: SparkSession,
     source: Source,
@@ -124,27 +138,30 @@ def stream_band_alerts(
     with cached(previous_bands) as bands:
 
         def alert(batch: DataFrame) -> None:
-            with cached(band_breaches(batch, bands)) as breaches:
-                warehouse.append_new(tables.BAND_BREACHES, breaches)
-                logged = warehouse.read_around(tables.BAND_BREACHES, breaches)
+            # A batch spans a few days, and the calendar bounds them in any case.
+            days = [row.alert_date for row in batch.select("alert_date").distinct().collect()]
+            of_those_days = F.col("alert_date").isin(days)
+            breaches = band_breaches(batch, bands.where(of_those_days))
+            warehouse.append_new(tables.BAND_BREACHES, breaches)
+            logged = warehouse.read_periods(tables.BAND_BREACHES, days)
             warehouse.merge(tables.BAND_ALERTS, band_alerts(logged))
 
-        quotes = points.select("point_id", "series", "ts", "price")
+        quotes = points.select("point_id", "series", "ts", "price", utc_date("ts").alias("alert_date"))
         return catch_up(quotes, warehouse, tables.BAND_ALERTS, alert)
 
 
 def band_breaches(points: DataFrame, bands: DataFrame) -> DataFrame:
     """The distinct points outside the bands of their series and ``alert_date``."""
+    # Nothing after the join leans on its partitioning, so Spark is free to split a busy series' day.
     return (
-        points.withColumn("alert_date", utc_date("ts"))
-        .join(bands, ["series", "alert_date"])
+        points.join(bands, ["series", "alert_date"])
         .where("price > upper_band OR price < lower_band")
+        .dropDuplicates(["point_id"])
         .selectExpr(
             "* EXCEPT (upper_band, lower_band)",
             "IF(price > upper_band, 'upper', 'lower') AS band_side",
             "IF(price > upper_band, upper_band, lower_band) AS band_value",
         )
-        .distinct()
     )
 
 

@@ -33,5 +33,5 @@ def catch_up(
     finally:
         query.stop()
     if not warehouse.exists(table):
-        return warehouse.spark.createDataFrame([], table.schema)
+        warehouse.replace(table, warehouse.spark.createDataFrame([], table.schema))
     return warehouse.read(table)

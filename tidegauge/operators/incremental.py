@@ -9,16 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.operators.indicators import (
-    ALL,
-    BAND_LENGTH,
-    SMA_LENGTHS,
-    with_recursive_indicators,
-    with_window_indicators,
-)
+from tidegauge.operators.indicators import ALL, with_recursive_indicators, with_window_indicators
 from tidegauge.operators.ranking import last_n_rows
 
-REMEMBERED_BARS = max(*SMA_LENGTHS, BAND_LENGTH) - 1
+REMEMBERED_BARS = ALL.longest_frame - 1
 
 _BY_DATE = "PARTITION BY series ORDER BY close_date"
 _WHOLE_SERIES = f"{_BY_DATE} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"

@@ -44,6 +44,11 @@ class Indicators:
             bands=self.bands or other.bands,
         )
 
+    @property
+    def longest_frame(self) -> int:
+        """How many bars the longest window among these indicators spans."""
+        return max((*self.sma, BAND_LENGTH if self.bands else 1))
+
     @property
     def recurrences(self) -> Recurrences:
         """The running averages that these indicators rest on."""
@@ -73,6 +78,18 @@ def with_indicators(
     return with_recursive_indicators(with_window_indicators(bars, wanted, by, order), wanted, by, order)
 
 
+def with_latest_indicators(
+    bars: DataFrame, wanted: Indicators = ALL, by: Sequence[str] = ("series",)
+) -> DataFrame:
+    """As ``with_indicators``, for callers that need each series only from its last price on.
+
+    The recurrences run over the whole history, but only one frame's worth of prices comes back for
+    the windows. The bars that lead up to the last price are returned too, with shortened frames.
+    """
+    tail = with_recurrences(bars, wanted.recurrences, by=by, last_values=wanted.longest_frame)
+    return with_oscillators(with_window_indicators(tail, wanted, by), wanted)
+
+
 def with_window_indicators(
     bars: DataFrame, wanted: Indicators, by: Sequence[str] = ("series",), order: str = "close_date"
 ) -> DataFrame:

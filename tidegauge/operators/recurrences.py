@@ -129,12 +129,16 @@ def with_recurrences(
     value: str = "price",
     by: Sequence[str] = ("series",),
     order: str = "close_date",
+    last_values: int | None = None,
 ) -> DataFrame:
     """Add the running averages of column ``value`` to each series.
 
     If there is a ``carry`` column, a series whose first row has one goes on from that struct of
-    ``recurrences.state``. Rows that come from a window over the same series and order are neither
-    shuffled nor sorted again. Every column passes through Python, so select the needed ones first.
+    ``recurrences.state``. With ``last_values``, all rows count, but a series' rows are returned only
+    from its last so many non-null values on.
+
+    Rows that come from a window over the same series and order are neither shuffled nor sorted
+    again. Every column passes through Python, so select the needed ones first.
     """
     kept = [field for field in rows.schema.fields if field.name != "carry"]
     schema = StructType(kept + [StructField(name, DoubleType()) for name in recurrences.columns])
@@ -153,11 +157,16 @@ def with_recurrences(
             result = batch.select(names)
             for name in recurrences.columns:
                 result = result.append_column(name, pa.array(after[name], from_pandas=True))
-            yield result
+            yield result.filter(batch["_is_wanted"]) if last_values else result
 
     # The window both marks where a series begins and delivers its rows together, in order.
-    numbered = f"row_number() OVER (PARTITION BY {', '.join(by)} ORDER BY {order}) AS _row"
-    return rows.selectExpr("*", numbered).mapInArrow(scan, schema)
+    window = f"PARTITION BY {', '.join(by)} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    so_far, overall = f"OVER ({window} CURRENT ROW)", f"OVER ({window} UNBOUNDED FOLLOWING)"
+    marks = [f"row_number() {so_far} AS _row"]
+    if last_values:
+        later = f"count({value}) {overall} - count({value}) {so_far}"
+        marks.append(f"{later} < {last_values} AS _is_wanted")
+    return rows.selectExpr("*", *marks).mapInArrow(scan, schema)
 
 
 def _carried(batch: pa.RecordBatch, starts: np.ndarray, state: Sequence[str]) -> Columns:

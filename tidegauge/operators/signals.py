@@ -168,6 +168,8 @@ def score(panel: DataFrame, by: Sequence[str] = ("series",)) -> DataFrame:
 
 
 def score_latest(panel: DataFrame, by: Sequence[str] = ("series",)) -> DataFrame:
-    """Each series' latest panel row, scored. Only the rows that it needs are shuffled."""
-    recent = with_volume_mean(last_n_rows(panel, VOLUME_ROWS, by), by)
-    return with_verdict(with_signals(last_n_rows(recent, 1, by)))
+    """Each series' latest panel row, scored."""
+    # Asked in the order that the volume mean needs anyway, this costs no further sort.
+    following = f"lead(close_date) OVER (PARTITION BY {', '.join(by)} ORDER BY close_date)"
+    marked = with_volume_mean(panel.selectExpr("*", f"{following} IS NULL AS _is_latest"), by)
+    return with_verdict(with_signals(marked.where("_is_latest").drop("_is_latest")))

@@ -9,8 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tidegauge.defaults import AS_OF
 from tidegauge.operators import resample
 from tidegauge.operators.changes import with_price_change
-from tidegauge.operators.indicators import BANDS, EMA, RSI, SMA, macd_of_averages, with_indicators
-from tidegauge.operators.panel import compute_panel, join_panel
+from tidegauge.operators.indicators import (
+    BANDS,
+    EMA,
+    RSI,
+    SMA,
+    macd_of_averages,
+    with_indicators,
+    with_latest_indicators,
+)
+from tidegauge.operators.panel import join_panel, panel_rows
 from tidegauge.operators.ranking import last_n_rows
 from tidegauge.operators.rolling import RollingMean, RollingStd, with_rolling
 from tidegauge.plans.reading import bar_closes, closed_bars
@@ -80,7 +88,7 @@ def indicator_panel(
 
 def latest_indicators(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Give each series' latest panel row: the unrounded numbers behind its report."""
-    panel = compute_panel(closed_bars(spark, source, as_of), as_of)
+    panel = panel_rows(with_latest_indicators(closed_bars(spark, source, as_of)), as_of)
     return last_n_rows(panel, 1).select(*tables.INDICATORS.columns)
 
 

@@ -9,16 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tidegauge.feeds import observations
 from tidegauge.feeds.bars import downloaded_closes, transactions_per_day
 from tidegauge.feeds.responses import usable
-from tidegauge.operators.indicators import Indicators
-from tidegauge.operators.panel import compute_panel
+from tidegauge.operators.indicators import Indicators, with_latest_indicators
+from tidegauge.operators.panel import compute_panel, panel_rows
 from tidegauge.operators.periods import closed_days, recent_months, trailing_years
-from tidegauge.operators.signals import VOTING_INDICATORS
+from tidegauge.operators.signals import VOTING_INDICATORS, score_latest
 from tidegauge.sources.inputs import Source, read_input
 
 
 def closed_bars(spark: SparkSession, source: Source, as_of: date, *measures: str) -> DataFrame:
     """The daily bars before ``as_of``, with their price and any further ``measures``."""
-    prices = read_input(spark, source, "daily_prices")
+    prices = read_input(spark, source, "daily_prices", spread_by="series")
     return closed_days(prices, as_of).select("series", "close_date", "price", *measures)
 
 
@@ -30,6 +30,12 @@ def voting_panel(
     return compute_panel(bars, as_of, VOTING_INDICATORS | also)
 
 
+def latest_scores(spark: SparkSession, source: Source, as_of: date) -> DataFrame:
+    """Each series' latest panel row, with its six signals and its verdict."""
+    bars = closed_bars(spark, source, as_of, "total_volume")
+    return score_latest(panel_rows(with_latest_indicators(bars, VOTING_INDICATORS), as_of))
+
+
 def bar_closes(spark: SparkSession, source: Source, kind: str, as_of: date, years: int) -> DataFrame:
     """The downloaded closes of the last ``years`` years, for series of one ``kind``."""
     bars = read_input(spark, source, "quote_bars")

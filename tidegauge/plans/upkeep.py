@@ -13,7 +13,7 @@ from tidegauge.defaults import AS_OF
 from tidegauge.feeds.charts import MARKET_CHART, newest_chart_closes
 from tidegauge.feeds.responses import loading
 from tidegauge.operators.incremental import advance_state, continue_indicators
-from tidegauge.operators.indicators import Indicators, with_indicators
+from tidegauge.operators.indicators import Indicators, with_indicators, with_latest_indicators
 from tidegauge.operators.panel import require_indicators
 from tidegauge.operators.periods import PANEL_DAYS, closed_days, history_range
 from tidegauge.operators.signals import VOTING_INDICATORS, score_latest
@@ -164,10 +164,16 @@ def backfill_report_history(
 def verdicts_as_of(bars: DataFrame, run_dates: Sequence[date]) -> DataFrame:
     """Each series' latest verdict as each of ``run_dates`` would have seen it, in one pass."""
     reach = history_range(bars, "close_date", min(run_dates) - timedelta(FEED_DAYS), max(run_dates))
-    # The bars are copied for the runs only after they have been shuffled.
-    seen = reach.repartition("series").withColumn("as_of", F.explode(F.lit(list(run_dates))))
-    seen = seen.where(f"datediff(as_of, close_date) BETWEEN 1 AND {FEED_DAYS}")
+    # Series that ended too long ago for any panel are dropped. The window also shuffles the bars
+    # before they are copied for each run, rather than after.
+    listed = reach.selectExpr("*", "max(close_date) OVER (PARTITION BY series) AS last_bar")
+    seen = (
+        listed.withColumn("as_of", F.explode(F.lit(list(run_dates))))
+        .where(f"datediff(as_of, close_date) BETWEEN 1 AND {FEED_DAYS}")
+        .where(f"datediff(as_of, last_bar) <= {PANEL_DAYS}")
+        .drop("last_bar")
+    )
     run = ("series", "as_of")
-    indicators = with_indicators(seen, VOTING_INDICATORS | Indicators(ema=(200,)), run)
+    indicators = with_latest_indicators(seen, VOTING_INDICATORS | Indicators(ema=(200,)), run)
     panel = require_indicators(indicators.where(f"datediff(as_of, close_date) <= {PANEL_DAYS}"))
     return score_latest(panel, run)

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from tidegauge.defaults import AS_OF, REPORT_TIME
 from tidegauge.operators.report import family_rows, report_text, summary
 from tidegauge.operators.runs import value_runs
-from tidegauge.operators.signals import FAMILIES, VERDICT_COLUMNS, score, score_latest
+from tidegauge.operators.signals import FAMILIES, VERDICT_COLUMNS, score
 from tidegauge.plans.ingest import ingest_market_chart
-from tidegauge.plans.reading import voting_panel
+from tidegauge.plans.reading import latest_scores, voting_panel
 from tidegauge.session import cached
 from tidegauge.sources.inputs import Inputs, Source
 from tidegauge.sources.outputs import Output, open_warehouse
@@ -24,13 +24,13 @@ log = logging.getLogger(__name__)
 
 def overall_sentiment(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Tally the six indicator families into each series' verdict on its latest closed day."""
-    latest = score_latest(voting_panel(spark, source, as_of))
+    latest = latest_scores(spark, source, as_of)
     return latest.select("series", "close_date", "price", *VERDICT_COLUMNS, summary().alias("summary"))
 
 
 def indicator_analysis(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Give each series' formatted values and signal for the six families on its latest day."""
-    return family_rows(score_latest(voting_panel(spark, source, as_of))).select(
+    return family_rows(latest_scores(spark, source, as_of)).select(
         "series", "family_no", "close_date", "family", "interpretation", "signal"
     )
 
@@ -50,7 +50,7 @@ def indicator_report(
     run_time = run_time or datetime.combine(as_of, REPORT_TIME)
     run_time = run_time.replace(tzinfo=run_time.tzinfo or timezone.utc)
     warehouse = open_warehouse(spark, output)
-    entries = score_latest(voting_panel(spark, source, as_of)).withColumns(
+    entries = latest_scores(spark, source, as_of).withColumns(
         {"as_of": F.lit(as_of), "run_time": F.lit(run_time), "report": report_text(run_time)}
     )
     with cached(entries.select(*REPORT_HISTORY.columns)) as reports:

@@ -19,6 +19,10 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.ui.enabled": "false",
+    # The jobs do much work per byte, so even a small shuffle is worth sharing out to all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    # A refresh generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

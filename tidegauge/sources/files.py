@@ -10,11 +10,15 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
-    # The local file system keeps checksums in a second file, which a stop could leave out of step.
-    is_local = file_system.getUri().getScheme() == "file"
-    return (file_system.getRawFileSystem() if is_local else file_system), location
+    hadoop, settings = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    location = hadoop.Path(path)
+    file_system = location.getFileSystem(settings)
+    address = file_system.getUri()
+    if address.getScheme() == "file":
+        # The usual one keeps checksums in a second file, which a stop could leave out of step.
+        file_system = hadoop.RawLocalFileSystem()
+        file_system.initialize(address, settings)
+    return file_system, location
 
 
 def is_file(spark: SparkSession, path: str) -> bool:

@@ -62,8 +62,11 @@ INPUT_SCHEMAS: dict[str, dict[str, str]] = {
     "snapshot_payloads": _RESPONSE,
 }
 
-# The columns that hold a whole document, and the id that goes with each.
-_DOCUMENT_IDS = {"payload": "payload_id", "csv_text": "file_id"}
+# The tables of whole documents, and the id of a document in each.
+_DOCUMENT_IDS = {
+    "price_exports": "file_id",
+    **{name: "payload_id" for name in INPUT_SCHEMAS if name.endswith("_payloads")},
+}
 
 
 @dataclass(frozen=True)
@@ -96,13 +99,19 @@ class Inputs:
 Source = str | Inputs
 
 
-def read_input(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """Read an input table. Missing doubles come back as null, never as NaN."""
+def read_input(
+    spark: SparkSession, source: Source, name: str, spread_by: str | None = None
+) -> DataFrame:
+    """Read an input table. Missing doubles come back as null, never as NaN.
+
+    Files are ``spread`` by the given key, and tables of documents by their id.
+    """
     inputs = Inputs.of(source)
     if name in inputs.readers:
         return _declared(inputs.readers[name](), name)
     rows = spark.read.schema(input_ddl(name)).parquet(inputs.path(name))
-    return _declared(spread_documents(rows), name)
+    key = spread_by or _DOCUMENT_IDS.get(name)
+    return _declared(spread(rows, key) if key else rows, name)
 
 
 def stream_input(
@@ -127,15 +136,14 @@ def input_ddl(name: str) -> str:
     return ", ".join(f"{column} {kind}" for column, kind in INPUT_SCHEMAS[name].items())
 
 
-def spread_documents(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a table of documents when its scan would leave some idle.
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Share the rows out to every core by ``key``, if the scan is too small to reach them all.
 
-    Documents compress so well that a file too small to split can take long to parse. Large
-    inputs have enough splits already, and are not shuffled.
+    Spark sizes tasks by bytes, which says little about documents to parse or bars to smooth. Large
+    inputs have enough splits already, and are left as they are.
     """
-    ids = [_DOCUMENT_IDS[name] for name in scan.columns if name in _DOCUMENT_IDS]
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *ids) if ids and scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def _declared(rows: DataFrame, name: str) -> DataFrame:

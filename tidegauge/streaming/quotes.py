@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tidegauge.defaults import AS_OF
 from tidegauge.functions.dates import HOUR_SECONDS, close_date, epoch_date, utc_date
-from tidegauge.operators.indicators import BANDS, RECURSIVE, with_indicators
+from tidegauge.operators.indicators import BAND_LENGTH, BANDS, RECURSIVE, with_indicators
 from tidegauge.operators.periods import closed_days
+from tidegauge.operators.ranking import last_n_rows
 from tidegauge.operators.resample import combine_closes, stamped_closes
 from tidegauge.operators.ticks import priced_points
 from tidegauge.plans.reading import closed_bars
@@ -129,25 +131,28 @@ def stream_band_alerts(
     afresh from that log, so a quote delivered twice counts once however far apart the copies land.
     """
     warehouse = open_warehouse(spark, output)
-    previous_bands = (
-        with_indicators(closed_bars(spark, source, as_of), BANDS)
-        .where("upper_band IS NOT NULL")
-        .selectExpr("series", "close_date + 1 AS alert_date", "upper_band", "lower_band")
-    )
+    bars = closed_bars(spark, source, as_of)
+
+    def alert(batch: DataFrame) -> None:
+        # A batch spans a few days, and the calendar bounds them in any case.
+        days = [row.alert_date for row in batch.select("alert_date").distinct().collect()]
+        warehouse.append_new(tables.BAND_BREACHES, band_breaches(batch, bands_for(bars, days)))
+        logged = warehouse.read_periods(tables.BAND_BREACHES, days)
+        warehouse.merge(tables.BAND_ALERTS, band_alerts(logged))
+
     points = priced_points(stream_input(spark, source, "price_points", files_per_batch))
-    with cached(previous_bands) as bands:
-
-        def alert(batch: DataFrame) -> None:
-            # A batch spans a few days, and the calendar bounds them in any case.
-            days = [row.alert_date for row in batch.select("alert_date").distinct().collect()]
-            of_those_days = F.col("alert_date").isin(days)
-            breaches = band_breaches(batch, bands.where(of_those_days))
-            warehouse.append_new(tables.BAND_BREACHES, breaches)
-            logged = warehouse.read_periods(tables.BAND_BREACHES, days)
-            warehouse.merge(tables.BAND_ALERTS, band_alerts(logged))
-
-        quotes = points.select("point_id", "series", "ts", "price", utc_date("ts").alias("alert_date"))
-        return catch_up(quotes, warehouse, tables.BAND_ALERTS, alert)
+    quotes = points.select("point_id", "series", "ts", "price", utc_date("ts").alias("alert_date"))
+    return catch_up(quotes, warehouse, tables.BAND_ALERTS, alert)
+
+
+def bands_for(bars: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The bands that hold on each of ``days``, as ``alert_date``: those of the day before."""
+    is_wanted = F.date_add("close_date", 1).isin(*days)
+    first = bars.where(is_wanted).agg(F.min("close_date")).first()[0] or date.max
+    lead_in = last_n_rows(closed_days(bars, first), BAND_LENGTH - 1)
+    recent = bars.where(f"close_date >= DATE '{first}'").unionByName(lead_in)
+    bands = with_indicators(recent, BANDS).where(is_wanted)
+    return bands.selectExpr("series", "close_date + 1 AS alert_date", "upper_band", "lower_band")
 
 
 def band_breaches(points: DataFrame, bands: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from tidegauge.feeds.responses import loading
 from tidegauge.feeds.snapshots import GLOBAL_METRICS, snapshot_rows
 from tidegauge.operators.periods import recent_months
 from tidegauge.operators.resample import combine_closes, stamped_closes
-from tidegauge.sources.inputs import Source, spread_documents, stream_input
+from tidegauge.sources.inputs import Source, spread, stream_input
 from tidegauge.sources.outputs import open_warehouse
 from tidegauge.sources.tables import CHART_CLOSES, DAILY_PRICES, LIVE_SNAPSHOTS, LIVE_TRANSACTIONS
 from tidegauge.streaming.runner import catch_up
@@ -33,7 +33,7 @@ def stream_chart_upsert(
     warehouse = open_warehouse(spark, output)
 
     def upsert(batch: DataFrame) -> None:
-        batch = spread_documents(batch)
+        batch = spread(batch, "payload_id")
         with loading(batch, MARKET_CHART, CHART_CLOSES, warehouse.append_new) as usable:
             warehouse.merge(CHART_CLOSES, stamped_closes(chart_points(usable)), combine_closes)
 

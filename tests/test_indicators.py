@@ -15,7 +15,7 @@ from tests.building import bars, column, frame, tuples
 from tests.comparing import assert_same_rows
 from tidegauge.defaults import AS_OF
 from tidegauge.operators.incremental import REMEMBERED_BARS, advance_state, continue_indicators
-from tidegauge.operators.indicators import RECURSIVE, with_indicators
+from tidegauge.operators.indicators import EMA_SPANS, RECURSIVE, with_indicators
 from tidegauge.operators.panel import compute_panel
 from tidegauge.operators.periods import closed_days
 from tidegauge.operators.resample import weekly_close
@@ -100,6 +100,14 @@ def test_recurrences_resume_anywhere(prices, data):
     np.testing.assert_allclose(rsi, np.array(by_hand.rsi(prices)[cut:], float), atol=1e-8)
 
 
+def test_averages_equal_those_of_pandas_to_the_bit(spark, awkward):
+    rows = with_indicators(closed_bars(spark, awkward, AS_OF)).orderBy("series", "close_date")
+    table = rows.toArrow().to_pandas()
+    for span in EMA_SPANS:
+        expected = table.groupby("series", sort=False).price.ewm(span=span, adjust=False).mean()
+        np.testing.assert_array_equal(table[f"ema_{span}"], expected)
+
+
 def test_partitioning_and_batch_size_change_nothing(spark, awkward, setting):
     rows = closed_bars(spark, awkward, AS_OF)
     expected = with_indicators(rows).toArrow()

@@ -9,7 +9,7 @@ from tidegauge.defaults import AS_OF
 from tidegauge.feeds.charts import MARKET_CHART, chart_closes
 from tidegauge.feeds.responses import usable
 from tidegauge.jobs import all_jobs
-from tidegauge.operators.indicators import with_indicators
+from tidegauge.operators.indicators import with_indicators, with_latest_indicators
 from tidegauge.plans import reading
 
 JOBS = all_jobs()
@@ -50,11 +50,16 @@ def test_charts_are_parsed_once_and_shuffled_once(spark, sample, plan_of):
     assert plan.count("from_json") == plan.count("Exchange") == 1
 
 
-@pytest.mark.parametrize("name", ["rsi_screener", "market_cap_dominance", "overall_sentiment"])
+@pytest.mark.parametrize("name", ["rsi_screener", "market_cap_dominance"])
 def test_top_rows_are_picked_before_the_shuffle(spark, sample, plan_of, name):
     assert re.search("WindowGroupLimit .*Partial", plan_of(JOBS[name](spark, sample)))
 
 
+def test_a_latest_verdict_shuffles_one_frame_of_each_series_again(spark, sample):
+    tail = with_latest_indicators(reading.closed_bars(spark, sample, AS_OF))
+    assert max(row["count"] for row in tail.dropna(subset="price").groupBy("series").count().collect()) == 50
+
+
 @pytest.mark.parametrize("name", ["daily_close", "latest_quote", "hourly_bars"])
 def test_quotes_are_reduced_before_the_shuffle(spark, sample, plan_of, name):
     plan = plan_of(JOBS[name](spark, sample))

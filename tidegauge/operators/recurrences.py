@@ -14,9 +14,9 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pandas._libs.window.aggregations import ewm
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -87,7 +87,7 @@ class _Runs:
         shifts = np.cumsum(leads)
         self._seed_slots = starts + shifts - leads
         self._row_slots = np.arange(size) + np.repeat(shifts, lengths)
-        self._labels = np.repeat(np.arange(len(starts)), lengths + leads)
+        self._ends = self._seed_slots + leads + lengths
 
     def average(
         self, values: np.ndarray, seeds: np.ndarray, span: int, gaps_age: bool = False
@@ -97,10 +97,18 @@ class _Runs:
         Only an average of the price itself waits, and ages, over missing prices. The others have
         already advanced on those rows.
         """
-        slots = pd.Series(self._lay_out(values, seeds))
-        series = slots.groupby(self._labels, sort=False) if len(seeds) > 1 else slots
-        averages = series.ewm(span=span, adjust=False, ignore_na=not gaps_age).mean()
-        return averages.to_numpy()[self._row_slots]
+        # This is the loop behind groupby().ewm().mean(), which spends nine tenths of its time on
+        # building indexes. The tests hold the two to the same bits.
+        averages = ewm(
+            self._lay_out(values, seeds),
+            self._seed_slots,
+            self._ends,
+            minp=1,
+            com=(span - 1) / 2,
+            adjust=False,
+            ignore_na=not gaps_age,
+        )
+        return averages[self._row_slots]
 
     def rows_since(self, marked: np.ndarray) -> np.ndarray:
         """How many rows back each series' latest marked row lies."""
@@ -111,14 +119,14 @@ class _Runs:
         return self._lay_out(values, seeds)[self._latest(marked)]
 
     def _lay_out(self, values: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-        slots = np.full(len(self._labels), np.nan)
+        slots = np.full(self._ends[-1], np.nan)
         slots[self._seed_slots] = seeds
         slots[self._row_slots] = values
         return slots
 
     def _latest(self, marked: np.ndarray) -> np.ndarray:
         stops = np.concatenate([self._seed_slots, self._row_slots[marked]])
-        latest = np.zeros(len(self._labels), np.int64)
+        latest = np.zeros(self._ends[-1], np.int64)
         latest[stops] = stops
         return np.maximum.accumulate(latest)[self._row_slots]
 

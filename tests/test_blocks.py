@@ -1,4 +1,4 @@
-"""Quote-by-quote indicators give the same values however their series are cut."""
+"""Results are the same however long series are cut into blocks."""
 
 import random
 from datetime import timedelta
@@ -9,7 +9,8 @@ from tests import by_hand
 from tests.awkward import walk
 from tests.building import column, frame, source_of, utc
 from tests.comparing import assert_same_rows, sql_result
-from tidegauge.operators.blocks import TimeBlocks
+from tidegauge.operators.blocks import Blocks
+from tidegauge.plans.quality import price_revisions
 from tidegauge.plans.quotes import tick_band_breakouts, tick_macd, tick_rsi
 
 
@@ -27,11 +28,17 @@ def test_cut_series_equal_whole_ones(spark, request, job, folder, block_rows):
     assert_same_rows(job(spark, source, block_rows), sql_result(job.__name__, source))
 
 
+@pytest.mark.parametrize("block_rows", [1, 2])
+def test_revisions_are_found_across_blocks_of_responses(spark, sample, block_rows):
+    revisions = price_revisions(spark, sample, block_rows)
+    assert_same_rows(revisions, sql_result("price_revisions", sample))
+
+
 def test_a_burst_of_one_series_is_cut_evenly(spark):
     burst = quotes("btc", [1.0] * 20_000, step=timedelta(microseconds=1))
     trickle = quotes("btc", [1.0] * 200, "1970-01-01", timedelta(days=100)) + quotes("eth", [1.0] * 20)
     points = frame(spark, "price_points", burst + trickle)
-    sizes = TimeBlocks.measure(points, 1_000).assign(points).groupBy("series", "block").count()
+    sizes = Blocks.measure(points, "ts", 1_000).assign(points).groupBy("series", "block").count()
     assert max(row["count"] for row in sizes.collect()) < 2_000
     assert sizes.where("series = 'eth'").count() == 1
 

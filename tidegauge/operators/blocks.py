@@ -1,13 +1,16 @@
-"""Cutting long series of quotes into blocks of time, so that many tasks share each of them."""
+"""Cutting long series into consecutive blocks, so that many tasks share each of them."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidegauge.functions.windows import window_clause
+
 # Blocks are several times smaller than a shuffle partition, so that hashing them evens out.
 _BLOCKS_PER_PARTITION = 8
 _MAX_BLOCKS = 65_536
@@ -16,58 +19,85 @@ _PROBES_PER_BLOCK = 32
 
 
 @dataclass(frozen=True)
-class TimeBlocks:
-    """The instants at which each long series is cut. Most series are short and have none.
+class Blocks:
+    """The values of column ``order`` at which each long series is cut. Most series have none.
 
-    ``cuts`` has about ``_MAX_BLOCKS`` instants at most, whatever the size of the feed, so it is
+    ``cuts`` has about ``_MAX_BLOCKS`` values at most, whatever the size of the table, so it is
     safe to broadcast. It decides only where the work is done; no result depends on it.
     """
 
+    order: str
     cuts: DataFrame | None = None
     most_cuts: int = 0
 
     @classmethod
-    def measure(cls, points: DataFrame, block_rows: int | None = None) -> TimeBlocks:
-        """Place a cut after about every ``block_rows`` points of a series.
+    def measure(cls, rows: DataFrame, order: str, block_rows: int | None = None) -> Blocks:
+        """Place a cut after about every ``block_rows`` rows of a series.
 
         As in a range shuffle, the cuts are read off a random draw of bounded size. They follow
-        the points rather than the clock, so a burst of quotes is split like any other stretch.
+        the rows rather than the clock, so a burst of quotes is split like any other stretch.
         """
-        spark = points.sparkSession
-        total = points.count()
+        spark = rows.sparkSession
+        total = rows.count()
         if block_rows is None:
             partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
             block_rows = max(total // (_BLOCKS_PER_PARTITION * partitions), _MIN_BLOCK_ROWS)
         block_rows = max(block_rows, total // _MAX_BLOCKS)
         if total <= block_rows:
-            return cls()
+            return cls(order)
         stride = min(_PROBES_PER_BLOCK, block_rows)
-        probes = points.select("series", "ts").dropna().sample(stride / block_rows, seed=0)
+        probes = rows.select("series", order).dropna().sample(stride / block_rows, seed=0)
         cuts = (
-            probes.selectExpr("*", "row_number() OVER (PARTITION BY series ORDER BY ts) AS place")
+            probes.selectExpr("*", f"row_number() OVER ({window_clause(order=order)}) AS place")
             .where(f"place % {stride} = 0")
             .groupBy("series")
-            .agg(F.expr("sort_array(collect_set(ts)) AS cuts"))
+            .agg(F.expr(f"sort_array(collect_set({order})) AS cuts"))
             .toArrow()
         )
         if not cuts.num_rows:
-            return cls()
-        return cls(spark.createDataFrame(cuts), pc.max(pc.list_value_length(cuts["cuts"])).as_py())
-
-    def assign(self, ticks: DataFrame) -> DataFrame:
-        """Add ``block``: how many of its series' cuts lie at or before a tick's ``ts``."""
-        return self._search(ticks.join(F.broadcast(self.cuts), "series", "left"))
+            return cls(order)
+        most_cuts = pc.max(pc.list_value_length(cuts["cuts"])).as_py()
+        return cls(order, spark.createDataFrame(cuts), most_cuts)
 
-    def assign_long(self, ticks: DataFrame) -> DataFrame:
-        """As ``assign``, for the series that have cuts only."""
-        # Unlike an inner join, the semi join moves below any aggregate that produced the ticks.
-        long = ticks.join(F.broadcast(self.cuts.select("series")), "series", "left_semi")
-        return self.assign(long)
-
-    def _search(self, ticks: DataFrame) -> DataFrame:
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add ``block``: how many of its series' cuts lie at or before a row."""
+        rows = rows.join(F.broadcast(self.cuts), "series", "left").withColumn("block", F.lit(0))
         # A binary search, one projection per step, so that it stays in generated code.
-        ticks = ticks.withColumn("block", F.lit(0))
         for power in reversed(range(self.most_cuts.bit_length())):
             ahead = f"block + {2**power}"
-            ticks = ticks.withColumn("block", F.expr(f"IF(get(cuts, {ahead} - 1) <= ts, {ahead}, block)"))
-        return ticks.drop("cuts")
+            is_past = f"get(cuts, {ahead} - 1) <= {self.order}"
+            rows = rows.withColumn("block", F.expr(f"IF({is_past}, {ahead}, block)"))
+        return rows.drop("cuts")
+
+    def assign_long(self, rows: DataFrame) -> DataFrame:
+        """As ``assign``, for the series that have cuts only."""
+        # Unlike an inner join, the semi join moves below any aggregate that produced the rows.
+        return self.assign(rows.join(F.broadcast(self.cuts), "series", "left_semi"))
+
+
+def with_previous(
+    rows: DataFrame, by: Sequence[str], previous: Mapping[str, str], blocks: Blocks
+) -> DataFrame:
+    """Add columns of the row before in each group, under the names that ``previous`` gives them.
+
+    This is ``lag`` for groups too long for one task: a block's first row takes the last row of
+    the block before. ``by`` includes the series, and ``blocks.order`` is unique within a group.
+    """
+    values = f"struct({', '.join(f'{column} AS {name}' for name, column in previous.items())})"
+    if blocks.cuts is None:
+        before = f"lag({values}) OVER ({window_clause(by, blocks.order)}) AS _before"
+        return rows.selectExpr("*", before).select(*rows.columns, "_before.*")
+    block = [*by, "block"]
+    handed_on = (
+        blocks.assign_long(rows)
+        .groupBy(*block)
+        .agg(F.expr(f"max_by({values}, {blocks.order}) AS last"))
+        .selectExpr(*block, f"lag(last) OVER ({window_clause(by, 'block')}) AS _handed_on")
+    )
+    within = f"lag({values}) OVER ({window_clause(block, blocks.order)})"
+    return (
+        blocks.assign(rows)
+        .join(handed_on.hint("merge"), block, "left")
+        .selectExpr("*", f"coalesce({within}, _handed_on) AS _before")
+        .select(*rows.columns, "_before.*")
+    )

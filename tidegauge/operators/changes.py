@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
-_BY_DATE = "PARTITION BY series ORDER BY close_date"
+from tidegauge.functions.windows import BY_DATE, window_clause
 
 
 def with_price_change(bars: DataFrame) -> DataFrame:
@@ -14,7 +14,7 @@ def with_price_change(bars: DataFrame) -> DataFrame:
 
     Where there is no change to tell, both are 0, as they are for the RSI.
     """
-    return bars.selectExpr("*", f"price - lag(price) OVER ({_BY_DATE}) AS price_change").selectExpr(
+    return bars.selectExpr("*", f"price - lag(price) OVER ({BY_DATE}) AS price_change").selectExpr(
         "*",
         "IF(price_change > 0, price_change, 0) AS gain",
         "IF(price_change < 0, -price_change, 0) AS loss",
@@ -30,7 +30,7 @@ def with_days_apart(bars: DataFrame, value: str, offsets: Mapping[str, int]) ->
     return bars.selectExpr(
         "*",
         *(
-            f"max({value}) OVER ({_BY_DATE} RANGE BETWEEN {edge} AND {edge}) AS {name}"
+            f"max({value}) OVER ({BY_DATE} RANGE BETWEEN {edge} AND {edge}) AS {name}"
             for name, edge in edges.items()
         ),
     )
@@ -38,10 +38,9 @@ def with_days_apart(bars: DataFrame, value: str, offsets: Mapping[str, int]) ->
 
 def with_daily_growth(bars: DataFrame) -> DataFrame:
     """Add ``growth``, the price over that of the calendar day before, if both are positive."""
-    before = with_days_apart(bars, "price", {"_before": -1})
-    return before.selectExpr(
-        "* EXCEPT (_before)", "IF(price > 0 AND _before > 0, price / _before, NULL) AS growth"
-    )
+    before = f"lag(price) OVER ({BY_DATE})"
+    counts = f"lag(close_date) OVER ({BY_DATE}) = close_date - 1 AND price > 0 AND {before} > 0"
+    return bars.selectExpr("*", f"IF({counts}, price / {before}, NULL) AS growth")
 
 
 def with_forward_returns(bars: DataFrame, horizons: Iterable[int]) -> DataFrame:
@@ -61,7 +60,7 @@ def with_yoy_change(readings: DataFrame) -> DataFrame:
 
     The earlier reading is found by date, so a month that was never reported shifts nothing.
     """
-    year_ago = "PARTITION BY series ORDER BY obs_date RANGE BETWEEN 366 PRECEDING AND 365 PRECEDING"
+    year_ago = f"{window_clause(order='obs_date')} RANGE BETWEEN 366 PRECEDING AND 365 PRECEDING"
     candidates = f"collect_list(struct(obs_date, obs_value)) OVER ({year_ago})"
     prior = f"try_element_at(map_from_entries({candidates}), add_months(obs_date, -12))"
     return readings.selectExpr("*", f"{prior} AS prior_value").selectExpr(

@@ -9,14 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidegauge.functions.windows import BY_DATE, WHOLE_SERIES
 from tidegauge.operators.indicators import ALL, with_recursive_indicators, with_window_indicators
 from tidegauge.operators.ranking import last_n_rows
 
 REMEMBERED_BARS = ALL.longest_frame - 1
 
-_BY_DATE = "PARTITION BY series ORDER BY close_date"
-_WHOLE_SERIES = f"{_BY_DATE} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-
 
 def continue_indicators(bars: DataFrame, state: DataFrame | None) -> DataFrame:
     """All indicators of the bars that are newer than their series' ``state``.
@@ -24,7 +22,7 @@ def continue_indicators(bars: DataFrame, state: DataFrame | None) -> DataFrame:
     The values equal those over the whole history, wherever it was cut. Bars that the state
     already covers, and further copies of a bar, are left out.
     """
-    is_repeat = f"close_date <=> lag(close_date) OVER ({_BY_DATE}) AS is_repeat"
+    is_repeat = f"close_date <=> lag(close_date) OVER ({BY_DATE}) AS is_repeat"
     if state is None:
         distinct = bars.selectExpr("*", is_repeat).where("NOT is_repeat").drop("is_repeat")
         return with_recursive_indicators(with_window_indicators(distinct, ALL), ALL)
@@ -35,8 +33,8 @@ def continue_indicators(bars: DataFrame, state: DataFrame | None) -> DataFrame:
     marked = rows.selectExpr(
         "* EXCEPT (saved)",
         is_repeat,
-        f"close_date <= max(IF(is_old, close_date, NULL)) OVER ({_WHOLE_SERIES}) AS is_covered",
-        f"first(saved, TRUE) OVER ({_WHOLE_SERIES}) AS carry",
+        f"close_date <= max(IF(is_old, close_date, NULL)) OVER ({BY_DATE} {WHOLE_SERIES}) AS is_covered",
+        f"first(saved, TRUE) OVER ({BY_DATE} {WHOLE_SERIES}) AS carry",
     )
     history = marked.where("is_old OR (is_covered IS NOT TRUE AND NOT is_repeat)")
     new = with_window_indicators(history.drop("is_repeat", "is_covered"), ALL).where("NOT is_old")

@@ -6,6 +6,8 @@ holds one shard, streams the visitors past it, and emits only each visitor's bes
 
 Whatever lies in another cell is at least as far away as that cell's border. So a margin as wide as
 the search radius is exact. A narrower one is faster, and is sized by measuring what it would miss.
+Among noisy series the exact margin rules out few cells, and the arithmetic, though never the memory
+of a task, then grows with the square of their number.
 """
 
 from __future__ import annotations
@@ -26,11 +28,14 @@ from tidegauge.operators.ranking import top_n
 from tidegauge.operators.vectors import as_matrix
 from tidegauge.session import checkpoint
 
-_SHARD_ROWS_RANGE = (1_024, 32_768)
+_SHARD_ROWS_RANGE = (2_048, 65_536)
 _MAX_CELLS = 4_096
 _PIVOT_ROWS_PER_CELL = 100
 _CALIBRATION_SERIES = 1_000
-_SCORES_PER_STEP = 500_000
+_SCORES_PER_STEP = 2_000_000
+
+# Every bound is widened by more than the rounding error of single precision.
+_SLACK = 1e-4
 
 # Correlations are ranked at this resolution, so that rounding noise never decides a tie.
 _RESOLUTION = 1e13
@@ -50,17 +55,30 @@ def nearest_neighbours(
     name. It is exact unless ``recall``, the share of true neighbours to find, is set below 1.
     """
     total = vectors.count()
-    shard_rows = shard_rows or int(np.clip(16 * math.sqrt(total), *_SHARD_ROWS_RANGE))
+    # Larger shards mean fewer visits to shuffle, smaller ones less arithmetic per visit.
+    shard_rows = shard_rows or int(np.clip(48 * math.sqrt(total), *_SHARD_ROWS_RANGE))
     if total <= shard_rows:
-        in_one_shard = vectors.selectExpr("*", "0L AS shard")
-        return _search(in_one_shard, in_one_shard, k, floor)
+        in_one_task = vectors.selectExpr("*", "0 AS task")
+        return _search(in_one_task, in_one_task, 1, k, floor)
     index = _Index.build(vectors, total, k, shard_rows)
-    margin = math.sqrt(2 - 2 * floor) + 1e-6
-    if recall < 1:
-        trial = vectors.sample(min(1.0, _CALIBRATION_SERIES / total), seed=0)
-        truth = _search(index.members, index.visits(trial, margin), k, floor)
-        margin = index.margin_for(truth.join(trial, "series"), recall, default=margin)
-    return _search(index.members, index.visits(vectors, margin), k, floor)
+    # Where cores outnumber shards, several tasks hold the same shard and share its visitors.
+    copies = math.ceil(3 * vectors.sparkSession.sparkContext.defaultParallelism / index.shards)
+    first_task = f"shard * {copies}"
+    members = index.members.selectExpr(
+        "*", f"explode(sequence({first_task}, {first_task} + {copies - 1})) AS task"
+    )
+
+    def search(visitors: DataFrame, margin: float) -> DataFrame:
+        task = f"{first_task} + pmod(hash(series), {copies}) AS task"
+        visits = index.visits(visitors, margin).selectExpr("*", task)
+        return _search(members, visits, index.shards * copies, k, floor)
+
+    radius = math.sqrt(2 - 2 * floor) + _SLACK
+    if recall >= 1:
+        return search(vectors, radius)
+    trial = checkpoint(vectors.sample(min(1.0, _CALIBRATION_SERIES / total), seed=0))
+    margin = index.margin_for(search(trial, radius).join(trial, "series"), recall)
+    return search(vectors, radius if margin is None else margin)
 
 
 @dataclass(frozen=True)
@@ -75,7 +93,7 @@ class _Index:
     @classmethod
     def build(cls, vectors: DataFrame, total: int, k: int, shard_rows: int) -> _Index:
         """Choose the pivots and place the members."""
-        cells = min(math.ceil(total / shard_rows), _MAX_CELLS)
+        cells = min(math.ceil(2 * total / shard_rows), _MAX_CELLS)
         draw = vectors.sample(min(1.0, cells * _PIVOT_ROWS_PER_CELL / total), seed=0)
         model = KMeans(k=cells, maxIter=5, initMode="random", seed=0).fit(
             draw.select(array_to_vector("vector").alias("features"))
@@ -92,6 +110,11 @@ class _Index:
         shard = f"{starts}[cell] + pmod(xxhash64(series), {starts}[cell + 1] - {starts}[cell])"
         return cls(placed.selectExpr("*", f"{shard} AS shard"), pivots, bounds, sizes <= k)
 
+    @property
+    def shards(self) -> int:
+        """How many shards there are."""
+        return int(self.bounds[-1])
+
     def visits(self, vectors: DataFrame, margin: float) -> DataFrame:
         """One row per series and shard that it has to search."""
         pivots, is_sparse = self.pivots, self.is_sparse
@@ -106,9 +129,10 @@ class _Index:
                 lists.extend(map(np.flatnonzero, is_near[:, shard_cells]))
             return pa.array(lists, pa.list_(pa.int64()))
 
-        return vectors.withColumn("shard", F.explode(F.arrow_udf(shards_near, "ARRAY<BIGINT>")("vector")))
+        near = F.arrow_udf(shards_near, "ARRAY<BIGINT>")("vector")
+        return vectors.withColumn("shard", F.explode(near))
 
-    def margin_for(self, pairs: DataFrame, recall: float, default: float) -> float:
+    def margin_for(self, pairs: DataFrame, recall: float) -> float | None:
         """The margin with which a ``vector`` reaches its ``peer`` in that share of ``pairs``."""
         pivots = self.pivots
 
@@ -118,8 +142,7 @@ class _Index:
 
         located = pairs.join(self.members.selectExpr("series AS peer", "cell"), "peer")
         margins = located.select(F.arrow_udf(needed, "DOUBLE")("vector", "cell").alias("margin"))
-        found = margins.agg(F.percentile_approx("margin", recall)).first()[0]
-        return default if found is None else found
+        return margins.agg(F.percentile_approx("margin", recall)).first()[0]
 
 
 def _home_cell(pivots: np.ndarray) -> Column:
@@ -151,28 +174,22 @@ def _in_steps(rows: np.ndarray, width: int) -> list[np.ndarray]:
     return [rows[start : start + step] for start in range(0, len(rows), step)]
 
 
-def _search(members: DataFrame, visits: DataFrame, k: int, floor: float) -> DataFrame:
-    def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, held = None, []
-        for batch in filter(len, batches):
-            shards, roles = batch["shard"].to_numpy(), batch["is_visitor"].to_numpy()
-            starts = np.flatnonzero(np.diff(2 * shards + roles, prepend=-1))
-            for start, end in zip(starts, [*starts[1:], len(batch)]):
-                if shards[start] != current:
-                    current, held = shards[start], []
-                if not roles[start]:
-                    held = [pa.concat_batches([*held, batch[start:end]])]
-                elif held:
-                    yield from _best_members(batch[start:end], held[0], k, floor)
-
-    columns = ("shard", "series", "vector")
+def _search(members: DataFrame, visits: DataFrame, tasks: int, k: int, floor: float) -> DataFrame:
+    def search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            first_visitor = np.searchsorted(batch["is_visitor"], 1)
+            if first_visitor:
+                held = [pa.concat_batches([*held, batch[:first_visitor]])]
+            if held and first_visitor < len(batch):
+                yield from _best_members(batch[first_visitor:], held[0], k, floor)
+
+    columns = ("int(task) AS task", "series", "vector")
     rows = members.selectExpr(*columns, "0 AS is_visitor").union(visits.selectExpr(*columns, "1"))
-    # The work grows with visitors times members, not with bytes, so partitions must not be merged.
-    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     candidates = (
-        rows.repartition(partitions, "shard")
-        .sortWithinPartitions("shard", "is_visitor", "series")
-        .mapInArrow(search_shards, "series STRING, peer STRING, correlation DOUBLE")
+        rows.repartitionById(tasks, "task")
+        .sortWithinPartitions("is_visitor", "series")
+        .mapInArrow(search_shard, "series STRING, peer STRING, correlation DOUBLE")
     )
     best = top_n(candidates, k, ["series"], [F.desc("correlation"), "peer"], "peer_rank")
     return best.select("series", "peer_rank", "peer", "correlation")
@@ -182,10 +199,10 @@ def _best_members(
     visitors: pa.RecordBatch, members: pa.RecordBatch, k: int, floor: float
 ) -> Iterator[pa.RecordBatch]:
     """Each visitor's best ``k`` members. Members come in name order, and argmax takes the first."""
-    queries, targets = as_matrix(visitors["vector"]), as_matrix(members["vector"]).T * _RESOLUTION
+    queries, targets = as_matrix(visitors["vector"]), as_matrix(members["vector"]).T
     selves = pc.index_in(visitors["series"], members["series"]).fill_null(-1).to_numpy()
-    for places in _in_steps(np.arange(len(visitors)), len(members)):
-        scores, rows = np.rint(queries[places] @ targets), np.arange(len(places))
+    for places in _in_steps(_hopeful(queries, targets, floor), len(members)):
+        scores, rows = np.rint(_RESOLUTION * queries[places] @ targets), np.arange(len(places))
         is_member = selves[places] >= 0
         scores[is_member, selves[places][is_member]] = -np.inf
         for _ in range(k):
@@ -202,3 +219,13 @@ def _best_members(
                     "correlation": correlations[found],
                 }
             )
+
+
+def _hopeful(queries: np.ndarray, targets: np.ndarray, floor: float) -> np.ndarray:
+    """The queries that some target may bring up to ``floor``, screened in single precision."""
+    if floor <= 0:
+        return np.arange(len(queries))
+    targets = targets.astype(np.float32)
+    steps = _in_steps(queries.astype(np.float32), targets.shape[1])
+    best = np.concatenate([(rows @ targets).max(axis=1) for rows in steps])
+    return np.flatnonzero(best >= floor - _SLACK)

@@ -20,6 +20,8 @@ from pandas._libs.window.aggregations import ewm
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from tidegauge.functions.windows import RUNNING, WHOLE_SERIES, window_clause
+
 # The spans behind MACD and RSI.
 MACD_FAST, MACD_SLOW, MACD_SIGNAL = 12, 26, 9
 RSI_SPAN = 14
@@ -168,8 +170,8 @@ def with_recurrences(
             yield result.filter(batch["_is_wanted"]) if last_values else result
 
     # The window both marks where a series begins and delivers its rows together, in order.
-    window = f"PARTITION BY {', '.join(by)} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    so_far, overall = f"OVER ({window} CURRENT ROW)", f"OVER ({window} UNBOUNDED FOLLOWING)"
+    window = window_clause(by, order)
+    so_far, overall = f"OVER ({window} {RUNNING})", f"OVER ({window} {WHOLE_SERIES})"
     marks = [f"row_number() {so_far} AS _row"]
     if last_values:
         later = f"count({value}) {overall} - count({value}) {so_far}"

@@ -14,6 +14,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tidegauge.functions.windows import window_clause
+
 _LONGEST_PANE = 10
 
 
@@ -76,7 +78,7 @@ def with_rolling(
         raise ValueError("A rolling frame needs at least one row.")
     pane_rows = _pane_rows(lengths)
     panes = [f"_pane_{back}" for back in range(max(lengths) // pane_rows)]
-    window = f"PARTITION BY {', '.join(by)} ORDER BY {order}"
+    window = window_clause(by, order)
     aggregates = ", ".join(
         f"{name}({value}) OVER ({window} ROWS {pane_rows - 1} PRECEDING) AS {name}"
         for name in sorted({name for each in statistics.values() for name in each.aggregates})

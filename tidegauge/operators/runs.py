@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_BY_DATE = "PARTITION BY series ORDER BY close_date"
+from tidegauge.functions.windows import BY_DATE, RUNNING
 
 
 def value_runs(rows: DataFrame, value: str) -> DataFrame:
@@ -21,10 +21,10 @@ def value_runs(rows: DataFrame, value: str) -> DataFrame:
         "series",
         "close_date",
         value,
-        f"lag({value}) OVER ({_BY_DATE}) AS previous_value",
-        f"lead(close_date) OVER ({_BY_DATE}) IS NULL AS is_last",
+        f"lag({value}) OVER ({BY_DATE}) AS previous_value",
+        f"lead(close_date) OVER ({BY_DATE}) IS NULL AS is_last",
     )
-    changes = f"count_if(NOT {value} <=> previous_value) OVER ({_BY_DATE} ROWS UNBOUNDED PRECEDING)"
+    changes = f"count_if(NOT {value} <=> previous_value) OVER ({BY_DATE} {RUNNING})"
     return (
         flanked.selectExpr("*", f"{changes} AS run")
         .groupBy("series", "run", value)
@@ -42,7 +42,7 @@ def value_runs(rows: DataFrame, value: str) -> DataFrame:
 def unpriced_stretches(bars: DataFrame, as_of: date) -> DataFrame:
     """One row per run of calendar days without a price, from a series' first price to ``as_of``."""
     # Numbering the rows backwards tells how many unpriced rows lie between two priced ones.
-    newest_first = "PARTITION BY series ORDER BY close_date DESC"
+    newest_first = f"{BY_DATE} DESC"
     priced = bars.selectExpr(
         "series", "close_date", "price", f"row_number() OVER ({newest_first}) AS place"
     ).where("price IS NOT NULL")
@@ -66,7 +66,7 @@ def crossovers(lines: DataFrame, pairs: Mapping[str, tuple[str, str]]) -> DataFr
     """The bars on which the fast line of a named pair goes above the slow one, or back."""
     states = ", ".join(
         f"struct('{name}' AS pair_name, {fast} > {slow} AS is_above,"
-        f" lag({fast} > {slow}) OVER ({_BY_DATE}) AS was_above)"
+        f" lag({fast} > {slow}) OVER ({BY_DATE}) AS was_above)"
         for name, (fast, slow) in pairs.items()
     )
     return (

@@ -10,8 +10,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidegauge.functions.windows import window_clause
 from tidegauge.operators.indicators import BANDS, MACD, RSI, SMA, SMA_LENGTHS, Indicators
-from tidegauge.operators.ranking import last_n_rows
 from tidegauge.operators.rolling import RollingMean, with_rolling
 
 VOLUME_ROWS = 7
@@ -170,6 +170,6 @@ def score(panel: DataFrame, by: Sequence[str] = ("series",)) -> DataFrame:
 def score_latest(panel: DataFrame, by: Sequence[str] = ("series",)) -> DataFrame:
     """Each series' latest panel row, scored."""
     # Asked in the order that the volume mean needs anyway, this costs no further sort.
-    following = f"lead(close_date) OVER (PARTITION BY {', '.join(by)} ORDER BY close_date)"
+    following = f"lead(close_date) OVER ({window_clause(by)})"
     marked = with_volume_mean(panel.selectExpr("*", f"{following} IS NULL AS _is_latest"), by)
     return with_verdict(with_signals(marked.where("_is_latest").drop("_is_latest")))

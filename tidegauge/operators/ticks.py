@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.operators.blocks import TimeBlocks
+from tidegauge.operators.blocks import Blocks
 from tidegauge.operators.indicators import (
     BAND_LENGTH,
     BANDS,
@@ -48,7 +48,7 @@ def corrected_ticks(points: DataFrame) -> DataFrame:
     return latest_row(priced, ["series", "ts"], ["point_id"]).drop("point_id")
 
 
-def with_tick_bands(ticks: DataFrame, blocks: TimeBlocks) -> DataFrame:
+def with_tick_bands(ticks: DataFrame, blocks: Blocks) -> DataFrame:
     """Add the Bollinger bands over each tick and the 19 before it."""
     if blocks.cuts is None:
         return with_window_indicators(ticks, BANDS, order="ts")
@@ -71,7 +71,7 @@ def _lead_in(ticks: DataFrame, reach: int) -> DataFrame:
     )
 
 
-def with_tick_recurrences(ticks: DataFrame, wanted: Indicators, blocks: TimeBlocks) -> DataFrame:
+def with_tick_recurrences(ticks: DataFrame, wanted: Indicators, blocks: Blocks) -> DataFrame:
     """Add the wanted exponential averages, MACD and RSI over each series' whole run of ticks.
 
     This is a parallel prefix scan (Blelloch, "Prefix Sums and Their Applications", 1990): each

@@ -26,13 +26,15 @@ def return_vectors(
     Missing returns count as 0. Series with too few real returns, or constant ones, are left out.
     """
     moves = with_daily_growth(lookback_window(bars, as_of, days + 1)).where("growth IS NOT NULL")
-    by_age = f"map_from_entries(collect_list(struct(datediff(DATE '{as_of}', close_date), ln(growth))))"
+    day = f"datediff(close_date, DATE '{as_of}')"
+    missing_days = f"array_except(sequence({-days}, -1), known.day)"
+    zeros = f"transform({missing_days}, day -> struct(day, 0D AS r))"
     # A generator evaluates its array once; a projection could be inlined into every element.
     return (
         moves.groupBy("series")
-        .agg(F.expr(f"{by_age} AS by_age"))
-        .where(f"size(by_age) >= {min_returns}")
-        .selectExpr("series", f"transform(sequence({days}, 1), age -> coalesce(by_age[age], 0)) AS r")
+        .agg(F.expr(f"collect_list(struct({day} AS day, ln(growth) AS r)) AS known"))
+        .where(f"size(known) >= {min_returns}")
+        .selectExpr("series", f"sort_array(concat(known, {zeros})).r AS r")
         .selectExpr("series", f"inline(array(struct(r, {_sum('r', 'x')} / {days} AS mean)))")
         .where("array_min(r) < array_max(r)")
         .selectExpr("*", f"explode(array(sqrt({_sum('r', '(x - mean) * (x - mean)')}))) AS norm")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidegauge.defaults import AS_OF, BROAD_INDEX
 from tidegauge.feeds.bars import downloaded_closes
+from tidegauge.functions.windows import BY_DATE
 from tidegauge.operators.components import connected_groups
 from tidegauge.operators.neighbours import nearest_neighbours
 from tidegauge.operators.vectors import factor_loadings, return_vectors
@@ -29,14 +30,13 @@ def index_correlation(
     # One series has one close a day, so the calendar bounds the broadcast.
     levels = F.broadcast(closes.selectExpr("bar_date AS close_date", "close_price AS level"))
     shared = closed_bars(spark, source, as_of).where("price > 0").join(levels, "close_date")
-    by_date = "PARTITION BY series ORDER BY close_date"
-    frame = f"OVER ({by_date} ROWS {pairs - 1} PRECEDING)"
+    frame = f"OVER ({BY_DATE} ROWS {pairs - 1} PRECEDING)"
     moments = shared.selectExpr(
         "series",
         "close_date",
-        f"row_number() OVER ({by_date}) AS day_no",
-        f"price / lag(price) OVER ({by_date}) - 1 AS own",
-        f"level / lag(level) OVER ({by_date}) - 1 AS market",
+        f"row_number() OVER ({BY_DATE}) AS day_no",
+        f"price / lag(price) OVER ({BY_DATE}) - 1 AS own",
+        f"level / lag(level) OVER ({BY_DATE}) - 1 AS market",
     ).selectExpr(
         "*",
         f"covar_pop(own, market) {frame} AS covariance",

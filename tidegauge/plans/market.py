@@ -11,6 +11,7 @@ from tidegauge.defaults import AS_OF, BROAD_INDEX, BTC, CORE_CPI, ETH
 from tidegauge.feeds import charts, observations
 from tidegauge.feeds.responses import usable
 from tidegauge.functions.dates import months_before
+from tidegauge.functions.windows import RUNNING, window_clause
 from tidegauge.operators.changes import with_daily_growth, with_yoy_change
 from tidegauge.operators.indicators import Indicators
 from tidegauge.operators.market_wide import with_latest_readings, with_market_caps
@@ -125,7 +126,7 @@ def yoy_change(spark: SparkSession, source: Source) -> DataFrame:
 
 def mvrv_zscore(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Score each MVRV reading against its series' own past, so that valuations compare."""
-    so_far = "OVER (PARTITION BY series ORDER BY obs_date ROWS UNBOUNDED PRECEDING)"
+    so_far = f"OVER ({window_clause(order='obs_date')} {RUNNING})"
     return reading.mvrv(spark, source, as_of).selectExpr(
         "*",
         f"count(*) {so_far} AS readings",

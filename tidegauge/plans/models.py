@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidegauge.defaults import AS_OF
 from tidegauge.functions.dates import months_before
+from tidegauge.functions.windows import BY_DATE
 from tidegauge.operators.changes import with_daily_growth, with_days_apart
 from tidegauge.operators.indicators import BANDS, MACD, RSI, with_indicators
 from tidegauge.operators.learning import fit_least_squares, fit_log_odds, with_clusters
@@ -118,10 +119,7 @@ def volatility_forecast(
     which rare spikes do not drag up.
     """
     since = since or _forecast_start(as_of)
-    week = (
-        "OVER (PARTITION BY series ORDER BY close_date"
-        f" RANGE BETWEEN 1 FOLLOWING AND {VOLATILITY_DAYS} FOLLOWING)"
-    )
+    week = f"OVER ({BY_DATE} RANGE BETWEEN 1 FOLLOWING AND {VOLATILITY_DAYS} FOLLOWING)"
     realized = f"IF(count(move) {week} = {VOLATILITY_DAYS}, sqrt(avg(move * move) {week}), NULL)"
     bars = _with_moves(closed_bars(spark, source, as_of))
     cases = _cases(bars.selectExpr("*", f"{realized} AS realized_vol"), "realized_vol")

@@ -16,6 +16,7 @@ from tidegauge.feeds.responses import rejected, screen, usable
 from tidegauge.functions.dates import utc_date
 from tidegauge.functions.documents import leaf_fields, parse_object
 from tidegauge.functions.numbers import percent_change
+from tidegauge.operators.blocks import Blocks, with_previous
 from tidegauge.operators.runs import unpriced_stretches, value_runs
 from tidegauge.plans.reading import closed_bars
 from tidegauge.sources.inputs import Source, read_input
@@ -105,20 +106,24 @@ def align_metrics(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def price_revisions(spark: SparkSession, source: Source) -> DataFrame:
-    """List every price that a later response restated, which a reload would pick up silently."""
-    # Partitioning by the millisecond as well spreads the responses of a busy series.
-    sightings = "PARTITION BY series, ts_ms ORDER BY payload_id"
+def price_revisions(
+    spark: SparkSession, source: Source, block_rows: int | None = None
+) -> DataFrame:
+    """List every price that a later response restated, which a reload would pick up silently.
+
+    Each response of a series sights the same instants again, so a series with very many responses
+    is worked on in blocks of about ``block_rows`` of them.
+    """
+    blocks = Blocks.measure(read_input(spark, source, "chart_payloads"), "payload_id", block_rows)
     priced = align_metrics(spark, source).where("price IS NOT NULL")
-    restated = priced.selectExpr(
-        "series",
-        "ts_ms",
-        "payload_id",
-        f"lag(payload_id) OVER ({sightings}) AS previous_payload_id",
-        f"lag(price) OVER ({sightings}) AS old_price",
-        "price AS new_price",
-    ).where("new_price != old_price")
-    return restated.withColumn("change_pct", percent_change("new_price", "old_price"))
+    sightings = priced.select("series", "ts_ms", "payload_id", "price")
+    earlier = {"previous_payload_id": "payload_id", "old_price": "price"}
+    return (
+        with_previous(sightings, ["series", "ts_ms"], earlier, blocks)
+        .where("price != old_price")
+        .selectExpr("* EXCEPT (price)", "price AS new_price")
+        .withColumn("change_pct", percent_change("new_price", "old_price"))
+    )
 
 
 def price_gaps(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:

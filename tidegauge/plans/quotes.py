@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions.dates import HOUR_SECONDS, utc_date, utc_hour
 from tidegauge.operators import resample
-from tidegauge.operators.blocks import TimeBlocks
+from tidegauge.operators.blocks import Blocks
 from tidegauge.operators.indicators import MACD, RSI, Indicators
 from tidegauge.operators.ranking import latest_row
 from tidegauge.operators.ticks import (
@@ -75,9 +75,9 @@ def tick_band_breakouts(
 
 def _ticks(
     spark: SparkSession, source: Source, block_rows: int | None
-) -> tuple[DataFrame, TimeBlocks]:
+) -> tuple[DataFrame, Blocks]:
     points = read_input(spark, source, "price_points")
-    return corrected_ticks(points), TimeBlocks.measure(points, block_rows)
+    return corrected_ticks(points), Blocks.measure(points, "ts", block_rows)
 
 
 def approx_active_series(spark: SparkSession, source: Source) -> DataFrame:

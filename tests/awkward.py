@@ -45,7 +45,8 @@ def walk(chance: random.Random, steps: int, start: float = 100.0, holes: float =
 
 
 def _measure(chance: random.Random) -> float | None:
-    return chance.choices([float(chance.randrange(1, 10**9)), 0.0, None, math.nan], [20, 1, 1, 1])[0]
+    amount = float(chance.randrange(1, 10**9))
+    return chance.choices([amount, 0.0, None, math.nan], [20, 1, 1, 1])[0]
 
 
 def _daily_prices(chance: random.Random) -> list[dict]:
@@ -65,7 +66,9 @@ def _daily_prices(chance: random.Random) -> list[dict]:
         *bars("delisted", walk(chance, 40), last=date(2025, 3, 18)),
         *(bar for n in range(6) for bar in bars(f"new-{n}", walk(chance, 12))),
     ]
-    return [bar | {"market_cap": _measure(chance), "total_volume": _measure(chance)} for bar in rows]
+    return [
+        bar | {"market_cap": _measure(chance), "total_volume": _measure(chance)} for bar in rows
+    ]
 
 
 def _price_points(chance: random.Random) -> list[dict]:
@@ -119,7 +122,11 @@ def _chain_blocks(chance: random.Random) -> list[dict]:
     times = [utc("2025-05-29") + timedelta(hours=chance.randrange(2_680)) for _ in range(300)]
     return [
         {"block_hash": f"hash-{number}", "series": chance.choice(["btc", "eth", ODD_NAME])}
-        | {"block_number": number // 2, "block_time": at, "timestamp_month": at.date().replace(day=1)}
+        | {
+            "block_number": number // 2,
+            "block_time": at,
+            "timestamp_month": at.date().replace(day=1),
+        }
         | {"transaction_count": chance.choice([None, 0, 17, 3_000_000_000])}
         for number, at in enumerate([*times, utc("2025-06-01"), utc("2025-05-31T23:59:59.9")])
     ]
@@ -140,7 +147,11 @@ def _price_exports() -> list[dict]:
         ("btc", f"\r\n{header}\r\n\r\n2025-08-01,.5,5.,-1E-2\r\n2025-07-04,,1,1\r\n2025-08-0"),
         ("eth", "note,total_volume,price,market_cap,timestamp,note\nx,1,2,3,2023-01-05,\n"),
         ("novel", f"{header}\n2025-09-01,7,,\n2025-02-30,1,1,1\n2025-9-2,1,1,1\n \n"),
-        ("pegged", f"{header}\n2025-09-01,NaN,1,1\n2025-09-02,1d,1,1\n2025-09-03, 1,1,1\n2025-09-04,1,1,1,"),
+        (
+            "pegged",
+            f"{header}\n2025-09-01,NaN,1,1\n2025-09-02,1d,1,1\n"
+            "2025-09-03, 1,1,1\n2025-09-04,1,1,1,",
+        ),
         ("frozen", "timestamp,Price,market_cap\n2025-09-01,1,1\n"),
         ("single", ""),
         ("single", "\n\r\n"),
@@ -155,7 +166,16 @@ def _price_exports() -> list[dict]:
 def _broken(good: dict, series: str = "btc") -> list[dict]:
     """Unusable answers of every kind, newer than all the usable ones."""
     text = json.dumps(good)
-    bodies = [None, "", "<html>busy</html>", text[:-1], text + "}", text + text, f"[{text}]", "null"]
+    bodies = [
+        None,
+        "",
+        "<html>busy</html>",
+        text[:-1],
+        text + "}",
+        text + text,
+        f"[{text}]",
+        "null",
+    ]
     bodies += ['{"error":"slow down"}', text.replace('"', "'"), text.upper()]
     return [
         *(response(50 + place, body, series) for place, body in enumerate(bodies)),
@@ -169,7 +189,9 @@ def _chart_payloads(chance: random.Random) -> list[dict]:
         prices = [None if chance.random() < 0.1 else price for price in walk(chance, count)]
         return [(str(bar["close_date"]), bar["price"]) for bar in bars("", prices, last=AS_OF)]
 
-    tangled = chart([*days(20), ("2025-09-17T08:15:30.250", 3.0), ("2025-09-10", 4.0), ("2025-09-10", None)])
+    tangled = chart(
+        [*days(20), ("2025-09-17T08:15:30.250", 3.0), ("2025-09-10", 4.0), ("2025-09-10", None)]
+    )
     tangled["prices"].reverse()
     del tangled["market_caps"][3]
     tangled["total_volumes"][5][0] += 1
@@ -184,36 +206,54 @@ def _chart_payloads(chance: random.Random) -> list[dict]:
         response(7, supply | {"prices": "gone"}, ODD_NAME, kind="stablecoin"),
         response(8, chart([("1969-12-31T12:00", 1.0), *days(2)]), "BTC", kind="Stablecoin"),
     ]
-    for place, pair in enumerate([[millis("2025-09-01"), "1.5"], [None, 1], [1], [1, 2, 3], None, [0.5, 1]]):
+    for place, pair in enumerate(
+        [[millis("2025-09-01"), "1.5"], [None, 1], [1], [1, 2, 3], None, [0.5, 1]]
+    ):
         rows.append(response(20 + place, chart(days(3)) | {"market_caps": [pair]}, "btc"))
     return [*rows, *rows[:2], rows[-1], *_broken(chart(days(5)))]
 
 
 def _metric_payloads() -> list[dict]:
     def body(*records: tuple[str | None, object]) -> dict:
-        return {"data": [{"asset": "x", "time": at, "CapMVRVCur": number} for at, number in records]}
+        return {
+            "data": [{"asset": "x", "time": at, "CapMVRVCur": number} for at, number in records]
+        }
 
     day = "2025-09-{:02}T00:00:00.000000000Z".format
     rows = [
         response(1, body(*((day(n), f"1.{n}") for n in range(1, 20)), ("2019-12-31", "2")), "btc"),
-        response(2, body((day(3), 2.5), (day(3), "-25e-1"), ("2025-09-05T23:30:00-02:00", 7)), "btc"),
+        response(
+            2, body((day(3), 2.5), (day(3), "-25e-1"), ("2025-09-05T23:30:00-02:00", 7)), "btc"
+        ),
         response(3, body((day(1), "3"), (day(2), "3"), ("2025-09-04T22:00:00", "4")), "eth"),
         response(4, body(), "eth"),
     ]
-    for place, bad in enumerate([(day(1), "."), ("2018-01-01", None), (day(1), True), ("soon", 1), (None, 1)]):
+    for place, bad in enumerate(
+        [(day(1), "."), ("2018-01-01", None), (day(1), True), ("soon", 1), (None, 1)]
+    ):
         rows.append(response(10 + place, body((day(2), "9"), bad), "btc"))
     return [*rows, rows[0], *_broken(body((day(1), "8")))]
 
 
 def _sentiment_payloads(chance: random.Random) -> list[dict]:
     def body(*records: tuple[object, str | None]) -> dict:
-        return {"data": [{"value": "n/a", "value_classification": v, "timestamp": t} for t, v in records]}
+        return {
+            "data": [
+                {"value": "n/a", "value_classification": v, "timestamp": t} for t, v in records
+            ]
+        }
 
     labels = ["Extreme Fear", "Fear", "Neutral", "Greed", "Extreme Greed", "greed", "Fear ", None]
     today = millis("2025-09-17") // 1000
     rows = [
-        response(1, body(*((str(today - n * 86_400), chance.choice(labels)) for n in range(380))), "btc"),
-        response(2, body((today - 10, "Greed"), (today - 20, "Fear"), (today, "Fear"), (today, None)), "btc"),
+        response(
+            1, body(*((str(today - n * 86_400), chance.choice(labels)) for n in range(380))), "btc"
+        ),
+        response(
+            2,
+            body((today - 10, "Greed"), (today - 20, "Fear"), (today, "Fear"), (today, None)),
+            "btc",
+        ),
         response(3, body(("-1", "Neutral"), (today - 40 * 86_400, "Fear")), "eth"),
         response(4, body((today, "Greed"), ("pending", "Fear")), "btc"),
         response(5, body((today + 0.5, "Greed")), "btc"),
@@ -226,10 +266,18 @@ def _macro_payloads() -> list[dict]:
         return {"observations": [{"date": day, "value": value} for day, value in records]}
 
     months = [f"{2021 + n // 12}-{n % 12 + 1:02}-01" for n in range(56) if n != 40]
-    revised = [("2024-06-01", "0"), ("2025-07-01", "."), ("2025-02-01", None), ("2025-01-01", 1), ("2025-01-01", 3e2)]
+    revised = [
+        ("2024-06-01", "0"),
+        ("2025-07-01", "."),
+        ("2025-02-01", None),
+        ("2025-01-01", 1),
+        ("2025-01-01", 3e2),
+    ]
     leap = ["2023-02-28", "2024-02-28", "2024-02-29", "2025-02-28", "2025-03-01", "2029-01-01"]
     rows = [
-        response(1, body(*((month, f"{250 + n}.300") for n, month in enumerate(months))), "cpi-core"),
+        response(
+            1, body(*((month, f"{250 + n}.300") for n, month in enumerate(months))), "cpi-core"
+        ),
         response(2, body(*revised), "cpi-core"),
         response(3, body(*((day, 10 + n) for n, day in enumerate(leap))), "leap"),
         response(4, body(("2025-03-01", "1"), ("2025-02-30", "1")), "cpi-core"),
@@ -248,7 +296,9 @@ def _snapshot_payloads() -> list[dict]:
         snapshot(noon),
         snapshot("2025-09-01T01:30:00+05:30", eth_dominance=None),
         snapshot("2025-08-31T22:00:00.5-03:00", btc_dominance=5, defi_volume_24h=1.5e40),
-        snapshot("2025-08-15T23:59:59", deep={"er": {"still": [1]}, "none": {}}, deep_er_still=None),
+        snapshot(
+            "2025-08-15T23:59:59", deep={"er": {"still": [1]}, "none": {}}, deep_er_still=None
+        ),
         snapshot(noon, btc_dominance="55.5"),
         snapshot(noon, btc_dominance=[1]),
         snapshot("just now"),
@@ -256,4 +306,7 @@ def _snapshot_payloads() -> list[dict]:
         lacking,
         {},
     ]
-    return [*(response(n, body) for n, body in enumerate(bodies, start=1)), *_broken(snapshot(noon))]
+    return [
+        *(response(n, body) for n, body in enumerate(bodies, start=1)),
+        *_broken(snapshot(noon)),
+    ]

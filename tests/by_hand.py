@@ -27,4 +27,6 @@ def signal_line(prices: Values) -> list[float | None]:
 def rsi(prices: Values) -> list[float | None]:
     moves = [0 if None in pair else pair[1] - pair[0] for pair in zip([None, *prices], prices)]
     gains, losses = (ema([max(sign * move, 0) for move in moves], 14) for sign in (1, -1))
-    return [100 * gain / (gain + loss) if gain + loss else None for gain, loss in zip(gains, losses)]
+    return [
+        100 * gain / (gain + loss) if gain + loss else None for gain, loss in zip(gains, losses)
+    ]

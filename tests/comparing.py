@@ -68,7 +68,9 @@ def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     in_utc = pa.timestamp("us", "UTC")
     table = table.cast(
-        pa.schema((f.name, in_utc if pa.types.is_timestamp(f.type) else f.type) for f in table.schema)
+        pa.schema(
+            (f.name, in_utc if pa.types.is_timestamp(f.type) else f.type) for f in table.schema
+        )
     )
     exact = [f.name for f in table.schema if not pa.types.is_floating(f.type)]
     return table.sort_by([(name, "ascending") for name in exact])

@@ -22,7 +22,9 @@ def quotes(series, prices, start="2025-09-01", step=timedelta(seconds=1)):
 
 
 @pytest.mark.parametrize("job", [tick_macd, tick_rsi, tick_band_breakouts])
-@pytest.mark.parametrize(("folder", "block_rows"), [("awkward", 1), ("awkward", 7), ("sample", 200)])
+@pytest.mark.parametrize(
+    ("folder", "block_rows"), [("awkward", 1), ("awkward", 7), ("sample", 200)]
+)
 def test_cut_series_equal_whole_ones(spark, request, job, folder, block_rows):
     source = request.getfixturevalue(folder)
     assert_same_rows(job(spark, source, block_rows), sql_result(job.__name__, source))
@@ -36,8 +38,8 @@ def test_revisions_are_found_across_blocks_of_responses(spark, sample, block_row
 
 def test_a_burst_of_one_series_is_cut_evenly(spark):
     burst = quotes("btc", [1.0] * 20_000, step=timedelta(microseconds=1))
-    trickle = quotes("btc", [1.0] * 200, "1970-01-01", timedelta(days=100)) + quotes("eth", [1.0] * 20)
-    points = frame(spark, "price_points", burst + trickle)
+    trickle = quotes("btc", [1.0] * 200, "1970-01-01", timedelta(days=100))
+    points = frame(spark, "price_points", burst + trickle + quotes("eth", [1.0] * 20))
     sizes = Blocks.measure(points, "ts", 1_000).assign(points).groupBy("series", "block").count()
     assert max(row["count"] for row in sizes.collect()) < 2_000
     assert sizes.where("series = 'eth'").count() == 1
@@ -47,7 +49,9 @@ def test_a_spike_is_remembered_across_many_blocks(spark):
     prices = walk(random.Random(5), 3_000, 1e-6)
     prices[10] = 1e9
     rows = tick_macd(spark, source_of(spark, price_points=quotes("aaa", prices)), block_rows=100)
-    assert column(rows, "ema_200", "ts") == pytest.approx(by_hand.ema(prices, 200), rel=1e-10, abs=0)
+    assert column(rows, "ema_200", "ts") == pytest.approx(
+        by_hand.ema(prices, 200), rel=1e-10, abs=0
+    )
 
 
 @pytest.mark.parametrize("block_rows", [None, 1_500])

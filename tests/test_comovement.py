@@ -29,7 +29,8 @@ def true_peers(matrix, k, floor=-1.0):
     """The best peers by brute force, as ``{(series, rank, peer): correlation}``."""
     peers = {}
     for series in matrix:
-        ranked = matrix[series].drop(series).sort_index().round(12).sort_values(ascending=False, kind="stable")
+        by_name = matrix[series].drop(series).sort_index()
+        ranked = by_name.round(12).sort_values(ascending=False, kind="stable")
         for rank, peer in enumerate(ranked[ranked >= floor].index[:k], start=1):
             peers[series, rank, peer] = matrix[series][peer]
     return peers
@@ -64,7 +65,9 @@ def sector_market(spark, size, copies=0):
 def test_peers(spark, request, folder):
     source = request.getfixturevalue(folder)
     expected = true_peers(correlation_matrix(source), 5)
-    assert found_peers(comovement.correlated_peers(spark, source)) == pytest.approx(expected, abs=1e-11)
+    assert found_peers(comovement.correlated_peers(spark, source)) == pytest.approx(
+        expected, abs=1e-11
+    )
 
 
 @both_markets
@@ -82,11 +85,17 @@ def test_factor_loadings(spark, request, folder):
     values, vectors = np.linalg.eigh(matrix)
     loadings = vectors[:, -1] * np.sign(vectors[:, -1].sum()) * np.sqrt(values[-1])
     rows = comovement.market_factor_loadings(spark, source).collect()
-    assert {row.series: row.loading for row in rows} == pytest.approx(dict(zip(matrix, loadings)), abs=1e-9)
-    assert [row.explained_share for row in rows] == pytest.approx([values[-1] / len(matrix)] * len(matrix))
+    assert {row.series: row.loading for row in rows} == pytest.approx(
+        dict(zip(matrix, loadings)), abs=1e-9
+    )
+    assert [row.explained_share for row in rows] == pytest.approx(
+        [values[-1] / len(matrix)] * len(matrix)
+    )
 
 
-@pytest.mark.parametrize(("floor", "copies", "shard_rows"), [(-1.0, 0, 4), (0.7, 0, 40), (0.7, 200, 40)])
+@pytest.mark.parametrize(
+    ("floor", "copies", "shard_rows"), [(-1.0, 0, 4), (0.7, 0, 40), (0.7, 200, 40)]
+)
 def test_a_search_over_many_shards_is_exact(spark, setting, floor, copies, shard_rows):
     vectors, matrix = sector_market(spark, 600, copies)
     with setting("spark.sql.execution.arrow.maxRecordsPerBatch", 33):
@@ -100,7 +109,9 @@ def test_a_narrowed_search_keeps_its_recall(spark):
     best = {(series, peer) for series, _, peer in true_peers(matrix, 5)}
     assert len(found) == len(best)
     assert np.mean([(series, peer) in best for series, _, peer in found]) >= 0.95
-    assert list(found.values()) == pytest.approx([matrix[series][peer] for series, _, peer in found])
+    assert list(found.values()) == pytest.approx(
+        [matrix[series][peer] for series, _, peer in found]
+    )
 
 
 def test_long_chains_and_hubs_are_connected_across_tasks(spark, setting):
@@ -111,5 +122,7 @@ def test_long_chains_and_hubs_are_connected_across_tasks(spark, setting):
     chance.shuffle(links)
     members = spark.createDataFrame(zip(names), "series STRING")
     with setting("spark.sql.execution.arrow.maxRecordsPerBatch", 10):
-        groups = connected_groups(members, spark.createDataFrame(links, "series STRING, peer STRING"))
+        groups = connected_groups(
+            members, spark.createDataFrame(links, "series STRING, peer STRING")
+        )
     assert tuples(groups) == true_groups(names, links)

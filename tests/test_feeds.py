@@ -70,8 +70,13 @@ def test_a_reload_drops_the_partitions_that_only_older_responses_filled(spark, o
 
 def test_a_bad_number_rejects_an_mvrv_response_but_only_blanks_an_index_level(spark, output):
     metric = [{"time": "2024-01-01", "CapMVRVCur": "2"}, {"time": "2010-01-01", "CapMVRVCur": "."}]
-    levels = [response(n, {"observations": [{"date": "2024-01-01", "value": v}]}) for n, v in enumerate("5.")]
-    source = source_of(spark, metric_payloads=[response(1, {"data": metric})], macro_payloads=levels)
+    levels = [
+        response(n, {"observations": [{"date": "2024-01-01", "value": v}]})
+        for n, v in enumerate("5.")
+    ]
+    source = source_of(
+        spark, metric_payloads=[response(1, {"data": metric})], macro_payloads=levels
+    )
     assert tuples(ingest.ingest_asset_metric(spark, source, output)) == []
     assert reasons(spark, output, tables.MVRV) == [(1, "bad number")]
     assert tuples(ingest.ingest_macro_series(spark, source)) == [("aaa", date(2024, 1, 1), None)]
@@ -110,7 +115,8 @@ def test_the_audit_foretells_what_a_load_rejects(spark, awkward, output, feed, j
 
 def test_unfit_files_and_lines_are_quarantined(spark, output):
     texts = [
-        "price,timestamp,market_cap,total_volume\r\n1,2024-01-01,,3\n\n1,2024-02-30,2,3\n1k,2024-01-02,2,3\n1,2",
+        "price,timestamp,market_cap,total_volume\r\n1,2024-01-01,,3\n\n"
+        "1,2024-02-30,2,3\n1k,2024-01-02,2,3\n1,2",
         "timestamp,price\n2024-01-01,1\n",
     ]
     files = [{"file_id": n, "series": "aaa", "csv_text": text} for n, text in enumerate(texts)]

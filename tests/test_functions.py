@@ -41,7 +41,15 @@ def test_weeks_end_on_sunday(spark):
 
 
 def test_only_real_dates_parse(spark):
-    unreal = ["2023-02-29", "2024-1-5", "2024-01", " 2024-01-05", "2024-01-05\n", "0000-01-01", None]
+    unreal = [
+        "2023-02-29",
+        "2024-1-5",
+        "2024-01",
+        " 2024-01-05",
+        "2024-01-05\n",
+        "0000-01-01",
+        None,
+    ]
     check(spark, dates.parse_date, {"2024-02-29": date(2024, 2, 29), **dict.fromkeys(unreal)})
 
 
@@ -53,7 +61,9 @@ def test_iso_times_honour_their_offset(spark):
         "2025-01-31T01:00:00+05:30": date(2025, 1, 30),
         "2025-01-31T22:00:00,5-0200": date(2025, 2, 1),
         "2025-01-31T02:00+02": date(2025, 1, 31),
-        **dict.fromkeys(["2025-02-30T00:00:00Z", "2025-01-31T25:00:00Z", "2025", "today", "", None]),
+        **dict.fromkeys(
+            ["2025-02-30T00:00:00Z", "2025-01-31T25:00:00Z", "2025", "today", "", None]
+        ),
     }
     check(spark, dates.parse_iso_date, cases)
 
@@ -70,7 +80,9 @@ def test_only_decimal_numbers_parse(spark):
 
 
 def test_only_whole_numbers_parse_as_integers(spark):
-    check(spark, numbers.parse_integer, {"-12": -12, **dict.fromkeys(["1.0", "1e3", "9" * 20, " 1"])})
+    check(
+        spark, numbers.parse_integer, {"-12": -12, **dict.fromkeys(["1.0", "1e3", "9" * 20, " 1"])}
+    )
 
 
 @pytest.mark.parametrize(
@@ -92,7 +104,15 @@ def test_numbers_print_as_python_prints_them(spark, style, pattern):
 
 
 def test_only_one_whole_json_object_parses(spark):
-    bad = ['{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1}]', '{"a":1}]}', '{"a":1', "{'a':1}"]
+    bad = [
+        '{"a":1} x',
+        '{"a":1}{"a":2}',
+        '{"a":1},{"a":2}',
+        '{"a":1}]',
+        '{"a":1}]}',
+        '{"a":1',
+        "{'a':1}",
+    ]
     bad += ['{"a":NaN}', '{"a":"1"}', '{"a":1,}', '[{"a":1}]', "null", "1", "", " ", None]
     cases = {' {"a":1, "b":[{}]}\n': 1.0, **dict.fromkeys(bad)}
     check(spark, lambda text: documents.parse_object(text, "a DOUBLE")["a"], cases)

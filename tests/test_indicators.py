@@ -45,13 +45,17 @@ def test_five_prices_by_hand(spark):
 
 
 def test_an_average_waits_over_missing_prices_and_ages(spark):
-    assert indicators_of(spark, [None, 10, None, 20])["ema_9"] == to_six_places([None, 10, 10, 12.380952])
+    assert indicators_of(spark, [None, 10, None, 20])["ema_9"] == to_six_places(
+        [None, 10, 10, 12.380952]
+    )
 
 
 def test_bands_need_twenty_prices(spark):
     got = indicators_of(spark, [*range(1, 21), None])
     names = ("middle_band", "upper_band", "lower_band", "bb_width", "percent_b")
-    assert [got[name][19] for name in names] == to_six_places([10.5, 22.33216, -1.33216, 23.664319, 0.901448])
+    assert [got[name][19] for name in names] == to_six_places(
+        [10.5, 22.33216, -1.33216, 23.664319, 0.901448]
+    )
     assert {got[name][place] for name in names for place in (18, 20)} == {None}
 
 
@@ -80,7 +84,9 @@ def test_rolling_frames_of_any_length(spark, lengths):
     for n in lengths:
         frames = [list(filter(None, prices[max(0, end - n) : end])) for end in range(1, 171)]
         means = [statistics.fmean(values) if values else None for values in frames]
-        deviations = [statistics.stdev(values) if len(values) == n > 1 else None for values in frames]
+        deviations = [
+            statistics.stdev(values) if len(values) == n > 1 else None for values in frames
+        ]
         for name, expected, error in ((f"mean_{n}", means, 1e-12), (f"std_{n}", deviations, 1e-10)):
             got = np.array(column(rows, name), float)
             np.testing.assert_allclose(got, np.array(expected, float), rtol=error)
@@ -91,9 +97,16 @@ def test_rolling_frames_of_any_length(spark, lengths):
 def test_recurrences_resume_anywhere(prices, data):
     recurrences, cut = RECURSIVE.recurrences, data.draw(st.integers(1, len(prices) - 1))
     values, start = np.array(prices, float), np.array([0])
-    head = recurrences.advance(values[:cut], start, dict.fromkeys(recurrences.state, np.array([np.nan])))
-    tail = recurrences.advance(values[cut:], start, {name: rows[-1:] for name, rows in head.items()})
-    for name, expected in (("ema_50", by_hand.ema(prices, 50)), ("signal_line", by_hand.signal_line(prices))):
+    head = recurrences.advance(
+        values[:cut], start, dict.fromkeys(recurrences.state, np.array([np.nan]))
+    )
+    tail = recurrences.advance(
+        values[cut:], start, {name: rows[-1:] for name, rows in head.items()}
+    )
+    for name, expected in (
+        ("ema_50", by_hand.ema(prices, 50)),
+        ("signal_line", by_hand.signal_line(prices)),
+    ):
         np.testing.assert_allclose(tail[name], np.array(expected[cut:], float), atol=1e-8)
     with np.errstate(invalid="ignore"):
         rsi = 100 * tail["avg_gain"] / (tail["avg_gain"] + tail["avg_loss"])
@@ -122,7 +135,9 @@ def test_later_bars_and_other_series_change_nothing(spark, awkward):
 
 def test_the_joined_panel_equals_the_computed_one(spark, awkward):
     joined = indicator_panel(spark, awkward)
-    computed = compute_panel(closed_bars(spark, awkward, AS_OF, "market_cap", "total_volume"), AS_OF)
+    computed = compute_panel(
+        closed_bars(spark, awkward, AS_OF, "market_cap", "total_volume"), AS_OF
+    )
     assert_same_rows(joined, computed.select(joined.columns))
 
 
@@ -133,11 +148,17 @@ def test_a_bounded_state_stands_in_for_the_history(spark, awkward):
         delivered = closed_days(rows.union(rows), cut)
         parts.append(checkpoint(continue_indicators(delivered, state)))
         state = checkpoint(advance_state(parts[-1], state))
-    assert_same_rows(parts[0].union(parts[1]).union(parts[2]).union(parts[3]), with_indicators(rows))
+    assert_same_rows(
+        parts[0].union(parts[1]).union(parts[2]).union(parts[3]), with_indicators(rows)
+    )
     assert state.selectExpr("max(size(recent_bars))").first()[0] == REMEMBERED_BARS
 
 
 def test_an_empty_week_keeps_its_row(spark):
     days = [{"series": "a", "close_date": date(2024, 1, day), "price": day} for day in (1, 7, 15)]
     weeks = weekly_close(frame(spark, "daily_prices", days)).drop("series")
-    assert dict(tuples(weeks)) == {date(2024, 1, 7): 7, date(2024, 1, 14): None, date(2024, 1, 21): 15}
+    assert dict(tuples(weeks)) == {
+        date(2024, 1, 7): 7,
+        date(2024, 1, 14): None,
+        date(2024, 1, 21): 15,
+    }

@@ -43,7 +43,8 @@ def realized(source, keys):
 @both_markets
 def test_direction_cases_and_labels(spark, request, folder):
     source = request.getfixturevalue(folder)
-    rows, keys = keyed(models.next_day_direction_model(spark, source).toArrow()), scored_cases(source)
+    rows = keyed(models.next_day_direction_model(spark, source).toArrow())
+    keys = scored_cases(source)
     prices = keyed(sql_result("bars", source)).price
     pairs = zip(ahead(prices, keys, 0), ahead(prices, keys, 1))
     assert list(rows.index) == keys
@@ -116,7 +117,9 @@ def test_regimes_are_tight_and_settled(spark, request, folder):
     assert distances[np.arange(len(rows)), rows.regime].sum() <= 0.45 * (scaled**2).to_numpy().sum()
 
 
-@pytest.mark.parametrize("values", [[1.0] * 9, [1.0, 2.0, 2.0], [0.0] * 500 + [1.0, 1.001, 1.002, 900.0]])
+@pytest.mark.parametrize(
+    "values", [[1.0] * 9, [1.0, 2.0, 2.0], [0.0] * 500 + [1.0, 1.001, 1.002, 900.0]]
+)
 def test_every_cluster_that_can_be_used_is(spark, values):
     rows = spark.createDataFrame([(value, 3.0) for value in values], "x DOUBLE, constant DOUBLE")
     clusters = {row.cluster for row in with_clusters(rows, rows.columns, 5, "cluster").collect()}

@@ -11,9 +11,12 @@ from tidegauge.feeds.responses import usable
 from tidegauge.jobs import all_jobs
 from tidegauge.operators.indicators import with_indicators, with_latest_indicators
 from tidegauge.plans import reading
+from tidegauge.streaming.quotes import band_breaches
 
 JOBS = all_jobs()
-READ_ONLY = [name for name, job in JOBS.items() if "output" not in inspect.signature(job).parameters]
+READ_ONLY = [
+    name for name, job in JOBS.items() if "output" not in inspect.signature(job).parameters
+]
 
 
 @pytest.fixture
@@ -57,7 +60,8 @@ def test_top_rows_are_picked_before_the_shuffle(spark, sample, plan_of, name):
 
 def test_a_latest_verdict_shuffles_one_frame_of_each_series_again(spark, sample):
     tail = with_latest_indicators(reading.closed_bars(spark, sample, AS_OF))
-    assert max(row["count"] for row in tail.dropna(subset="price").groupBy("series").count().collect()) == 50
+    prices = tail.dropna(subset="price").groupBy("series").count()
+    assert max(row["count"] for row in prices.collect()) == 50
 
 
 @pytest.mark.parametrize("name", ["daily_close", "latest_quote", "hourly_bars"])
@@ -67,6 +71,21 @@ def test_quotes_are_reduced_before_the_shuffle(spark, sample, plan_of, name):
     assert "Window" not in plan
 
 
+def test_a_busy_day_is_split_when_quotes_meet_their_bands(spark, setting, plan_of):
+    day = ("IF(id % 3 = 0, 'btc', string(id % 500)) AS series", "DATE '2025-09-01' AS alert_date")
+    points = spark.range(60_000).selectExpr(*day, "id AS point_id", "rand(1) AS price")
+    bands = spark.range(500).selectExpr(*day, "0.99D AS upper_band", "0.01D AS lower_band")
+    with (
+        setting("spark.sql.autoBroadcastJoinThreshold", -1),
+        setting("spark.sql.shuffle.partitions", 32),
+        setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "32k"),
+        setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "32k"),
+    ):
+        breaches = band_breaches(points, bands)
+        breaches.collect()
+    assert "skew=true" in plan_of(breaches)
+
+
 def test_old_months_of_blocks_are_not_opened(spark, sample, tmp_path, plan_of):
     blocks = spark.read.parquet(f"{sample}/chain_blocks.parquet")
     blocks.write.partitionBy("timestamp_month").parquet(f"{tmp_path}/chain_blocks.parquet")

@@ -27,6 +27,18 @@ def test_both_modes_write_sixteen_tables_and_can_be_repeated(spark, awkward, out
     assert len(folders - {"rejects"}) == 16
 
 
+@pytest.mark.parametrize("folder", ["awkward", "empty"])
+def test_the_tables_can_be_queried_by_name(spark, request, output, folder):
+    source = request.getfixturevalue(folder)
+    spark.sql(f"CREATE DATABASE {folder} LOCATION '{output}/database'")
+    daily_refresh(spark, source, output, database=folder)
+    assert len(spark.catalog.listTables(folder)) == 16
+    view = f"{folder}.latest_chart"
+    assert_same_rows(spark.table(view), sql_result("reload_market_chart_partitioned", source))
+    assert spark.catalog.getTable(view).description == tables.LATEST_CHART.description
+    assert all(column.description for column in spark.catalog.listColumns(view))
+
+
 def test_an_unknown_mode_is_refused(spark, empty):
     with pytest.raises(ValueError, match="prod, local"):
         daily_refresh(spark, empty, mode="test")

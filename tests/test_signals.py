@@ -32,7 +32,8 @@ def test_rsi_thresholds_are_strict(spark):
 
 
 def test_band_thresholds_are_strict(spark):
-    assert labels(spark, signals.BOLLINGER_FAMILY, "percent_b", [0.81, 0.8, 0.19, 0.5, 0.2, None]) == [
+    positions = [0.81, 0.8, 0.19, 0.5, 0.2, None]
+    assert labels(spark, signals.BOLLINGER_FAMILY, "percent_b", positions) == [
         "BEARISH (Near upper band - overbought)",
         "BULLISH (Above middle band)",
         "BULLISH (Near lower band - oversold)",
@@ -45,7 +46,11 @@ def test_band_thresholds_are_strict(spark):
     [
         (3, 2, "5 bullish and 3 bearish signals (62% bullish). Overall sentiment: BULLISH"),
         (1, 2, "3 bullish and 5 bearish signals (38% bullish). Overall sentiment: BEARISH"),
-        (4, 1, "5 bullish and 2 bearish signals (71% bullish). Overall sentiment: STRONGLY BULLISH"),
+        (
+            4,
+            1,
+            "5 bullish and 2 bearish signals (71% bullish). Overall sentiment: STRONGLY BULLISH",
+        ),
         (3, 0, "3 bullish and 3 bearish signals (50% bullish). Overall sentiment: NEUTRAL"),
         (0, 0, "0 bullish and 6 bearish signals (0% bullish). Overall sentiment: STRONGLY BEARISH"),
     ],
@@ -113,7 +118,8 @@ def test_the_history_keeps_every_run_once(spark, output):
     source = source_of(spark, daily_prices=bars("aaa", [1, 2]) + bars("bbb", [3]))
     for hour in (9, 17, 17):
         issued = indicator_report(spark, source, output, run_time=datetime(2025, 9, 17, hour))
-        assert [f"2025-09-17 {hour:02}:00:00" in row.report for row in issued.collect()] == [True] * 2
+        stamp = f"Analysis Date: 2025-09-17 {hour:02}:00:00"
+        assert [stamp in row.report for row in issued.collect()] == [True, True]
     assert Warehouse(spark, output).read(REPORT_HISTORY).count() == 4
 
 

@@ -77,7 +77,9 @@ def test_a_failed_write_leaves_the_table_whole(spark, warehouse, table):
 
 
 @either_layout
-def test_a_stop_just_before_the_switch_shows_none_of_the_merge(spark, warehouse, table, monkeypatch):
+def test_a_stop_just_before_the_switch_shows_none_of_the_merge(
+    spark, warehouse, table, monkeypatch
+):
     warehouse.replace(table, prices(spark, {JANUARY: 1.0}))
     with monkeypatch.context() as patch:
         patch.setattr(Record, "write", lambda self, value: None)
@@ -130,7 +132,19 @@ def test_a_torn_record_falls_back_to_the_one_before(spark, tmp_path, kept_bytes)
 
 
 def test_csv_export_keeps_every_name_and_number(spark, output):
-    names = ["a", "A", " pad ", 'q"uo,te', "back\\slash\\", "line\nbreak", "cr\r\nlf", "#1", "", "null", "币"]
+    names = [
+        "a",
+        "A",
+        " pad ",
+        'q"uo,te',
+        "back\\slash\\",
+        "line\nbreak",
+        "cr\r\nlf",
+        "#1",
+        "",
+        "null",
+        "币",
+    ]
     values = [5e-324, 0.1 + 0.2, 1.7976931348623157e308, None, math.nan]
     rows = [
         {"series": name, "close_date": date(2024, 1, 9 - day), "price": value}

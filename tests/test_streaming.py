@@ -49,7 +49,7 @@ class Landing:
 
 
 def deliveries(name):
-    """The awkward rows of a table in three files: bars by date and overlapping, the rest at random."""
+    """A table's awkward rows in three files: bars by date and overlapping, others at random."""
     rows = awkward_tables()[name]
     if name != "daily_prices":
         return [rows[start::3] for start in range(3)]
@@ -84,7 +84,9 @@ def crash_in_second_batch(patch, midway):
 
 @pytest.mark.parametrize("midway", [True, False], ids=["midway", "before the commit"])
 @pytest.mark.parametrize(("job", "name"), STREAMS, ids=[job.__name__ for job, _ in STREAMS])
-def test_a_crash_loses_and_doubles_nothing(spark, awkward, tmp_path, monkeypatch, job, name, midway):
+def test_a_crash_loses_and_doubles_nothing(
+    spark, awkward, tmp_path, monkeypatch, job, name, midway
+):
     landing, output = Landing(tmp_path / "source", name), tmp_path / "output"
     if name != "daily_prices":
         os.symlink(f"{awkward}/daily_prices.parquet", f"{landing.source}/daily_prices.parquet")

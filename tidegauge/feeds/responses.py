@@ -56,8 +56,8 @@ def accepted(screened: DataFrame) -> DataFrame:
 def rejected(screened: DataFrame) -> DataFrame:
     """One row per unusable response, with its reason."""
     series = "series" if "series" in screened.columns else "CAST(NULL AS STRING) AS series"
-    unusable = screened.where("reason IS NOT NULL")
-    return unusable.selectExpr("payload_id", series, "fetched_at", "http_status", "reason").distinct()
+    entries = screened.selectExpr("payload_id", series, "fetched_at", "http_status", "reason")
+    return entries.where("reason IS NOT NULL").distinct()
 
 
 def usable(responses: DataFrame, feed: Feed) -> DataFrame:

@@ -32,7 +32,8 @@ def connected_groups(members: DataFrame, links: DataFrame) -> DataFrame:
         names = checkpoint(_new_names(edges, seed))
         labelled = _renamed(labelled, "label", names)
         remaining = _renamed(_renamed(edges, "a", names), "b", names).where("a != b")
-        edges = checkpoint(remaining.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        undirected = remaining.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        edges = checkpoint(undirected.distinct())
     groups = labelled.groupBy("label").agg(
         F.expr("min(series) AS group_name"), F.expr("count(*) AS group_size")
     )
@@ -46,7 +47,7 @@ def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
 
 
 def _new_names(edges: DataFrame, seed: int) -> DataFrame:
-    drawn = edges.selectExpr("a", "b", f"xxhash64({seed}, a) AS lot_a", f"xxhash64({seed}, b) AS lot_b")
+    drawn = edges.selectExpr("*", f"xxhash64({seed}, a) AS lot_a", f"xxhash64({seed}, b) AS lot_b")
     offers = drawn.mapInArrow(_join_up, "node STRING, name STRING, lot BIGINT")
     return offers.groupBy("node").agg(F.expr("min(struct(lot, name)).name AS name"))
 

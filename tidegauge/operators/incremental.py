@@ -30,11 +30,12 @@ def continue_indicators(bars: DataFrame, state: DataFrame | None) -> DataFrame:
         "series", "carry", "posexplode(recent_bars) AS (position, bar)"
     ).selectExpr("series", "IF(position = 0, carry, NULL) AS saved", "bar.*", "TRUE AS is_old")
     rows = bars.selectExpr("*", "FALSE AS is_old").unionByName(remembered, allowMissingColumns=True)
+    whole_series = f"OVER ({BY_DATE} {WHOLE_SERIES})"
     marked = rows.selectExpr(
         "* EXCEPT (saved)",
         is_repeat,
-        f"close_date <= max(IF(is_old, close_date, NULL)) OVER ({BY_DATE} {WHOLE_SERIES}) AS is_covered",
-        f"first(saved, TRUE) OVER ({BY_DATE} {WHOLE_SERIES}) AS carry",
+        f"close_date <= max(IF(is_old, close_date, NULL)) {whole_series} AS is_covered",
+        f"first(saved, TRUE) {whole_series} AS carry",
     )
     history = marked.where("is_old OR (is_covered IS NOT TRUE AND NOT is_repeat)")
     new = with_window_indicators(history.drop("is_repeat", "is_covered"), ALL).where("NOT is_old")

@@ -75,7 +75,9 @@ def with_indicators(
 
     A bar's values rest on its own and earlier bars of its series, and on nothing else.
     """
-    return with_recursive_indicators(with_window_indicators(bars, wanted, by, order), wanted, by, order)
+    # Windows go first, since Spark forgets how rows are partitioned once they pass through Python.
+    framed = with_window_indicators(bars, wanted, by, order)
+    return with_recursive_indicators(framed, wanted, by, order)
 
 
 def with_latest_indicators(

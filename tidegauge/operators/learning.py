@@ -62,16 +62,16 @@ def with_clusters(rows: DataFrame, features: Sequence[str], k: int, name: str) -
         return rows.withColumn(name, F.lit(0))
     model = KMeans(k=k, maxIter=60, tol=0.02, seed=0).fit(rows.select(_vector(scaled)))
     centres = [c for c, size in zip(model.clusterCenters(), model.summary.clusterSizes) if size]
+    # Among many equal points, k-means may start with too few centres. Add the farthest points.
     while len(centres) < k:
-        nearest = f"array_min({_distances(scaled, centres)})"
-        gap, farthest = rows.selectExpr(f"max(struct({nearest}, array({', '.join(scaled)})))").first()[0]
+        placed = f"struct(array_min({_distances(scaled, centres)}), array({', '.join(scaled)}))"
+        gap, farthest = rows.selectExpr(f"max({placed})").first()[0]
         if gap < 1e-20:
             break
         centres.append(farthest)
     measured = rows.selectExpr("*", f"{_distances(scaled, centres)} AS _distances")
-    return measured.selectExpr(
-        "* EXCEPT (_distances)", f"int(array_position(_distances, array_min(_distances))) - 1 AS {name}"
-    )
+    nearest = "int(array_position(_distances, array_min(_distances))) - 1"
+    return measured.selectExpr("* EXCEPT (_distances)", f"{nearest} AS {name}")
 
 
 def _distances(features: Sequence[str], centres: Sequence[Sequence[float]]) -> str:

@@ -34,7 +34,9 @@ def exact_median(counts: DataFrame, by: Sequence[str], value: str) -> DataFrame:
         f"sum(count) OVER (PARTITION BY {keys}) AS total",
     )
     holds_middle = "2 * last_rank >= total AND 2 * (last_rank - count) <= total"
-    middle = slices.where(holds_middle).selectExpr(*by, "slice", "total", "last_rank - count AS below")
+    middle = slices.where(holds_middle).selectExpr(
+        *by, "slice", "total", "last_rank - count AS below"
+    )
     ranked = counts.join(middle, [*by, "slice"]).selectExpr(
         "*", f"below + sum(count) OVER (PARTITION BY {keys}, slice ORDER BY {value}) AS last_rank"
     )

@@ -83,7 +83,7 @@ def nearest_neighbours(
 
 @dataclass(frozen=True)
 class _Index:
-    """The possible neighbours by cell and shard. Cell ``c`` has shards ``bounds[c]:bounds[c+1]``."""
+    """The possible neighbours by cell and shard. A cell's shards begin at ``bounds[cell]``."""
 
     members: DataFrame
     pivots: np.ndarray

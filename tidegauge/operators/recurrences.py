@@ -35,7 +35,7 @@ Columns = Mapping[str, np.ndarray]
 
 @dataclass(frozen=True)
 class Recurrences:
-    """Which running averages to keep: of the price, of its MACD line, and of its gains and losses."""
+    """Which running averages to keep: of the price, its MACD line, and its gains and losses."""
 
     spans: tuple[int, ...] = ()
     signal: bool = False
@@ -144,7 +144,7 @@ def with_recurrences(
     """Add the running averages of column ``value`` to each series.
 
     If there is a ``carry`` column, a series whose first row has one goes on from that struct of
-    ``recurrences.state``. With ``last_values``, all rows count, but a series' rows are returned only
+    ``recurrences.state``. With ``last_values``, all rows count, but a series is returned only
     from its last so many non-null values on.
 
     Rows that come from a window over the same series and order are neither shuffled nor sorted

@@ -79,14 +79,17 @@ def summary() -> Column:
 
 def family_rows(scored: DataFrame) -> DataFrame:
     """Six rows for each scored row: every family's values and signal, in report order."""
-    families = F.array(
-        *(
-            F.struct(F.lit(number), F.lit(family.name), interpretation(family), F.concat(family.column))
-            for number, family in enumerate(FAMILIES, start=1)
+    families = (
+        F.struct(
+            F.lit(number).alias("family_no"),
+            "close_date",
+            F.lit(family.name).alias("family"),
+            interpretation(family).alias("interpretation"),
+            F.col(family.column).alias("signal"),
         )
+        for number, family in enumerate(FAMILIES, start=1)
     )
-    names = ("family_no", "family", "interpretation", "signal")
-    return scored.select("series", "close_date", F.inline(families).alias(*names))
+    return scored.select("series", F.inline(F.array(*families)))
 
 
 def report_text(run_time: datetime) -> Column:

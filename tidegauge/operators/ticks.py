@@ -52,8 +52,9 @@ def with_tick_bands(ticks: DataFrame, blocks: Blocks) -> DataFrame:
     """Add the Bollinger bands over each tick and the 19 before it."""
     if blocks.cuts is None:
         return with_window_indicators(ticks, BANDS, order="ts")
+    lead_in = _lead_in(blocks.assign_long(ticks), BAND_LENGTH - 1)
     own = blocks.assign(ticks).withColumn("is_own", F.lit(True))
-    borrowed = _lead_in(blocks.assign_long(ticks), BAND_LENGTH - 1).withColumn("is_own", F.lit(False))
+    borrowed = lead_in.withColumn("is_own", F.lit(False))
     banded = with_window_indicators(own.unionByName(borrowed), BANDS, _BLOCK, "ts")
     return banded.where("is_own").drop("is_own", "block")
 

@@ -19,7 +19,11 @@ from tidegauge.sources.inputs import Source, read_input
 
 
 def index_correlation(
-    spark: SparkSession, source: Source, as_of: date = AS_OF, index: str = BROAD_INDEX, pairs: int = 30
+    spark: SparkSession,
+    source: Source,
+    as_of: date = AS_OF,
+    index: str = BROAD_INDEX,
+    pairs: int = 30,
 ) -> DataFrame:
     """Track each asset's correlation and beta against an equity index over 30 shared trading days.
 

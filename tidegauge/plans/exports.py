@@ -26,7 +26,14 @@ PLOTTED_LINES = {
     "ema": ["price", "ema_20", "ema_50", "ema_200"],
     "macd": ["macd_line", "signal_line", "histogram"],
     "rsi": ["rsi_14"],
-    "bollinger_bands": ["price", "upper_band", "middle_band", "lower_band", "bb_width", "percent_b"],
+    "bollinger_bands": [
+        "price",
+        "upper_band",
+        "middle_band",
+        "lower_band",
+        "bb_width",
+        "percent_b",
+    ],
 }
 
 
@@ -37,7 +44,7 @@ def export_price_csv(spark: SparkSession, source: Source, output: str | None = N
 
 
 def import_price_csv(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Read CSV price files into a typed daily table, quarantining files and lines that don't fit."""
+    """Read CSV price files into a typed daily table, quarantining unfit files and lines."""
     store = open_store(spark, output)
     with cached(_screened_lines(spark, source)) as lines:
         store.replace(tables.QUARANTINED_LINES, price_files.quarantined_lines(lines))

@@ -32,19 +32,25 @@ WEEKS = 50
 INDICATOR_TABLES = (tables.SMA, tables.EMA, tables.RSI, tables.MACD, tables.BOLLINGER_BANDS)
 
 
-def sma(spark: SparkSession, source: Source, output: Output = None, as_of: date = AS_OF) -> DataFrame:
+def sma(
+    spark: SparkSession, source: Source, output: Output = None, as_of: date = AS_OF
+) -> DataFrame:
     """Rebuild the table of 10, 20 and 50-bar simple moving averages."""
     rows = with_indicators(closed_bars(spark, source, as_of), SMA)
     return open_store(spark, output).rebuild(tables.SMA, rows)
 
 
-def ema(spark: SparkSession, source: Source, output: Output = None, as_of: date = AS_OF) -> DataFrame:
+def ema(
+    spark: SparkSession, source: Source, output: Output = None, as_of: date = AS_OF
+) -> DataFrame:
     """Rebuild the table of exponential moving averages with spans 9, 12, 26, 20, 50 and 200."""
     rows = with_indicators(closed_bars(spark, source, as_of), EMA)
     return open_store(spark, output).rebuild(tables.EMA, rows)
 
 
-def macd(spark: SparkSession, source: Source, output: Output = None, as_of: date = AS_OF) -> DataFrame:
+def macd(
+    spark: SparkSession, source: Source, output: Output = None, as_of: date = AS_OF
+) -> DataFrame:
     """Bring the table of exponential averages up to date, then rebuild the MACD table from it."""
     store = open_store(spark, output)
     ema(spark, source, store, as_of)
@@ -56,7 +62,9 @@ def macd_from_stored(store: Store) -> DataFrame:
     return store.rebuild(tables.MACD, macd_of_averages(store.read(tables.EMA)))
 
 
-def rsi(spark: SparkSession, source: Source, output: Output = None, as_of: date = AS_OF) -> DataFrame:
+def rsi(
+    spark: SparkSession, source: Source, output: Output = None, as_of: date = AS_OF
+) -> DataFrame:
     """Rebuild the table of the relative strength index, smoothed with span 14."""
     rows = with_indicators(closed_bars(spark, source, as_of), RSI)
     return open_store(spark, output).rebuild(tables.RSI, rows)

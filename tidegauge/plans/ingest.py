@@ -44,7 +44,9 @@ def reload_market_chart_partitioned(
     return _reload(responses, charts.MARKET_CHART, newest, tables.LATEST_CHART, output)
 
 
-def ingest_stablecoin_chart(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
+def ingest_stablecoin_chart(
+    spark: SparkSession, source: Source, output: Output = None
+) -> DataFrame:
     """Load the daily market cap and volume of stablecoins. Their price plays no role."""
     responses = stablecoin_responses(spark, source)
     supply = partial(charts.chart_closes, measures=charts.SUPPLY_MEASURES)
@@ -90,7 +92,8 @@ def ingest_global_metrics(spark: SparkSession, source: Source, output: Output =
         store.replace(log, read_input(spark, source, "market_snapshots"))
     responses = read_input(spark, source, "snapshot_payloads")
     with loading(responses, snapshots.GLOBAL_METRICS, log, store.replace) as usable:
-        store.append(log, snapshots.snapshot_rows(usable).join(store.read(log), "payload_id", "anti"))
+        unlogged = snapshots.snapshot_rows(usable).join(store.read(log), "payload_id", "left_anti")
+        store.append(log, unlogged)
     return store.read(log)
 
 

@@ -149,11 +149,12 @@ def market_context_panel(spark: SparkSession, source: Source, as_of: date = AS_O
         own = readings.selectExpr("series", f"date({day}) AS close_date", value)
         # Spark sizes unnested responses by their compressed files, and would broadcast too much.
         panel = panel.join(own.hint("merge"), ["series", "close_date"], "left")
-    index = reading.bar_closes(spark, source, "index", as_of, years=1)
-    inflation = yoy_change(spark, source)
+    series = F.col("series")
+    index = reading.bar_closes(spark, source, "index", as_of, years=1).where(series == BROAD_INDEX)
+    inflation = yoy_change(spark, source).where(series == CORE_CPI)
     market_wide = {
-        "index_close": index.where(index["series"] == BROAD_INDEX).select("bar_date", "close_price"),
-        "cpi_yoy_pct": inflation.where(inflation["series"] == CORE_CPI).select("obs_date", "yoy_pct"),
+        "index_close": index.select("bar_date", "close_price"),
+        "cpi_yoy_pct": inflation.select("obs_date", "yoy_pct"),
         "others_dominance": read_input(spark, source, "market_snapshots").selectExpr(
             "status_timestamp", _OTHERS_DOMINANCE, "payload_id"
         ),

@@ -56,7 +56,8 @@ def return_autoregression(
 
     Two regressors have a closed form in their covariances, so every fit is one aggregate.
     """
-    returns = with_daily_growth(closed_bars(spark, source, as_of)).selectExpr("*", "ln(growth) AS r")
+    bars = closed_bars(spark, source, as_of)
+    returns = with_daily_growth(bars).selectExpr("*", "ln(growth) AS r")
     samples = with_days_apart(returns, "r", {"r1": -1, "r2": -2}).dropna(subset=["r", "r1", "r2"])
     moments = samples.groupBy("series").agg(
         F.expr("count(*) AS sample_count"),
@@ -69,8 +70,9 @@ def return_autoregression(
         F.expr("covar_pop(r, r1) AS s01"),
         F.expr("covar_pop(r, r2) AS s02"),
     )
-    # Collinear lags leave a determinant that is mere rounding noise.
-    determinant = "IF(s11 * s22 - s12 * s12 > 1e-12 * s11 * s22, s11 * s22 - s12 * s12, NULL)"
+    # Constant or collinear lags leave a determinant that is mere rounding noise.
+    is_solvable = "least(s11, s22) > 1e-28 AND s12 * s12 < (1 - 1e-12) * s11 * s22"
+    determinant = f"IF({is_solvable}, s11 * s22 - s12 * s12, NULL)"
     return (
         moments.where(f"sample_count >= {min_samples}")
         .selectExpr(
@@ -104,9 +106,9 @@ def next_day_direction_model(
     training = cases.where(f"went_up IS NOT NULL AND close_date + 1 < DATE '{since}'")
     log_odds = fit_log_odds(training, _DIRECTION_FEATURES, "went_up")
     scored = cases.where(f"close_date >= DATE '{since}'").withColumn("log_odds", log_odds)
-    return scored.selectExpr(
-        "series", "close_date", "went_up", "1 / (1 + exp(-greatest(-6, least(6, log_odds)))) AS prob_up"
-    )
+    # No day is a certainty, whatever a one-sided training set suggests.
+    probability = "1 / (1 + exp(-greatest(-6, least(6, log_odds)))) AS prob_up"
+    return scored.selectExpr("series", "close_date", "went_up", probability)
 
 
 def volatility_forecast(
@@ -140,7 +142,9 @@ def market_regime_clusters(
     panel = compute_panel(closed_bars(spark, source, as_of), as_of, RSI | BANDS | MACD)
     states = panel.where("middle_band > 0 AND rsi_14 IS NOT NULL AND percent_b IS NOT NULL")
     features = states.selectExpr(
-        "*", "bb_width / middle_band AS relative_width", "histogram / middle_band AS relative_histogram"
+        "*",
+        "bb_width / middle_band AS relative_width",
+        "histogram / middle_band AS relative_histogram",
     ).select("series", "close_date", *REGIME_FEATURES)
     return with_clusters(checkpoint(features), REGIME_FEATURES, regimes, "regime")
 

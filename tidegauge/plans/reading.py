@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidegauge.feeds import observations
 from tidegauge.feeds.bars import downloaded_closes, transactions_per_day
@@ -23,7 +24,11 @@ def closed_bars(spark: SparkSession, source: Source, as_of: date, *measures: str
 
 
 def voting_panel(
-    spark: SparkSession, source: Source, as_of: date, *measures: str, also: Indicators = Indicators()
+    spark: SparkSession,
+    source: Source,
+    as_of: date,
+    *measures: str,
+    also: Indicators = Indicators(),
 ) -> DataFrame:
     """The panel with what the six signals need, and any further measures and indicators."""
     bars = closed_bars(spark, source, as_of, "total_volume", *measures)
@@ -36,10 +41,12 @@ def latest_scores(spark: SparkSession, source: Source, as_of: date) -> DataFrame
     return score_latest(panel_rows(with_latest_indicators(bars, VOTING_INDICATORS), as_of))
 
 
-def bar_closes(spark: SparkSession, source: Source, kind: str, as_of: date, years: int) -> DataFrame:
+def bar_closes(
+    spark: SparkSession, source: Source, kind: str, as_of: date, years: int
+) -> DataFrame:
     """The downloaded closes of the last ``years`` years, for series of one ``kind``."""
-    bars = read_input(spark, source, "quote_bars")
-    return downloaded_closes(trailing_years(bars.where(bars["kind"] == kind), "bar_date", as_of, years))
+    bars = read_input(spark, source, "quote_bars").where(F.col("kind") == kind)
+    return downloaded_closes(trailing_years(bars, "bar_date", as_of, years))
 
 
 def recent_transactions(spark: SparkSession, source: Source, as_of: date) -> DataFrame:

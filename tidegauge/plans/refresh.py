@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidegauge.defaults import AS_OF
 from tidegauge.plans import indicators, ingest, market
 from tidegauge.sources import tables
+from tidegauge.sources.catalog import register_views
 from tidegauge.sources.files import Record
 from tidegauge.sources.inputs import Inputs, Source
 from tidegauge.sources.outputs import open_csv_store, open_warehouse
@@ -82,17 +83,24 @@ def daily_refresh(
     as_of: date = AS_OF,
     mode: str = "prod",
     resume: bool = False,
+    database: str | None = None,
 ) -> DataFrame:
     """Run the sixteen daily jobs and report what each of their tables holds.
 
     Mode ``prod`` writes Parquet tables and ``local`` one CSV folder per job. A failed job keeps
     its earlier table and stops no other; once all have had their turn, ``RefreshError`` names the
-    failures. ``resume`` then redoes only what they left missing or stale.
+    failures. ``resume`` then redoes only what they left missing or stale. With a ``database``,
+    the Parquet tables are also registered under that name in Spark's catalog.
     """
     if mode not in STORES:
         raise ValueError(f"mode must be one of {', '.join(STORES)}, not {mode!r}")
+    if database and mode != "prod":
+        raise ValueError("Only the tables of mode prod can be registered in a database.")
     store = STORES[mode](spark, output)
-    outcomes = run_jobs(daily_jobs(source, store, as_of), store, as_of, resume)
+    jobs = daily_jobs(source, store, as_of)
+    outcomes = run_jobs(jobs, store, as_of, resume)
+    if database:
+        register_views(store, database, [job.table for job in jobs])
     failures = [f"{each.job} ({each.error})" for each in outcomes if each.status == "failed"]
     if failures:
         raise RefreshError(f"Failed jobs: {'; '.join(failures)}")
@@ -186,10 +194,10 @@ def _attempt(job: Job, store: Store) -> Outcome:
         cause = f"{type(error).__name__}: {error}".splitlines()[0]
         earlier = _measure_earlier(job.table, store)
         return Outcome(job.name, "failed", time.monotonic() - started, cause, **earlier)
-    outcome = Outcome(job.name, "done", time.monotonic() - started, version=uuid.uuid4().hex, **figures)
-    level = logging.INFO if outcome.row_count else logging.WARNING
-    log.log(level, "%s: stored %d rows in %.1f s", job.name, outcome.row_count, outcome.seconds)
-    return outcome
+    seconds, stored = time.monotonic() - started, figures["row_count"]
+    level = logging.INFO if stored else logging.WARNING
+    log.log(level, "%s: stored %d rows in %.1f s", job.name, stored, seconds)
+    return Outcome(job.name, "done", seconds, version=uuid.uuid4().hex, **figures)
 
 
 def _measure(table: Table, store: Store) -> dict[str, object]:

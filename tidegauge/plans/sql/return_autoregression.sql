@@ -8,7 +8,7 @@ WITH samples AS (
     JOIN log_returns b ON b.series = d.series AND b.close_date = d.close_date - 2
 ), fitted AS (
     SELECT series, count(*) AS sample_count, max(close_date) + 1 AS forecast_date,
-           if(var_pop(if(isfinite(r2_alone), r2_alone, NULL)) > 1e-12 * var_pop(r2),
+           if(var_pop(if(isfinite(r2_alone), r2_alone, NULL)) > greatest(1e-28, 1e-12 * var_pop(r2)),
               regr_slope(r, if(isfinite(r2_alone), r2_alone, NULL)), NULL) AS lag_2,
            regr_slope(r, r1) - lag_2 * regr_slope(r2, r1) AS lag_1,
            avg(r) - lag_1 * avg(r1) - lag_2 * avg(r2) AS intercept,

@@ -42,12 +42,13 @@ def rsi_screener(
     zoned = bars.selectExpr(
         "*", "CASE WHEN rsi_14 > 70 THEN 'overbought' WHEN rsi_14 < 30 THEN 'oversold' END rsi_zone"
     ).where("price IS NOT NULL AND market_cap > 0 AND rsi_zone IS NOT NULL")
-    largest = top_n(zoned, top, ["close_date", "rsi_zone"], [F.desc("market_cap"), "series"], "cap_rank")
+    by_size = [F.desc("market_cap"), "series"]
+    largest = top_n(zoned, top, ["close_date", "rsi_zone"], by_size, "cap_rank")
     return largest.select("close_date", "rsi_zone", "cap_rank", "series", "market_cap", "rsi_14")
 
 
 def signal_hit_rates(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
-    """Measure how often each label was followed by a move in its direction after 1, 7 and 30 days."""
+    """Measure how often the price had moved in a label's direction 1, 7 and 30 days later."""
     bars = with_forward_returns(closed_bars(spark, source, as_of, "total_volume"), HORIZON_DAYS)
     signals = [family.column for family in FAMILIES]
     outcomes = ", ".join(
@@ -79,7 +80,9 @@ def signal_hit_rates(spark: SparkSession, source: Source, as_of: date = AS_OF) -
     )
 
 
-def fear_greed_forward_returns(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
+def fear_greed_forward_returns(
+    spark: SparkSession, source: Source, as_of: date = AS_OF
+) -> DataFrame:
     """Show how prices moved 1, 7 and 30 days after each level of fear or greed."""
     moods = fear_greed(spark, source).where("numeric_sentiment IS NOT NULL")
     moods = moods.selectExpr("series", "obs_date AS close_date", "numeric_sentiment")

@@ -40,7 +40,9 @@ _RUNS_PER_COMMIT = 7
 _BAR = ["series", "close_date"]
 
 
-def upsert_daily_prices(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def upsert_daily_prices(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
     """Merge each series' newest chart response into the price table, keeping older history.
 
     An output that has no such table yet starts from a copy of ``daily_prices``. A null from the
@@ -55,7 +57,8 @@ def upsert_daily_prices(spark: SparkSession, source: Source, output: str | None
         incoming = newest_chart_closes(usable).selectExpr("*", "'inserted' AS merge_action")
         rewritten = warehouse.merge(MERGED_PRICES, incoming, _fill_from_stored)
     # A month that this merge did not open still shows what the last one to open it did.
-    action = F.when(MERGED_PRICES.period().isin(*rewritten), F.col("merge_action")).otherwise("kept")
+    was_opened = MERGED_PRICES.period().isin(*rewritten)
+    action = F.when(was_opened, F.col("merge_action")).otherwise("kept")
     return warehouse.read(MERGED_PRICES).withColumn("merge_action", action)
 
 
@@ -117,7 +120,8 @@ def extend_indicators(
     covered = warehouse.bookmark(INDICATOR_STATE, "covered")
     for start, end in ((covered.day, min(since, as_of)), (since, as_of)):
         if start < end:
-            append_indicators(history_range(bars, "close_date", start, end - timedelta(1)), warehouse)
+            stretch = history_range(bars, "close_date", start, end - timedelta(1))
+            append_indicators(stretch, warehouse)
             covered.advance(end)
     return closed_days(warehouse.read_since(INDICATORS, since), as_of)
 

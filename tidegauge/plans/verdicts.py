@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from datetime import date, datetime, timezone
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,15 +24,13 @@ log = logging.getLogger(__name__)
 
 def overall_sentiment(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Tally the six indicator families into each series' verdict on its latest closed day."""
-    latest = latest_scores(spark, source, as_of)
-    return latest.select("series", "close_date", "price", *VERDICT_COLUMNS, summary().alias("summary"))
+    latest = latest_scores(spark, source, as_of).withColumn("summary", summary())
+    return latest.select("series", "close_date", "price", *VERDICT_COLUMNS, "summary")
 
 
 def indicator_analysis(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Give each series' formatted values and signal for the six families on its latest day."""
-    return family_rows(latest_scores(spark, source, as_of)).select(
-        "series", "family_no", "close_date", "family", "interpretation", "signal"
-    )
+    return family_rows(latest_scores(spark, source, as_of))
 
 
 def indicator_report(
@@ -48,7 +46,7 @@ def indicator_report(
     entries stay, and a retry under the same run time adds only the reports still missing.
     """
     run_time = run_time or datetime.combine(as_of, REPORT_TIME)
-    run_time = run_time.replace(tzinfo=run_time.tzinfo or timezone.utc)
+    run_time = run_time.replace(tzinfo=run_time.tzinfo or UTC)
     warehouse = open_warehouse(spark, output)
     entries = latest_scores(spark, source, as_of).withColumns(
         {"as_of": F.lit(as_of), "run_time": F.lit(run_time), "report": report_text(run_time)}
@@ -73,7 +71,7 @@ def feed_to_sentiment(
 
 
 def vote_tally(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
-    """Show the six signals of every panel day side by side with their tally, to explain a verdict."""
+    """Show the six signals of every panel day beside their tally, to explain a verdict."""
     signals = (family.column for family in FAMILIES)
     scored = score(voting_panel(spark, source, as_of))
     return scored.select("series", "close_date", *signals, *VERDICT_COLUMNS)

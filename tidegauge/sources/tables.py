@@ -321,7 +321,10 @@ PENDING_CLOSES = replace(
     LIVE_CLOSES, name="pending_closes", description="Daily prices from the quotes that came in time"
 )
 PUBLISHED_CLOSES = Table(
-    "published_closes", "Daily prices as published once, after the day", (*_BAR, *_PRICES), grain="day"
+    "published_closes",
+    "Daily prices as published once, after the day",
+    (*_BAR, *_PRICES),
+    grain="day",
 )
 LATE_POINTS = Table(
     "late_points",

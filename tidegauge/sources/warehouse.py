@@ -16,7 +16,7 @@ from collections.abc import Callable, Collection, Iterable
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType
 
@@ -34,8 +34,10 @@ class _Layout(NamedTuple):
     side: str
     flipped: frozenset[date] = frozenset()
 
-    def copy(self) -> Column:
-        return _period_among(self.flipped).cast("int")
+    @property
+    def live_copy(self) -> str:
+        """SQL for the number of the live copy of a row's period."""
+        return f"int({_period_among(self.flipped)})"
 
 
 class Warehouse(Store):
@@ -62,6 +64,13 @@ class Warehouse(Store):
     def read_around(self, table: Table, rows: DataFrame) -> DataFrame:
         return self.read_periods(table, _periods(table, rows)) if table.grain else self.read(table)
 
+    def locate(self, table: Table) -> tuple[str, str]:
+        """The Parquet folder that holds a table now, and the SQL condition for its live rows."""
+        live = self._layout(table)
+        if live is None:
+            raise FileNotFoundError(f"No table has been written to {self.folder(table)}.")
+        return self._path(table, live), f"copy = {live.live_copy}" if table.grain else "TRUE"
+
     def describe(self, table: Table) -> dict[str, object]:
         """The stored description of a table and of its columns."""
         stored = self._record(table).read()
@@ -116,14 +125,11 @@ class Warehouse(Store):
         return touched
 
     def _scan(self, table: Table) -> DataFrame:
-        live = self._layout(table)
-        if live is None:
-            raise FileNotFoundError(f"No table has been written to {self.folder(table)}.")
-        if not table.grain:
-            return self.spark.read.schema(table.schema).parquet(self._path(table, live))
-        schema = table.schema.add("copy", IntegerType()).add("period", DateType())
-        rows = self.spark.read.schema(schema).parquet(self._path(table, live))
-        return rows.where(rows["copy"] == live.copy())
+        path, is_live = self.locate(table)
+        schema = table.schema
+        if table.grain:
+            schema = schema.add("copy", IntegerType()).add("period", DateType())
+        return self.spark.read.schema(schema).parquet(path).where(is_live)
 
     def _path(self, table: Table, layout: _Layout) -> str:
         return f"{self.folder(table)}/{layout.side}"
@@ -158,7 +164,7 @@ def _writer(table: Table, rows: DataFrame, layout: _Layout) -> DataFrameWriter:
         return rows.write
     # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
     placed = rows.withColumn("period", table.period()).hint("rebalance", "period")
-    return placed.withColumn("copy", layout.copy()).write.partitionBy("copy", "period")
+    return placed.withColumn("copy", F.expr(layout.live_copy)).write.partitionBy("copy", "period")
 
 
 def _periods(table: Table, rows: DataFrame) -> frozenset[date]:
@@ -166,9 +172,9 @@ def _periods(table: Table, rows: DataFrame) -> frozenset[date]:
     return frozenset(row[0] for row in rows.select(table.period()).distinct().collect())
 
 
-def _period_among(periods: Collection[date]) -> Column:
+def _period_among(periods: Collection[date]) -> str:
     days = ", ".join(f"DATE '{day}'" for day in sorted(periods))
-    return F.expr(f"period IN ({days})" if periods else "FALSE")
+    return f"period IN ({days})" if periods else "FALSE"
 
 
 def _incoming_wins(key: Iterable[str]) -> Combine:

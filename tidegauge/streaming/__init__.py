@@ -1,8 +1,8 @@
 """The streaming jobs.
 
 Each reads an input as a stream of landed files, works through all that have landed, and returns
-its table. Call it again with the same ``output`` to go on from where it stopped. ``files_per_batch``
-bounds the size of a micro-batch; results never depend on it.
+its table. Call it again with the same ``output`` to go on from where it stopped.
+``files_per_batch`` bounds the size of a micro-batch; results never depend on it.
 
 Spark repeats a batch that was cut short, so every batch is applied in a way that does no harm the
 second time. No job drops late data at a watermark: where old days can still change, the stored

@@ -69,7 +69,11 @@ def with_streaming_indicators(bars: DataFrame) -> DataFrame:
         bars.selectExpr("series", "unix_date(close_date) AS day", "price")
         .groupBy("series")
         .applyInPandasWithState(
-            advance, f"series STRING, {state_schema}", state_schema, "append", GroupStateTimeout.NoTimeout
+            advance,
+            f"series STRING, {state_schema}",
+            state_schema,
+            "append",
+            GroupStateTimeout.NoTimeout,
         )
     )
     dated = averaged.selectExpr("* EXCEPT (day)", "date_from_unix_date(day) AS close_date")
@@ -94,7 +98,8 @@ def stream_latest_sentiment(
         state, board = map(warehouse.find, (BOARD_STATE, SENTIMENT_BOARD))
         with cached(continue_indicators(batch, state)) as new_rows:
             # The board goes first: after a stop in between, it already covers the repeated bars.
-            warehouse.merge(SENTIMENT_BOARD, board_updates(panel_rows(new_rows, as_of), board, as_of))
+            updates = board_updates(panel_rows(new_rows, as_of), board, as_of)
+            warehouse.merge(SENTIMENT_BOARD, updates)
             warehouse.replace(BOARD_STATE, advance_state(new_rows, state))
 
     bars = closed_days(stream_input(spark, source, "daily_prices", files_per_batch), as_of)
@@ -110,8 +115,7 @@ def board_updates(panel: DataFrame, board: DataFrame | None, as_of: date) -> Dat
         later = panel.join(shown, "series", "left").where("shown IS NULL OR close_date > shown")
         volumes = lookback_window(board.selectExpr("series", "inline(recent_volumes)"), as_of)
         rows = later.drop("shown").unionByName(volumes, allowMissingColumns=True)
-    recent = last_n_rows(rows, VOLUME_ROWS).withColumn(
-        "recent_volumes", F.expr("collect_list(struct(close_date, total_volume)) OVER (PARTITION BY series)")
-    )
+    remembered = "collect_list(struct(close_date, total_volume)) OVER (PARTITION BY series)"
+    recent = last_n_rows(rows, VOLUME_ROWS).withColumn("recent_volumes", F.expr(remembered))
     # A series whose newest row is only a remembered volume has nothing new to show.
     return panel_rows(score_latest(recent), as_of)

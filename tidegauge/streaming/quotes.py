@@ -56,7 +56,8 @@ def stream_closed_days(
     a close. Late points, and any that land after their day was published, go to ``late_points``.
     """
     warehouse = open_warehouse(spark, output)
-    sealed, published = (warehouse.bookmark(tables.PUBLISHED_CLOSES, n) for n in ("sealed", "published"))
+    sealed = warehouse.bookmark(tables.PENDING_CLOSES, "sealed")
+    published = warehouse.bookmark(tables.PUBLISHED_CLOSES, "published")
     arrival_day = epoch_date(F.unix_seconds("received_at") - grace_seconds)
     in_time = (arrival_day <= utc_date("ts")) & (close_date("ts") >= F.expr(f"DATE '{sealed.day}'"))
 
@@ -157,7 +158,7 @@ def bands_for(bars: DataFrame, days: Sequence[date]) -> DataFrame:
 
 def band_breaches(points: DataFrame, bands: DataFrame) -> DataFrame:
     """The distinct points outside the bands of their series and ``alert_date``."""
-    # Nothing after the join leans on its partitioning, so Spark is free to split a busy series' day.
+    # Nothing after the join leans on its partitioning, so Spark may split a busy series' day.
     return (
         points.join(bands, ["series", "alert_date"])
         .where("price > upper_band OR price < lower_band")

@@ -74,7 +74,7 @@ def test_quotes_are_reduced_before_the_shuffle(spark, sample, plan_of, name):
 def test_a_busy_day_is_split_when_quotes_meet_their_bands(spark, setting, plan_of):
     day = ("IF(id % 3 = 0, 'btc', string(id % 500)) AS series", "DATE '2025-09-01' AS alert_date")
     points = spark.range(60_000).selectExpr(*day, "id AS point_id", "rand(1) AS price")
-    bands = spark.range(500).selectExpr(*day, "0.99D AS upper_band", "0.01D AS lower_band")
+    bands = spark.range(3).selectExpr(*day, "rand(2) AS upper_band", "-rand(3) AS lower_band")
     with (
         setting("spark.sql.autoBroadcastJoinThreshold", -1),
         setting("spark.sql.shuffle.partitions", 32),

@@ -58,20 +58,12 @@ def nearest_neighbours(
     # Larger shards mean fewer visits to shuffle, smaller ones less arithmetic per visit.
     shard_rows = shard_rows or int(np.clip(48 * math.sqrt(total), *_SHARD_ROWS_RANGE))
     if total <= shard_rows:
-        in_one_task = vectors.selectExpr("*", "0 AS task")
-        return _search(in_one_task, in_one_task, 1, k, floor)
+        in_one_shard = vectors.selectExpr("*", "0 AS shard")
+        return _search(in_one_shard, in_one_shard, 1, k, floor)
     index = _Index.build(vectors, total, k, shard_rows)
-    # Where cores outnumber shards, several tasks hold the same shard and share its visitors.
-    copies = math.ceil(3 * vectors.sparkSession.sparkContext.defaultParallelism / index.shards)
-    first_task = f"shard * {copies}"
-    members = index.members.selectExpr(
-        "*", f"explode(sequence({first_task}, {first_task} + {copies - 1})) AS task"
-    )
 
     def search(visitors: DataFrame, margin: float) -> DataFrame:
-        task = f"{first_task} + pmod(hash(series), {copies}) AS task"
-        visits = index.visits(visitors, margin).selectExpr("*", task)
-        return _search(members, visits, index.shards * copies, k, floor)
+        return _search(index.members, index.visits(visitors, margin), index.shards, k, floor)
 
     radius = math.sqrt(2 - 2 * floor) + _SLACK
     if recall >= 1:
@@ -174,7 +166,7 @@ def _in_steps(rows: np.ndarray, width: int) -> list[np.ndarray]:
     return [rows[start : start + step] for start in range(0, len(rows), step)]
 
 
-def _search(members: DataFrame, visits: DataFrame, tasks: int, k: int, floor: float) -> DataFrame:
+def _search(members: DataFrame, visits: DataFrame, shards: int, k: int, floor: float) -> DataFrame:
     def search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
@@ -184,10 +176,15 @@ def _search(members: DataFrame, visits: DataFrame, tasks: int, k: int, floor: fl
             if held and first_visitor < len(batch):
                 yield from _best_members(batch[first_visitor:], held[0], k, floor)
 
-    columns = ("int(task) AS task", "series", "vector")
-    rows = members.selectExpr(*columns, "0 AS is_visitor").union(visits.selectExpr(*columns, "1"))
+    # Where cores outnumber shards, several tasks hold the same shard and share its visitors.
+    cores = members.sparkSession.sparkContext.defaultParallelism
+    copies = min(cores, math.ceil(3 * cores / shards))
+    holding = members.selectExpr("*", f"explode(sequence(0, {copies - 1})) AS copy")
+    visiting = visits.selectExpr("*", f"pmod(hash(series), {copies}) AS copy")
+    columns = (f"int(shard * {copies} + copy) AS task", "series", "vector")
+    rows = holding.selectExpr(*columns, "0 AS is_visitor").union(visiting.selectExpr(*columns, "1"))
     candidates = (
-        rows.repartitionById(tasks, "task")
+        rows.repartitionById(shards * copies, "task")
         .sortWithinPartitions("is_visitor", "series")
         .mapInArrow(search_shard, "series STRING, peer STRING, correlation DOUBLE")
     )

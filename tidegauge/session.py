@@ -21,6 +21,8 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     # The jobs do much work per byte, so even a small shuffle is worth sharing out to all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    # Without this, a small cached result keeps one task and one file per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A refresh generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time to build a plan.

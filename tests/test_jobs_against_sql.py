@@ -1,5 +1,7 @@
 """Every job whose result SQL can state is held to that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparing import assert_same_rows, sql_result
@@ -10,22 +12,37 @@ JOBS = all_jobs()
 STATED = [name for name in JOBS if name in spec_names()]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_job_on_sample_tables(spark, sample, name):
-    assert_same_rows(JOBS[name](spark, sample), sql_result(name, sample))
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The future rows of every selected case. They run a few at a time, to fill the cores."""
+
+    def run(name, source):
+        return JOBS[name](spark, source).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (case["name"], case["folder"]): pool.submit(
+                run, case["name"], request.getfixturevalue(case["folder"])
+            )
+            for case in cases
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_job_on_awkward_tables(spark, awkward, name):
-    expected = sql_result(name, awkward)
+@pytest.mark.parametrize("folder", ["sample", "awkward"])
+def test_job_equals_its_statement(request, results, folder, name):
+    expected = sql_result(name, request.getfixturevalue(folder))
     assert expected.num_rows
-    assert_same_rows(JOBS[name](spark, awkward), expected)
+    assert_same_rows(results[name, folder].result(), expected)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_on_empty_tables(spark, empty, name):
-    rows = JOBS[name](spark, empty).collect()
+@pytest.mark.parametrize("folder", ["empty"])
+def test_job_makes_nothing_of_nothing(results, folder, name):
+    rows = results[name, folder].result().to_pylist()
     if name == "daily_refresh":
-        assert {tuple(row)[1:] for row in rows} == {(0, 0, None, None)}
+        assert {tuple(row.values())[1:] for row in rows} == {(0, 0, None, None)}
     else:
         assert rows == []

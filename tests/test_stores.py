@@ -162,6 +162,13 @@ def test_csv_export_keeps_every_name_and_number(spark, output):
         assert all(line[-1] == "" for line in lines)
 
 
+def test_an_export_overwrites_nothing_but_an_export(spark, warehouse):
+    warehouse.replace(DAILY_PRICES, prices(spark, {JANUARY: 1.0}))
+    with pytest.raises(FileExistsError):
+        export_price_csv(spark, source_of(spark, daily_prices=[]), warehouse.root)
+    assert stored(warehouse, DAILY_PRICES) == [(JANUARY, 1.0)]
+
+
 def test_csv_types_can_be_inferred(spark, tmp_path):
     (tmp_path / "prices.csv").write_text("close_date,price\n2024-01-10,1.5\n2024-02-10,\n")
     assert tuples(read_csv(spark, str(tmp_path))) == [(JANUARY, 1.5), (FEBRUARY, None)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -12,6 +13,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -19,6 +22,7 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The jobs do much work per byte, so even a small shuffle is worth sharing out to all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     # Without this, a small cached result keeps one task and one file per shuffle partition.
@@ -55,7 +59,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A path under the shared folder that no other run uses."""
-    return f"{shared_folder(spark).rstrip('/')}/tidegauge-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark).rstrip('/')}/tidegauge-{uuid.uuid4().hex}"
+    log.info("Writing to %s", folder)
+    return folder
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

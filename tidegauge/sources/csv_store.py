@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from tidegauge.sources.files import is_file
+from tidegauge.sources.files import count_matches, is_file
 from tidegauge.sources.schema import Table
 from tidegauge.sources.store import Store
 
@@ -18,6 +18,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# All that Spark leaves in a folder to which it has written CSV.
+_EXPORTED_FILES = "{part-*.csv,.*.crc,_SUCCESS,_temporary}"
+
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read CSV files with a header line.
@@ -36,7 +39,7 @@ class CsvStore(Store):
     """One folder of CSV files per table: a header, no index column, nulls as empty fields.
 
     Rows ascend by the table's key within each file. A replace overwrites the folder in place, so
-    that other tools always find it at the same path.
+    that other tools always find it at the same path, but only if it holds nothing but an export.
     """
 
     def exists(self, table: Table) -> bool:
@@ -46,7 +49,11 @@ class CsvStore(Store):
         return read_csv(self.spark, self.folder(table), table.schema)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        _writer(table, rows).csv(self.folder(table), mode="overwrite")
+        folder = self.folder(table)
+        exported = count_matches(self.spark, f"{folder}/{_EXPORTED_FILES}")
+        if is_file(self.spark, folder) or count_matches(self.spark, f"{folder}/*") > exported:
+            raise FileExistsError(f"{folder} holds more than an earlier export; it is left alone.")
+        _writer(table, rows).csv(folder, mode="overwrite")
 
     def append(self, table: Table, rows: DataFrame) -> None:
         _writer(table, rows).csv(self.folder(table), mode="append")

@@ -9,22 +9,16 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    hadoop, settings = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
-    location = hadoop.Path(path)
-    file_system = location.getFileSystem(settings)
-    address = file_system.getUri()
-    if address.getScheme() == "file":
-        # The usual one keeps checksums in a second file, which a stop could leave out of step.
-        file_system = hadoop.RawLocalFileSystem()
-        file_system.initialize(address, settings)
-    return file_system, location
-
-
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and is a file rather than a folder."""
-    file_system, location = _locate(spark, path)
-    return file_system.isFile(location)
+    location = _hadoop(spark, "Path")(path)
+    return _file_system(spark, location).isFile(location)
+
+
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many files and folders match a glob pattern."""
+    location = _hadoop(spark, "Path")(pattern)
+    return len(_file_system(spark, location).globStatus(location) or ())
 
 
 class Record:
@@ -35,8 +29,8 @@ class Record:
     """
 
     def __init__(self, spark: SparkSession, stem: str) -> None:
-        self._spark = spark
-        self._paths = (f"{stem}.0.json", f"{stem}.1.json")
+        self._files = [_hadoop(spark, "Path")(f"{stem}.{slot}.json") for slot in (0, 1)]
+        self._file_system = _file_system(spark, self._files[0])
 
     def read(self) -> Any:
         """The value last written, or None."""
@@ -46,22 +40,20 @@ class Record:
         """Replace the value."""
         revision = self._newest()["revision"] + 1
         text = json.dumps({"revision": revision, "value": value}, indent=2, default=str)
-        file_system, location = _locate(self._spark, self._paths[revision % 2])
-        stream = file_system.create(location, True)
+        stream = self._file_system.create(self._files[revision % 2], True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
 
     def _newest(self) -> dict[str, Any]:
-        whole = filter(None, map(self._load, self._paths))
+        whole = filter(None, map(self._load, self._files))
         return max(whole, key=lambda r: r["revision"], default={"revision": -1, "value": None})
 
-    def _load(self, path: str) -> dict[str, Any] | None:
-        file_system, location = _locate(self._spark, path)
-        if not file_system.exists(location):
+    def _load(self, file: Any) -> dict[str, Any] | None:
+        if not self._file_system.exists(file):
             return None
-        stream = file_system.open(location)
+        stream = self._file_system.open(file)
         try:
             return json.loads(bytes(stream.readAllBytes()))
         except json.JSONDecodeError:
@@ -82,3 +74,18 @@ class Bookmark:
         if day > self.day:
             self._record.write(day)
             self.day = day
+
+
+def _hadoop(spark: SparkSession, name: str) -> Any:
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
+def _file_system(spark: SparkSession, location: Any) -> Any:
+    settings = spark._jsc.hadoopConfiguration()
+    file_system = location.getFileSystem(settings)
+    address = file_system.getUri()
+    if address.getScheme() == "file":
+        # The usual one keeps checksums in a second file, which a stop could leave out of step.
+        file_system = _hadoop(spark, "RawLocalFileSystem")()
+        file_system.initialize(address, settings)
+    return file_system

@@ -49,13 +49,17 @@ class Table:
         day = F.to_date(self.date_column if day is None else day)
         return day if self.grain == "day" else F.trunc(day, self.grain)
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """Keep the declared columns of ``rows``, cast to their types and described."""
+    def project(self, rows: DataFrame) -> DataFrame:
+        """Keep the declared columns of ``rows``, all of which it must have."""
         present = set(rows.columns)
         missing = [name for name in self.columns if name not in present]
         if missing:
             raise SchemaError(f"Rows for table {self.name} lack: {', '.join(missing)}")
-        return rows.select(*map(_as_declared, self.fields))
+        return rows.selectExpr(*self.columns)
+
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """Keep the declared columns of ``rows``, cast to their types and described."""
+        return self.project(rows).select(*map(_as_declared, self.fields))
 
 
 def _as_declared(field: StructField) -> Column:

@@ -61,6 +61,6 @@ class Store(ABC):
         if not self.exists(table):
             self.replace(table, rows)
             return
-        with cached(table.conform(rows)) as incoming:
+        with cached(table.project(rows)) as incoming:
             stored = self.read_around(table, incoming)
             self.append(table, incoming.join(stored, list(table.key), "left_anti"))

@@ -111,7 +111,7 @@ class Warehouse(Store):
         if live is None:
             self.replace(table, rows)
             return frozenset()
-        with cached(table.conform(rows)) as incoming:
+        with cached(table.project(rows)) as incoming:
             if not table.grain:
                 self.replace(table, combine(self.read(table), incoming))
                 return frozenset()

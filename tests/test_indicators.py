@@ -133,6 +133,17 @@ def test_later_bars_and_other_series_change_nothing(spark, awkward):
     assert_same_rows(with_indicators(rows.where(part)), with_indicators(rows).where(part))
 
 
+def test_no_later_filter_or_join_takes_history_away(spark, awkward):
+    lazy = with_indicators(closed_bars(spark, awkward, AS_OF))
+    mondays = lazy.where("weekday(close_date) = 0").select("series", "close_date")
+    for narrow in (
+        lambda rows: rows.where("close_date > '2025-08-01' AND price > 90"),
+        lambda rows: rows.join(mondays, ["series", "close_date"], "left_semi"),
+        lambda rows: rows.join(mondays, ["series", "close_date"]),
+    ):
+        assert_same_rows(narrow(lazy), narrow(checkpoint(lazy)))
+
+
 def test_the_joined_panel_equals_the_computed_one(spark, awkward):
     joined = indicator_panel(spark, awkward)
     computed = compute_panel(

@@ -42,7 +42,8 @@ def test_no_job_funnels_rows_or_pairs_them_all(spark, awkward, plan_of, name):
 
 def test_all_indicators_share_one_pruned_scan_one_shuffle_and_one_sort(spark, sample, plan_of):
     plan = plan_of(with_indicators(reading.closed_bars(spark, sample, AS_OF)))
-    assert [plan.count(step) for step in ("FileScan", "Exchange", "Sort ", "MapInArrow")] == [1] * 4
+    for step in ("FileScan", "Exchange", "Sort ", "ArrowEvalPython"):
+        assert plan.count(step) == 1
     assert "LessThan(close_date,2025-09-17)" in plan
     assert "ReadSchema: struct<series:string,close_date:date,price:double>" in plan
 

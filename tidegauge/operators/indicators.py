@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tidegauge.functions.windows import RUNNING, WHOLE_SERIES, window_clause
 from tidegauge.operators.recurrences import (
     MACD_FAST,
     MACD_SIGNAL,
@@ -85,10 +86,20 @@ def with_latest_indicators(
 ) -> DataFrame:
     """As ``with_indicators``, for callers that need each series only from its last price on.
 
-    The recurrences run over the whole history, but only one frame's worth of prices comes back for
-    the windows. The bars that lead up to the last price are returned too, with shortened frames.
+    The recurrences run over the whole history, but only one frame's worth of prices goes on to the
+    windows. The bars that lead up to the last price are returned too, with shortened frames.
     """
-    tail = with_recurrences(bars, wanted.recurrences, by=by, last_values=wanted.longest_frame)
+    window = window_clause(by)
+    counted = bars.selectExpr(
+        "*",
+        f"count(price) OVER ({window} {WHOLE_SERIES}) AS _prices",
+        f"count(price) OVER ({window} {RUNNING}) AS _prices_so_far",
+    )
+    tail = (
+        with_recurrences(counted, wanted.recurrences, by=by)
+        .where(f"_prices - _prices_so_far < {wanted.longest_frame}")
+        .drop("_prices", "_prices_so_far")
+    )
     return with_oscillators(with_window_indicators(tail, wanted, by), wanted)
 
 

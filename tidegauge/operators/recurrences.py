@@ -18,9 +18,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pandas._libs.window.aggregations import ewm
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql import functions as F
 
-from tidegauge.functions.windows import RUNNING, WHOLE_SERIES, window_clause
+from tidegauge.functions.windows import window_clause
 
 # The spans behind MACD and RSI.
 MACD_FAST, MACD_SLOW, MACD_SIGNAL = 12, 26, 9
@@ -139,51 +139,44 @@ def with_recurrences(
     value: str = "price",
     by: Sequence[str] = ("series",),
     order: str = "close_date",
-    last_values: int | None = None,
 ) -> DataFrame:
     """Add the running averages of column ``value`` to each series.
 
     If there is a ``carry`` column, a series whose first row has one goes on from that struct of
-    ``recurrences.state``. With ``last_values``, all rows count, but a series is returned only
-    from its last so many non-null values on.
-
-    Rows that come from a window over the same series and order are neither shuffled nor sorted
-    again. Every column passes through Python, so select the needed ones first.
+    ``recurrences.state``. Rows that come from a window over the same series and order are neither
+    shuffled nor sorted again.
     """
-    kept = [field for field in rows.schema.fields if field.name != "carry"]
-    schema = StructType(kept + [StructField(name, DoubleType()) for name in recurrences.columns])
-    names = [field.name for field in kept]
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scan(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         after: Columns = {}
-        for batch in filter(len, batches):
-            is_first = batch["_row"].to_numpy() == 1
+        for values, row_numbers, *carry in batches:
+            is_first = row_numbers.to_numpy() == 1
             starts = np.union1d([0], np.flatnonzero(is_first))
-            before = _carried(batch, starts, recurrences.state)
+            before = _seeds(starts, recurrences.state, *carry)
             if not is_first[0]:
                 for name, seeds in before.items():
                     seeds[0] = after[name][-1]
-            after = recurrences.advance(_doubles(batch[value]), starts, before)
-            result = batch.select(names)
-            for name in recurrences.columns:
-                result = result.append_column(name, pa.array(after[name], from_pandas=True))
-            yield result.filter(batch["_is_wanted"]) if last_values else result
+            after = recurrences.advance(_doubles(values), starts, before)
+            averages = [pa.array(after[name], from_pandas=True) for name in recurrences.columns]
+            yield pa.StructArray.from_arrays(averages, recurrences.columns)
 
     # The window both marks where a series begins and delivers its rows together, in order.
-    window = window_clause(by, order)
-    so_far, overall = f"OVER ({window} {RUNNING})", f"OVER ({window} {WHOLE_SERIES})"
-    marks = [f"row_number() {so_far} AS _row"]
-    if last_values:
-        later = f"count({value}) {overall} - count({value}) {so_far}"
-        marks.append(f"{later} < {last_values} AS _is_wanted")
-    return rows.selectExpr("*", *marks).mapInArrow(scan, schema)
-
-
-def _carried(batch: pa.RecordBatch, starts: np.ndarray, state: Sequence[str]) -> Columns:
-    if "carry" not in batch.schema.names:
+    numbered = rows.selectExpr("*", f"row_number() OVER ({window_clause(by, order)}) AS _row")
+    helpers = ["_row", "carry"] if "carry" in rows.columns else ["_row"]
+    # A result depends on the rows before it. Declaring that keeps Spark from filtering rows out
+    # ahead of the scan. mapInArrow needs no such care, but would send every column through Python.
+    fields = ", ".join(f"{name} DOUBLE" for name in recurrences.columns)
+    scanned = F.arrow_udf(scan, fields).asNondeterministic()(value, *helpers)
+    return numbered.withColumn("_scanned", scanned).selectExpr(
+        f"* EXCEPT (_scanned, {', '.join(helpers)})", "_scanned.*"
+    )
+
+
+def _seeds(starts: np.ndarray, state: Sequence[str], carry: pa.Array | None = None) -> Columns:
+    if carry is None:
         return {name: np.full(len(starts), np.nan) for name in state}
-    carry = batch["carry"].take(starts)
-    return {name: _doubles(pc.struct_field(carry, name)) for name in state}
+    at_starts = carry.take(starts)
+    return {name: _doubles(pc.struct_field(at_starts, name)) for name in state}
 
 
 def _doubles(column: pa.Array) -> np.ndarray:

@@ -15,7 +15,12 @@ from tests.building import bars, column, frame, tuples
 from tests.comparing import assert_same_rows
 from tidegauge.defaults import AS_OF
 from tidegauge.operators.incremental import REMEMBERED_BARS, advance_state, continue_indicators
-from tidegauge.operators.indicators import EMA_SPANS, RECURSIVE, with_indicators
+from tidegauge.operators.indicators import (
+    EMA_SPANS,
+    RECURSIVE,
+    with_indicators,
+    with_latest_indicators,
+)
 from tidegauge.operators.panel import compute_panel
 from tidegauge.operators.periods import closed_days
 from tidegauge.operators.resample import weekly_close
@@ -78,9 +83,9 @@ def test_rsi_reaches_its_bounds_exactly(spark):
 def test_rolling_frames_of_any_length(spark, lengths):
     prices = walk(random.Random(3), 170)
     prices[40], prices[100] = 1e15, None
-    wanted = {f"mean_{n}": RollingMean(n, min_periods=1) for n in lengths}
-    wanted |= {f"std_{n}": RollingStd(n) for n in lengths}
-    rows = with_rolling(frame(spark, "daily_prices", bars("aaa", prices)), "price", wanted)
+    wanted = {f"mean_{n}": RollingMean("price", n, min_periods=1) for n in lengths}
+    wanted |= {f"std_{n}": RollingStd("price", n) for n in lengths}
+    rows = with_rolling(frame(spark, "daily_prices", bars("aaa", prices)), wanted)
     for n in lengths:
         frames = [list(filter(None, prices[max(0, end - n) : end])) for end in range(1, 171)]
         means = [statistics.fmean(values) if values else None for values in frames]
@@ -144,6 +149,14 @@ def test_no_later_filter_or_join_takes_history_away(spark, awkward):
         assert_same_rows(narrow(lazy), narrow(checkpoint(lazy)))
 
 
+def test_the_latest_bars_alone_get_the_values_of_a_full_run(spark, awkward):
+    rows = closed_bars(spark, awkward, AS_OF)
+    ahead = "PARTITION BY series ORDER BY close_date ROWS BETWEEN 1 FOLLOWING AND 999 FOLLOWING"
+    full = with_indicators(rows).selectExpr("*", f"count(price) OVER ({ahead}) AS later_prices")
+    latest = with_latest_indicators(rows, prices=7)
+    assert_same_rows(latest, full.where("later_prices < 7").select(latest.columns))
+
+
 def test_the_joined_panel_equals_the_computed_one(spark, awkward):
     joined = indicator_panel(spark, awkward)
     computed = compute_panel(

@@ -9,7 +9,7 @@ from tidegauge.defaults import AS_OF
 from tidegauge.feeds.charts import MARKET_CHART, chart_closes
 from tidegauge.feeds.responses import usable
 from tidegauge.jobs import all_jobs
-from tidegauge.operators.indicators import with_indicators, with_latest_indicators
+from tidegauge.operators.indicators import with_indicators
 from tidegauge.plans import reading
 from tidegauge.streaming.quotes import band_breaches
 
@@ -59,10 +59,9 @@ def test_top_rows_are_picked_before_the_shuffle(spark, sample, plan_of, name):
     assert re.search("WindowGroupLimit .*Partial", plan_of(JOBS[name](spark, sample)))
 
 
-def test_a_latest_verdict_shuffles_one_frame_of_each_series_again(spark, sample):
-    tail = with_latest_indicators(reading.closed_bars(spark, sample, AS_OF))
-    prices = tail.dropna(subset="price").groupBy("series").count()
-    assert max(row["count"] for row in prices.collect()) == 50
+def test_a_latest_verdict_shuffles_only_each_series_tail_again(spark, sample, plan_of):
+    _, between_shuffles, _ = plan_of(JOBS["overall_sentiment"](spark, sample)).split("Exchange")
+    assert re.search(r"Filter .* < 56\)", between_shuffles)
 
 
 @pytest.mark.parametrize("name", ["daily_close", "latest_quote", "hourly_bars"])

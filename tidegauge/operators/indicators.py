@@ -15,7 +15,7 @@ from tidegauge.operators.recurrences import (
     Recurrences,
     with_recurrences,
 )
-from tidegauge.operators.rolling import RollingMean, RollingStd, with_rolling
+from tidegauge.operators.rolling import Rolling, RollingMean, RollingStd, with_rolling
 
 # The standard lengths, in bars, and the half-width of the bands in standard deviations.
 SMA_LENGTHS = (10, 20, 50)
@@ -82,12 +82,11 @@ def with_indicators(
 
 
 def with_latest_indicators(
-    bars: DataFrame, wanted: Indicators = ALL, by: Sequence[str] = ("series",)
+    bars: DataFrame, wanted: Indicators = ALL, prices: int = 1, by: Sequence[str] = ("series",)
 ) -> DataFrame:
-    """As ``with_indicators``, for callers that need each series only from its last price on.
+    """As ``with_indicators``, but only each series' bars from its last so many ``prices`` on.
 
-    The recurrences run over the whole history, but only one frame's worth of prices goes on to the
-    windows. The bars that lead up to the last price are returned too, with shortened frames.
+    The recurrences run over the whole history, the windows only over the bars that they reach.
     """
     window = window_clause(by)
     counted = bars.selectExpr(
@@ -95,12 +94,11 @@ def with_latest_indicators(
         f"count(price) OVER ({window} {WHOLE_SERIES}) AS _prices",
         f"count(price) OVER ({window} {RUNNING}) AS _prices_so_far",
     )
-    tail = (
-        with_recurrences(counted, wanted.recurrences, by=by)
-        .where(f"_prices - _prices_so_far < {wanted.longest_frame}")
-        .drop("_prices", "_prices_so_far")
-    )
-    return with_oscillators(with_window_indicators(tail, wanted, by), wanted)
+    later_prices = "_prices - _prices_so_far"
+    averaged = with_recurrences(counted, wanted.recurrences, by=by)
+    reached = averaged.where(f"{later_prices} < {prices + wanted.longest_frame - 1}")
+    latest = with_window_indicators(reached, wanted, by).where(f"{later_prices} < {prices}")
+    return with_oscillators(latest.drop("_prices", "_prices_so_far"), wanted)
 
 
 def with_window_indicators(
@@ -111,13 +109,14 @@ def with_window_indicators(
     A moving average makes do with the prices it has. The bands need a full frame, and equal prices
     give them no width and the price no position in them.
     """
-    statistics: dict[str, RollingMean | RollingStd] = {
-        f"sma_{length}": RollingMean(length, min_periods=1) for length in wanted.sma
+    statistics: dict[str, Rolling] = {
+        f"sma_{length}": RollingMean("price", length, min_periods=1) for length in wanted.sma
     }
     if wanted.bands:
-        statistics.update(middle_band=RollingMean(BAND_LENGTH), _std=RollingStd(BAND_LENGTH))
+        statistics["middle_band"] = RollingMean("price", BAND_LENGTH)
+        statistics["_std"] = RollingStd("price", BAND_LENGTH)
     if statistics:
-        bars = with_rolling(bars, "price", statistics, by, order)
+        bars = with_rolling(bars, statistics, by, order)
     if not wanted.bands:
         return bars
     return bars.selectExpr(

@@ -1,4 +1,4 @@
-"""Means and standard deviations over a series' last rows.
+"""Means, standard deviations and covariances over a series' last rows.
 
 Spark aggregates a sliding frame afresh for every row, so frames of 10, 20 and 50 rows cost 80
 updates a row. Here only a short pane is aggregated, and longer frames are put together from lagged
@@ -9,8 +9,9 @@ leaves no rounding error behind once it is out of the frame.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -18,58 +19,80 @@ from tidegauge.functions.windows import window_clause
 
 _LONGEST_PANE = 10
 
+# Gives, for an SQL aggregate, its value in each pane of a frame as SQL, the newest pane first.
+PerPane = Callable[[str], list[str]]
+
 
 @dataclass(frozen=True)
 class RollingMean:
-    """The mean of the non-null values among the last ``length`` rows.
+    """The mean of the non-null values of ``column`` among the last ``length`` rows.
 
     It is null with fewer than ``min_periods`` values; by default the frame must be full.
     """
 
+    column: str
     length: int
     min_periods: int | None = None
 
-    aggregates = ("count", "sum", "min", "max")
-
-    def sql(self, panes: Sequence[str]) -> str:
-        """The expression over the panes that make up the frame."""
-        count = _total(panes, "count")
-        low = ", ".join(f"{pane}.min" for pane in panes)
-        high = ", ".join(f"{pane}.max" for pane in panes)
+    def sql(self, per_pane: PerPane) -> str:
+        """The statistic in terms of its frame's panes."""
+        counts, sums, lows, highs = (
+            per_pane(f"{name}({self.column})") for name in ("count", "sum", "min", "max")
+        )
         # Rounding must not push the mean of equal prices off that price: the rules compare them.
-        mean = f"greatest({_total(panes, 'sum')} / {count}, least({low}, NULL))"
-        mean = f"least({mean}, greatest({high}, NULL))"
-        return f"IF({count} >= {self.min_periods or self.length}, {mean}, NULL)"
+        mean = f"greatest({_total(sums)} / {_total(counts)}, least({', '.join(lows)}, NULL))"
+        mean = f"least({mean}, greatest({', '.join(highs)}, NULL))"
+        return f"IF({_total(counts)} >= {self.min_periods or self.length}, {mean}, NULL)"
+
+
+@dataclass(frozen=True)
+class RollingCovariance:
+    """The sample covariance of two columns over the last ``length`` rows; null if any value is."""
+
+    x: str
+    y: str
+    length: int
+
+    def sql(self, per_pane: PerPane) -> str:
+        """The statistic in terms of its frame's panes: the spread within them plus that between."""
+        moments = per_pane(f"covar_pop({self.x}, {self.y})")
+        pane_rows = self.length // len(moments)
+        # Measured from the newest pane, a constant column gives exactly zero.
+        xs, ys = (
+            [f"({each} - {sums[0]})" for each in sums[1:]]
+            for sums in (per_pane(f"sum({self.x})"), per_pane(f"sum({self.y})"))
+        )
+        products = _total([f"{x} * {y}" for x, y in zip(xs, ys)])
+        between = f"({products} - {_total(xs)} * {_total(ys)} / {len(moments)}) / {pane_rows}"
+        covariance = f"try_divide({pane_rows} * {_total(moments)} + {between}, {self.length - 1})"
+        is_full = " AND ".join(
+            f"{_total(per_pane(f'count({column})'))} = {self.length}" for column in (self.x, self.y)
+        )
+        return f"IF({is_full}, {covariance}, NULL)"
 
 
 @dataclass(frozen=True)
 class RollingStd:
-    """The sample standard deviation of the last ``length`` rows; null unless all have a value."""
+    """The sample standard deviation of the last ``length`` rows; null if any value is."""
 
+    column: str
     length: int
 
-    aggregates = ("count", "sum", "var_pop")
+    def sql(self, per_pane: PerPane) -> str:
+        """The statistic in terms of its frame's panes."""
+        return f"sqrt({RollingCovariance(self.column, self.column, self.length).sql(per_pane)})"
+
 
-    def sql(self, panes: Sequence[str]) -> str:
-        """The expression over the panes that make up the frame."""
-        pane_rows = self.length // len(panes)
-        within = f"{pane_rows} * {_total(panes, 'var_pop')}"
-        # Measured from the newest pane, equal values give exactly zero.
-        offsets = [f"({pane}.sum - {panes[0]}.sum)" for pane in panes[1:]] or ["0"]
-        squares = " + ".join(f"{offset} * {offset}" for offset in offsets)
-        between = f"({squares} - pow({' + '.join(offsets)}, 2) / {len(panes)}) / {pane_rows}"
-        deviation = f"sqrt(try_divide({within} + {between}, {self.length - 1}))"
-        return f"IF({_total(panes, 'count')} = {self.length}, {deviation}, NULL)"
+Rolling = RollingMean | RollingCovariance | RollingStd
 
 
 def with_rolling(
     rows: DataFrame,
-    value: str,
-    statistics: Mapping[str, RollingMean | RollingStd],
+    statistics: Mapping[str, Rolling],
     by: Sequence[str] = ("series",),
     order: str = "close_date",
 ) -> DataFrame:
-    """Add the named rolling statistics of column ``value``, with one shuffle and one sort.
+    """Add the named rolling statistics, with one shuffle and one sort for all of them.
 
     Frames count rows, not days, and end with the current row. A null takes a place in them.
     """
@@ -78,20 +101,26 @@ def with_rolling(
         raise ValueError("A rolling frame needs at least one row.")
     pane_rows = _pane_rows(lengths)
     panes = [f"_pane_{back}" for back in range(max(lengths) // pane_rows)]
+    fields: dict[str, str] = {}
+
+    def per_pane(length: int, aggregate: str) -> list[str]:
+        field = fields.setdefault(aggregate, f"{aggregate.partition('(')[0]}_{len(fields)}")
+        return [f"{pane}.{field}" for pane in panes[: length // pane_rows]]
+
+    results = [
+        f"{statistic.sql(partial(per_pane, statistic.length))} AS {name}"
+        for name, statistic in statistics.items()
+    ]
     window = window_clause(by, order)
-    aggregates = ", ".join(
-        f"{name}({value}) OVER ({window} ROWS {pane_rows - 1} PRECEDING) AS {name}"
-        for name in sorted({name for each in statistics.values() for name in each.aggregates})
+    newest = ", ".join(
+        f"{aggregate} OVER ({window} ROWS {pane_rows - 1} PRECEDING) AS {field}"
+        for aggregate, field in fields.items()
     )
     earlier = (
         f"lag({panes[0]}, {back * pane_rows}) OVER ({window}) AS {pane}"
         for back, pane in enumerate(panes[1:], start=1)
     )
-    results = (
-        f"{statistic.sql(panes[: statistic.length // pane_rows])} AS {name}"
-        for name, statistic in statistics.items()
-    )
-    paned = rows.selectExpr("*", f"struct({aggregates}) AS {panes[0]}").selectExpr("*", *earlier)
+    paned = rows.selectExpr("*", f"struct({newest}) AS {panes[0]}").selectExpr("*", *earlier)
     return paned.selectExpr(f"* EXCEPT ({', '.join(panes)})", *results)
 
 
@@ -100,5 +129,6 @@ def _pane_rows(lengths: Sequence[int]) -> int:
     return max((n for n in range(2, _LONGEST_PANE + 1) if common % n == 0), default=common)
 
 
-def _total(panes: Sequence[str], aggregate: str) -> str:
-    return "(" + " + ".join(f"coalesce({pane}.{aggregate}, 0)" for pane in panes) + ")"
+def _total(terms: Sequence[str]) -> str:
+    """The sum of SQL terms. A pane that lies before the series' start adds nothing."""
+    return "(" + (" + ".join(f"coalesce({term}, 0)" for term in terms) or "0") + ")"

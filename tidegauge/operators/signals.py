@@ -133,8 +133,8 @@ VOTING_INDICATORS = reduce(operator.or_, (family.needs for family in FAMILIES))
 
 def with_volume_mean(panel: DataFrame, by: Sequence[str] = ("series",)) -> DataFrame:
     """Add ``volume_mean_7``, the mean volume of a series' last seven panel rows."""
-    mean = {"volume_mean_7": RollingMean(VOLUME_ROWS, min_periods=1)}
-    return with_rolling(panel, "total_volume", mean, by)
+    mean = {"volume_mean_7": RollingMean("total_volume", VOLUME_ROWS, min_periods=1)}
+    return with_rolling(panel, mean, by)
 
 
 def with_signals(panel: DataFrame, families: Iterable[Family] = FAMILIES) -> DataFrame:

@@ -12,6 +12,7 @@ from tidegauge.feeds.bars import downloaded_closes
 from tidegauge.functions.windows import BY_DATE
 from tidegauge.operators.components import connected_groups
 from tidegauge.operators.neighbours import nearest_neighbours
+from tidegauge.operators.rolling import RollingCovariance, with_rolling
 from tidegauge.operators.vectors import factor_loadings, return_vectors
 from tidegauge.plans.reading import closed_bars
 from tidegauge.session import checkpoint
@@ -34,20 +35,19 @@ def index_correlation(
     # One series has one close a day, so the calendar bounds the broadcast.
     levels = F.broadcast(closes.selectExpr("bar_date AS close_date", "close_price AS level"))
     shared = closed_bars(spark, source, as_of).where("price > 0").join(levels, "close_date")
-    frame = f"OVER ({BY_DATE} ROWS {pairs - 1} PRECEDING)"
-    moments = shared.selectExpr(
+    returns = shared.selectExpr(
         "series",
         "close_date",
-        f"row_number() OVER ({BY_DATE}) AS day_no",
         f"price / lag(price) OVER ({BY_DATE}) - 1 AS own",
         f"level / lag(level) OVER ({BY_DATE}) - 1 AS market",
-    ).selectExpr(
-        "*",
-        f"covar_pop(own, market) {frame} AS covariance",
-        f"var_pop(own) {frame} AS own_variance",
-        f"var_pop(market) {frame} AS market_variance",
     )
-    return moments.where(f"day_no > {pairs}").selectExpr(
+    wanted = {
+        "covariance": RollingCovariance("own", "market", pairs),
+        "own_variance": RollingCovariance("own", "own", pairs),
+        "market_variance": RollingCovariance("market", "market", pairs),
+    }
+    moments = with_rolling(returns, wanted).where("covariance IS NOT NULL")
+    return moments.selectExpr(
         "series",
         "close_date",
         "try_divide(covariance, sqrt(own_variance * market_variance)) AS correlation",

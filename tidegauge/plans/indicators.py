@@ -104,8 +104,11 @@ def rolling_moments(
     spark: SparkSession, source: Source, as_of: date = AS_OF, length: int = 200
 ) -> DataFrame:
     """Give the mean and sample standard deviation of any number of bars, none of them unpriced."""
-    moments = {"rolling_mean": RollingMean(length), "rolling_std": RollingStd(length)}
-    return with_rolling(closed_bars(spark, source, as_of), "price", moments)
+    moments = {
+        "rolling_mean": RollingMean("price", length),
+        "rolling_std": RollingStd("price", length),
+    }
+    return with_rolling(closed_bars(spark, source, as_of), moments)
 
 
 def price_change(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
@@ -148,4 +151,4 @@ def price_vs_weekly_sma(spark: SparkSession, source: Source, as_of: date = AS_OF
 def _weekly_averages(spark: SparkSession, source: Source, as_of: date) -> DataFrame:
     closes = bar_closes(spark, source, "coin", as_of, years=5)
     weeks = resample.weekly_close(closes, "close_price", "bar_date")
-    return with_rolling(weeks, "close_price", {"sma50_close": RollingMean(WEEKS)}, order="week_end")
+    return with_rolling(weeks, {"sma50_close": RollingMean("close_price", WEEKS)}, order="week_end")

@@ -157,8 +157,11 @@ def _with_moves(bars: DataFrame) -> DataFrame:
     """Add the day's log return, ``move``, and its mean size over 10 and 50 bars, spikes aside."""
     moves = with_daily_growth(bars).selectExpr("* EXCEPT (growth)", "ln(growth) AS move")
     sized = moves.selectExpr("*", f"IF(abs(move) < {_SPIKE}, abs(move), NULL) AS size")
-    means = {"recent": RollingMean(10, min_periods=1), "usual": RollingMean(50, min_periods=1)}
-    return with_rolling(sized, "size", means).selectExpr(
+    means = {
+        "recent": RollingMean("size", 10, min_periods=1),
+        "usual": RollingMean("size", 50, min_periods=1),
+    }
+    return with_rolling(sized, means).selectExpr(
         "* EXCEPT (size, recent, usual)",
         "coalesce(recent, usual, 0) AS recent_move",
         "coalesce(usual, 0) AS usual_move",

@@ -13,7 +13,7 @@ from tidegauge.feeds.responses import usable
 from tidegauge.operators.indicators import Indicators, with_latest_indicators
 from tidegauge.operators.panel import compute_panel, panel_rows
 from tidegauge.operators.periods import closed_days, recent_months, trailing_years
-from tidegauge.operators.signals import VOTING_INDICATORS, score_latest
+from tidegauge.operators.signals import VOLUME_ROWS, VOTING_INDICATORS, score_latest
 from tidegauge.sources.inputs import Source, read_input
 
 
@@ -38,7 +38,8 @@ def voting_panel(
 def latest_scores(spark: SparkSession, source: Source, as_of: date) -> DataFrame:
     """Each series' latest panel row, with its six signals and its verdict."""
     bars = closed_bars(spark, source, as_of, "total_volume")
-    return score_latest(panel_rows(with_latest_indicators(bars, VOTING_INDICATORS), as_of))
+    recent = with_latest_indicators(bars, VOTING_INDICATORS, VOLUME_ROWS)
+    return score_latest(panel_rows(recent, as_of))
 
 
 def bar_closes(

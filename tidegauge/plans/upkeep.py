@@ -16,7 +16,7 @@ from tidegauge.operators.incremental import advance_state, continue_indicators
 from tidegauge.operators.indicators import Indicators, with_indicators, with_latest_indicators
 from tidegauge.operators.panel import require_indicators
 from tidegauge.operators.periods import PANEL_DAYS, closed_days, history_range
-from tidegauge.operators.signals import VOTING_INDICATORS, score_latest
+from tidegauge.operators.signals import VOLUME_ROWS, VOTING_INDICATORS, score_latest
 from tidegauge.plans.exports import import_price_csv
 from tidegauge.plans.reading import closed_bars
 from tidegauge.session import cached
@@ -178,6 +178,7 @@ def verdicts_as_of(bars: DataFrame, run_dates: Sequence[date]) -> DataFrame:
         .drop("last_bar")
     )
     run = ("series", "as_of")
-    indicators = with_latest_indicators(seen, VOTING_INDICATORS | Indicators(ema=(200,)), run)
+    wanted = VOTING_INDICATORS | Indicators(ema=(200,))
+    indicators = with_latest_indicators(seen, wanted, VOLUME_ROWS, run)
     panel = require_indicators(indicators.where(f"datediff(as_of, close_date) <= {PANEL_DAYS}"))
     return score_latest(panel, run)

@@ -4,7 +4,7 @@ import os
 import random
 from datetime import date, timedelta
 from functools import partial
-from itertools import count
+from itertools import count, groupby
 
 import pyarrow.parquet as pq
 import pytest
@@ -101,6 +101,15 @@ def test_a_crash_loses_and_doubles_nothing(
     assert_same_rows(resumed, sql_result(job.__name__, awkward))
 
 
+def test_indicators_follow_quotes_in_their_order_of_arrival(spark, awkward, tmp_path, output):
+    landing = Landing(tmp_path, "price_points")
+    points = sorted(awkward_tables()["price_points"], key=lambda point: point["point_id"])
+    for _, of_one_day in groupby(points, key=lambda point: point["received_at"].date()):
+        landing.land(of_one_day)
+    rows = quotes.stream_quotes_to_indicators(spark, landing.source, output, files_per_batch=1)
+    assert_same_rows(rows, sql_result("stream_quotes_to_indicators", awkward))
+
+
 def test_a_published_day_is_never_rewritten(spark, tmp_path, output):
     landing, numbers = Landing(tmp_path, "price_points"), count(1)
 
@@ -108,14 +117,15 @@ def test_a_published_day_is_never_rewritten(spark, tmp_path, output):
         times = {"ts": utc(f"2025-09-{ts}"), "received_at": utc(f"2025-09-{received_at}")}
         return {"point_id": next(numbers), "series": "aaa", "price": price, **times}
 
-    def publish(as_of):
-        closes = quotes.stream_closed_days(spark, landing.source, output, as_of)
+    def publish(as_of, run_time=None):
+        closes = quotes.stream_closed_days(spark, landing.source, output, as_of, run_time=run_time)
         return tuples(closes.select("close_date", "price"))
 
     just_in_time = point("16T23:00", "17T00:59:59.999", 1.0)
     just_too_late = point("16T23:30", "17T01:00", 2.0)
     on_the_open_day = point("17T08:00", "17T08:00", 3.0)
     landing.land([just_in_time, just_too_late, on_the_open_day])
+    assert publish(AS_OF, utc("2025-09-17T00:59")) == []
     assert publish(AS_OF) == [(date(2025, 9, 15), 1.0)]
 
     in_a_delayed_file = point("16T23:45", "16T23:45", 4.0)

@@ -6,13 +6,13 @@ from pathlib import Path
 from tests.building import bars, chart, response, source_of, tuples
 from tests.comparing import assert_same_rows, sql_result
 from tidegauge.defaults import AS_OF
-from tidegauge.operators.indicators import with_indicators
+from tidegauge.operators.indicators import ALL, with_indicators
 from tidegauge.plans import upkeep
 from tidegauge.plans.exports import chart_rows, dashboard_chart_rows
 from tidegauge.plans.reading import closed_bars
 from tidegauge.sources.csv_store import CsvStore
 from tidegauge.sources.inputs import Inputs, read_input
-from tidegauge.sources.tables import INDICATORS
+from tidegauge.sources.tables import INDICATOR_STATE, INDICATORS
 from tidegauge.sources.warehouse import Warehouse
 
 
@@ -38,6 +38,10 @@ def test_corrections_leave_all_other_rows_as_they_were(spark, awkward, output):
     assert_same_rows(stored.join(rebuilt, key, "anti"), uncorrected.join(rebuilt, key, "anti"))
 
 
+def test_the_saved_state_has_the_fields_of_the_scan_in_their_order():
+    assert INDICATOR_STATE.schema["carry"].dataType.names == ALL.recurrences.state
+
+
 def test_an_extension_needs_no_old_prices_and_repeats_without_effect(spark, awkward, output):
     cut = date(2025, 9, 1)
     upkeep.extend_indicators(spark, awkward, output, as_of=cut)

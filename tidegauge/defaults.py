@@ -4,16 +4,22 @@ No job reads the clock: a run is a function of its inputs and its ``as_of`` date
 repeated. The command line passes today's date; library callers should pass their own.
 """
 
-from datetime import date, time
+from datetime import UTC, date, datetime, time
 
 # The day on which a run takes place. It is still open, so it has no close yet.
 AS_OF = date(2025, 9, 17)
 
-# The UTC time of day at which the daily report is due.
-REPORT_TIME = time(9, 0)
+# The UTC time of day at which the daily run is due.
+RUN_TIME = time(9, 0)
 
 # Series with a market-wide role.
 BTC = "btc"
 ETH = "eth"
 BROAD_INDEX = "idx-broad"
 CORE_CPI = "cpi-core"
+
+
+def utc_run_time(as_of: date, run_time: datetime | None) -> datetime:
+    """The time of a run, by default the morning of ``as_of``. A time without a zone is in UTC."""
+    run_time = run_time or datetime.combine(as_of, RUN_TIME)
+    return run_time.astimezone(UTC) if run_time.tzinfo else run_time.replace(tzinfo=UTC)

@@ -45,9 +45,9 @@ class Recurrences:
     def columns(self) -> list[str]:
         """The columns that a scan adds. ``unpriced_bars`` counts the rows since the last price."""
         return [
-            "unpriced_bars",
             *(f"ema_{span}" for span in self.spans),
             *(["signal_line"] if self.signal else []),
+            "unpriced_bars",
             *(["avg_gain", "avg_loss"] if self.moves else []),
         ]
 

@@ -19,7 +19,7 @@ from tidegauge.operators.periods import PANEL_DAYS, closed_days, history_range
 from tidegauge.operators.signals import VOLUME_ROWS, VOTING_INDICATORS, score_latest
 from tidegauge.plans.exports import import_price_csv
 from tidegauge.plans.reading import closed_bars
-from tidegauge.session import cached
+from tidegauge.session import broadcast_if_small, cached
 from tidegauge.sources.inputs import Source, read_input
 from tidegauge.sources.outputs import open_warehouse
 from tidegauge.sources.tables import (
@@ -87,7 +87,8 @@ def rebuild_corrected_indicators(
         warehouse.replace(INDICATORS, with_indicators(bars))
     imported = closed_days(import_price_csv(spark, source, warehouse), as_of)
     corrections = imported.where("price IS NOT NULL").selectExpr(*_BAR, "price AS corrected")
-    since = corrections.groupBy("series").agg(F.expr("min(close_date) AS since"))
+    earliest = corrections.groupBy("series").agg(F.expr("min(close_date) AS since"))
+    since = broadcast_if_small(earliest)
 
     def affected(rows: DataFrame) -> DataFrame:
         return rows.join(since, "series").where("close_date >= since").drop("since")

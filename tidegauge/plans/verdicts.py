@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import logging
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.defaults import AS_OF, REPORT_TIME
+from tidegauge.defaults import AS_OF, utc_run_time
 from tidegauge.operators.report import family_rows, report_text, summary
 from tidegauge.operators.runs import value_runs
 from tidegauge.operators.signals import FAMILIES, VERDICT_COLUMNS, score
@@ -42,11 +42,10 @@ def indicator_report(
 ) -> DataFrame:
     """Render each series' technical analysis report and append it to the report history.
 
-    ``run_time`` is in UTC unless it has a zone, and defaults to the morning of ``as_of``. Earlier
-    entries stay, and a retry under the same run time adds only the reports still missing.
+    ``run_time`` is printed in UTC and defaults to the morning of ``as_of``. Earlier entries stay,
+    and a retry under the same run time adds only the reports still missing.
     """
-    run_time = run_time or datetime.combine(as_of, REPORT_TIME)
-    run_time = run_time.replace(tzinfo=run_time.tzinfo or UTC)
+    run_time = utc_run_time(as_of, run_time)
     warehouse = open_warehouse(spark, output)
     entries = latest_scores(spark, source, as_of).withColumns(
         {"as_of": F.lit(as_of), "run_time": F.lit(run_time), "report": report_text(run_time)}

@@ -1,4 +1,4 @@
-"""The Spark session, and the shared folder in which jobs keep intermediate results."""
+"""The Spark session, and how jobs keep, share and overlap their intermediate results."""
 
 from __future__ import annotations
 
@@ -12,12 +12,15 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_BROADCAST_ROWS = 500_000
+
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -73,6 +76,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Count narrow ``rows`` and mark them for broadcast if they are few. Many are left to shuffle.
+
+    Spark would find out the same by itself, but only after shuffling the other side.
+    """
+    return F.broadcast(rows) if rows.count() <= _BROADCAST_ROWS else rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lost partitions are recomputed from lineage."""

@@ -252,19 +252,12 @@ INDICATORS = Table(
     (*_BAR, _PRICE, *_SMA, *_EMA, *_RSI, *_MACD, *_BANDS),
     grain="month",
 )
-_CARRY = StructType(
-    [
-        StructField(name, DoubleType())
-        for name in (
-            "price",
-            "unpriced_bars",
-            *(field.name for field in _EMA),
-            "signal_line",
-            "avg_gain",
-            "avg_loss",
-        )
-    ]
+_WORKING_VALUES = _doubles(
+    unpriced_bars="Bars since the last price",
+    avg_gain="Span-14 exponential average of the rises",
+    avg_loss="Span-14 exponential average of the falls",
 )
+_CARRY = StructType([_PRICE, *_EMA, MACD.schema["signal_line"], *_WORKING_VALUES])
 INDICATOR_STATE = Table(
     "indicator_state",
     "What each series' next bar needs to know of its history",
@@ -351,6 +344,7 @@ QUOTE_INDICATORS = replace(
     STREAMED_INDICATORS,
     name="quote_indicators",
     description="Daily exponential averages, MACD and RSI straight from the quote stream",
+    fields=(*STREAMED_INDICATORS.fields, *_WORKING_VALUES),
     grain="day",
 )
 LIVE_SNAPSHOTS = replace(

@@ -178,6 +178,7 @@ def _period_among(periods: Collection[date]) -> str:
 
 
 def _incoming_wins(key: Iterable[str]) -> Combine:
-    return lambda stored, incoming: stored.join(incoming, list(key), "left_anti").unionByName(
-        incoming
-    )
+    def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        return stored.join(incoming, list(key), "left_anti").unionByName(incoming)
+
+    return combine

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.defaults import AS_OF
+from tidegauge.defaults import AS_OF, utc_run_time
 from tidegauge.functions.dates import HOUR_SECONDS, close_date, epoch_date, utc_date
 from tidegauge.operators.indicators import BAND_LENGTH, BANDS, RECURSIVE, with_indicators
 from tidegauge.operators.periods import closed_days
@@ -16,7 +16,7 @@ from tidegauge.operators.ranking import last_n_rows
 from tidegauge.operators.resample import combine_closes, stamped_closes
 from tidegauge.operators.ticks import priced_points
 from tidegauge.plans.reading import closed_bars
-from tidegauge.session import cached
+from tidegauge.session import broadcast_if_small, cached
 from tidegauge.sources import tables
 from tidegauge.sources.inputs import Source, stream_input
 from tidegauge.sources.outputs import open_warehouse
@@ -47,13 +47,14 @@ def stream_closed_days(
     as_of: date = AS_OF,
     files_per_batch: int | None = None,
     grace_seconds: int = HOUR_SECONDS,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Publish each day's close once, an hour after the day ends, and set later points aside.
 
-    Run it once the grace period has passed on ``as_of``. It takes in all landed quotes, then
-    publishes the quote days before ``as_of``; the open day stays pending for the next run. A point
-    is late by its own ``received_at`` rather than by a watermark, so batch boundaries cannot change
-    a close. Late points, and any that land after their day was published, go to ``late_points``.
+    A run takes in all landed quotes, then publishes the days before ``as_of`` whose grace period is
+    over at ``run_time``; the others stay pending. A point is late by its own ``received_at`` rather
+    than by a watermark, so batch boundaries cannot change a close. Late points, and any that land
+    after their day was published, go to the table ``late_points``.
     """
     warehouse = open_warehouse(spark, output)
     sealed = warehouse.bookmark(tables.PENDING_CLOSES, "sealed")
@@ -68,8 +69,9 @@ def stream_closed_days(
 
     points = stream_input(spark, source, "price_points", files_per_batch)
     catch_up(points, warehouse, tables.PENDING_CLOSES, take_in)
+    open_day = min(as_of, (utc_run_time(as_of, run_time) - timedelta(seconds=grace_seconds)).date())
     # The quotes of the open day are those that close the day before it.
-    sealed.advance(as_of - timedelta(1))
+    sealed.advance(open_day - timedelta(1))
     due = closed_days(warehouse.read_since(tables.PENDING_CLOSES, published.day), sealed.day)
     warehouse.append_new(tables.PUBLISHED_CLOSES, due)
     published.advance(sealed.day)
@@ -101,22 +103,42 @@ def stream_quotes_to_indicators(
 ) -> DataFrame:
     """Keep daily EMA, MACD and RSI current straight from live quotes, and return the closed days.
 
-    A point that changes a close changes every later value of its series. So each batch recomputes
-    the series that it touched from their stored closes, and rewrites their rows from the earliest
-    touched day on.
+    A point that changes a close changes every later value of its series. So each batch rewrites
+    the rows of the series that it touched, from the earliest touched day on.
     """
     warehouse = open_warehouse(spark, output)
 
     def repair(batch: DataFrame) -> None:
         with cached(stamped_closes(batch)) as touched:
             warehouse.merge(tables.QUOTE_CLOSES, touched, combine_closes)
-            since = touched.groupBy("series").agg(F.expr("min(close_date) AS since"))
-            bars = warehouse.read(tables.QUOTE_CLOSES).select("series", "close_date", "price")
-            rows = with_indicators(bars.join(since, "series"), RECURSIVE)
+            changes = touched.groupBy("series").agg(F.expr("min(close_date) AS since"))
+            rows = with_indicators(_closes_to_rerun(warehouse, changes), RECURSIVE)
             warehouse.merge(tables.QUOTE_INDICATORS, rows.where("close_date >= since"))
 
     points = stream_input(spark, source, "price_points", files_per_batch)
-    return closed_days(catch_up(points, warehouse, tables.QUOTE_INDICATORS, repair), as_of)
+    indicators = catch_up(points, warehouse, tables.QUOTE_INDICATORS, repair)
+    return closed_days(indicators, as_of).select(*tables.STREAMED_INDICATORS.columns)
+
+
+def _closes_to_rerun(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
+    """The closes needed to recompute each series of ``changes`` from its day ``since`` on.
+
+    Nearly every series has an indicator row for the day before, and goes on from the ``carry`` in
+    it. Only new and patchy ones are run from their first close.
+    """
+    bar = ("series", "close_date", "price")
+    history = warehouse.read(tables.QUOTE_CLOSES).select(*bar)
+    if not warehouse.exists(tables.QUOTE_INDICATORS):
+        return history.join(changes, "series")
+    eves = changes.selectExpr("*", "since - 1 AS close_date")
+    carry = f"struct({', '.join(RECURSIVE.recurrences.state)}) AS carry"
+    stored = warehouse.read_around(tables.QUOTE_INDICATORS, eves)
+    seeds = stored.join(eves, ["series", "close_date"]).selectExpr("series", "since", carry)
+    first = seeds.agg(F.min("since")).first()[0] or date.max
+    recent = warehouse.read_since(tables.QUOTE_CLOSES, first).select(*bar)
+    resumed = recent.join(seeds, "series").where("close_date >= since")
+    unseeded = broadcast_if_small(changes.join(seeds, "series", "left_anti"))
+    return resumed.unionByName(history.join(unseeded, "series"), allowMissingColumns=True)
 
 
 def stream_band_alerts(

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -72,5 +71,9 @@ def stream_daily_transactions(
     """
     warehouse = open_warehouse(spark, output)
     blocks = recent_months(stream_input(spark, source, "chain_blocks", files_per_batch), as_of)
-    upsert = partial(warehouse.merge, LIVE_TRANSACTIONS)
+
+    def upsert(totals: DataFrame) -> None:
+        # A stateful stream keeps all its shuffle partitions, and each would write a tiny file.
+        warehouse.merge(LIVE_TRANSACTIONS, totals.repartition(LIVE_TRANSACTIONS.period()))
+
     return catch_up(transactions_per_day(blocks), warehouse, LIVE_TRANSACTIONS, upsert, "update")

@@ -45,6 +45,12 @@ def test_a_burst_of_one_series_is_cut_evenly(spark):
     assert sizes.where("series = 'eth'").count() == 1
 
 
+def test_only_a_pile_of_copies_is_aggregated_ahead_of_the_blocks(spark, sample, awkward, capsys):
+    for source, has_pile in ((sample, False), (awkward, True)):
+        tick_rsi(spark, source, block_rows=64).explain()
+        assert ("partial_max_by(price" in capsys.readouterr().out.split("FileScan")[0]) == has_pile
+
+
 def test_a_spike_is_remembered_across_many_blocks(spark):
     prices = walk(random.Random(5), 3_000, 1e-6)
     prices[10] = 1e9

@@ -24,11 +24,13 @@ class Blocks:
 
     ``cuts`` has about ``_MAX_BLOCKS`` values at most, whatever the size of the table, so it is
     safe to broadcast. It decides only where the work is done; no result depends on it.
+    ``has_piles`` tells that a block's worth of rows or more share one value, which no cut can part.
     """
 
     order: str
     cuts: DataFrame | None = None
     most_cuts: int = 0
+    has_piles: bool = False
 
     @classmethod
     def measure(cls, rows: DataFrame, order: str, block_rows: int | None = None) -> Blocks:
@@ -51,16 +53,19 @@ class Blocks:
             probes.selectExpr("*", f"row_number() OVER ({window_clause(order=order)}) AS place")
             .where(f"place % {stride} = 0")
             .groupBy("series")
-            .agg(F.expr(f"sort_array(collect_set({order})) AS cuts"))
+            .agg(F.expr(f"sort_array(collect_set({order})) AS cuts"), F.expr("count(*) AS drawn"))
             .toArrow()
         )
         if not cuts.num_rows:
             return cls(order)
-        most_cuts = pc.max(pc.list_value_length(cuts["cuts"])).as_py()
-        return cls(order, spark.createDataFrame(cuts), most_cuts)
+        distinct = pc.list_value_length(cuts["cuts"]).to_numpy()
+        has_piles = bool((distinct < cuts["drawn"].to_numpy()).any())
+        return cls(order, spark.createDataFrame(cuts).drop("drawn"), int(distinct.max()), has_piles)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``block``: how many of its series' cuts lie at or before a row."""
+        if self.cuts is None:
+            return rows.withColumn("block", F.lit(0))
         rows = rows.join(F.broadcast(self.cuts), "series", "left").withColumn("block", F.lit(0))
         # A binary search, one projection per step, so that it stays in generated code.
         for power in reversed(range(self.most_cuts.bit_length())):

@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidegauge.functions.windows import window_clause
 from tidegauge.operators.blocks import Blocks
 from tidegauge.operators.indicators import (
     BAND_LENGTH,
@@ -32,6 +33,7 @@ from tidegauge.operators.recurrences import (
     with_recurrences,
 )
 
+_POINT = ("series", "ts", "point_id", "price")
 _BLOCK = ("series", "block")
 
 State = Mapping[str, float]
@@ -44,18 +46,28 @@ def priced_points(points: DataFrame) -> DataFrame:
 
 def corrected_ticks(points: DataFrame) -> DataFrame:
     """One price per series and instant: that of the priced point to arrive last."""
-    priced = priced_points(points).select("series", "ts", "point_id", "price")
-    return latest_row(priced, ["series", "ts"], ["point_id"]).drop("point_id")
-
-
-def with_tick_bands(ticks: DataFrame, blocks: Blocks) -> DataFrame:
-    """Add the Bollinger bands over each tick and the 19 before it."""
-    if blocks.cuts is None:
-        return with_window_indicators(ticks, BANDS, order="ts")
-    lead_in = _lead_in(blocks.assign_long(ticks), BAND_LENGTH - 1)
-    own = blocks.assign(ticks).withColumn("is_own", F.lit(True))
-    borrowed = lead_in.withColumn("is_own", F.lit(False))
-    banded = with_window_indicators(own.unionByName(borrowed), BANDS, _BLOCK, "ts")
+    return latest_row(priced_points(points).select(*_POINT), ["series", "ts"], ["point_id"])
+
+
+def _thinned(points: DataFrame, blocks: Blocks) -> DataFrame:
+    """The priced points. Piles of copies would swamp a block, and so are aggregated first."""
+    return corrected_ticks(points) if blocks.has_piles else priced_points(points).select(*_POINT)
+
+
+def _corrected_in_blocks(points: DataFrame) -> DataFrame:
+    """As ``corrected_ticks``, within the shuffle and sort that the indicators need anyway."""
+    is_last = f"NOT ts <=> lead(ts) OVER ({window_clause(_BLOCK, 'ts, point_id')}) AS is_last"
+    return points.selectExpr("*", is_last).where("is_last").drop("is_last", "point_id")
+
+
+def with_tick_bands(points: DataFrame, blocks: Blocks) -> DataFrame:
+    """The corrected ticks, with the Bollinger bands over each and the 19 before it."""
+    priced = _thinned(points, blocks)
+    rows = blocks.assign(priced).withColumn("is_own", F.lit(True))
+    if blocks.cuts is not None:
+        borrowed = _lead_in(_corrected_in_blocks(blocks.assign_long(priced)), BAND_LENGTH - 1)
+        rows = rows.unionByName(borrowed, allowMissingColumns=True)
+    banded = with_window_indicators(_corrected_in_blocks(rows), BANDS, _BLOCK, "ts")
     return banded.where("is_own").drop("is_own", "block")
 
 
@@ -72,19 +84,20 @@ def _lead_in(ticks: DataFrame, reach: int) -> DataFrame:
     )
 
 
-def with_tick_recurrences(ticks: DataFrame, wanted: Indicators, blocks: Blocks) -> DataFrame:
-    """Add the wanted exponential averages, MACD and RSI over each series' whole run of ticks.
+def with_tick_recurrences(points: DataFrame, wanted: Indicators, blocks: Blocks) -> DataFrame:
+    """The corrected ticks, with the wanted EMAs, MACD and RSI over each series' whole run.
 
     This is a parallel prefix scan (Blelloch, "Prefix Sums and Their Applications", 1990): each
     block of a long series is first run as if the series began there, those one-row summaries are
     chained to find the true state at every cut, and all blocks then run from their true state.
     """
-    if blocks.cuts is None:
-        return with_recursive_indicators(ticks, wanted, order="ts")
-    carries = _carries(blocks.assign_long(ticks), wanted.recurrences)
-    # One row per cut, and the number of cuts is bounded.
-    seeded = blocks.assign(ticks).join(F.broadcast(carries), ["series", "ts"], "left")
-    return with_recursive_indicators(seeded, wanted, _BLOCK, "ts").drop("block")
+    priced = _thinned(points, blocks)
+    ticks = _corrected_in_blocks(blocks.assign(priced))
+    if blocks.cuts is not None:
+        carries = _carries(_corrected_in_blocks(blocks.assign_long(priced)), wanted.recurrences)
+        # One row per cut, and the number of cuts is bounded.
+        ticks = ticks.join(F.broadcast(carries), ["series", "ts"], "left")
+    return with_recursive_indicators(ticks, wanted, _BLOCK, "ts").drop("block")
 
 
 def _carries(ticks: DataFrame, recurrences: Recurrences) -> DataFrame:

@@ -45,23 +45,23 @@ def hourly_bars(spark: SparkSession, source: Source) -> DataFrame:
 
 def tick_macd(spark: SparkSession, source: Source, block_rows: int | None = None) -> DataFrame:
     """Compute exponential averages and MACD quote by quote."""
-    ticks, blocks = _ticks(spark, source, block_rows)
+    points, blocks = _in_blocks(spark, source, block_rows)
     lines = ("ema_12", "ema_26", "ema_200", "macd_line", "signal_line", "histogram")
     wanted = MACD | Indicators(ema=(200,))
-    return with_tick_recurrences(ticks, wanted, blocks).select("series", "ts", "price", *lines)
+    return with_tick_recurrences(points, wanted, blocks).select("series", "ts", "price", *lines)
 
 
 def tick_rsi(spark: SparkSession, source: Source, block_rows: int | None = None) -> DataFrame:
     """Compute the relative strength index quote by quote."""
-    ticks, blocks = _ticks(spark, source, block_rows)
-    return with_tick_recurrences(ticks, RSI, blocks).select("series", "ts", "rsi_14")
+    points, blocks = _in_blocks(spark, source, block_rows)
+    return with_tick_recurrences(points, RSI, blocks).select("series", "ts", "rsi_14")
 
 
 def tick_band_breakouts(
     spark: SparkSession, source: Source, block_rows: int | None = None
 ) -> DataFrame:
     """Find the quotes that lie outside their own 20-quote Bollinger bands."""
-    banded = with_tick_bands(*_ticks(spark, source, block_rows))
+    banded = with_tick_bands(*_in_blocks(spark, source, block_rows))
     return banded.where("price > upper_band OR price < lower_band").selectExpr(
         "series",
         "ts",
@@ -73,11 +73,11 @@ def tick_band_breakouts(
     )
 
 
-def _ticks(
+def _in_blocks(
     spark: SparkSession, source: Source, block_rows: int | None
 ) -> tuple[DataFrame, Blocks]:
     points = read_input(spark, source, "price_points")
-    return corrected_ticks(points), Blocks.measure(points, "ts", block_rows)
+    return points, Blocks.measure(points, "ts", block_rows)
 
 
 def approx_active_series(spark: SparkSession, source: Source) -> DataFrame:

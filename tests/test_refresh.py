@@ -1,6 +1,7 @@
 """The daily entry point: both modes, failures and restarts."""
 
 import logging
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -72,10 +73,12 @@ def test_staleness_survives_a_stop_between_a_job_and_its_dependant(spark, output
     def job(table, *after):
         return Job(table.name, table, lambda: warehouse.replace(table, rows), after)
 
-    def statuses(jobs, resume):
-        return [outcome.status for outcome in run_jobs(jobs, warehouse, AS_OF, resume)]
+    def statuses(jobs, resume, as_of=AS_OF):
+        return [outcome.status for outcome in run_jobs(jobs, warehouse, as_of, resume)]
 
     first, second = job(tables.DAILY_PRICES), job(tables.IMPORTED_PRICES, "daily_prices")
     assert statuses([first, second], resume=True) == ["done", "done"]
     assert statuses([first], resume=False) == ["done"]
     assert statuses([first, second], resume=True) == ["skipped", "done"]
+    for other_day in (AS_OF + timedelta(1), AS_OF):
+        assert statuses([first, second], resume=True, as_of=other_day) == ["done", "done"]

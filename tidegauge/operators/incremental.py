@@ -10,7 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.functions.windows import BY_DATE, WHOLE_SERIES
-from tidegauge.operators.indicators import ALL, with_recursive_indicators, with_window_indicators
+from tidegauge.operators.indicators import (
+    ALL,
+    with_indicators,
+    with_recursive_indicators,
+    with_window_indicators,
+)
 from tidegauge.operators.ranking import last_n_rows
 
 REMEMBERED_BARS = ALL.longest_frame - 1
@@ -25,7 +30,8 @@ def continue_indicators(bars: DataFrame, state: DataFrame | None) -> DataFrame:
     is_repeat = f"close_date <=> lag(close_date) OVER ({BY_DATE}) AS is_repeat"
     if state is None:
         distinct = bars.selectExpr("*", is_repeat).where("NOT is_repeat").drop("is_repeat")
-        return with_recursive_indicators(with_window_indicators(distinct, ALL), ALL)
+        return with_indicators(distinct)
+    # The remembered bars fill the windows, then leave; the scan goes on from the saved averages.
     remembered = state.selectExpr(
         "series", "carry", "posexplode(recent_bars) AS (position, bar)"
     ).selectExpr("series", "IF(position = 0, carry, NULL) AS saved", "bar.*", "TRUE AS is_old")

@@ -60,8 +60,8 @@ class Job:
 class Outcome:
     """How a job ended, and what its table held then. The figures are None without a table.
 
-    ``version`` names the content that the job wrote, and ``inputs`` the versions that it read, so
-    that a restart can tell which tables rest on stale ones.
+    ``version`` names the content that the job wrote, and ``inputs`` its run date and the versions
+    that it read, so that a restart can tell which tables rest on stale ones.
     """
 
     job: str
@@ -87,10 +87,12 @@ def daily_refresh(
 ) -> DataFrame:
     """Run the sixteen daily jobs and report what each of their tables holds.
 
-    Mode ``prod`` writes Parquet tables and ``local`` one CSV folder per job. A failed job keeps
-    its earlier table and stops no other; once all have had their turn, ``RefreshError`` names the
-    failures. ``resume`` then redoes only what they left missing or stale. With a ``database``,
-    the Parquet tables are also registered under that name in Spark's catalog.
+    Mode ``prod`` writes Parquet tables, of which a failed job leaves the earlier one whole. With a
+    ``database`` they are also registered under that name in Spark's catalog. Mode ``local``
+    overwrites one CSV folder per job instead.
+
+    A failed job stops no other; once all have had their turn, ``RefreshError`` names the failures.
+    ``resume`` then redoes only what they left missing or stale.
     """
     if mode not in STORES:
         raise ValueError(f"mode must be one of {', '.join(STORES)}, not {mode!r}")
@@ -144,14 +146,15 @@ def daily_jobs(source: Source, store: Store, as_of: date) -> list[Job]:
 def run_jobs(jobs: Sequence[Job], store: Store, as_of: date, resume: bool = False) -> list[Outcome]:
     """Run each job once those it reads have ended, independent ones side by side.
 
-    Outcomes are saved under ``_runs/<as_of>`` as they come. With ``resume``, a job is skipped if
-    it is saved as done and the tables it reads have not been written since.
+    Outcomes are saved under ``_runs`` as they come. With ``resume``, a job is skipped if its last
+    run was done for this ``as_of`` and the tables it reads have not been written since.
     """
     futures: dict[str, Future[Outcome]] = {}
 
     def settle(job: Job) -> Outcome:
-        inputs = {name: futures[name].result().version for name in job.after}
-        record = Record(store.spark, f"{store.root}/_runs/{as_of}/{job.name}")
+        versions = {name: futures[name].result().version for name in job.after}
+        inputs = {"as_of": str(as_of), **versions}
+        record = Record(store.spark, f"{store.root}/_runs/{job.name}")
         saved = record.read()
         is_current = saved and saved["status"] == "done" and saved["inputs"] == inputs
         if resume and is_current and store.exists(job.table):

@@ -15,7 +15,7 @@ from tidegauge.operators.signals import FAMILIES, VERDICT_COLUMNS, score
 from tidegauge.plans.ingest import ingest_market_chart
 from tidegauge.plans.reading import latest_scores, voting_panel
 from tidegauge.session import cached
-from tidegauge.sources.inputs import Inputs, Source
+from tidegauge.sources.inputs import Inputs, Source, spread
 from tidegauge.sources.outputs import Output, open_warehouse
 from tidegauge.sources.tables import REPORT_HISTORY
 
@@ -64,7 +64,7 @@ def feed_to_sentiment(
     spark: SparkSession, source: Source, output: Output = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Go from raw chart responses to each series' latest verdict in one run."""
-    prices = ingest_market_chart(spark, source, output)
+    prices = spread(ingest_market_chart(spark, source, output), "series")
     loaded = Inputs(readers={"daily_prices": lambda: prices})
     return overall_sentiment(spark, loaded, as_of).drop("summary")
 

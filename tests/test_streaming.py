@@ -41,11 +41,11 @@ class Landing:
         self._folder = folder / f"{name}.parquet"
         self._folder.mkdir(parents=True)
 
-    def land(self, rows):
+    def land(self, rows, days_old=0):
         number = next(self._numbers)
         path = self._folder / f"{number}.parquet"
         pq.write_table(input_table(self._name, rows), path)
-        os.utime(path, (1_750_000_000 + number,) * 2)
+        os.utime(path, (1_750_000_000 + number - 86_400 * days_old,) * 2)
 
 
 def deliveries(name):
@@ -138,6 +138,14 @@ def test_a_published_day_is_never_rewritten(spark, tmp_path, output):
     assert tuples(repairs.select("close_date", "price")) == [(date(2025, 9, 15), 4.0)]
 
 
+def test_a_file_counts_however_old_its_timestamp(spark, awkward, tmp_path, output):
+    landing = Landing(tmp_path, "price_points")
+    for days_old, points in zip((0, 30, 400), deliveries("price_points")):
+        landing.land(points, days_old)
+        closes = quotes.stream_daily_close(spark, landing.source, output)
+    assert_same_rows(closes, sql_result("daily_close", awkward))
+
+
 def test_a_stream_can_start_before_anything_has_landed(spark, awkward, tmp_path, output):
     landing = Landing(tmp_path, "chart_payloads")
     assert responses.stream_chart_upsert(spark, landing.source, output).isEmpty()

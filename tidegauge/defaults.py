@@ -12,6 +12,9 @@ AS_OF = date(2025, 9, 17)
 # The UTC time of day at which the daily run is due.
 RUN_TIME = time(9, 0)
 
+# What a quote or a daily bar measures.
+PRICE_MEASURES = ("price", "market_cap", "total_volume")
+
 # Series with a market-wide role.
 BTC = "btc"
 ETH = "eth"

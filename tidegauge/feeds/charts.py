@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidegauge.defaults import PRICE_MEASURES
 from tidegauge.feeds.responses import Feed
 from tidegauge.functions.dates import EPOCH_SECONDS_RANGE
 from tidegauge.operators.ranking import last_n_rows
 from tidegauge.operators.resample import daily_close
-from tidegauge.sources.tables import PRICE_MEASURES
 
 # The array of the response that holds each measure.
 ARRAYS = {"price": "prices", "market_cap": "market_caps", "total_volume": "total_volumes"}

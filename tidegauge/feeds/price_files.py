@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidegauge.defaults import PRICE_MEASURES
 from tidegauge.functions.dates import parse_date
 from tidegauge.functions.numbers import parse_decimal
 from tidegauge.operators.ranking import latest_row
-from tidegauge.sources.tables import PRICE_MEASURES
 
 # The columns that a price file must have, in any order.
 REQUIRED_COLUMNS = ("timestamp", *PRICE_MEASURES)

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidegauge.defaults import PRICE_MEASURES
 from tidegauge.functions.dates import close_date, utc_hour, week_end
-from tidegauge.sources.tables import PRICE_MEASURES
 
 
 def stamped_closes(points: DataFrame, measures: Sequence[str] = PRICE_MEASURES) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidegauge.defaults import PRICE_MEASURES
 from tidegauge.functions.dates import HOUR_SECONDS, utc_date, utc_hour
 from tidegauge.operators import resample
 from tidegauge.operators.blocks import Blocks
@@ -17,7 +18,6 @@ from tidegauge.operators.ticks import (
     with_tick_recurrences,
 )
 from tidegauge.sources.inputs import Source, read_input
-from tidegauge.sources.tables import PRICE_MEASURES
 
 # 2^14 registers count distinct series with a standard error below 1%.
 _SKETCH_BITS = 14

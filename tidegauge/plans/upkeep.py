@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.defaults import AS_OF
+from tidegauge.defaults import AS_OF, PRICE_MEASURES
 from tidegauge.feeds.charts import MARKET_CHART, newest_chart_closes
 from tidegauge.feeds.responses import loading
 from tidegauge.operators.incremental import advance_state, continue_indicators
@@ -22,13 +22,7 @@ from tidegauge.plans.reading import closed_bars
 from tidegauge.session import broadcast_if_small, cached
 from tidegauge.sources.inputs import Source, read_input
 from tidegauge.sources.outputs import open_warehouse
-from tidegauge.sources.tables import (
-    INDICATOR_STATE,
-    INDICATORS,
-    MERGED_PRICES,
-    PRICE_MEASURES,
-    VERDICT_HISTORY,
-)
+from tidegauge.sources.tables import INDICATOR_STATE, INDICATORS, MERGED_PRICES, VERDICT_HISTORY
 from tidegauge.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

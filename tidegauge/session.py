@@ -30,6 +30,8 @@ _SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     # Without this, a small cached result keeps one task and one file per shuffle partition.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Responses run to hundreds of kilobytes, so the default 4,096 rows a batch could fill a heap.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # A refresh generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time to build a plan.

@@ -8,8 +8,9 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidegauge.defaults import PRICE_MEASURES
 from tidegauge.sources.files import is_file
-from tidegauge.sources.tables import PRICE_MEASURES, SNAPSHOT_MEASURES
+from tidegauge.sources.tables import SNAPSHOT_MEASURES
 
 _PRICES = dict.fromkeys(PRICE_MEASURES, "DOUBLE")
 _RESPONSE = {
@@ -125,7 +126,8 @@ def stream_input(
     if is_file(spark, path):
         # A file stream takes a folder or a pattern, so name the file by a pattern.
         path = re.sub(r"parquet$", "{parquet}", path)
-    reader = spark.readStream.schema(input_ddl(name))
+    # By default Spark passes over a file whose timestamp is a week behind the newest one's.
+    reader = spark.readStream.schema(input_ddl(name)).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _declared(reader.parquet(path), name)

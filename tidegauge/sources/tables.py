@@ -16,6 +16,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from tidegauge.defaults import PRICE_MEASURES
 from tidegauge.functions.documents import flat_name
 from tidegauge.sources.schema import Table, described
 
@@ -44,7 +45,6 @@ SNAPSHOT_PATHS = {
     "data.quote.USD.defi_market_cap": "Market cap of decentralised finance in the dollar quote",
 }
 SNAPSHOT_MEASURES = tuple(map(flat_name, SNAPSHOT_PATHS))
-PRICE_MEASURES = ("price", "market_cap", "total_volume")
 
 _SERIES = described("series", StringType(), "Name of the asset, index or statistic")
 _CLOSE_DATE = described("close_date", DateType(), "UTC day that the row closes")

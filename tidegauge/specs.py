@@ -42,4 +42,5 @@ def _statements() -> dict[str, str]:
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
         for package in _PACKAGES
         for file in (files(package) / "sql").iterdir()
+        if file.name.endswith(".sql")
     }

@@ -13,6 +13,7 @@ from tidegauge.functions.windows import BY_DATE, WHOLE_SERIES
 from tidegauge.operators.indicators import (
     ALL,
     with_indicators,
+    with_latest_indicators,
     with_recursive_indicators,
     with_window_indicators,
 )
@@ -21,15 +22,20 @@ from tidegauge.operators.ranking import last_n_rows
 REMEMBERED_BARS = ALL.longest_frame - 1
 
 
-def continue_indicators(bars: DataFrame, state: DataFrame | None) -> DataFrame:
+def continue_indicators(
+    bars: DataFrame, state: DataFrame | None, skip_backlog: bool = False
+) -> DataFrame:
     """All indicators of the bars that are newer than their series' ``state``.
 
     The values equal those over the whole history, wherever it was cut. Bars that the state
-    already covers, and further copies of a bar, are left out.
+    already covers, and further copies of a bar, are left out. With ``skip_backlog``, so are the
+    bars of a first run that are too old to go into the state.
     """
     is_repeat = f"close_date <=> lag(close_date) OVER ({BY_DATE}) AS is_repeat"
     if state is None:
         distinct = bars.selectExpr("*", is_repeat).where("NOT is_repeat").drop("is_repeat")
+        if skip_backlog:
+            return with_latest_indicators(distinct, prices=REMEMBERED_BARS)
         return with_indicators(distinct)
     # The remembered bars fill the windows, then leave; the scan goes on from the saved averages.
     remembered = state.selectExpr(

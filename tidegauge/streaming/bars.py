@@ -96,7 +96,7 @@ def stream_latest_sentiment(
 
     def update(batch: DataFrame) -> None:
         state, board = map(warehouse.find, (BOARD_STATE, SENTIMENT_BOARD))
-        with cached(continue_indicators(batch, state)) as new_rows:
+        with cached(continue_indicators(batch, state, skip_backlog=True)) as new_rows:
             # The board goes first: after a stop in between, it already covers the repeated bars.
             updates = board_updates(panel_rows(new_rows, as_of), board, as_of)
             warehouse.merge(SENTIMENT_BOARD, updates)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from contextlib import nullcontext
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from tidegauge.operators.periods import PANEL_DAYS, closed_days, history_range
 from tidegauge.operators.signals import VOLUME_ROWS, VOTING_INDICATORS, score_latest
 from tidegauge.plans.exports import import_price_csv
 from tidegauge.plans.reading import closed_bars
-from tidegauge.session import broadcast_if_small
+from tidegauge.session import broadcast_if_small, cached
 from tidegauge.sources.inputs import Source, read_input
 from tidegauge.sources.outputs import open_warehouse
 from tidegauge.sources.tables import INDICATOR_STATE, INDICATORS, MERGED_PRICES, VERDICT_HISTORY
@@ -124,11 +125,13 @@ def extend_indicators(
 def append_indicators(bars: DataFrame, warehouse: Warehouse) -> None:
     """Append the indicator rows of those ``bars`` that the saved state does not cover yet."""
     state = warehouse.find(INDICATOR_STATE)
-    # Not cached: the state needs none of the windows, so computing it afresh is the cheaper way.
     new_rows = continue_indicators(bars, state)
-    # Rows go first: after a stop in between they are computed again, and found present.
-    warehouse.append_new(INDICATORS, new_rows)
-    warehouse.replace(INDICATOR_STATE, advance_state(new_rows, state))
+    # A first run's rows are the whole table. The state needs none of their windows, so computing
+    # it afresh is cheaper than caching them.
+    with nullcontext() if state is None else cached(new_rows):
+        # Rows go first: after a stop in between they are computed again, and found present.
+        warehouse.append_new(INDICATORS, new_rows)
+        warehouse.replace(INDICATOR_STATE, advance_state(new_rows, state))
 
 
 def backfill_report_history(

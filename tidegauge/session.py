@@ -23,19 +23,22 @@ _BROADCAST_ROWS = 500_000
 
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A refresh generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Tuning that applies only where the cluster has not chosen a value itself.
+_TUNING = {
     # The jobs do much work per byte, so even a small shuffle is worth sharing out to all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     # Without this, a small cached result keeps one task and one file per shuffle partition.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Responses run to hundreds of kilobytes, so the default 4,096 rows a batch could fill a heap.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
-    # A refresh generates more classes than the default cache holds.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every column expression triples the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -43,8 +46,14 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session suited to the jobs. They give the same results on any other session."""
-    builder = SparkSession.builder.appName("tidegauge").config(map=_SETTINGS | dict(settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    settings = _SETTINGS | dict(settings or {})
+    builder = SparkSession.builder.appName("tidegauge").config(map=settings)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    chosen = spark.sparkContext.getConf()
+    for key, value in _TUNING.items():
+        if key not in settings and not chosen.contains(key):
+            spark.conf.set(key, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -60,14 +60,15 @@ def _join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lots[ends.indices] = np.concatenate([batch["lot_a"], batch["lot_b"]])
         by_lot = np.argsort(lots)
         a, b = np.split(np.argsort(by_lot)[ends.indices], 2)
-        winners = by_lot[_lowest_connected(a, b, len(lots))]
+        winners = by_lot[lowest_connected(a, b, len(lots))]
         nodes = ends.dictionary
         yield pa.record_batch(
             {"node": nodes.take(by_lot), "name": nodes.take(winners), "lot": lots[winners]}
         )
 
 
-def _lowest_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+def lowest_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` nodes, the lowest one that the links from ``a`` to ``b`` tie it to."""
     roots = np.arange(size)
     while (roots[a] != roots[b]).any():
         np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))

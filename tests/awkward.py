@@ -7,8 +7,7 @@ import math
 import random
 from datetime import date, timedelta
 
-from tests.building import bars, chart, millis, response, snapshot, utc
-from tidegauge.defaults import AS_OF
+from tests.building import AS_OF, bars, chart, millis, response, snapshot, utc
 from tidegauge.sources.tables import SNAPSHOT_MEASURES
 
 ODD_NAME = ' spaced, "quoted" \\ münze 币 '

@@ -11,10 +11,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from tidegauge.defaults import AS_OF
 from tidegauge.sources.inputs import INPUT_SCHEMAS, Inputs
 from tidegauge.sources.tables import SNAPSHOT_PATHS
 
+# The morning on which the sample tables were taken.
+AS_OF = date(2025, 9, 17)
+
 _ARROW_TYPES = {
     "BIGINT": pa.int64(),
     "INT": pa.int32(),

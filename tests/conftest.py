@@ -8,10 +8,25 @@ from contextlib import contextmanager
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.building import write_inputs
+from tests.building import AS_OF, write_inputs
+from tidegauge.defaults import RUN_DATE_VARIABLE
 from tidegauge.session import build_session
 
 
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def sample_run_date():
+    """Jobs that are given no date run on the morning of the sample tables."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(RUN_DATE_VARIABLE, AS_OF.isoformat())
+        yield
+
+
 @pytest.fixture(scope="session")
 def spark():
     settings = {
@@ -29,13 +44,13 @@ def spark():
 @pytest.fixture(scope="session")
 def sample() -> str:
     """The folder of sample tables with about forty series."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tiny_sample() -> str:
     """The folder of sample tables with a handful of series."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")

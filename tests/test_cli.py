@@ -5,6 +5,7 @@ from datetime import UTC, date, datetime
 import pytest
 
 from tidegauge import cli
+from tidegauge.defaults import RUN_DATE_VARIABLE
 from tidegauge.jobs import all_jobs
 
 
@@ -22,7 +23,8 @@ def test_every_job_has_a_described_command(capsys):
         assert "--source" in capsys.readouterr().out
 
 
-def test_options_are_typed_and_the_run_date_is_today():
+def test_options_are_typed_and_the_run_date_is_today(monkeypatch):
+    monkeypatch.delenv(RUN_DATE_VARIABLE)
     before = datetime.now(UTC).date()
     arguments = ["extend_indicators", "--source", "landed", "--since", "2025-01-02"]
     options = cli.build_parser().parse_args(arguments)

@@ -11,9 +11,8 @@ from hypothesis import strategies as st
 
 from tests import by_hand
 from tests.awkward import walk
-from tests.building import bars, column, frame, tuples
+from tests.building import AS_OF, bars, column, frame, tuples
 from tests.comparing import assert_same_rows
-from tidegauge.defaults import AS_OF
 from tidegauge.operators.incremental import REMEMBERED_BARS, advance_state, continue_indicators
 from tidegauge.operators.indicators import (
     EMA_SPANS,

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from tidegauge.defaults import AS_OF
+from tests.building import AS_OF
 from tidegauge.feeds.charts import MARKET_CHART, chart_closes
 from tidegauge.feeds.responses import usable
 from tidegauge.jobs import all_jobs

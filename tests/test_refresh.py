@@ -6,9 +6,8 @@ from pathlib import Path
 
 import pytest
 
-from tests.building import bars, frame
+from tests.building import AS_OF, bars, frame
 from tests.comparing import assert_same_rows, sql_result
-from tidegauge.defaults import AS_OF
 from tidegauge.plans.refresh import Job, RefreshError, daily_jobs, daily_refresh, run_jobs
 from tidegauge.sources import tables
 from tidegauge.sources.inputs import Inputs, read_input

@@ -1,9 +1,13 @@
-"""Where intermediate results go."""
+"""Where intermediate results go, and where the run date comes from."""
 
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
 
+from tests.building import AS_OF
+from tidegauge.defaults import RUN_DATE_VARIABLE, run_date
+from tidegauge.plans.verdicts import overall_sentiment
 from tidegauge.session import checkpoint, scratch_folder, shared_folder
 
 
@@ -27,3 +31,11 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
 
 def test_checkpoints_are_reliable(spark):
     assert b"ReliableCheckpointRDD" in checkpoint(spark.range(3)).rdd.toDebugString()
+
+
+def test_a_job_needs_its_run_date(spark, tiny_sample, monkeypatch):
+    monkeypatch.setenv(RUN_DATE_VARIABLE, "2024-05-06")
+    assert (run_date(None), run_date(AS_OF)) == (date(2024, 5, 6), AS_OF)
+    monkeypatch.delenv(RUN_DATE_VARIABLE)
+    with pytest.raises(ValueError, match="pass as_of"):
+        overall_sentiment(spark, tiny_sample)

@@ -5,8 +5,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from tests.building import bars, column, source_of
-from tidegauge.defaults import AS_OF
+from tests.building import AS_OF, bars, column, source_of
 from tidegauge.operators import signals
 from tidegauge.operators.report import summary
 from tidegauge.plans.signals import signal_volume

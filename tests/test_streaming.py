@@ -12,9 +12,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from tests.awkward import awkward_tables
-from tests.building import input_table, tuples, utc
+from tests.building import AS_OF, input_table, tuples, utc
 from tests.comparing import assert_same_rows, sql_result
-from tidegauge.defaults import AS_OF
 from tidegauge.sources import tables
 from tidegauge.sources.schema import Table
 from tidegauge.sources.warehouse import Warehouse

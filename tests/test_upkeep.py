@@ -3,9 +3,8 @@
 from datetime import date, timedelta
 from pathlib import Path
 
-from tests.building import bars, chart, response, source_of, tuples
+from tests.building import AS_OF, bars, chart, response, source_of, tuples
 from tests.comparing import assert_same_rows, sql_result
-from tidegauge.defaults import AS_OF
 from tidegauge.operators.indicators import ALL, with_indicators
 from tidegauge.plans import upkeep
 from tidegauge.plans.exports import chart_rows, dashboard_chart_rows

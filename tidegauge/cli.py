@@ -5,12 +5,14 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import os
 import typing
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
+from tidegauge.defaults import RUN_DATE_VARIABLE
 from tidegauge.jobs import all_jobs
 from tidegauge.plans.refresh import RefreshError
 from tidegauge.session import build_session
@@ -58,7 +60,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_parameters(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
     now = datetime.now(UTC).replace(microsecond=0)
-    from_the_clock = {"as_of": now.date(), "run_time": now}
+    from_the_clock = {"as_of": os.environ.get(RUN_DATE_VARIABLE) or now.date(), "run_time": now}
     hints = typing.get_type_hints(job)
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
         flag = f"--{name.replace('_', '-')}"

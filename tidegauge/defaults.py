@@ -1,13 +1,14 @@
 """Default arguments of the jobs.
 
 No job reads the clock: a run is a function of its inputs and its ``as_of`` date, so it can be
-repeated. The command line passes today's date; library callers should pass their own.
+repeated. Only the command line falls back on today's date.
 """
 
+import os
 from datetime import UTC, date, datetime, time
 
-# The day on which a run takes place. It is still open, so it has no close yet.
-AS_OF = date(2025, 9, 17)
+# The environment variable through which a scheduler can give all jobs of a process their date.
+RUN_DATE_VARIABLE = "TIDEGAUGE_AS_OF"
 
 # The UTC time of day at which the daily run is due.
 RUN_TIME = time(9, 0)
@@ -22,6 +23,15 @@ BROAD_INDEX = "idx-broad"
 CORE_CPI = "cpi-core"
 
 
+def run_date(as_of: date | None) -> date:
+    """The day on which a run takes place. It is still open, so it has no close yet."""
+    if as_of is not None:
+        return as_of
+    if not os.environ.get(RUN_DATE_VARIABLE):
+        raise ValueError(f"The job needs its run date: pass as_of, or set {RUN_DATE_VARIABLE}.")
+    return date.fromisoformat(os.environ[RUN_DATE_VARIABLE])
+
+
 def utc_run_time(as_of: date, run_time: datetime | None) -> datetime:
     """The time of a run, by default the morning of ``as_of``. A time without a zone is in UTC."""
     run_time = run_time or datetime.combine(as_of, RUN_TIME)

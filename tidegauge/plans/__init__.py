@@ -3,5 +3,5 @@
 Each is a function of ``(spark, source, ...)`` that returns a DataFrame. ``source`` is the folder of
 the input tables, or an ``Inputs``. A job that stores tables also takes ``output``, the folder to
 keep them in; without one it writes to a new folder under ``spark.checkpoint.dir``. ``as_of`` is the
-day of the run.
+day of the run; without it a job takes the date in ``TIDEGAUGE_AS_OF``, or else refuses to run.
 """

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.defaults import AS_OF, BROAD_INDEX
+from tidegauge.defaults import BROAD_INDEX, run_date
 from tidegauge.feeds.bars import downloaded_closes
 from tidegauge.functions.windows import BY_DATE
 from tidegauge.operators.components import connected_groups
@@ -22,7 +22,7 @@ from tidegauge.sources.inputs import Source, read_input
 def index_correlation(
     spark: SparkSession,
     source: Source,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     index: str = BROAD_INDEX,
     pairs: int = 30,
 ) -> DataFrame:
@@ -30,6 +30,7 @@ def index_correlation(
 
     Coins trade when the index does not, so both returns run from one shared day to the next.
     """
+    as_of = run_date(as_of)
     bars = read_input(spark, source, "quote_bars")
     closes = downloaded_closes(bars.where(bars["series"] == index)).where("close_price > 0")
     # One series has one close a day, so the calendar bounds the broadcast.
@@ -56,29 +57,42 @@ def index_correlation(
 
 
 def correlated_peers(
-    spark: SparkSession, source: Source, as_of: date = AS_OF, peers: int = 5, recall: float = 0.97
+    spark: SparkSession,
+    source: Source,
+    as_of: date | None = None,
+    peers: int = 5,
+    recall: float = 0.97,
 ) -> DataFrame:
     """Find for every asset the five others that moved most like it in the last 90 days.
 
     In a large market the search aims to find the share ``recall`` of the true peers; 1 makes it
     exact. The correlations reported are always the true ones.
     """
+    as_of = run_date(as_of)
     return nearest_neighbours(_vectors(spark, source, as_of), peers, recall=recall)
 
 
 def correlation_groups(
-    spark: SparkSession, source: Source, as_of: date = AS_OF, peers: int = 3, floor: float = 0.7
+    spark: SparkSession,
+    source: Source,
+    as_of: date | None = None,
+    peers: int = 3,
+    floor: float = 0.7,
 ) -> DataFrame:
     """Group assets that move together, directly or through others.
 
     Each asset is linked to those of its three most correlated others that reach ``floor``.
     """
+    as_of = run_date(as_of)
     vectors = _vectors(spark, source, as_of)
     return connected_groups(vectors, nearest_neighbours(vectors, peers, floor))
 
 
-def market_factor_loadings(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
+def market_factor_loadings(
+    spark: SparkSession, source: Source, as_of: date | None = None
+) -> DataFrame:
     """Extract the common movement that explains most of the market, and each asset's exposure."""
+    as_of = run_date(as_of)
     return factor_loadings(_vectors(spark, source, as_of))
 
 

@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidegauge.defaults import AS_OF
+from tidegauge.defaults import run_date
 from tidegauge.feeds import price_files
 from tidegauge.operators.ranking import last_n_rows
 from tidegauge.plans.indicators import INDICATOR_TABLES, write_indicator_tables
@@ -60,10 +60,11 @@ def dashboard_chart_rows(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     period: int = CHART_PERIOD,
 ) -> DataFrame:
     """Export the five indicator tables as CSV and return the points that their charts plot."""
+    as_of = run_date(as_of)
     store = open_csv_store(spark, output)
     write_indicator_tables(closed_bars(spark, source, as_of), store)
     return chart_rows(store, period)

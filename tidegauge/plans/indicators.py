@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidegauge.defaults import AS_OF
+from tidegauge.defaults import run_date
 from tidegauge.operators import resample
 from tidegauge.operators.changes import with_price_change
 from tidegauge.operators.indicators import (
@@ -33,25 +33,28 @@ INDICATOR_TABLES = (tables.SMA, tables.EMA, tables.RSI, tables.MACD, tables.BOLL
 
 
 def sma(
-    spark: SparkSession, source: Source, output: Output = None, as_of: date = AS_OF
+    spark: SparkSession, source: Source, output: Output = None, as_of: date | None = None
 ) -> DataFrame:
     """Rebuild the table of 10, 20 and 50-bar simple moving averages."""
+    as_of = run_date(as_of)
     rows = with_indicators(closed_bars(spark, source, as_of), SMA)
     return open_store(spark, output).rebuild(tables.SMA, rows)
 
 
 def ema(
-    spark: SparkSession, source: Source, output: Output = None, as_of: date = AS_OF
+    spark: SparkSession, source: Source, output: Output = None, as_of: date | None = None
 ) -> DataFrame:
     """Rebuild the table of exponential moving averages with spans 9, 12, 26, 20, 50 and 200."""
+    as_of = run_date(as_of)
     rows = with_indicators(closed_bars(spark, source, as_of), EMA)
     return open_store(spark, output).rebuild(tables.EMA, rows)
 
 
 def macd(
-    spark: SparkSession, source: Source, output: Output = None, as_of: date = AS_OF
+    spark: SparkSession, source: Source, output: Output = None, as_of: date | None = None
 ) -> DataFrame:
     """Bring the table of exponential averages up to date, then rebuild the MACD table from it."""
+    as_of = run_date(as_of)
     store = open_store(spark, output)
     ema(spark, source, store, as_of)
     return macd_from_stored(store)
@@ -63,17 +66,19 @@ def macd_from_stored(store: Store) -> DataFrame:
 
 
 def rsi(
-    spark: SparkSession, source: Source, output: Output = None, as_of: date = AS_OF
+    spark: SparkSession, source: Source, output: Output = None, as_of: date | None = None
 ) -> DataFrame:
     """Rebuild the table of the relative strength index, smoothed with span 14."""
+    as_of = run_date(as_of)
     rows = with_indicators(closed_bars(spark, source, as_of), RSI)
     return open_store(spark, output).rebuild(tables.RSI, rows)
 
 
 def bollinger_bands(
-    spark: SparkSession, source: Source, output: Output = None, as_of: date = AS_OF
+    spark: SparkSession, source: Source, output: Output = None, as_of: date | None = None
 ) -> DataFrame:
     """Rebuild the table of 20-bar Bollinger bands, their width and the price's position in them."""
+    as_of = run_date(as_of)
     rows = with_indicators(closed_bars(spark, source, as_of), BANDS)
     return open_store(spark, output).rebuild(tables.BOLLINGER_BANDS, rows)
 
@@ -85,25 +90,28 @@ def write_indicator_tables(bars: DataFrame, store: Store) -> None:
 
 
 def indicator_panel(
-    spark: SparkSession, source: Source, output: Output = None, as_of: date = AS_OF
+    spark: SparkSession, source: Source, output: Output = None, as_of: date | None = None
 ) -> DataFrame:
     """Bring the five indicator tables up to date and join them to the last 180 closed days."""
+    as_of = run_date(as_of)
     store = open_store(spark, output)
     write_indicator_tables(closed_bars(spark, source, as_of), store)
     prices = closed_bars(spark, source, as_of, "market_cap", "total_volume")
     return join_panel(prices, map(store.read, INDICATOR_TABLES), as_of)
 
 
-def latest_indicators(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
+def latest_indicators(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Give each series' latest panel row: the unrounded numbers behind its report."""
+    as_of = run_date(as_of)
     panel = panel_rows(with_latest_indicators(closed_bars(spark, source, as_of)), as_of)
     return last_n_rows(panel, 1).select(*tables.INDICATORS.columns)
 
 
 def rolling_moments(
-    spark: SparkSession, source: Source, as_of: date = AS_OF, length: int = 200
+    spark: SparkSession, source: Source, as_of: date | None = None, length: int = 200
 ) -> DataFrame:
     """Give the mean and sample standard deviation of any number of bars, none of them unpriced."""
+    as_of = run_date(as_of)
     moments = {
         "rolling_mean": RollingMean("price", length),
         "rolling_std": RollingStd("price", length),
@@ -111,26 +119,32 @@ def rolling_moments(
     return with_rolling(closed_bars(spark, source, as_of), moments)
 
 
-def price_change(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
+def price_change(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Give each bar's change from the previous one, split into gain and loss."""
+    as_of = run_date(as_of)
     return with_price_change(closed_bars(spark, source, as_of)).drop("price")
 
 
-def weekly_close(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
+def weekly_close(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Resample daily prices to Monday-to-Sunday weeks, keeping empty weeks."""
+    as_of = run_date(as_of)
     return resample.weekly_close(closed_bars(spark, source, as_of))
 
 
 def weekly_sma(
-    spark: SparkSession, source: Source, output: Output = None, as_of: date = AS_OF
+    spark: SparkSession, source: Source, output: Output = None, as_of: date | None = None
 ) -> DataFrame:
     """Rebuild the 50-week average from five years of coin bars. An empty week blanks 50 rows."""
+    as_of = run_date(as_of)
     averages = _weekly_averages(spark, source, as_of)
     return open_store(spark, output).rebuild(tables.WEEKLY_SMA, averages)
 
 
-def price_vs_weekly_sma(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
+def price_vs_weekly_sma(
+    spark: SparkSession, source: Source, as_of: date | None = None
+) -> DataFrame:
     """Place every daily close above or below the 50-week average of the last finished week."""
+    as_of = run_date(as_of)
     averages = _weekly_averages(spark, source, as_of).where("sma50_close IS NOT NULL")
     priced = closed_bars(spark, source, as_of).where("price IS NOT NULL")
     return (

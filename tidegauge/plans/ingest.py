@@ -12,7 +12,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidegauge.defaults import AS_OF
+from tidegauge.defaults import run_date
 from tidegauge.feeds import charts, observations, snapshots
 from tidegauge.feeds.responses import Feed, loading
 from tidegauge.plans.reading import bar_closes, recent_transactions, stablecoin_responses
@@ -54,9 +54,10 @@ def ingest_stablecoin_chart(
 
 
 def ingest_asset_metric(
-    spark: SparkSession, source: Source, output: Output = None, as_of: date = AS_OF
+    spark: SparkSession, source: Source, output: Output = None, as_of: date | None = None
 ) -> DataFrame:
     """Load daily MVRV from 2020 on. One bad number rejects its whole response."""
+    as_of = run_date(as_of)
     responses = read_input(spark, source, "metric_payloads")
     readings = partial(observations.mvrv_readings, as_of=as_of)
     return _reload(responses, observations.ASSET_METRIC, readings, tables.MVRV, output)
@@ -98,17 +99,23 @@ def ingest_global_metrics(spark: SparkSession, source: Source, output: Output =
 
 
 def ingest_close_history(
-    spark: SparkSession, source: Source, output: Output = None, as_of: date = AS_OF, years: int = 1
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    as_of: date | None = None,
+    years: int = 1,
 ) -> DataFrame:
     """Reduce downloaded equity index bars to daily closes and reload their table."""
+    as_of = run_date(as_of)
     closes = bar_closes(spark, source, "index", as_of, years)
     return open_store(spark, output).rebuild(tables.INDEX_CLOSES, closes)
 
 
 def daily_transactions(
-    spark: SparkSession, source: Source, output: Output = None, as_of: date = AS_OF
+    spark: SparkSession, source: Source, output: Output = None, as_of: date | None = None
 ) -> DataFrame:
     """Sum each chain's transactions per day, for the current month and the three before it."""
+    as_of = run_date(as_of)
     totals = recent_transactions(spark, source, as_of)
     return open_store(spark, output).rebuild(tables.DAILY_TRANSACTIONS, totals)
 

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.defaults import AS_OF, BROAD_INDEX, BTC, CORE_CPI, ETH
+from tidegauge.defaults import BROAD_INDEX, BTC, CORE_CPI, ETH, run_date
 from tidegauge.feeds import charts, observations
 from tidegauge.feeds.responses import usable
 from tidegauge.functions.dates import months_before
@@ -69,9 +69,10 @@ def stablecoin_supply_ratio(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def market_cap_dominance(
-    spark: SparkSession, source: Source, as_of: date = AS_OF, top: int = 10
+    spark: SparkSession, source: Source, as_of: date | None = None, top: int = 10
 ) -> DataFrame:
     """Rank each day's ``top`` largest assets, with one further row for all the others."""
+    as_of = run_date(as_of)
     caps = reading.closed_bars(spark, source, as_of, "market_cap").where("market_cap > 0")
     leaders = top_n(caps, top, ["close_date"], [F.desc("market_cap"), "series"], "cap_rank")
     # At most ``top`` rows a day. The others are summed themselves, because the total less the
@@ -91,8 +92,9 @@ def market_cap_dominance(
     )
 
 
-def market_breadth(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
+def market_breadth(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Count per day how much of the market is in an uptrend, overbought, oversold or bullish."""
+    as_of = run_date(as_of)
     panel = reading.voting_panel(spark, source, as_of, "market_cap", also=Indicators(ema=(200,)))
     weighted = score(panel).selectExpr("*", "IF(market_cap > 0, market_cap, NULL) AS weight")
     return weighted.groupBy("close_date").agg(
@@ -106,8 +108,11 @@ def market_breadth(spark: SparkSession, source: Source, as_of: date = AS_OF) ->
     )
 
 
-def approx_return_quantiles(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
+def approx_return_quantiles(
+    spark: SparkSession, source: Source, as_of: date | None = None
+) -> DataFrame:
     """Estimate each day's 5th, 50th and 95th percentile of returns across all assets."""
+    as_of = run_date(as_of)
     days = with_daily_growth(reading.closed_bars(spark, source, as_of)).where("growth IS NOT NULL")
     estimates = days.groupBy("close_date").agg(
         F.expr("count(*) AS return_count"),
@@ -124,8 +129,9 @@ def yoy_change(spark: SparkSession, source: Source) -> DataFrame:
     return with_yoy_change(levels).where(f"obs_date >= DATE '{start}'")
 
 
-def mvrv_zscore(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
+def mvrv_zscore(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Score each MVRV reading against its series' own past, so that valuations compare."""
+    as_of = run_date(as_of)
     so_far = f"OVER ({window_clause(order='obs_date')} {RUNNING})"
     return reading.mvrv(spark, source, as_of).selectExpr(
         "*",
@@ -134,12 +140,15 @@ def mvrv_zscore(spark: SparkSession, source: Source, as_of: date = AS_OF) -> Dat
     )
 
 
-def market_context_panel(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
+def market_context_panel(
+    spark: SparkSession, source: Source, as_of: date | None = None
+) -> DataFrame:
     """Set recent closes beside on-chain, sentiment, equity, inflation and dominance readings.
 
     A series' own readings match on the exact day. Market-wide ones come less often, so each holds
     until the next.
     """
+    as_of = run_date(as_of)
     panel = reading.closed_bars(spark, source, as_of)
     for readings, day, value in (
         (reading.mvrv(spark, source, as_of), "obs_date", "mvrv"),

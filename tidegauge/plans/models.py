@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.defaults import AS_OF
+from tidegauge.defaults import run_date
 from tidegauge.functions.dates import months_before
 from tidegauge.functions.windows import BY_DATE
 from tidegauge.operators.changes import with_daily_growth, with_days_apart
@@ -50,12 +50,13 @@ _VOLATILITY_FEATURES = (
 
 
 def return_autoregression(
-    spark: SparkSession, source: Source, as_of: date = AS_OF, min_samples: int = 60
+    spark: SparkSession, source: Source, as_of: date | None = None, min_samples: int = 60
 ) -> DataFrame:
     """Regress each series' daily log return on the two before it, and forecast its next close.
 
     Two regressors have a closed form in their covariances, so every fit is one aggregate.
     """
+    as_of = run_date(as_of)
     bars = closed_bars(spark, source, as_of)
     returns = with_daily_growth(bars).selectExpr("*", "ln(growth) AS r")
     samples = with_days_apart(returns, "r", {"r1": -1, "r2": -2}).dropna(subset=["r", "r1", "r2"])
@@ -94,12 +95,13 @@ def return_autoregression(
 
 
 def next_day_direction_model(
-    spark: SparkSession, source: Source, as_of: date = AS_OF, since: date | None = None
+    spark: SparkSession, source: Source, as_of: date | None = None, since: date | None = None
 ) -> DataFrame:
     """Estimate from the indicators how likely each asset is to close higher the next day.
 
     Days from ``since`` on are scored, by default the month of ``as_of`` and the three before it.
     """
+    as_of = run_date(as_of)
     since = since or _forecast_start(as_of)
     bars = with_days_apart(_with_moves(closed_bars(spark, source, as_of)), "price", {"next": 1})
     cases = _cases(bars.selectExpr("* EXCEPT (next)", "next > price AS went_up"), "went_up")
@@ -112,7 +114,7 @@ def next_day_direction_model(
 
 
 def volatility_forecast(
-    spark: SparkSession, source: Source, as_of: date = AS_OF, since: date | None = None
+    spark: SparkSession, source: Source, as_of: date | None = None, since: date | None = None
 ) -> DataFrame:
     """Forecast the root mean square of each asset's daily log returns over the next week.
 
@@ -120,6 +122,7 @@ def volatility_forecast(
     The model learns the logarithm of the ratio to the asset's usual move. That aims at the median,
     which rare spikes do not drag up.
     """
+    as_of = run_date(as_of)
     since = since or _forecast_start(as_of)
     week = f"OVER ({BY_DATE} RANGE BETWEEN 1 FOLLOWING AND {VOLATILITY_DAYS} FOLLOWING)"
     realized = f"IF(count(move) {week} = {VOLATILITY_DAYS}, sqrt(avg(move * move) {week}), NULL)"
@@ -136,9 +139,10 @@ def volatility_forecast(
 
 
 def market_regime_clusters(
-    spark: SparkSession, source: Source, as_of: date = AS_OF, regimes: int = 5
+    spark: SparkSession, source: Source, as_of: date | None = None, regimes: int = 5
 ) -> DataFrame:
     """Learn five typical technical states from the panel and assign every asset and day to one."""
+    as_of = run_date(as_of)
     panel = compute_panel(closed_bars(spark, source, as_of), as_of, RSI | BANDS | MACD)
     states = panel.where("middle_band > 0 AND rsi_14 IS NOT NULL AND percent_b IS NOT NULL")
     features = states.selectExpr(

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.defaults import AS_OF
+from tidegauge.defaults import run_date
 from tidegauge.feeds import charts, observations, snapshots
 from tidegauge.feeds.bars import downloaded_closes
 from tidegauge.feeds.responses import rejected, screen, usable
@@ -126,15 +126,17 @@ def price_revisions(
     )
 
 
-def price_gaps(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
+def price_gaps(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Find the stretches of days without a price, which distort indicators that count rows."""
+    as_of = run_date(as_of)
     return unpriced_stretches(closed_bars(spark, source, as_of), as_of)
 
 
 def stale_prices(
-    spark: SparkSession, source: Source, as_of: date = AS_OF, min_bars: int = 5
+    spark: SparkSession, source: Source, as_of: date | None = None, min_bars: int = 5
 ) -> DataFrame:
     """Find frozen prices, which flatten the bands and make the rules read bearish."""
+    as_of = run_date(as_of)
     runs = value_runs(closed_bars(spark, source, as_of), "price")
     return runs.where(f"price IS NOT NULL AND row_count >= {min_bars}").selectExpr(
         "series", "run_start", "run_end", "row_count AS bar_count", "price", "is_current"

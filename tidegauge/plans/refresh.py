@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tidegauge.defaults import AS_OF
+from tidegauge.defaults import run_date
 from tidegauge.plans import indicators, ingest, market
 from tidegauge.sources import tables
 from tidegauge.sources.catalog import register_views
@@ -80,7 +80,7 @@ def daily_refresh(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     mode: str = "prod",
     resume: bool = False,
     database: str | None = None,
@@ -94,6 +94,7 @@ def daily_refresh(
     A failed job stops no other; once all have had their turn, ``RefreshError`` names the failures.
     ``resume`` then redoes only what they left missing or stale.
     """
+    as_of = run_date(as_of)
     if mode not in STORES:
         raise ValueError(f"mode must be one of {', '.join(STORES)}, not {mode!r}")
     if database and mode != "prod":

@@ -10,7 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidegauge.defaults import AS_OF
+from tidegauge.defaults import run_date
 from tidegauge.operators import signals
 from tidegauge.operators.panel import compute_panel
 from tidegauge.operators.signals import Family, with_signals, with_volume_mean
@@ -18,33 +18,39 @@ from tidegauge.plans.reading import closed_bars
 from tidegauge.sources.inputs import Source
 
 
-def signal_sma(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
+def signal_sma(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Label each recent day by its price against the three simple moving averages."""
+    as_of = run_date(as_of)
     return _price_signal(spark, source, as_of, signals.SMA_FAMILY)
 
 
-def signal_ema(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
+def signal_ema(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Label each recent day by its price against EMA-20, and by EMA-12 against EMA-26."""
+    as_of = run_date(as_of)
     return _price_signal(spark, source, as_of, signals.EMA_FAMILY)
 
 
-def signal_rsi(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
+def signal_rsi(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Label each recent day overbought, oversold, or above or below the RSI midline."""
+    as_of = run_date(as_of)
     return _price_signal(spark, source, as_of, signals.RSI_FAMILY, "rsi_14")
 
 
-def signal_macd(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
+def signal_macd(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Label each recent day by the MACD line against its signal line, and by the histogram."""
+    as_of = run_date(as_of)
     return _price_signal(spark, source, as_of, signals.MACD_FAMILY)
 
 
-def signal_bollinger(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
+def signal_bollinger(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Label each recent day by the price's position within its Bollinger bands."""
+    as_of = run_date(as_of)
     return _price_signal(spark, source, as_of, signals.BOLLINGER_FAMILY, "percent_b")
 
 
-def signal_volume(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
+def signal_volume(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Label each recent day by its volume against the mean of the last seven panel rows."""
+    as_of = run_date(as_of)
     family = signals.VOLUME_FAMILY
     panel = compute_panel(closed_bars(spark, source, as_of, "total_volume"), as_of, family.needs)
     return _labelled(with_volume_mean(panel), family, "total_volume", "volume_mean_7")

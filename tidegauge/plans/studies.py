@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.defaults import AS_OF
+from tidegauge.defaults import run_date
 from tidegauge.operators.changes import with_forward_returns
 from tidegauge.operators.indicators import MACD, RSI, Indicators, with_indicators
 from tidegauge.operators.median import exact_median, sliced_counts
@@ -28,16 +28,20 @@ LINE_PAIRS = {
 }
 
 
-def indicator_crossovers(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
+def indicator_crossovers(
+    spark: SparkSession, source: Source, as_of: date | None = None
+) -> DataFrame:
     """List the days on which a fast line crosses a slow one: EMA-12/26, EMA-50/200 and MACD."""
+    as_of = run_date(as_of)
     lines = with_indicators(closed_bars(spark, source, as_of), MACD | Indicators(ema=(50, 200)))
     return crossovers(lines, LINE_PAIRS)
 
 
 def rsi_screener(
-    spark: SparkSession, source: Source, as_of: date = AS_OF, top: int = 10
+    spark: SparkSession, source: Source, as_of: date | None = None, top: int = 10
 ) -> DataFrame:
     """Screen each day for the ``top`` largest overbought and largest oversold assets."""
+    as_of = run_date(as_of)
     bars = with_indicators(closed_bars(spark, source, as_of, "market_cap"), RSI)
     zoned = bars.selectExpr(
         "*", "CASE WHEN rsi_14 > 70 THEN 'overbought' WHEN rsi_14 < 30 THEN 'oversold' END rsi_zone"
@@ -47,8 +51,9 @@ def rsi_screener(
     return largest.select("close_date", "rsi_zone", "cap_rank", "series", "market_cap", "rsi_14")
 
 
-def signal_hit_rates(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
+def signal_hit_rates(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Measure how often the price had moved in a label's direction 1, 7 and 30 days later."""
+    as_of = run_date(as_of)
     bars = with_forward_returns(closed_bars(spark, source, as_of, "total_volume"), HORIZON_DAYS)
     signals = [family.column for family in FAMILIES]
     outcomes = ", ".join(
@@ -81,9 +86,10 @@ def signal_hit_rates(spark: SparkSession, source: Source, as_of: date = AS_OF) -
 
 
 def fear_greed_forward_returns(
-    spark: SparkSession, source: Source, as_of: date = AS_OF
+    spark: SparkSession, source: Source, as_of: date | None = None
 ) -> DataFrame:
     """Show how prices moved 1, 7 and 30 days after each level of fear or greed."""
+    as_of = run_date(as_of)
     moods = fear_greed(spark, source).where("numeric_sentiment IS NOT NULL")
     moods = moods.selectExpr("series", "obs_date AS close_date", "numeric_sentiment")
     bars = with_forward_returns(closed_bars(spark, source, as_of), HORIZON_DAYS)

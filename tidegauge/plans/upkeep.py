@@ -10,7 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.defaults import AS_OF, PRICE_MEASURES
+from tidegauge.defaults import PRICE_MEASURES, run_date
 from tidegauge.feeds.charts import MARKET_CHART, newest_chart_closes
 from tidegauge.feeds.responses import loading
 from tidegauge.operators.incremental import advance_state, continue_indicators
@@ -69,13 +69,14 @@ def _fill_from_stored(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def rebuild_corrected_indicators(
-    spark: SparkSession, source: Source, output: str | None = None, as_of: date = AS_OF
+    spark: SparkSession, source: Source, output: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Apply corrected prices from CSV files, and rebuild and return the rows that they can affect.
 
     Those are a corrected series' rows from its earliest correction on. An output that has no
     indicator table yet first gets that of the uncorrected prices.
     """
+    as_of = run_date(as_of)
     warehouse = open_warehouse(spark, output)
     bars = closed_bars(spark, source, as_of)
     if not warehouse.exists(INDICATORS):
@@ -102,7 +103,7 @@ def extend_indicators(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     since: date | None = None,
 ) -> DataFrame:
     """Extend the stored indicators by newly closed days, and return their rows from ``since`` on.
@@ -110,6 +111,7 @@ def extend_indicators(
     ``since`` defaults to the first of the month of the last closed day. Earlier prices are read
     only as far as no run has covered them, so a new output first gets one run over all of those.
     """
+    as_of = run_date(as_of)
     since = since or (as_of - timedelta(1)).replace(day=1)
     warehouse = open_warehouse(spark, output)
     bars = closed_bars(spark, source, as_of)
@@ -138,7 +140,7 @@ def backfill_report_history(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     days: int = 7,
 ) -> DataFrame:
     """Catch up the daily runs of the last ``days`` days that the verdict history lacks.
@@ -146,6 +148,7 @@ def backfill_report_history(
     Each run sees only the 365 days of prices that it would have had. A run date enters the history
     whole or not at all, so after a stop the job goes on with the missing ones.
     """
+    as_of = run_date(as_of)
     warehouse = open_warehouse(spark, output)
     first = as_of - timedelta(days - 1)
 

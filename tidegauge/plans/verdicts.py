@@ -8,7 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.defaults import AS_OF, utc_run_time
+from tidegauge.defaults import run_date, utc_run_time
 from tidegauge.operators.report import family_rows, report_text, summary
 from tidegauge.operators.runs import value_runs
 from tidegauge.operators.signals import FAMILIES, VERDICT_COLUMNS, score
@@ -22,14 +22,16 @@ from tidegauge.sources.tables import REPORT_HISTORY
 log = logging.getLogger(__name__)
 
 
-def overall_sentiment(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
+def overall_sentiment(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Tally the six indicator families into each series' verdict on its latest closed day."""
+    as_of = run_date(as_of)
     latest = latest_scores(spark, source, as_of).withColumn("summary", summary())
     return latest.select("series", "close_date", "price", *VERDICT_COLUMNS, "summary")
 
 
-def indicator_analysis(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
+def indicator_analysis(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Give each series' formatted values and signal for the six families on its latest day."""
+    as_of = run_date(as_of)
     return family_rows(latest_scores(spark, source, as_of))
 
 
@@ -37,7 +39,7 @@ def indicator_report(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     run_time: datetime | None = None,
 ) -> DataFrame:
     """Render each series' technical analysis report and append it to the report history.
@@ -45,6 +47,7 @@ def indicator_report(
     ``run_time`` is printed in UTC and defaults to the morning of ``as_of``. Earlier entries stay,
     and a retry under the same run time adds only the reports still missing.
     """
+    as_of = run_date(as_of)
     run_time = utc_run_time(as_of, run_time)
     warehouse = open_warehouse(spark, output)
     entries = latest_scores(spark, source, as_of).withColumns(
@@ -61,28 +64,32 @@ def indicator_report(
 
 
 def feed_to_sentiment(
-    spark: SparkSession, source: Source, output: Output = None, as_of: date = AS_OF
+    spark: SparkSession, source: Source, output: Output = None, as_of: date | None = None
 ) -> DataFrame:
     """Go from raw chart responses to each series' latest verdict in one run."""
+    as_of = run_date(as_of)
     prices = spread(ingest_market_chart(spark, source, output), "series")
     loaded = Inputs(readers={"daily_prices": lambda: prices})
     return overall_sentiment(spark, loaded, as_of).drop("summary")
 
 
-def vote_tally(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
+def vote_tally(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Show the six signals of every panel day beside their tally, to explain a verdict."""
+    as_of = run_date(as_of)
     signals = (family.column for family in FAMILIES)
     scored = score(voting_panel(spark, source, as_of))
     return scored.select("series", "close_date", *signals, *VERDICT_COLUMNS)
 
 
-def sentiment_history(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
+def sentiment_history(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Score every day of the panel, not only the latest, to give each verdict over time."""
+    as_of = run_date(as_of)
     return vote_tally(spark, source, as_of).select("series", "close_date", *VERDICT_COLUMNS)
 
 
-def sentiment_spells(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
+def sentiment_spells(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
     """Condense daily verdicts into spells: when each verdict flipped and how long it held."""
+    as_of = run_date(as_of)
     return value_runs(sentiment_history(spark, source, as_of), "overall_sentiment").selectExpr(
         "series",
         "run_start AS spell_start",

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tidegauge.defaults import AS_OF
+from tidegauge.defaults import run_date
 from tidegauge.operators.incremental import advance_state, continue_indicators
 from tidegauge.operators.indicators import RECURSIVE, with_oscillators
 from tidegauge.operators.panel import panel_rows
@@ -34,10 +34,11 @@ def stream_indicators(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Carry EMA, MACD and RSI forward as daily bars arrive, without reading history again."""
+    as_of = run_date(as_of)
     warehouse = open_warehouse(spark, output)
     bars = closed_days(stream_input(spark, source, "daily_prices", files_per_batch), as_of)
     append = partial(warehouse.append_new, STREAMED_INDICATORS)
@@ -84,7 +85,7 @@ def stream_latest_sentiment(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep a board of every series' current verdict up to date as daily bars arrive.
@@ -92,6 +93,7 @@ def stream_latest_sentiment(
     The state is a table of one fixed-size row per series, so that batches are scored by the same
     Spark windows and rules as the daily report.
     """
+    as_of = run_date(as_of)
     warehouse = open_warehouse(spark, output)
 
     def update(batch: DataFrame) -> None:

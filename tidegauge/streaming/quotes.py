@@ -8,7 +8,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.defaults import AS_OF, utc_run_time
+from tidegauge.defaults import run_date, utc_run_time
 from tidegauge.functions.dates import HOUR_SECONDS, close_date, epoch_date, utc_date
 from tidegauge.operators.indicators import BAND_LENGTH, BANDS, RECURSIVE, with_indicators
 from tidegauge.operators.periods import closed_days
@@ -44,7 +44,7 @@ def stream_closed_days(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     files_per_batch: int | None = None,
     grace_seconds: int = HOUR_SECONDS,
     run_time: datetime | None = None,
@@ -56,6 +56,7 @@ def stream_closed_days(
     than by a watermark, so batch boundaries cannot change a close. Late points, and any that land
     after their day was published, go to the table ``late_points``.
     """
+    as_of = run_date(as_of)
     warehouse = open_warehouse(spark, output)
     sealed = warehouse.bookmark(tables.PENDING_CLOSES, "sealed")
     published = warehouse.bookmark(tables.PUBLISHED_CLOSES, "published")
@@ -79,12 +80,13 @@ def stream_closed_days(
 
 
 def repair_closed_days(
-    spark: SparkSession, source: Source, output: str | None = None, as_of: date = AS_OF
+    spark: SparkSession, source: Source, output: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Give the closes that the late points add or change, once publication has caught up.
 
     The published table stays as it is. These rows laid over it give the closes of all quotes.
     """
+    as_of = run_date(as_of)
     warehouse = open_warehouse(spark, output)
     published = stream_closed_days(spark, source, warehouse.root, as_of)
     if not warehouse.exists(tables.LATE_POINTS):
@@ -98,7 +100,7 @@ def stream_quotes_to_indicators(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep daily EMA, MACD and RSI current straight from live quotes, and return the closed days.
@@ -106,6 +108,7 @@ def stream_quotes_to_indicators(
     A point that changes a close changes every later value of its series. So each batch rewrites
     the rows of the series that it touched, from the earliest touched day on.
     """
+    as_of = run_date(as_of)
     warehouse = open_warehouse(spark, output)
 
     def repair(batch: DataFrame) -> None:
@@ -145,7 +148,7 @@ def stream_band_alerts(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Raise one alert per series, day and side when quotes leave the previous day's bands.
@@ -153,6 +156,7 @@ def stream_band_alerts(
     Breaching quotes are logged by id, and the alerts of the days that a batch touches are counted
     afresh from that log, so a quote delivered twice counts once however far apart the copies land.
     """
+    as_of = run_date(as_of)
     warehouse = open_warehouse(spark, output)
     bars = closed_bars(spark, source, as_of)
 

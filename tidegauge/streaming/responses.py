@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidegauge.defaults import AS_OF
+from tidegauge.defaults import run_date
 from tidegauge.feeds.bars import transactions_per_day
 from tidegauge.feeds.charts import MARKET_CHART, chart_points
 from tidegauge.feeds.responses import loading
@@ -61,7 +61,7 @@ def stream_daily_transactions(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep each chain's daily transaction totals current as blocks arrive, however late.
@@ -69,6 +69,7 @@ def stream_daily_transactions(
     Sums cannot be applied twice, so they live in Spark's state store: two numbers per chain and
     day. Each batch hands on the full totals of the days that it changed.
     """
+    as_of = run_date(as_of)
     warehouse = open_warehouse(spark, output)
     blocks = recent_months(stream_input(spark, source, "chain_blocks", files_per_batch), as_of)
 

@@ -60,7 +60,7 @@ class Automaton:
         self._order, self._width = smoothing.order, block.end + 1
         firsts = bounds_of([1, *map(len, counts)])
         words = np.argsort(block.levels[0].token)
-        start_state = firsts[1] + words[block.end]
+        start_state = firsts[1] + words[block.end] if smoothing.order > 1 else _ROOT
         chances = (counts[0] + 0.5) / total
         self.word_counts, self.word_weights = counts[0][words], np.log10(chances[words])
 

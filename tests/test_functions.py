@@ -114,6 +114,8 @@ def test_only_one_whole_json_object_parses(spark):
         "{'a':1}",
     ]
     bad += ['{"a":NaN}', '{"a":"1"}', '{"a":1,}', '[{"a":1}]', "null", "1", "", " ", None]
+    # Made-up texts that try to close the parser's envelope and open it again.
+    bad += ['{"a":1}],"x":[1', '1],"body":[{"a":1}', '1],"body":[{},{"a":1}', '{"a":1},{}]} [']
     cases = {' {"a":1, "b":[{}]}\n': 1.0, **dict.fromkeys(bad)}
     check(spark, lambda text: documents.parse_object(text, "a DOUBLE")["a"], cases)
 

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import json
+import secrets
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_SEAL = secrets.token_hex(16)
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -19,18 +22,21 @@ def parse_object(text: Column | str, fields: str) -> Column:
     """``text`` as a struct of ``fields`` (DDL), or null unless it is one JSON object that fits.
 
     ``from_json`` alone is too forgiving for a loader: it returns what it could read of a broken
-    document and ignores whatever follows the first value. So the text is parsed inside an
-    envelope whose last field is reached only if the document ends where the text does.
+    document and ignores whatever follows the first value. So the text is parsed as the middle one
+    of three elements of an array. The other two hold a seal that no text can know, so a text that
+    breaks out of the array cannot mend it again.
     """
+    seal = f'{{"_seal":"{_SEAL}"}}'
     envelope = F.from_json(
-        F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}')),
-        f"body ARRAY<STRUCT<{fields}>>, closed BOOLEAN, corrupt STRING",
+        F.concat(F.lit(f'{{"body":[{seal},'), text, F.lit(f",{seal}]}}")),
+        f"body ARRAY<STRUCT<{fields}, _seal STRING>>, corrupt STRING",
         _STRICT,
     )
 
     def unwrap(parsed: Column) -> Column:
-        body = parsed["body"]
-        return F.when(parsed["closed"] & parsed["corrupt"].isNull() & (F.size(body) == 1), body[0])
+        first, middle, last = (F.get(parsed["body"], place) for place in range(3))
+        is_sealed = (first["_seal"] == _SEAL) & (last["_seal"] == _SEAL)
+        return F.when(is_sealed & parsed["corrupt"].isNull(), middle.dropFields("_seal"))
 
     # Binding the envelope to a lambda variable parses it once, however often it is read.
     return F.transform(F.array(envelope), unwrap)[0]

@@ -22,6 +22,7 @@ from tidegauge.operators.indicators import (
 )
 from tidegauge.operators.panel import compute_panel
 from tidegauge.operators.periods import closed_days
+from tidegauge.operators.recurrences import _smooth_columns
 from tidegauge.operators.resample import weekly_close
 from tidegauge.operators.rolling import RollingMean, RollingStd, with_rolling
 from tidegauge.plans.indicators import indicator_panel
@@ -125,6 +126,15 @@ def test_averages_equal_those_of_pandas_to_the_bit(spark, awkward):
         np.testing.assert_array_equal(table[f"ema_{span}"], expected)
 
 
+@pytest.mark.parametrize("gaps_age", [True, False])
+@pytest.mark.parametrize("span", [1, 3, 14, 200])
+def test_many_short_series_are_smoothed_to_the_same_bits_as_one(span, gaps_age):
+    chance = np.random.default_rng(span)
+    grid = chance.choice([np.nan, np.nan, 0.1, 0.1, 97.3, 1e-10, 64_123.7], size=(30, 200))
+    one_by_one = [_smooth_columns(series[:, None], span, gaps_age) for series in grid.T]
+    np.testing.assert_array_equal(_smooth_columns(grid, span, gaps_age), np.hstack(one_by_one))
+
+
 def test_partitioning_and_batch_size_change_nothing(spark, awkward, setting):
     rows = closed_bars(spark, awkward, AS_OF)
     expected = with_indicators(rows).toArrow()

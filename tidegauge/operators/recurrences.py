@@ -14,9 +14,9 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pandas._libs.window.aggregations import ewm
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -90,6 +90,13 @@ class _Runs:
         self._seed_slots = starts + shifts - leads
         self._row_slots = np.arange(size) + np.repeat(shifts, lengths)
         self._ends = self._seed_slots + leads + lengths
+        # Series of like length stand side by side in a grid, so that little of it is padding.
+        heights = self._ends - self._seed_slots
+        classes = np.log2(heights) // 2
+        self._grids = []
+        for members in (classes == each for each in np.unique(classes)):
+            steps = np.arange(heights[members].max())[:, None]
+            self._grids.append((self._seed_slots[members] + steps, steps < heights[members]))
 
     def average(
         self, values: np.ndarray, seeds: np.ndarray, span: int, gaps_age: bool = False
@@ -99,18 +106,11 @@ class _Runs:
         Only an average of the price itself waits, and ages, over missing prices. The others have
         already advanced on those rows.
         """
-        # This is the loop behind groupby().ewm().mean(), which spends nine tenths of its time on
-        # building indexes. The tests hold the two to the same bits.
-        averages = ewm(
-            self._lay_out(values, seeds),
-            self._seed_slots,
-            self._ends,
-            minp=1,
-            com=(span - 1) / 2,
-            adjust=False,
-            ignore_na=not gaps_age,
-        )
-        return averages[self._row_slots]
+        slots = self._lay_out(values, seeds)
+        for places, inside in self._grids:
+            grid = np.where(inside, slots.take(places, mode="clip"), np.nan)
+            slots[places[inside]] = _smooth_columns(grid, span, gaps_age)[inside]
+        return slots[self._row_slots]
 
     def rows_since(self, marked: np.ndarray) -> np.ndarray:
         """How many rows back each series' latest marked row lies."""
@@ -133,6 +133,26 @@ class _Runs:
         return np.maximum.accumulate(latest)[self._row_slots]
 
 
+def _smooth_columns(grid: np.ndarray, span: int, gaps_age: bool) -> np.ndarray:
+    """The exponential average down each column.
+
+    pandas takes one column at a time, which suits few long series. Many short ones advance together
+    instead, a row at a time. The tests hold the two ways to the same bits.
+    """
+    if len(grid) > grid.shape[1]:
+        averages = pd.DataFrame(grid).ewm(span=span, adjust=False, ignore_na=not gaps_age).mean()
+        return averages.to_numpy()
+    weight = 1 / (1 + (span - 1) / 2)
+    averages, kept = grid.copy(), np.ones(grid.shape[1])
+    for before, row in zip(averages, averages[1:]):
+        missing, started = np.isnan(row), ~np.isnan(before)
+        kept[started & (gaps_age | ~missing)] *= 1 - weight
+        blended = (kept * before + weight * row) / (kept + weight)
+        np.copyto(row, np.where(missing | (row == before), before, blended), where=started)
+        kept[~missing] = 1
+    return averages
+
+
 def with_recurrences(
     rows: DataFrame,
     recurrences: Recurrences,

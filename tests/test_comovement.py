@@ -9,8 +9,9 @@ import pytest
 
 from tests.building import tuples
 from tests.comparing import sql_result
+from tidegauge.operators import neighbours
 from tidegauge.operators.components import connected_groups
-from tidegauge.operators.neighbours import nearest_neighbours
+from tidegauge.operators.neighbours import exact_neighbours, likely_neighbours, shard_visits
 from tidegauge.plans import comovement
 from tidegauge.session import checkpoint
 
@@ -48,11 +49,11 @@ def found_peers(rows):
     return {(row.series, row.peer_rank, row.peer): row.correlation for row in rows.collect()}
 
 
-def sector_market(spark, size, copies=0):
+def sector_market(spark, size, copies=0, pull=(0, 2.5)):
     """Unit vectors in twelve noisy sectors; the first ``copies`` of them are identical."""
     chance = np.random.default_rng(4)
     sectors = chance.normal(size=(12, 90))[chance.integers(12, size=size)]
-    rows = sectors * chance.uniform(0, 2.5, (size, 1)) + chance.normal(size=(size, 90))
+    rows = sectors * chance.uniform(*pull, (size, 1)) + chance.normal(size=(size, 90))
     rows[:copies] = rows[0]
     rows -= rows.mean(axis=1, keepdims=True)
     rows /= np.linalg.norm(rows, axis=1, keepdims=True)
@@ -99,21 +100,49 @@ def test_factor_loadings(spark, request, folder):
 def test_a_search_over_many_shards_is_exact(spark, setting, floor, copies, shard_rows):
     vectors, matrix = sector_market(spark, 600, copies)
     with setting("spark.sql.execution.arrow.maxRecordsPerBatch", 33):
-        found = found_peers(nearest_neighbours(vectors, 3, floor, shard_rows=shard_rows))
+        found = found_peers(exact_neighbours(vectors, 3, floor, shard_rows=shard_rows))
     assert found == pytest.approx(true_peers(matrix, 3, floor), abs=1e-11)
 
 
-def test_a_narrowed_search_keeps_its_recall(spark):
-    vectors, matrix = sector_market(spark, 3_000)
-    found = found_peers(nearest_neighbours(vectors, 5, recall=0.97, shard_rows=100))
+@pytest.mark.parametrize("pull", [2.5, 0], ids=["sectors", "unrelated"])
+def test_a_narrowed_search_keeps_its_recall(spark, pull):
+    vectors, matrix = sector_market(spark, 3_000, pull=(0, pull))
+    found = found_peers(likely_neighbours(vectors, 5, window=64))
     best = {(series, peer) for series, _, peer in true_peers(matrix, 5)}
     assert len(found) == len(best)
-    assert np.mean([(series, peer) in best for series, _, peer in found]) >= 0.95
+    assert np.mean([(series, peer) in best for series, _, peer in found]) >= (0.95 if pull else 0.9)
     assert list(found.values()) == pytest.approx(
         [matrix[series][peer] for series, _, peer in found]
     )
 
 
+def test_candidates_grow_with_the_root_of_the_market(spark, monkeypatch):
+    scored, best_pairs = spark.sparkContext.accumulator(0), neighbours._best_pairs
+
+    def counting(seekers, others, *settings, **options):
+        scored.add(len(seekers) * len(others))
+        return best_pairs(seekers, others, *settings, **options)
+
+    monkeypatch.setattr(neighbours, "_best_pairs", counting)
+    per_series = []
+    for size in (200, 3_200):
+        scored.value = 0
+        likely_neighbours(sector_market(spark, size)[0], 5, window=16, effort=1).collect()
+        per_series.append(scored.value / size)
+    assert per_series[1] < min(5 * per_series[0], 3_200 / 5)
+
+
+def test_a_series_unlike_all_others_still_gets_its_peers(spark):
+    vectors, _ = sector_market(spark, 2_000, copies=1_997)
+    assert likely_neighbours(vectors, 5, window=8, effort=0.1).count() == 5 * 2_000
+
+
+def test_tight_sectors_do_not_visit_each_other(spark):
+    vectors, _ = sector_market(spark, 2_400, pull=(3, 4))
+    visits = shard_visits(vectors, 3, 0.7, centres=24, shard_rows=100)
+    assert visits.where("role = 'visiting'").count() < 2_400 * 24 / 8
+
+
 def test_long_chains_and_hubs_are_connected_across_tasks(spark, setting):
     chance = random.Random(2)
     names = [f"coin-{number:04}" for number in range(900)]

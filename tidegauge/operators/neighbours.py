@@ -1,228 +1,258 @@
 """The most correlated others of every series, without a join of series to series.
 
-Series are grouped into cells around k-means pivots, and large cells are split into shards of
-bounded size. A series visits its own cell and those whose border lies within a margin of it. A task
-holds one shard, streams the visitors past it, and emits only each visitor's best ``k``.
-
-Whatever lies in another cell is at least as far away as that cell's border. So a margin as wide as
-the search radius is exact. A narrower one is faster, and is sized by measuring what it would miss.
-Among noisy series the exact margin rules out few cells, and the arithmetic, though never the memory
-of a task, then grows with the square of their number.
+Both searches take unit vectors, which they read several times, so checkpoint them first. Both give
+``series``, ``peer_rank``, ``peer`` and their true ``correlation``, with ties going to the lesser
+name. Each works the same way at every size, and neither samples the series.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.operators.ranking import top_n
 from tidegauge.operators.vectors import as_matrix
 from tidegauge.session import checkpoint
 
-_SHARD_ROWS_RANGE = (2_048, 65_536)
-_MAX_CELLS = 4_096
-_PIVOT_ROWS_PER_CELL = 100
-_CALIBRATION_SERIES = 1_000
+_PAIR = "series STRING, peer STRING, correlation DOUBLE"
 _SCORES_PER_STEP = 2_000_000
 
-# Every bound is widened by more than the rounding error of single precision.
-_SLACK = 1e-4
-
 # Correlations are ranked at this resolution, so that rounding noise never decides a tie.
 _RESOLUTION = 1e13
 
+_CODE_BITS = 62
+_WINDOWS_PER_GROUP = 32
 
-def nearest_neighbours(
-    vectors: DataFrame,
-    k: int,
-    floor: float = -1.0,
-    recall: float = 1.0,
-    shard_rows: int | None = None,
+# The width of a ring in radians, and a margin for every bound that exceeds any rounding error.
+_RING_WIDTH = math.pi / 36
+_SLACK = 1e-4
+
+
+def likely_neighbours(
+    vectors: DataFrame, k: int, window: int = 512, effort: float = 5.0
 ) -> DataFrame:
-    """Each series' ``k`` most correlated others, among those that reach ``floor``.
+    """Each series' ``k`` most correlated others among a number of candidates far below all.
 
-    ``vectors`` holds unit vectors and is read several times, so checkpoint it first. The result
-    has ``series``, ``peer_rank``, ``peer`` and their true ``correlation``; ties go to the lesser
-    name. It is exact unless ``recall``, the share of true neighbours to find, is set below 1.
+    The series are sorted by the sides of random planes on which they lie, so that alike ones end up
+    close together, and each is scored against the ``window`` or more on either side of it
+    (Charikar, "Similarity Estimation Techniques from Rounding Algorithms", 2002). That is done for
+    ``ordering_count`` sets of planes. The default ``effort`` finds over 90% of the true neighbours
+    even among unrelated series, the hardest case; a market with sectors needs far less.
     """
     total = vectors.count()
-    # Larger shards mean fewer visits to shuffle, smaller ones less arithmetic per visit.
-    shard_rows = shard_rows or int(np.clip(48 * math.sqrt(total), *_SHARD_ROWS_RANGE))
-    if total <= shard_rows:
-        in_one_shard = vectors.selectExpr("*", "0 AS shard")
-        return _search(in_one_shard, in_one_shard, 1, k, floor)
-    index = _Index.build(vectors, total, k, shard_rows)
-
-    def search(visitors: DataFrame, margin: float) -> DataFrame:
-        return _search(index.members, index.visits(visitors, margin), index.shards, k, floor)
-
-    radius = math.sqrt(2 - 2 * floor) + _SLACK
-    if recall >= 1:
-        return search(vectors, radius)
-    trial = checkpoint(vectors.sample(min(1.0, _CALIBRATION_SERIES / total), seed=0))
-    margin = index.margin_for(search(trial, radius).join(trial, "series"), recall)
-    return search(vectors, radius if margin is None else margin)
-
-
-@dataclass(frozen=True)
-class _Index:
-    """The possible neighbours by cell and shard. A cell's shards begin at ``bounds[cell]``."""
-
-    members: DataFrame
-    pivots: np.ndarray
-    bounds: np.ndarray
-    is_sparse: np.ndarray
-
-    @classmethod
-    def build(cls, vectors: DataFrame, total: int, k: int, shard_rows: int) -> _Index:
-        """Choose the pivots and place the members."""
-        cells = min(math.ceil(2 * total / shard_rows), _MAX_CELLS)
-        draw = vectors.sample(min(1.0, cells * _PIVOT_ROWS_PER_CELL / total), seed=0)
-        model = KMeans(k=cells, maxIter=5, initMode="random", seed=0).fit(
-            draw.select(array_to_vector("vector").alias("features"))
-        )
-        pivots = np.array(model.clusterCenters())
-        # Of any number of identical vectors, only the first k + 1 names can be anyone's neighbour.
-        eligible = top_n(vectors, k + 1, ["vector"], ["series"], "copy").drop("copy")
-        placed = checkpoint(eligible.withColumn("cell", _home_cell(pivots)))
-        sizes = np.zeros(len(pivots), np.int64)
-        for cell, size in placed.groupBy("cell").count().collect():
-            sizes[cell] = size
-        bounds = np.concatenate([[0], np.cumsum(-(-sizes // shard_rows))])
-        starts = f"array({', '.join(map(str, bounds))})"
-        shard = f"{starts}[cell] + pmod(xxhash64(series), {starts}[cell + 1] - {starts}[cell])"
-        return cls(placed.selectExpr("*", f"{shard} AS shard"), pivots, bounds, sizes <= k)
-
-    @property
-    def shards(self) -> int:
-        """How many shards there are."""
-        return int(self.bounds[-1])
-
-    def visits(self, vectors: DataFrame, margin: float) -> DataFrame:
-        """One row per series and shard that it has to search."""
-        pivots, is_sparse = self.pivots, self.is_sparse
-        shard_cells = np.repeat(np.arange(len(pivots)), np.diff(self.bounds))
-
-        def shards_near(column: pa.Array) -> pa.Array:
-            lists = []
-            for rows in _in_steps(as_matrix(column), len(shard_cells) + len(pivots)):
-                homes, distances = _border_distances(rows, pivots)
-                # A cell that is too small to supply k others sends its series everywhere.
-                is_near = (distances <= margin) | is_sparse[homes, None]
-                lists.extend(map(np.flatnonzero, is_near[:, shard_cells]))
-            return pa.array(lists, pa.list_(pa.int64()))
-
-        near = F.arrow_udf(shards_near, "ARRAY<BIGINT>")("vector")
-        return vectors.withColumn("shard", F.explode(near))
-
-    def margin_for(self, pairs: DataFrame, recall: float) -> float | None:
-        """The margin with which a ``vector`` reaches its ``peer`` in that share of ``pairs``."""
-        pivots = self.pivots
-
-        def needed(column: pa.Array, cells: pa.Array) -> pa.Array:
-            _, distances = _border_distances(as_matrix(column), pivots)
-            return pa.array(distances[np.arange(len(cells)), cells.to_numpy()])
-
-        located = pairs.join(self.members.selectExpr("series AS peer", "cell"), "peer")
-        margins = located.select(F.arrow_udf(needed, "DOUBLE")("vector", "cell").alias("margin"))
-        return margins.agg(F.percentile_approx("margin", recall)).first()[0]
-
-
-def _home_cell(pivots: np.ndarray) -> Column:
-    def nearest_pivot(column: pa.Array) -> pa.Array:
-        steps = _in_steps(as_matrix(column), len(pivots))
-        return pa.array(np.concatenate([_affinity(rows, pivots).argmax(axis=1) for rows in steps]))
-
-    return F.arrow_udf(nearest_pivot, "BIGINT")("vector")
-
-
-def _affinity(rows: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    """Minus half the squared distance to each pivot, up to a constant per row."""
-    return rows @ pivots.T - (pivots**2).sum(axis=1) / 2
-
-
-def _border_distances(rows: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's own cell, and its distance to the plane between that cell and each other."""
-    affinity = _affinity(rows, pivots)
-    homes = affinity.argmax(axis=1)
-    own = pivots[homes]
-    squared_gaps = (own**2).sum(axis=1, keepdims=True) - 2 * _affinity(own, pivots)
-    lead = affinity.max(axis=1, keepdims=True) - affinity
-    return homes, lead / np.sqrt(np.maximum(squared_gaps, 1e-8))
+    orderings = ordering_count(total, window, effort)
+
+    def sort_codes(column: pa.Array) -> pa.Array:
+        rows = as_matrix(column)
+        planes = np.random.default_rng(0).normal(size=(orderings, rows.shape[1], _CODE_BITS))
+        codes = np.column_stack([(rows @ some > 0) @ 2 ** np.arange(_CODE_BITS) for some in planes])
+        return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * orderings, codes.ravel())
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = None
+        for rows in _windows(batches, window):
+            yield from _best_pairs(rows, rows, k)
+            if before is not None and before["group"][0] == rows["group"][0]:
+                yield from _best_pairs(rows, before, k, both_ways=True)
+            before = rows
+
+    # One more ordering is by chance alone, so that even a series unlike all others has company.
+    by_chance = F.expr(f"shiftrightunsigned(xxhash64(series), {64 - _CODE_BITS})")
+    codes = F.array_append(F.arrow_udf(sort_codes, "ARRAY<BIGINT>")("vector"), by_chance)
+    leading_bits = (total // (_WINDOWS_PER_GROUP * window)).bit_length()
+    group = F.xxhash64("ordering", F.shiftright("code", _CODE_BITS - leading_bits))
+    ordered = (
+        vectors.select("series", "vector", F.posexplode(codes).alias("ordering", "code"))
+        .withColumn("group", group)
+        .repartition("group")
+        .sortWithinPartitions("group", "code", "series")
+    )
+    return _ranked(ordered.mapInArrow(scan, _PAIR), k)
 
 
-def _in_steps(rows: np.ndarray, width: int) -> list[np.ndarray]:
-    """Slices of ``rows`` whose scores against ``width`` others take little memory."""
-    step = max(1, _SCORES_PER_STEP // width)
-    return [rows[start : start + step] for start in range(0, len(rows), step)]
+def ordering_count(total: int, window: int, effort: float) -> int:
+    """How many orderings ``likely_neighbours`` uses: they grow with the root of the market."""
+    return max(1, math.ceil(effort * math.sqrt(total / window)))
+
+
+def exact_neighbours(
+    vectors: DataFrame, k: int, floor: float, centres: int = 64, shard_rows: int = 16_384
+) -> DataFrame:
+    """Each series' ``k`` most correlated others, among those that reach ``floor``.
 
+    Series are laid in rings by their angle to the nearest of some k-means ``centres``, and the
+    rings are packed into shards of about ``shard_rows``, the tight ones first. A series visits only
+    shards up to its own, so a pair is scored once, and of those only the ones that the triangle
+    inequality on angles cannot rule out. Neither parameter changes the result. Series that are
+    close to no centre cannot be ruled out for each other, and cost the square of their number.
+    """
+    if vectors.isEmpty():
+        return _ranked(vectors.sparkSession.createDataFrame([], _PAIR), k)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, members = None, []
+        for rows in _runs(batches, "shard", "role"):
+            if rows["shard"][0] != shard:
+                shard, members = rows["shard"][0], []
+            role = rows["role"][0].as_py()
+            if role == "held":
+                members = [pa.concat_batches([*members, rows])]
+            elif members:
+                yield from _best_pairs(rows, members[0], k, floor, both_ways=role == "visiting")
+
+    visits = shard_visits(vectors, k, floor, centres, shard_rows)
+    in_order = visits.repartition("shard").sortWithinPartitions("shard", "role", "series")
+    return _ranked(in_order.mapInArrow(search, _PAIR), k)
+
+
+def shard_visits(
+    vectors: DataFrame, k: int, floor: float, centres: int, shard_rows: int
+) -> DataFrame:
+    """Each series once for every ``shard`` that it has to meet, with its ``role`` there.
 
-def _search(members: DataFrame, visits: DataFrame, shards: int, k: int, floor: float) -> DataFrame:
-    def search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for batch in batches:
-            first_visitor = np.searchsorted(batch["is_visitor"], 1)
-            if first_visitor:
-                held = [pa.concat_batches([*held, batch[:first_visitor]])]
-            if held and first_visitor < len(batch):
-                yield from _best_members(batch[first_visitor:], held[0], k, floor)
-
-    # Where cores outnumber shards, several tasks hold the same shard and share its visitors.
-    cores = members.sparkSession.sparkContext.defaultParallelism
-    copies = min(cores, math.ceil(3 * cores / shards))
-    holding = members.selectExpr("*", f"explode(sequence(0, {copies - 1})) AS copy")
-    visiting = visits.selectExpr("*", f"pmod(hash(series), {copies}) AS copy")
-    columns = (f"int(shard * {copies} + copy) AS task", "series", "vector")
-    rows = holding.selectExpr(*columns, "0 AS is_visitor").union(visiting.selectExpr(*columns, "1"))
-    candidates = (
-        rows.repartitionById(shards * copies, "task")
-        .sortWithinPartitions("is_visitor", "series")
-        .mapInArrow(search_shard, "series STRING, peer STRING, correlation DOUBLE")
+    It is ``held`` by its own shard, ``visiting`` where both sides may gain a neighbour, and
+    ``looking`` where only it may.
+    """
+    seeds = vectors.orderBy(F.xxhash64("series")).take(centres)
+    axes = _recentred(vectors, _recentred(vectors, np.array([seed.vector for seed in seeds])))
+    bands = math.ceil(math.pi / _RING_WIDTH) + 1
+
+    def angles_to_axes(rows: np.ndarray) -> np.ndarray:
+        return np.arccos(np.clip(rows @ axes.T, -1, 1))
+
+    def ring_of(column: pa.Array) -> pa.Array:
+        angles = angles_to_axes(as_matrix(column))
+        band = (angles.min(axis=1) / _RING_WIDTH).astype(int)
+        return pa.array(angles.argmin(axis=1) * bands + band)
+
+    # Of any number of identical vectors, only the first k + 1 names can be anyone's neighbour.
+    eligible = top_n(vectors, k + 1, ["vector"], ["series"], "copy")
+    ring = F.arrow_udf(ring_of, "BIGINT")("vector")
+    ringed = checkpoint(eligible.select("series", ring.alias("ring")))
+    rings, sizes = np.array(ringed.groupBy("ring").count().collect()).T
+    reach = math.acos(floor) + _SLACK
+    is_loose = (rings % bands + 1) * _RING_WIDTH + reach > math.pi / 2
+    order = np.lexsort((rings, is_loose))
+    rings, sizes = rings[order], sizes[order]
+    ends = np.cumsum(sizes)
+    shard_starts = np.arange(0, ends[-1], shard_rows)
+    first_rings = np.searchsorted(ends, shard_starts, side="right")
+    ring_stops = np.searchsorted(ends - sizes, shard_starts + shard_rows)
+    slots = np.zeros(len(axes) * bands, int)
+    slots[rings] = np.arange(len(rings))
+
+    def route(column: pa.Array, own_rings: pa.Array, lots: pa.Array) -> pa.Array:
+        own = slots[own_rings.fill_null(0)]
+        homes = (ends[own] - 1 - lots.to_numpy() % sizes[own]) // shard_rows
+        homes[own_rings.is_null().to_numpy(False)] = len(shard_starts)
+        rows, shards = as_matrix(column), []
+        for some in _in_steps(np.arange(len(rows)), len(rings) + len(shard_starts)):
+            angles = angles_to_axes(rows[some])[:, rings // bands]
+            gaps = np.abs(angles - (rings % bands + 0.5) * _RING_WIDTH) - _RING_WIDTH / 2
+            reached = np.pad(np.cumsum(gaps <= reach, axis=1), ((0, 0), (1, 0)))
+            is_open = reached[:, ring_stops] > reached[:, first_rings]
+            is_open &= np.arange(len(shard_starts)) <= homes[some, None]
+            shards += map(np.flatnonzero, is_open)
+        return pa.StructArray.from_arrays([homes, pa.array(shards)], ["home", "shards"])
+
+    routes = F.arrow_udf(route, "home BIGINT, shards ARRAY<BIGINT>")
+    roles = """CASE WHEN shard = home THEN array('held', 'looking')
+                    WHEN ring IS NULL THEN array('looking') ELSE array('visiting') END"""
+    return (
+        vectors.join(ringed, "series", "left")
+        .select("*", F.inline(F.array(routes("vector", "ring", F.xxhash64("series")))))
+        .withColumn("shard", F.explode("shards"))
+        .selectExpr("shard", f"explode({roles}) AS role", "series", "vector")
     )
-    best = top_n(candidates, k, ["series"], [F.desc("correlation"), "peer"], "peer_rank")
+
+
+def _recentred(vectors: DataFrame, axes: np.ndarray) -> np.ndarray:
+    """One step of k-means over all series: the mean direction of those nearest each axis."""
+
+    def nearest(column: pa.Array) -> pa.Array:
+        return pa.array((as_matrix(column) @ axes.T).argmax(axis=1))
+
+    placed = vectors.withColumn("axis", F.arrow_udf(nearest, "BIGINT")("vector"))
+    rows = placed.groupBy("axis").agg(Summarizer.sum(array_to_vector("vector"))).collect()
+    sums = np.array([total.toArray() for _, total in rows])
+    lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+    return np.divide(sums, lengths, out=axes[[axis for axis, _ in rows]], where=lengths > 0)
+
+
+def _ranked(pairs: DataFrame, k: int) -> DataFrame:
+    distinct = pairs.groupBy("series", "peer").agg(F.max("correlation").alias("correlation"))
+    best = top_n(distinct, k, ["series"], [F.desc("correlation"), "peer"], "peer_rank")
     return best.select("series", "peer_rank", "peer", "correlation")
 
 
-def _best_members(
-    visitors: pa.RecordBatch, members: pa.RecordBatch, k: int, floor: float
+def _runs(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[pa.RecordBatch]:
+    """The batches, cut wherever one of the columns changes."""
+    for batch in filter(len, batches):
+        ends = np.unique(np.concatenate([pc.run_end_encode(batch[c]).run_ends for c in columns]))
+        yield from (batch[start:stop] for start, stop in itertools.pairwise([0, *ends]))
+
+
+def _windows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Each group's rows, ``size`` at a time whatever the batches, and then in order of name."""
+    for _, runs in itertools.groupby(_runs(batches, "group"), lambda rows: rows["group"][0]):
+        rest = []
+        for rows in runs:
+            rows = pa.concat_batches([*rest, rows])
+            whole = len(rows) - len(rows) % size
+            yield from (rows[at : at + size].sort_by("series") for at in range(0, whole, size))
+            rest = [rows[whole:]]
+        yield from (rows.sort_by("series") for rows in rest if len(rows))
+
+
+def _best_pairs(
+    seekers: pa.RecordBatch,
+    others: pa.RecordBatch,
+    k: int,
+    floor: float = -1.0,
+    both_ways: bool = False,
 ) -> Iterator[pa.RecordBatch]:
-    """Each visitor's best ``k`` members. Members come in name order, and argmax takes the first."""
-    queries, targets = as_matrix(visitors["vector"]), as_matrix(members["vector"]).T
-    selves = pc.index_in(visitors["series"], members["series"]).fill_null(-1).to_numpy()
-    for places in _in_steps(_hopeful(queries, targets, floor), len(members)):
-        scores, rows = np.rint(_RESOLUTION * queries[places] @ targets), np.arange(len(places))
-        is_member = selves[places] >= 0
-        scores[is_member, selves[places][is_member]] = -np.inf
-        for _ in range(k):
-            best = scores.argmax(axis=1)
-            correlations = np.clip(scores[rows, best] / _RESOLUTION, -1, 1)
-            found = np.isfinite(scores[rows, best]) & (correlations >= floor)
-            scores[rows, best] = -np.inf
-            if not found.any():
-                break
-            yield pa.record_batch(
-                {
-                    "series": visitors["series"].take(places[found]),
-                    "peer": members["series"].take(best[found]),
-                    "correlation": correlations[found],
-                }
-            )
-
-
-def _hopeful(queries: np.ndarray, targets: np.ndarray, floor: float) -> np.ndarray:
-    """The queries that some target may bring up to ``floor``, screened in single precision."""
-    if floor <= 0:
-        return np.arange(len(queries))
-    targets = targets.astype(np.float32)
-    steps = _in_steps(queries.astype(np.float32), targets.shape[1])
-    best = np.concatenate([(rows @ targets).max(axis=1) for rows in steps])
-    return np.flatnonzero(best >= floor - _SLACK)
+    """Each seeker's best ``k`` others, and the reverse if asked. Both come in order of name."""
+    queries, targets = as_matrix(seekers["vector"]), as_matrix(others["vector"]).T
+    selves = pc.index_in(seekers["series"], others["series"]).fill_null(-1).to_numpy()
+    for some in _in_steps(np.arange(len(seekers)), len(others)):
+        scores, names = queries[some] @ targets, seekers["series"].take(some)
+        is_member = selves[some] >= 0
+        scores[is_member, selves[some][is_member]] = -np.inf
+        yield _best_of_rows(scores, names, others["series"], k, floor)
+        if both_ways:
+            yield _best_of_rows(scores.T, others["series"], names, k, floor)
+
+
+def _best_of_rows(
+    scores: np.ndarray, names: pa.Array, peers: pa.Array, k: int, floor: float
+) -> pa.RecordBatch:
+    hopeful = np.flatnonzero(scores.max(axis=1) >= floor - _SLACK)
+    scores, rows = np.rint(_RESOLUTION * scores[hopeful]), np.arange(len(hopeful))
+    places, values = np.empty((k, len(rows)), int), np.empty((k, len(rows)))
+    for rank in range(k):
+        places[rank] = scores.argmax(axis=1)
+        values[rank] = scores[rows, places[rank]] / _RESOLUTION
+        scores[rows, places[rank]] = -np.inf
+    found = np.isfinite(values) & (np.clip(values, -1, 1) >= floor)
+    return pa.record_batch(
+        {
+            "series": names.take(hopeful[np.nonzero(found)[1]]),
+            "peer": peers.take(places[found]),
+            "correlation": np.clip(values[found], -1, 1),
+        }
+    )
+
+
+def _in_steps(rows: np.ndarray, width: int) -> list[np.ndarray]:
+    """Slices of ``rows`` whose scores against ``width`` others take little memory."""
+    step = max(1, _SCORES_PER_STEP // width)
+    return [rows[start : start + step] for start in range(0, len(rows), step)]

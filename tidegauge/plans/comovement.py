@@ -11,7 +11,7 @@ from tidegauge.defaults import BROAD_INDEX, run_date
 from tidegauge.feeds.bars import downloaded_closes
 from tidegauge.functions.windows import BY_DATE
 from tidegauge.operators.components import connected_groups
-from tidegauge.operators.neighbours import nearest_neighbours
+from tidegauge.operators.neighbours import exact_neighbours, likely_neighbours
 from tidegauge.operators.rolling import RollingCovariance, with_rolling
 from tidegauge.operators.vectors import factor_loadings, return_vectors
 from tidegauge.plans.reading import closed_bars
@@ -61,15 +61,17 @@ def correlated_peers(
     source: Source,
     as_of: date | None = None,
     peers: int = 5,
-    recall: float = 0.97,
+    window: int = 512,
+    effort: float = 5.0,
 ) -> DataFrame:
     """Find for every asset the five others that moved most like it in the last 90 days.
 
-    In a large market the search aims to find the share ``recall`` of the true peers; 1 makes it
-    exact. The correlations reported are always the true ones.
+    The search is approximate. An asset is compared with the ``window`` nearest in each of several
+    orderings, whose number is ``effort`` times the square root of the market's size in windows.
+    The correlations reported are always the true ones.
     """
     as_of = run_date(as_of)
-    return nearest_neighbours(_vectors(spark, source, as_of), peers, recall=recall)
+    return likely_neighbours(_vectors(spark, source, as_of), peers, window, effort)
 
 
 def correlation_groups(
@@ -85,7 +87,7 @@ def correlation_groups(
     """
     as_of = run_date(as_of)
     vectors = _vectors(spark, source, as_of)
-    return connected_groups(vectors, nearest_neighbours(vectors, peers, floor))
+    return connected_groups(vectors, exact_neighbours(vectors, peers, floor))
 
 
 def market_factor_loadings(

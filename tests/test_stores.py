@@ -22,7 +22,13 @@ from tidegauge.sources.warehouse import Warehouse
 MONTHLY = replace(DAILY_PRICES, grain="month")
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 10) for month in (1, 2, 3))
 
-either_layout = pytest.mark.parametrize("table", [DAILY_PRICES, MONTHLY], ids=["flat", "monthly"])
+LAYOUTS = {
+    "flat": DAILY_PRICES,
+    "monthly": MONTHLY,
+    "bucketed": replace(DAILY_PRICES, buckets=4),
+    "both": replace(MONTHLY, buckets=4),
+}
+either_layout = pytest.mark.parametrize("table", LAYOUTS.values(), ids=LAYOUTS)
 
 
 @pytest.fixture
@@ -110,6 +116,27 @@ def test_append_keeps_repeats_and_append_new_does_not(spark, warehouse, table):
     assert stored(warehouse, table) == [(JANUARY, 1.0), (JANUARY, 1.0), (MARCH, 3.0)]
 
 
+@either_layout
+def test_a_published_name_follows_every_write(spark, warehouse, table):
+    warehouse.publish("followed", [table])
+    later = Warehouse(spark, warehouse.root)
+    for write, by_day in (
+        (later.replace, {}),
+        (later.append, {JANUARY: 1.0}),
+        (later.merge, {JANUARY: 2.0, MARCH: 3.0}),
+        (later.replace, {FEBRUARY: 4.0}),
+    ):
+        write(table, prices(spark, by_day))
+        named = spark.sql("SELECT close_date, price FROM followed.daily_prices")
+        assert dict(named.collect()) == by_day
+
+
+def test_a_table_is_not_read_under_another_partitioning(spark, warehouse):
+    warehouse.replace(DAILY_PRICES, prices(spark, {JANUARY: 1.0}))
+    with pytest.raises(SchemaError, match="partitioned otherwise"):
+        warehouse.read(MONTHLY)
+
+
 def test_an_append_ignores_what_a_killed_one_left(spark, warehouse):
     warehouse.replace(DAILY_PRICES, prices(spark, {JANUARY: 1.0}))
     leftover = f"{warehouse.folder(DAILY_PRICES)}/a/_temporary/0/task_1_0001_m_000000"

@@ -26,6 +26,11 @@ def closed_days(rows: DataFrame, as_of: date, column: str = "close_date") -> Dat
     return rows.where(f"{column} < DATE '{as_of}'")
 
 
+def open_days(rows: DataFrame, as_of: date, column: str = "close_date") -> DataFrame:
+    """Rows dated ``as_of`` or later: those that ``closed_days`` leaves out."""
+    return rows.where(f"{column} >= DATE '{as_of}'")
+
+
 def lookback_range(as_of: date, days: int = PANEL_DAYS) -> tuple[date, date]:
     """The first and the last of the ``days`` closed days before ``as_of``."""
     return as_of - timedelta(days), as_of - timedelta(1)

@@ -1,36 +1,64 @@
-"""Making a warehouse's tables available to SQL users under one database name."""
+"""Stored tables as named views for SQL users, and the data dictionary of those views."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tidegauge.sources.schema import Table
-from tidegauge.sources.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
+
+
+def is_transient(spark: SparkSession) -> bool:
+    """Whether the session's catalog, and so every name in it, ends with the session."""
+    return (
+        spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+        and spark.conf.get("spark.sql.catalog.spark_catalog", "builtin") == "builtin"
+    )
 
 
-def register_views(warehouse: Warehouse, database: str, tables: Iterable[Table]) -> None:
-    """Point the view ``<database>.<table>`` at each table's live files, with its descriptions.
+def warn_if_transient(spark: SparkSession, database: str) -> None:
+    """Say so if the names in ``database`` will not outlive the session."""
+    if is_transient(spark):
+        log.warning("The names in %s end with this session, whose catalog is in memory.", database)
 
-    A view keeps showing the state of this call, so call it again after the tables are written.
+
+def point_view(
+    spark: SparkSession, database: str, home: str, table: Table, live: tuple[str, str] | None
+) -> None:
+    """Let the view ``<database>.<table>`` show a table's live rows, with its descriptions.
+
+    ``live`` is their Parquet folder and SQL condition, or None if the table has no file. A
+    database that does not exist yet is given the folder ``home``.
     """
-    spark = warehouse.spark
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_name(database)}")
-    for table in filter(warehouse.exists, tables):
-        columns = ", ".join(
-            f"{f.name} COMMENT {_text(f.metadata['comment'])}" for f in table.fields
-        )
-        spark.sql(
-            f"CREATE OR REPLACE VIEW {_name(database)}.{_name(table.name)} ({columns})"
-            f" COMMENT {_text(table.description)} AS {_live_rows(warehouse, table)}"
-        )
-
-
-def _live_rows(warehouse: Warehouse, table: Table) -> str:
-    if not warehouse.read(table).inputFiles():
+    if live:
+        rows = f"SELECT {', '.join(table.columns)} FROM parquet.{_name(live[0])} WHERE {live[1]}"
+    else:
         nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in table.fields)
-        return f"SELECT {', '.join(nulls)} WHERE FALSE"
-    path, is_live = warehouse.locate(table)
-    return f"SELECT {', '.join(table.columns)} FROM parquet.{_name(path)} WHERE {is_live}"
+        rows = f"SELECT {', '.join(nulls)} WHERE FALSE"
+    columns = ", ".join(f"{f.name} COMMENT {_text(f.metadata['comment'])}" for f in table.fields)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_name(database)} LOCATION {_text(home)}")
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {_name(database)}.{_name(table.name)} ({columns})"
+        f" COMMENT {_text(table.description)} AS {rows}"
+    )
+
+
+def data_dictionary(spark: SparkSession, database: str, name: str) -> DataFrame:
+    """Each column of a table as it reads by name: its type, description and how full it is."""
+    view = spark.table(f"{_name(database)}.{_name(name)}")
+    columns = ", ".join(
+        f"""struct({_text(field.name)} AS column_name,
+                   {_text(f"{database}.{name}")} AS table_name,
+                   {_text(field.dataType.simpleString())} AS data_type,
+                   {_text(field.metadata.get("comment", ""))} AS description,
+                   count(*) AS row_count,
+                   count({_name(field.name)}) AS non_null)"""
+        for field in view.schema
+    )
+    return view.selectExpr(f"array({columns}) AS columns").selectExpr("inline(columns)")
 
 
 def _name(identifier: str) -> str:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidegauge.sources.files import count_matches, is_file
@@ -38,8 +39,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
 class CsvStore(Store):
     """One folder of CSV files per table: a header, no index column, nulls as empty fields.
 
-    Rows ascend by the table's key within each file. A replace overwrites the folder in place, so
-    that other tools always find it at the same path, but only if it holds nothing but an export.
+    Rows ascend by the table's key within each file. Of a table that is ``newest_first``, each
+    series stands in one file with its dates descending. A replace overwrites the folder in place,
+    so that other tools always find it at the same path, but only if it holds nothing but an export.
     """
 
     def exists(self, table: Table) -> bool:
@@ -48,6 +50,12 @@ class CsvStore(Store):
     def read(self, table: Table) -> DataFrame:
         return read_csv(self.spark, self.folder(table), table.schema)
 
+    def read_numbered(self, table: Table) -> DataFrame:
+        """The stored rows with ``line_no``, their place among their series' lines, from 1."""
+        lines = self.read(table).withColumn("line_no", F.monotonically_increasing_id())
+        in_file_order = Window.partitionBy("series").orderBy("line_no")
+        return lines.withColumn("line_no", F.row_number().over(in_file_order).cast("bigint"))
+
     def replace(self, table: Table, rows: DataFrame) -> None:
         folder = self.folder(table)
         exported = count_matches(self.spark, f"{folder}/{_EXPORTED_FILES}")
@@ -60,4 +68,7 @@ class CsvStore(Store):
 
 
 def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
-    return table.conform(rows).sortWithinPartitions(*table.key).write.options(**_DIALECT)
+    rows, order = table.conform(rows), table.key
+    if table.newest_first:
+        rows, order = rows.repartition("series"), ("series", F.desc(table.date_column))
+    return rows.sortWithinPartitions(*order).write.options(**_DIALECT)

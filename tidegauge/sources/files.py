@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable
 from datetime import date
 from typing import Any
 
@@ -76,6 +77,27 @@ class Bookmark:
             self.day = day
 
 
+class DaySet:
+    """Days that a job has to remember from run to run."""
+
+    def __init__(self, record: Record) -> None:
+        self._record = record
+        self.days = frozenset(map(date.fromisoformat, record.read() or ()))
+
+    def add(self, days: Iterable[date]) -> None:
+        """Remember these days too."""
+        self._keep(self.days.union(days))
+
+    def discard(self, days: Iterable[date]) -> None:
+        """Forget these days."""
+        self._keep(self.days.difference(days))
+
+    def _keep(self, days: frozenset[date]) -> None:
+        if days != self.days:
+            self._record.write(sorted(days))
+            self.days = days
+
+
 def _hadoop(spark: SparkSession, name: str) -> Any:
     return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
 

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidegauge.defaults import PRICE_MEASURES
 from tidegauge.sources.files import is_file
-from tidegauge.sources.tables import SNAPSHOT_MEASURES
+from tidegauge.sources.schema import Table
+from tidegauge.sources.tables import DAILY_PRICES, MARKET_SNAPSHOTS, SNAPSHOT_MEASURES
+from tidegauge.sources.warehouse import Warehouse
 
 _PRICES = dict.fromkeys(PRICE_MEASURES, "DOUBLE")
 _RESPONSE = {
@@ -63,11 +65,13 @@ INPUT_SCHEMAS: dict[str, dict[str, str]] = {
     "snapshot_payloads": _RESPONSE,
 }
 
+RESPONSE_TABLES = tuple(name for name in INPUT_SCHEMAS if name.endswith("_payloads"))
+
 # The tables of whole documents, and the id of a document in each.
-_DOCUMENT_IDS = {
-    "price_exports": "file_id",
-    **{name: "payload_id" for name in INPUT_SCHEMAS if name.endswith("_payloads")},
-}
+_DOCUMENT_IDS = {"price_exports": "file_id", **dict.fromkeys(RESPONSE_TABLES, "payload_id")}
+
+# The inputs that the daily refresh also stores.
+_REFRESHED = {table.name: table for table in (DAILY_PRICES, MARKET_SNAPSHOTS)}
 
 
 @dataclass(frozen=True)
@@ -75,7 +79,8 @@ class Inputs:
     """Where the input tables are.
 
     Table ``name`` is the Parquet file or folder ``<folder>/<name>.parquet``, unless ``readers``
-    has a function that returns it, for example from a catalog.
+    has a function that returns it, for example from a catalog. The folder may also be the output
+    of a refresh, whose stored prices and snapshots are then the inputs.
     """
 
     folder: str | None = None
@@ -110,11 +115,23 @@ def read_input(
     inputs = Inputs.of(source)
     if name in inputs.readers:
         return _declared(inputs.readers[name](), name)
-    rows = spark.read.schema(input_ddl(name)).parquet(inputs.path(name))
+    if name in _REFRESHED and (warehouse := refreshed_source(spark, source, _REFRESHED[name])):
+        rows = warehouse.read(_REFRESHED[name])
+    else:
+        rows = spark.read.schema(input_ddl(name)).parquet(inputs.path(name))
     key = spread_by or _DOCUMENT_IDS.get(name)
     return _declared(spread(rows, key) if key else rows, name)
 
 
+def refreshed_source(spark: SparkSession, source: Source, *tables: Table) -> Warehouse | None:
+    """The source as a warehouse, if it is an output folder in which all ``tables`` are stored."""
+    inputs = Inputs.of(source)
+    if inputs.folder is None or any(table.name in inputs.readers for table in tables):
+        return None
+    warehouse = Warehouse(spark, inputs.folder)
+    return warehouse if all(map(warehouse.exists, tables)) else None
+
+
 def stream_input(
     spark: SparkSession, source: Source, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 
 class SchemaError(ValueError):
-    """Rows lack a column that their table declares."""
+    """Rows or files are not what their table declares."""
 
 
 def described(name: str, data_type: DataType, description: str) -> StructField:
@@ -23,8 +23,10 @@ def described(name: str, data_type: DataType, description: str) -> StructField:
 class Table:
     """A stored table: what it holds, its typed and described columns, and how it is laid out.
 
-    ``key`` identifies a row. With a ``grain``, the table is partitioned by the day, month or year
-    of ``date_column``.
+    ``key`` identifies a row. The table is partitioned by the ``grain`` of ``date_column``, if it
+    has one, and into ``buckets`` by the hash of ``series``, if it has any. A write shuffles each
+    partition's rows together if they are to be ``gathered``; otherwise every task writes its own
+    share of each. ``newest_first`` is the order of a series' lines in a CSV export.
     """
 
     name: str
@@ -32,7 +34,10 @@ class Table:
     fields: tuple[StructField, ...]
     key: tuple[str, ...] = ("series", "close_date")
     date_column: str | None = "close_date"
-    grain: Literal["day", "month", "year"] | None = None
+    grain: Literal["day", "month", "quarter", "year"] | None = None
+    buckets: int = 0
+    gathered: bool = True
+    newest_first: bool = False
 
     @property
     def schema(self) -> StructType:
@@ -44,6 +49,20 @@ class Table:
         """The column names, in stored order."""
         return [field.name for field in self.fields]
 
+    @property
+    def partition_columns(self) -> list[str]:
+        """The columns that ``with_partition`` adds."""
+        return [name for name, used in (("period", self.grain), ("bucket", self.buckets)) if used]
+
+    def with_partition(self, rows: DataFrame) -> DataFrame:
+        """Add the ``period`` and the ``bucket`` of each row, as far as the table has them."""
+        values = {"period": self.period, "bucket": self.bucket}
+        return rows.withColumns({name: values[name]() for name in self.partition_columns})
+
+    def bucket(self) -> Column:
+        """The bucket that holds a row's series."""
+        return F.expr(f"int(pmod(xxhash64(series), {self.buckets}))")
+
     def period(self, day: Column | None = None) -> Column:
         """The first day of the partition that holds ``day``, by default a row's own date."""
         day = F.to_date(self.date_column if day is None else day)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,6 +45,10 @@ class Store(ABC):
         """The stored rows, or None if the table has never been written."""
         return self.read(table) if self.exists(table) else None
 
+    def read_since(self, table: Table, first_day: date) -> DataFrame:
+        """The rows dated ``first_day`` or later. Older partitions, if any, are not opened."""
+        return self.read(table).where(f"{table.date_column} >= DATE '{first_day}'")
+
     def read_around(self, table: Table, rows: DataFrame) -> DataFrame:
         """At least those stored rows that share a date with one of ``rows``."""
         return self.read(table)

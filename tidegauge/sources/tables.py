@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import replace
 
 from pyspark.sql.types import (
@@ -29,6 +30,13 @@ def _dated(measure: str) -> ArrayType:
     return ArrayType(StructType().add("close_date", DateType()).add(measure, DoubleType()))
 
 
+def _averages(spans: Iterable[int]) -> tuple[StructField, ...]:
+    return _doubles(**{f"ema_{n}": f"Exponential average of the price, span {n}" for n in spans})
+
+
+# Into how many parts, by series, the tables are cut that a few series at a time are merged into.
+SERIES_BUCKETS = 8
+
 # The measures of a whole-market snapshot, by their path in the feed's response.
 SNAPSHOT_PATHS = {
     "data.eth_dominance": "Share of eth in the total market cap, in percent",
@@ -67,9 +75,7 @@ _PRICE, _MARKET_CAP, _VOLUME = _PRICES = _doubles(
 )
 _SNAPSHOT_VALUES = _doubles(**{flat_name(path): text for path, text in SNAPSHOT_PATHS.items()})
 _SMA = _doubles(**{f"sma_{n}": f"Mean price of the last {n} bars" for n in (10, 20, 50)})
-_EMA = _doubles(
-    **{f"ema_{n}": f"Exponential average of the price, span {n}" for n in (9, 12, 26, 20, 50, 200)}
-)
+_EMA = _averages((9, 12, 26, 20, 50, 200))
 _MACD = _doubles(
     macd_line="Span-12 minus span-26 exponential average",
     signal_line="Span-9 exponential average of the MACD line",
@@ -133,6 +139,7 @@ FEAR_GREED = Table(
     ),
     key=("series", "obs_date"),
     date_column="obs_date",
+    newest_first=True,
 )
 MACRO_SERIES = Table(
     "macro_series",
@@ -201,13 +208,28 @@ def rejects_of(table: Table) -> Table:
 
 # Tables derived from the loaded ones.
 
-SMA = Table("sma", "Simple moving averages of the daily close", (*_BAR, _PRICE, *_SMA))
-EMA = Table("ema", "Exponential moving averages of the daily close", (*_BAR, _PRICE, *_EMA))
-MACD = Table("macd", "Moving average convergence and divergence", (*_BAR, *_MACD))
-RSI = Table("rsi", "Relative strength of the daily close", (*_BAR, *_RSI))
-BOLLINGER_BANDS = Table(
-    "bollinger_bands", "Bollinger bands around the daily close", (*_BAR, _PRICE, *_BANDS)
+
+def _indicator_table(name: str, description: str, *fields: StructField) -> Table:
+    """Quarters let the panel skip old history, and are few enough to write without a shuffle."""
+    return Table(name, description, (*_BAR, *fields), grain="quarter", gathered=False)
+
+
+def ema_table(spans: Iterable[int]) -> Table:
+    """The table of exponential averages, with a column for each of ``spans``."""
+    return replace(EMA, fields=(*_BAR, _PRICE, *_averages(spans)))
+
+
+SMA = replace(
+    _indicator_table("sma", "Simple moving averages of the daily close", _PRICE, *_SMA),
+    newest_first=True,
 )
+EMA = _indicator_table("ema", "Exponential moving averages of the daily close", _PRICE, *_EMA)
+MACD = _indicator_table("macd", "Moving average convergence and divergence", *_MACD)
+RSI = _indicator_table("rsi", "Relative strength of the daily close", *_RSI)
+BOLLINGER_BANDS = _indicator_table(
+    "bollinger_bands", "Bollinger bands around the daily close", _PRICE, *_BANDS
+)
+INDICATOR_TABLES = (SMA, EMA, RSI, MACD, BOLLINGER_BANDS)
 WEEKLY_SMA = Table(
     "weekly_sma",
     "50-week average of weekly coin closes",
@@ -238,6 +260,17 @@ EX_MAJORS_RATIO = Table(
     date_column="status_timestamp",
 )
 
+_TICK = (*_POINT, *_doubles(price="Quoted price, in US dollars"), _CLOSE_DATE)
+CLEAN_TICKS = Table(
+    "clean_ticks", "The live feed with corrections applied and spikes removed", _TICK, ("point_id",)
+)
+QUOTE_SPIKES = Table(
+    "quote_spikes",
+    "Quotes that lie too far from those around them",
+    (*_TICK, *_doubles(frame_median="Median price of the quote and those around it")),
+    key=("point_id",),
+)
+
 # Tables that are kept up over many runs.
 
 MERGED_PRICES = Table(
@@ -251,23 +284,29 @@ INDICATORS = Table(
     "All indicators of every closed bar",
     (*_BAR, _PRICE, *_SMA, *_EMA, *_RSI, *_MACD, *_BANDS),
     grain="month",
+    buckets=SERIES_BUCKETS,
 )
 _WORKING_VALUES = _doubles(
     unpriced_bars="Bars since the last price",
     avg_gain="Span-14 exponential average of the rises",
     avg_loss="Span-14 exponential average of the falls",
 )
-_CARRY = StructType([_PRICE, *_EMA, MACD.schema["signal_line"], *_WORKING_VALUES])
+_CARRY = described(
+    "carry",
+    StructType([_PRICE, *_EMA, MACD.schema["signal_line"], *_WORKING_VALUES]),
+    "Running averages after the newest bar",
+)
 INDICATOR_STATE = Table(
     "indicator_state",
     "What each series' next bar needs to know of its history",
     (
         _SERIES,
-        described("carry", _CARRY, "Running averages after the newest bar"),
+        _CARRY,
         described("recent_bars", _dated("price"), "The bars that a later window can still reach"),
     ),
     key=("series",),
     date_column=None,
+    buckets=SERIES_BUCKETS,
 )
 REPORT_HISTORY = Table(
     "report_history",
@@ -276,6 +315,8 @@ REPORT_HISTORY = Table(
         _AS_OF,
         described("run_time", TimestampType(), "When the report was issued"),
         *_BAR,
+        _PRICE,
+        *_VERDICT,
         described("report", StringType(), "Text of the report"),
     ),
     key=("as_of", "run_time", "series"),
@@ -309,6 +350,7 @@ CHART_CLOSES = replace(
     name="chart_closes",
     description="Daily prices from chart responses as they land",
     grain="month",
+    buckets=SERIES_BUCKETS,
 )
 PENDING_CLOSES = replace(
     LIVE_CLOSES, name="pending_closes", description="Daily prices from the quotes that came in time"
@@ -337,8 +379,34 @@ STREAMED_INDICATORS = Table(
     (*_BAR, _PRICE, *_EMA, *_MACD, *_RSI),
     grain="month",
 )
+INDICATOR_CARRIES = Table(
+    "streamed_indicator_state",
+    "Where each series of streamed_indicators goes on from",
+    (*_BAR, _CARRY),
+    key=("series",),
+    buckets=SERIES_BUCKETS,
+)
+
+
+def open_bars_of(table: Table) -> Table:
+    """The side table of bars that cannot go into ``table`` before their day has closed."""
+    description = f"Bars that wait for their day to close before they go into {table.name}"
+    return Table(f"open_bars/{table.name}", description, (*_BAR, _PRICE, _VOLUME))
+
+
 QUOTE_CLOSES = replace(
-    LIVE_CLOSES, name="quote_closes", description="The daily prices behind quote_indicators"
+    LIVE_CLOSES,
+    name="quote_closes",
+    description="The daily prices behind quote_indicators",
+    buckets=SERIES_BUCKETS,
+)
+QUOTED_DAYS = Table(
+    "quoted_days",
+    "Where each series' rows of quote_closes are, so that a repair opens no other partition",
+    (_SERIES, described("days", ArrayType(DateType()), "The close dates that have a row")),
+    key=("series",),
+    date_column=None,
+    buckets=SERIES_BUCKETS,
 )
 QUOTE_INDICATORS = replace(
     STREAMED_INDICATORS,
@@ -346,6 +414,7 @@ QUOTE_INDICATORS = replace(
     description="Daily exponential averages, MACD and RSI straight from the quote stream",
     fields=(*STREAMED_INDICATORS.fields, *_WORKING_VALUES),
     grain="day",
+    buckets=SERIES_BUCKETS,
 )
 LIVE_SNAPSHOTS = replace(
     MARKET_SNAPSHOTS, name="live_snapshots", description="Whole-market snapshots as they land"
@@ -354,12 +423,35 @@ LIVE_TRANSACTIONS = replace(
     DAILY_TRANSACTIONS,
     name="live_transactions",
     description="Blocks and transactions per chain and day, as blocks arrive",
-    fields=(*_CHAIN_DAY, described("block_count", LongType(), "Blocks of the day"), _TRANSACTIONS),
+    fields=(
+        *_CHAIN_DAY,
+        described("block_count", LongType(), "Blocks of the day"),
+        _TRANSACTIONS,
+        described("last_batch", LongType(), "Number of the last batch that is in the totals"),
+    ),
     grain="month",
+    buckets=SERIES_BUCKETS,
 )
 
+_ALERT_DATE = described("alert_date", DateType(), "UTC day of the quote")
+DAILY_BANDS = Table(
+    "daily_bands",
+    "The bands that each day's quotes are held to: those of the day before",
+    (_SERIES, _ALERT_DATE, *(f for f in _BANDS if f.name in ("upper_band", "lower_band"))),
+    key=("series", "alert_date"),
+    date_column="alert_date",
+    grain="day",
+)
+WAITING_QUOTES = Table(
+    "waiting_quotes",
+    "Quotes that came before the closes that their bands rest on",
+    (*_POINT, _PRICE, _ALERT_DATE),
+    key=("point_id",),
+    date_column="alert_date",
+    grain="day",
+)
 _BREACH = (
-    described("alert_date", DateType(), "UTC day of the quote"),
+    _ALERT_DATE,
     described("band_side", StringType(), "upper or lower"),
     *_doubles(band_value="The previous day's band on that side"),
 )
@@ -396,4 +488,5 @@ SENTIMENT_BOARD = Table(
         described("recent_volumes", _dated("total_volume"), "Volumes behind the volume signal"),
     ),
     key=("series",),
+    buckets=SERIES_BUCKETS,
 )

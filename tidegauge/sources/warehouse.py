@@ -4,9 +4,11 @@ Spark's overwrite clears a folder before it writes, and cannot read from the fol
 So new rows are written beside the live ones, and a small record is switched once they are all
 there. The next write reuses the place that fell idle::
 
-    <root>/<table>/_table.*.json                      descriptions, and which files are live
-    <root>/<table>/<a|b>/                             a replace alternates between the two sides
-    <root>/<table>/<a|b>/copy=<0|1>/period=<date>/    a merge alternates a partition's two copies
+    <root>/<table>/_table.*.json                    descriptions, and which files are live
+    <root>/<table>/<a|b>/                           a replace alternates between the two sides
+    <root>/<table>/<a|b>/copy=<0|1>/<partition>/    a merge alternates a partition's two copies
+
+A partition is ``period=<date>``, ``bucket=<number>`` or both, as the table declares.
 """
 
 from __future__ import annotations
@@ -21,23 +23,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType
 
 from tidegauge.session import cached
-from tidegauge.sources.files import Bookmark, Record
-from tidegauge.sources.schema import Table
+from tidegauge.sources import catalog
+from tidegauge.sources.files import Bookmark, DaySet, Record
+from tidegauge.sources.schema import SchemaError, Table
 from tidegauge.sources.store import Store
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+_FOLDER_COLUMNS = {"copy": IntegerType(), "period": DateType(), "bucket": IntegerType()}
+
 
 class _Layout(NamedTuple):
-    """A table's live files: their side, and the periods that are live in copy 1 rather than 0."""
+    """A table's live files: their side, and the partitions that are live in copy 1, not 0."""
 
     side: str
-    flipped: frozenset[date] = frozenset()
+    flipped: frozenset[str] = frozenset()
 
-    @property
-    def live_copy(self) -> str:
-        """SQL for the number of the live copy of a row's period."""
-        return f"int({_period_among(self.flipped)})"
+    def live_copy(self, table: Table) -> str:
+        """SQL for the number of the live copy of a row's partition."""
+        return f"int({_among(table, self.flipped)})"
 
 
 class Warehouse(Store):
@@ -47,29 +51,30 @@ class Warehouse(Store):
         return self._layout(table) is not None
 
     def read(self, table: Table) -> DataFrame:
-        return self._scan(table).drop("copy", "period")
+        return self._scan(table).drop(*_FOLDER_COLUMNS)
 
     def read_since(self, table: Table, first_day: date) -> DataFrame:
-        """The rows dated ``first_day`` or later, without opening older partitions."""
         start = F.expr(f"DATE '{first_day}'")
         rows = self._scan(table).where(F.col(table.date_column) >= start)
         if table.grain:
             rows = rows.where(F.col("period") >= table.period(start))
-        return rows.drop("copy", "period")
+        return rows.drop(*_FOLDER_COLUMNS)
 
     def read_periods(self, table: Table, periods: Collection[date]) -> DataFrame:
         """The rows of the partitions that begin on the given days."""
-        return self._scan(table).where(_period_among(periods)).drop("copy", "period")
+        wanted = F.col("period").cast("string").isin([str(day) for day in periods])
+        return self._scan(table).where(wanted).drop(*_FOLDER_COLUMNS)
 
-    def read_around(self, table: Table, rows: DataFrame) -> DataFrame:
-        return self.read_periods(table, _periods(table, rows)) if table.grain else self.read(table)
+    def read_series(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The stored rows of the series that occur in ``rows``, without opening other buckets."""
+        buckets = [row[0] for row in rows.select(table.bucket()).distinct().collect()]
+        stored = self._scan(table).where(F.col("bucket").isin(buckets)).drop(*_FOLDER_COLUMNS)
+        return stored.join(rows.select("series"), "series", "left_semi")
 
-    def locate(self, table: Table) -> tuple[str, str]:
-        """The Parquet folder that holds a table now, and the SQL condition for its live rows."""
-        live = self._layout(table)
-        if live is None:
-            raise FileNotFoundError(f"No table has been written to {self.folder(table)}.")
-        return self._path(table, live), f"copy = {live.live_copy}" if table.grain else "TRUE"
+    def read_around(self, table: Table, rows: DataFrame) -> DataFrame:
+        if not table.partition_columns:
+            return self.read(table)
+        return self._read_partitions(table, _partitions(table, rows))
 
     def describe(self, table: Table) -> dict[str, object]:
         """The stored description of a table and of its columns."""
@@ -78,7 +83,19 @@ class Warehouse(Store):
 
     def bookmark(self, table: Table, name: str) -> Bookmark:
         """A named mark of how far a job has got with ``table``, kept in the table's folder."""
-        return Bookmark(Record(self.spark, f"{self.folder(table)}/_{name}"))
+        return Bookmark(self._record(table, name))
+
+    def day_set(self, table: Table, name: str) -> DaySet:
+        """A named set of days that a job keeps about ``table``, in the table's folder."""
+        return DaySet(self._record(table, name))
+
+    def publish(self, database: str, tables: Iterable[Table]) -> None:
+        """Make each table readable as ``<database>.<table>``, now and after every later write."""
+        catalog.warn_if_transient(self.spark, database)
+        for table in tables:
+            self._record(table, "database").write(database)
+            if self.exists(table):
+                self._update_view(table)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Truncate and reload: partitions that ``rows`` do not fill are gone afterwards."""
@@ -96,11 +113,12 @@ class Warehouse(Store):
         # Under a shared attempt number, this write would commit what a killed one left behind.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
         _writer(table, rows, live).options(**attempt).parquet(self._path(table, live), "append")
+        self._update_view(table)
 
     def merge(
         self, table: Table, rows: DataFrame, combine: Combine | None = None
     ) -> frozenset[date]:
-        """Upsert ``rows``, all or nothing, and return the stored partitions that this rewrote.
+        """Upsert ``rows``, all or nothing, and return the stored periods that this wrote to.
 
         Only the partitions that ``rows`` fall in are opened. ``combine(stored, incoming)`` gives
         their new content and must keep every key. By default an incoming row replaces the stored
@@ -112,36 +130,60 @@ class Warehouse(Store):
             self.replace(table, rows)
             return frozenset()
         with cached(table.project(rows)) as incoming:
-            if not table.grain:
+            if not table.partition_columns:
                 self.replace(table, combine(self.read(table), incoming))
                 return frozenset()
-            touched = _periods(table, incoming)
+            touched = _partitions(table, incoming)
             if touched:
-                merged = combine(self.read_periods(table, touched), incoming)
+                merged = combine(self._read_partitions(table, touched), incoming)
                 after = _Layout(live.side, live.flipped ^ touched)
                 writer = _writer(table, merged, after).option("partitionOverwriteMode", "dynamic")
                 writer.parquet(self._path(table, after), mode="overwrite")
                 self._switch(table, after)
-        return touched
+        return frozenset(date.fromisoformat(name.split("/")[0]) for name in touched if table.grain)
+
+    def merge_changes(self, table: Table, rows: DataFrame, combine: Combine) -> None:
+        """As ``merge``, but a partition in which ``rows`` change nothing is not written."""
+        if not self.exists(table):
+            self.replace(table, rows)
+            return
+        with cached(table.project(rows)) as incoming:
+            stored = self.read_around(table, incoming).join(incoming, list(table.key), "left_semi")
+            changed = table.project(combine(stored, incoming)).subtract(table.project(stored))
+            self.merge(table, changed)
+
+    def _read_partitions(self, table: Table, partitions: Collection[str]) -> DataFrame:
+        return self._scan(table).where(_among(table, partitions)).drop(*_FOLDER_COLUMNS)
 
     def _scan(self, table: Table) -> DataFrame:
-        path, is_live = self.locate(table)
+        path, is_live = self._locate(table)
         schema = table.schema
-        if table.grain:
-            schema = schema.add("copy", IntegerType()).add("period", DateType())
+        for name in ["copy", *table.partition_columns] if table.partition_columns else []:
+            schema = schema.add(name, _FOLDER_COLUMNS[name])
         return self.spark.read.schema(schema).parquet(path).where(is_live)
 
+    def _locate(self, table: Table) -> tuple[str, str]:
+        """The Parquet folder that holds a table now, and the SQL condition for its live rows."""
+        stored = self._record(table).read()
+        if stored is None:
+            raise FileNotFoundError(f"No table has been written to {self.folder(table)}.")
+        if missing := [name for name in table.columns if name not in stored["columns"]]:
+            raise SchemaError(f"The stored table {table.name} lacks: {', '.join(missing)}")
+        if stored.get("partitioning") != [table.grain, table.buckets]:
+            raise SchemaError(f"The stored table {table.name} is partitioned otherwise; reload it.")
+        live = _Layout(stored["side"], frozenset(stored["flipped"]))
+        is_live = f"copy = {live.live_copy(table)}" if table.partition_columns else "TRUE"
+        return self._path(table, live), is_live
+
     def _path(self, table: Table, layout: _Layout) -> str:
         return f"{self.folder(table)}/{layout.side}"
 
-    def _record(self, table: Table) -> Record:
-        return Record(self.spark, f"{self.folder(table)}/_table")
+    def _record(self, table: Table, name: str = "table") -> Record:
+        return Record(self.spark, f"{self.folder(table)}/_{name}")
 
     def _layout(self, table: Table) -> _Layout | None:
         stored = self._record(table).read()
-        if stored is None:
-            return None
-        return _Layout(stored["side"], frozenset(map(date.fromisoformat, stored["flipped"])))
+        return stored and _Layout(stored["side"], frozenset(stored["flipped"]))
 
     def _switch(self, table: Table, layout: _Layout) -> None:
         columns = {
@@ -152,29 +194,44 @@ class Warehouse(Store):
             {
                 "description": table.description,
                 "columns": columns,
+                "partitioning": [table.grain, table.buckets],
                 "side": layout.side,
                 "flipped": sorted(layout.flipped),
             }
         )
+        self._update_view(table)
+
+    def _update_view(self, table: Table) -> None:
+        if database := self._record(table, "database").read():
+            live = self._locate(table) if self.read(table).inputFiles() else None
+            catalog.point_view(self.spark, database, f"{self.root}/_database", table, live)
 
 
 def _writer(table: Table, rows: DataFrame, layout: _Layout) -> DataFrameWriter:
     rows = table.conform(rows)
-    if not table.grain:
+    if not table.partition_columns:
         return rows.write
-    # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-    placed = rows.withColumn("period", table.period()).hint("rebalance", "period")
-    return placed.withColumn("copy", F.expr(layout.live_copy)).write.partitionBy("copy", "period")
+    placed = table.with_partition(rows)
+    if table.gathered:
+        # Rebalancing gathers a small partition into one file and splits a large one among tasks.
+        placed = placed.hint("rebalance", *table.partition_columns)
+    placed = placed.withColumn("copy", F.expr(layout.live_copy(table)))
+    return placed.write.partitionBy("copy", *table.partition_columns)
+
+
+def _partitions(table: Table, rows: DataFrame) -> frozenset[str]:
+    """The partitions that ``rows`` fall in. The calendar and the buckets bound their number."""
+    names = table.with_partition(rows).selectExpr(_partition_name(table)).distinct()
+    return frozenset(row[0] for row in names.collect())
 
 
-def _periods(table: Table, rows: DataFrame) -> frozenset[date]:
-    """The partitions that ``rows`` fall in. The calendar bounds their number."""
-    return frozenset(row[0] for row in rows.select(table.period()).distinct().collect())
+def _partition_name(table: Table) -> str:
+    return " || '/' || ".join(f"string({column})" for column in table.partition_columns)
 
 
-def _period_among(periods: Collection[date]) -> str:
-    days = ", ".join(f"DATE '{day}'" for day in sorted(periods))
-    return f"period IN ({days})" if periods else "FALSE"
+def _among(table: Table, partitions: Collection[str]) -> str:
+    names = ", ".join(f"'{name}'" for name in sorted(partitions))
+    return f"({_partition_name(table)}) IN ({names})" if partitions else "FALSE"
 
 
 def _incoming_wins(key: Iterable[str]) -> Combine:

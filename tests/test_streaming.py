@@ -6,14 +6,14 @@ from datetime import date, timedelta
 from functools import partial
 from itertools import count, groupby
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from tests.awkward import awkward_tables
-from tests.building import AS_OF, input_table, tuples, utc
+from tests.building import AS_OF, tuples, utc
 from tests.comparing import assert_same_rows, sql_result
+from tests.landing import Landing
 from tidegauge.sources import tables
 from tidegauge.sources.schema import Table
 from tidegauge.sources.warehouse import Warehouse
@@ -32,21 +32,6 @@ STREAMS = [
 ]
 
 
-class Landing:
-    """A source folder in which the files of one table land one after another."""
-
-    def __init__(self, folder, name):
-        self.source, self._name, self._numbers = str(folder), name, count(1)
-        self._folder = folder / f"{name}.parquet"
-        self._folder.mkdir(parents=True)
-
-    def land(self, rows, days_old=0):
-        number = next(self._numbers)
-        path = self._folder / f"{number}.parquet"
-        pq.write_table(input_table(self._name, rows), path)
-        os.utime(path, (1_750_000_000 + number - 86_400 * days_old,) * 2)
-
-
 def deliveries(name):
     """A table's awkward rows in three files: bars by date and overlapping, others at random."""
     rows = awkward_tables()[name]

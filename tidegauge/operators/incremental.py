@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tidegauge.functions.windows import BY_DATE, WHOLE_SERIES
 from tidegauge.operators.indicators import (
     ALL,
+    RECURSIVE,
     with_indicators,
     with_latest_indicators,
     with_recursive_indicators,
@@ -21,6 +22,28 @@ from tidegauge.operators.ranking import last_n_rows
 
 REMEMBERED_BARS = ALL.longest_frame - 1
 
+_IS_REPEAT = f"close_date <=> lag(close_date) OVER ({BY_DATE}) AS is_repeat"
+
+
+def continue_recurrences(bars: DataFrame, carries: DataFrame | None) -> DataFrame:
+    """EMAs, MACD and RSI of the bars that are newer than their series' row of ``carries``.
+
+    These need no earlier bar, only the ``carry`` after it. Further copies of a bar are left out.
+    """
+    bars = bars.select("series", "close_date", "price")
+    if carries is not None:
+        bars = bars.join(carries.withColumnRenamed("close_date", "covered"), "series", "left")
+        bars = bars.where("covered IS NULL OR close_date > covered").drop("covered")
+    is_latest = f"lead(close_date) OVER ({BY_DATE}) IS NULL AS is_latest"
+    distinct = bars.selectExpr("*", _IS_REPEAT).where("NOT is_repeat")
+    return with_indicators(distinct.selectExpr("* EXCEPT (is_repeat)", is_latest), RECURSIVE)
+
+
+def latest_carries(new_rows: DataFrame) -> DataFrame:
+    """The ``carry`` after each series' last row of ``continue_recurrences``."""
+    carry = f"struct({', '.join(RECURSIVE.recurrences.state)}) AS carry"
+    return new_rows.where("is_latest").selectExpr("series", "close_date", carry)
+
 
 def continue_indicators(
     bars: DataFrame, state: DataFrame | None, skip_backlog: bool = False
@@ -31,9 +54,8 @@ def continue_indicators(
     already covers, and further copies of a bar, are left out. With ``skip_backlog``, so are the
     bars of a first run that are too old to go into the state.
     """
-    is_repeat = f"close_date <=> lag(close_date) OVER ({BY_DATE}) AS is_repeat"
     if state is None:
-        distinct = bars.selectExpr("*", is_repeat).where("NOT is_repeat").drop("is_repeat")
+        distinct = bars.selectExpr("*", _IS_REPEAT).where("NOT is_repeat").drop("is_repeat")
         if skip_backlog:
             return with_latest_indicators(distinct, prices=REMEMBERED_BARS)
         return with_indicators(distinct)
@@ -45,7 +67,7 @@ def continue_indicators(
     whole_series = f"OVER ({BY_DATE} {WHOLE_SERIES})"
     marked = rows.selectExpr(
         "* EXCEPT (saved)",
-        is_repeat,
+        _IS_REPEAT,
         f"close_date <= max(IF(is_old, close_date, NULL)) {whole_series} AS is_covered",
         f"first(saved, TRUE) {whole_series} AS carry",
     )
@@ -55,7 +77,7 @@ def continue_indicators(
 
 
 def advance_state(new_rows: DataFrame, state: DataFrame | None) -> DataFrame:
-    """The state of every series once the result of ``continue_indicators`` is taken in."""
+    """The new state of each series that has rows in a result of ``continue_indicators``."""
     carry = ", ".join(ALL.recurrences.state)
     fresh = (
         last_n_rows(new_rows, REMEMBERED_BARS)
@@ -67,10 +89,10 @@ def advance_state(new_rows: DataFrame, state: DataFrame | None) -> DataFrame:
     )
     if state is None:
         return fresh
-    both = state.alias("old").join(fresh.alias("new"), "series", "full")
-    joined = "concat(coalesce(old.recent_bars, array()), coalesce(new.recent_bars, array()))"
+    both = state.alias("old").join(fresh.alias("new"), "series", "right")
+    joined = "concat(coalesce(old.recent_bars, array()), new.recent_bars)"
     return both.selectExpr(
         "series",
-        "coalesce(new.carry, old.carry) AS carry",
+        "new.carry",
         f"reverse(slice(reverse({joined}), 1, {REMEMBERED_BARS})) AS recent_bars",
     )

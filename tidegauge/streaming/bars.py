@@ -1,32 +1,35 @@
 """Streams of daily bars, in which a series' later batches hold its later dates.
 
-A bar that is not newer than its series' last one is ignored. A corrected old price changes every
-later value, which is a job for ``rebuild_corrected_indicators``.
+A bar whose day is still open waits in a side table, where a later copy replaces it, and is taken in
+by the first run after its day. A bar that is not newer than its series' last one is ignored. A
+corrected old price changes every later value, which is a job for ``rebuild_corrected_indicators``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from datetime import date
-from functools import partial
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidegauge.defaults import run_date
-from tidegauge.operators.incremental import advance_state, continue_indicators
-from tidegauge.operators.indicators import RECURSIVE, with_oscillators
+from tidegauge.operators.incremental import (
+    advance_state,
+    continue_indicators,
+    continue_recurrences,
+    latest_carries,
+)
 from tidegauge.operators.panel import panel_rows
-from tidegauge.operators.periods import closed_days, lookback_window
+from tidegauge.operators.periods import closed_days, lookback_window, open_days
 from tidegauge.operators.ranking import last_n_rows
 from tidegauge.operators.signals import VOLUME_ROWS, score_latest
 from tidegauge.session import cached
-from tidegauge.sources.inputs import Source, stream_input
+from tidegauge.sources import tables
+from tidegauge.sources.inputs import Source, spread, stream_input
 from tidegauge.sources.outputs import open_warehouse
-from tidegauge.sources.tables import BOARD_STATE, SENTIMENT_BOARD, STREAMED_INDICATORS
+from tidegauge.sources.schema import Table
+from tidegauge.sources.warehouse import Warehouse
 from tidegauge.streaming.runner import catch_up
 
 
@@ -37,48 +40,24 @@ def stream_indicators(
     as_of: date | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Carry EMA, MACD and RSI forward as daily bars arrive, without reading history again."""
+    """Carry EMA, MACD and RSI forward as daily bars arrive, without reading history again.
+
+    A series' state is a stored row with its last day and eleven numbers. It is joined to the
+    series' new bars, which then go through the same scan as in the daily jobs.
+    """
     as_of = run_date(as_of)
     warehouse = open_warehouse(spark, output)
-    bars = closed_days(stream_input(spark, source, "daily_prices", files_per_batch), as_of)
-    append = partial(warehouse.append_new, STREAMED_INDICATORS)
-    return catch_up(with_streaming_indicators(bars), warehouse, STREAMED_INDICATORS, append)
-
-
-def with_streaming_indicators(bars: DataFrame) -> DataFrame:
-    """EMAs, MACD and RSI of a stream of bars. A series' state is its last day and 11 numbers."""
-    recurrences = RECURSIVE.recurrences
-    names = recurrences.state
-
-    def advance(
-        key: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        last_day, *saved = state.get if state.exists else (-np.inf, *[np.nan] * len(names))
-        # A series has one bar a day, so its share of a batch is small.
-        batch = np.concatenate([(frame["day"], frame["price"]) for frame in frames], axis=1)
-        days, first_copies = np.unique(batch[0], return_index=True)
-        is_new = days > last_day
-        if not is_new.any():
-            return
-        before = {name: np.array([value], float) for name, value in zip(names, saved)}
-        after = recurrences.advance(batch[1][first_copies[is_new]], np.array([0]), before)
-        state.update((int(days[-1]), *(float(after[name][-1]) for name in names)))
-        yield pd.DataFrame({"series": key[0], "day": days[is_new].astype(np.int32), **after})
-
-    state_schema = ", ".join(["day INT", *(f"{name} DOUBLE" for name in names)])
-    averaged = (
-        bars.selectExpr("series", "unix_date(close_date) AS day", "price")
-        .groupBy("series")
-        .applyInPandasWithState(
-            advance,
-            f"series STRING, {state_schema}",
-            state_schema,
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
-    )
-    dated = averaged.selectExpr("* EXCEPT (day)", "date_from_unix_date(day) AS close_date")
-    return with_oscillators(dated, RECURSIVE)
+
+    def append(bars: DataFrame) -> None:
+        carries = _stored_for(warehouse, tables.INDICATOR_CARRIES, bars)
+        with cached(continue_recurrences(bars, carries)) as new_rows:
+            # Rows go first: after a stop in between they are computed again, and found present.
+            warehouse.append_new(tables.STREAMED_INDICATORS, new_rows)
+            warehouse.merge(tables.INDICATOR_CARRIES, latest_carries(new_rows))
+
+    bars = stream_input(spark, source, "daily_prices", files_per_batch)
+    _take_closed_bars(bars, warehouse, tables.STREAMED_INDICATORS, as_of, append)
+    return closed_days(warehouse.read(tables.STREAMED_INDICATORS), as_of)
 
 
 def stream_latest_sentiment(
@@ -91,22 +70,23 @@ def stream_latest_sentiment(
     """Keep a board of every series' current verdict up to date as daily bars arrive.
 
     The state is a table of one fixed-size row per series, so that batches are scored by the same
-    Spark windows and rules as the daily report.
+    Spark windows and rules as the daily report. A batch opens only the buckets of its own series.
     """
     as_of = run_date(as_of)
     warehouse = open_warehouse(spark, output)
 
-    def update(batch: DataFrame) -> None:
-        state, board = map(warehouse.find, (BOARD_STATE, SENTIMENT_BOARD))
-        with cached(continue_indicators(batch, state, skip_backlog=True)) as new_rows:
+    def update(bars: DataFrame) -> None:
+        state = _stored_for(warehouse, tables.BOARD_STATE, bars)
+        board = _stored_for(warehouse, tables.SENTIMENT_BOARD, bars)
+        with cached(continue_indicators(bars, state, skip_backlog=True)) as new_rows:
             # The board goes first: after a stop in between, it already covers the repeated bars.
             updates = board_updates(panel_rows(new_rows, as_of), board, as_of)
-            warehouse.merge(SENTIMENT_BOARD, updates)
-            warehouse.replace(BOARD_STATE, advance_state(new_rows, state))
+            warehouse.merge(tables.SENTIMENT_BOARD, updates)
+            warehouse.merge(tables.BOARD_STATE, advance_state(new_rows, state))
 
-    bars = closed_days(stream_input(spark, source, "daily_prices", files_per_batch), as_of)
-    board = catch_up(bars.drop("market_cap"), warehouse, SENTIMENT_BOARD, update)
-    return lookback_window(board, as_of).drop("recent_volumes")
+    bars = stream_input(spark, source, "daily_prices", files_per_batch)
+    _take_closed_bars(bars, warehouse, tables.SENTIMENT_BOARD, as_of, update)
+    return lookback_window(warehouse.read(tables.SENTIMENT_BOARD), as_of).drop("recent_volumes")
 
 
 def board_updates(panel: DataFrame, board: DataFrame | None, as_of: date) -> DataFrame:
@@ -121,3 +101,41 @@ def board_updates(panel: DataFrame, board: DataFrame | None, as_of: date) -> Dat
     recent = last_n_rows(rows, VOLUME_ROWS).withColumn("recent_volumes", F.expr(remembered))
     # A series whose newest row is only a remembered volume has nothing new to show.
     return panel_rows(score_latest(recent), as_of)
+
+
+def _take_closed_bars(
+    stream: DataFrame,
+    warehouse: Warehouse,
+    table: Table,
+    as_of: date,
+    apply: Callable[[DataFrame], None],
+) -> None:
+    """Pass all bars before ``as_of`` to ``apply``, each series' in order, and park the others."""
+    parked = tables.open_bars_of(table)
+
+    def overdue() -> DataFrame:
+        return closed_days(warehouse.read(parked), as_of)
+
+    has_overdue = warehouse.exists(parked) and not overdue().isEmpty()
+
+    def take(batch: DataFrame, _: int) -> None:
+        bars, still_open = closed_days(batch, as_of), open_days(batch, as_of)
+        if has_overdue:
+            # A parked bar goes in ahead of its series' later ones, unless its final copy is here.
+            is_later = F.expr("new.series = old.series AND new.close_date > old.close_date")
+            passed = overdue().alias("old").join(bars.alias("new"), is_later, "left_semi")
+            bars = bars.unionByName(passed.join(bars, list(parked.key), "left_anti"))
+        else:
+            bars = spread(bars, "series")
+        apply(bars)
+        if not still_open.isEmpty():
+            warehouse.merge(parked, still_open.dropDuplicates(parked.key))
+
+    catch_up(stream.select(*parked.columns), warehouse, table, take)
+    if has_overdue:
+        apply(overdue())
+        warehouse.replace(parked, open_days(warehouse.read(parked), as_of))
+
+
+def _stored_for(warehouse: Warehouse, table: Table, bars: DataFrame) -> DataFrame | None:
+    return warehouse.read_series(table, bars) if warehouse.exists(table) else None

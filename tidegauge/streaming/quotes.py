@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,17 +11,21 @@ from pyspark.sql import functions as F
 from tidegauge.defaults import run_date, utc_run_time
 from tidegauge.functions.dates import HOUR_SECONDS, close_date, epoch_date, utc_date
 from tidegauge.operators.indicators import BAND_LENGTH, BANDS, RECURSIVE, with_indicators
-from tidegauge.operators.periods import closed_days
+from tidegauge.operators.periods import closed_days, open_days
 from tidegauge.operators.ranking import last_n_rows
 from tidegauge.operators.resample import combine_closes, stamped_closes
 from tidegauge.operators.ticks import priced_points
 from tidegauge.plans.reading import closed_bars
-from tidegauge.session import broadcast_if_small, cached
+from tidegauge.session import cached
 from tidegauge.sources import tables
-from tidegauge.sources.inputs import Source, stream_input
+from tidegauge.sources.inputs import Source, read_input, stream_input
 from tidegauge.sources.outputs import open_warehouse
+from tidegauge.sources.schema import Table
+from tidegauge.sources.warehouse import Warehouse
 from tidegauge.streaming.runner import catch_up
 
+_BAR = ["series", "close_date"]
+
 
 def stream_daily_close(
     spark: SparkSession,
@@ -32,12 +36,12 @@ def stream_daily_close(
     """Keep a daily price table current from live quotes, folding in late points and corrections."""
     warehouse = open_warehouse(spark, output)
 
-    def fold_in(batch: DataFrame) -> None:
-        warehouse.merge(tables.LIVE_CLOSES, stamped_closes(batch), combine_closes)
+    def fold_in(batch: DataFrame, _: int) -> None:
+        warehouse.merge_changes(tables.LIVE_CLOSES, stamped_closes(batch), combine_closes)
 
     points = stream_input(spark, source, "price_points", files_per_batch)
-    closes = catch_up(points, warehouse, tables.LIVE_CLOSES, fold_in)
-    return closes.select(*tables.DAILY_PRICES.columns)
+    catch_up(points, warehouse, tables.LIVE_CLOSES, fold_in)
+    return warehouse.read(tables.LIVE_CLOSES).select(*tables.DAILY_PRICES.columns)
 
 
 def stream_closed_days(
@@ -51,31 +55,35 @@ def stream_closed_days(
 ) -> DataFrame:
     """Publish each day's close once, an hour after the day ends, and set later points aside.
 
-    A run takes in all landed quotes, then publishes the days before ``as_of`` whose grace period is
-    over at ``run_time``; the others stay pending. A point is late by its own ``received_at`` rather
-    than by a watermark, so batch boundaries cannot change a close. Late points, and any that land
-    after their day was published, go to the table ``late_points``.
+    A run takes in all landed quotes, then publishes the closes before ``as_of`` whose grace period
+    is over at ``run_time``; the others stay pending. A point is late by its own ``received_at``
+    rather than by a watermark, so batch boundaries cannot change a close. Late points, and any that
+    land after their own series has published their day, go to the table ``late_points``.
     """
     as_of = run_date(as_of)
     warehouse = open_warehouse(spark, output)
-    sealed = warehouse.bookmark(tables.PENDING_CLOSES, "sealed")
-    published = warehouse.bookmark(tables.PUBLISHED_CLOSES, "published")
-    arrival_day = epoch_date(F.unix_seconds("received_at") - grace_seconds)
-    in_time = (arrival_day <= utc_date("ts")) & (close_date("ts") >= F.expr(f"DATE '{sealed.day}'"))
-
-    def take_in(batch: DataFrame) -> None:
-        late = batch.where(~in_time).distinct().withColumn("close_date", close_date("ts"))
-        warehouse.append_new(tables.LATE_POINTS, late)
-        warehouse.merge(tables.PENDING_CLOSES, stamped_closes(batch.where(in_time)), combine_closes)
-
-    points = stream_input(spark, source, "price_points", files_per_batch)
-    catch_up(points, warehouse, tables.PENDING_CLOSES, take_in)
+    unpublished = warehouse.day_set(tables.PENDING_CLOSES, "unpublished")
+    is_late = epoch_date(F.unix_seconds("received_at") - grace_seconds) > utc_date("ts")
+
+    def take_in(batch: DataFrame, _: int) -> None:
+        points = batch.withColumns({"close_date": close_date("ts"), "missed": is_late})
+        if warehouse.exists(tables.PUBLISHED_CLOSES):
+            published = warehouse.read_around(tables.PUBLISHED_CLOSES, points)
+            points = points.join(published.selectExpr(*_BAR, "TRUE AS is_out"), _BAR, "left")
+            points = points.withColumn("missed", F.expr("missed OR is_out IS NOT NULL"))
+        warehouse.append_new(tables.LATE_POINTS, points.where("missed").distinct())
+        with cached(stamped_closes(points.where("NOT missed"))) as closes:
+            unpublished.add(_days(closes, "close_date"))
+            warehouse.merge(tables.PENDING_CLOSES, closes, combine_closes)
+
+    timed = stream_input(spark, source, "price_points", files_per_batch).where("ts IS NOT NULL")
+    catch_up(timed, warehouse, tables.PENDING_CLOSES, take_in)
     open_day = min(as_of, (utc_run_time(as_of, run_time) - timedelta(seconds=grace_seconds)).date())
     # The quotes of the open day are those that close the day before it.
-    sealed.advance(open_day - timedelta(1))
-    due = closed_days(warehouse.read_since(tables.PENDING_CLOSES, published.day), sealed.day)
-    warehouse.append_new(tables.PUBLISHED_CLOSES, due)
-    published.advance(sealed.day)
+    due = {day for day in unpublished.days if day < open_day - timedelta(1)}
+    pending = warehouse.read_periods(tables.PENDING_CLOSES, due)
+    warehouse.append_new(tables.PUBLISHED_CLOSES, pending)
+    unpublished.discard(due)
     return warehouse.read(tables.PUBLISHED_CLOSES)
 
 
@@ -92,7 +100,7 @@ def repair_closed_days(
     if not warehouse.exists(tables.LATE_POINTS):
         return published.limit(0)
     late = stamped_closes(closed_days(warehouse.read(tables.LATE_POINTS), as_of - timedelta(1)))
-    in_time = warehouse.read(tables.PENDING_CLOSES).join(late, ["series", "close_date"], "semi")
+    in_time = warehouse.read(tables.PENDING_CLOSES).join(late, _BAR, "semi")
     return combine_closes(in_time, late).select(*published.columns).subtract(published)
 
 
@@ -111,37 +119,56 @@ def stream_quotes_to_indicators(
     as_of = run_date(as_of)
     warehouse = open_warehouse(spark, output)
 
-    def repair(batch: DataFrame) -> None:
-        with cached(stamped_closes(batch)) as touched:
-            warehouse.merge(tables.QUOTE_CLOSES, touched, combine_closes)
-            changes = touched.groupBy("series").agg(F.expr("min(close_date) AS since"))
-            rows = with_indicators(_closes_to_rerun(warehouse, changes), RECURSIVE)
-            warehouse.merge(tables.QUOTE_INDICATORS, rows.where("close_date >= since"))
+    def repair(batch: DataFrame, _: int) -> None:
+        with cached(stamped_closes(batch)) as closes:
+            warehouse.merge_changes(tables.QUOTE_CLOSES, closes, combine_closes)
+            touched = closes.groupBy("series").agg(
+                F.expr("sort_array(collect_list(close_date)) AS days")
+            )
+            warehouse.merge_changes(tables.QUOTED_DAYS, touched, _all_days)
+            with cached(_stretches_to_rerun(warehouse, touched)) as stretches:
+                rows = with_indicators(_closes_to_rerun(warehouse, stretches), RECURSIVE)
+                warehouse.merge(tables.QUOTE_INDICATORS, rows)
 
     points = stream_input(spark, source, "price_points", files_per_batch)
-    indicators = catch_up(points, warehouse, tables.QUOTE_INDICATORS, repair)
-    return closed_days(indicators, as_of).select(*tables.STREAMED_INDICATORS.columns)
+    catch_up(points, warehouse, tables.QUOTE_INDICATORS, repair)
+    indicators = closed_days(warehouse.read(tables.QUOTE_INDICATORS), as_of)
+    return indicators.select(*tables.STREAMED_INDICATORS.columns)
 
 
-def _closes_to_rerun(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
-    """The closes needed to recompute each series of ``changes`` from its day ``since`` on.
+def _all_days(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    days = F.expr("sort_array(array_distinct(flatten(collect_list(days)))) AS days")
+    return stored.unionByName(incoming).groupBy("series").agg(days)
 
-    Nearly every series has an indicator row for the day before, and goes on from the ``carry`` in
-    it. Only new and patchy ones are run from their first close.
-    """
-    bar = ("series", "close_date", "price")
-    history = warehouse.read(tables.QUOTE_CLOSES).select(*bar)
+
+def _stretches_to_rerun(warehouse: Warehouse, touched: DataFrame) -> DataFrame:
+    """Each series' quoted ``days`` from its first touched one on, and the ``seed_day`` before."""
+    firsts = touched.selectExpr("series", "days[0] AS since")
+    return (
+        warehouse.read_series(tables.QUOTED_DAYS, firsts)
+        .join(firsts, "series")
+        .selectExpr(
+            "series",
+            "array_max(filter(days, day -> day < since)) AS seed_day",
+            "filter(days, day -> day >= since) AS days",
+        )
+    )
+
+
+def _closes_to_rerun(warehouse: Warehouse, stretches: DataFrame) -> DataFrame:
+    """The closes of the stretches, with the ``carry`` that the row of each one's seed day holds."""
+
+    def fetch(table: Table, keys: DataFrame) -> DataFrame:
+        return warehouse.read_around(table, keys).join(keys, _BAR, "left_semi")
+
+    wanted = stretches.selectExpr("series", "explode(days) AS close_date")
+    closes = fetch(tables.QUOTE_CLOSES, wanted).select(*_BAR, "price")
     if not warehouse.exists(tables.QUOTE_INDICATORS):
-        return history.join(changes, "series")
-    eves = changes.selectExpr("*", "since - 1 AS close_date")
+        return closes
+    eves = stretches.selectExpr("series", "seed_day AS close_date").dropna()
     carry = f"struct({', '.join(RECURSIVE.recurrences.state)}) AS carry"
-    stored = warehouse.read_around(tables.QUOTE_INDICATORS, eves)
-    seeds = stored.join(eves, ["series", "close_date"]).selectExpr("series", "since", carry)
-    first = seeds.agg(F.min("since")).first()[0] or date.max
-    recent = warehouse.read_since(tables.QUOTE_CLOSES, first).select(*bar)
-    resumed = recent.join(seeds, "series").where("close_date >= since")
-    unseeded = broadcast_if_small(changes.join(seeds, "series", "left_anti"))
-    return resumed.unionByName(history.join(unseeded, "series"), allowMissingColumns=True)
+    seeds = fetch(tables.QUOTE_INDICATORS, eves).selectExpr("series", carry)
+    return closes.join(seeds, "series", "left")
 
 
 def stream_band_alerts(
@@ -153,32 +180,56 @@ def stream_band_alerts(
 ) -> DataFrame:
     """Raise one alert per series, day and side when quotes leave the previous day's bands.
 
-    Breaching quotes are logged by id, and the alerts of the days that a batch touches are counted
-    afresh from that log, so a quote delivered twice counts once however far apart the copies land.
+    A day's bands are computed once, when the price table has reached the day before. Quotes that
+    come sooner wait in the table ``waiting_quotes`` for the run that can check them. Breaching
+    quotes are logged by id, and the alerts that a batch touches are counted afresh from that log,
+    so a quote delivered twice counts once however far apart the copies land.
     """
     as_of = run_date(as_of)
     warehouse = open_warehouse(spark, output)
-    bars = closed_bars(spark, source, as_of)
-
-    def alert(batch: DataFrame) -> None:
-        # A batch spans a few days, and the calendar bounds them in any case.
-        days = [row.alert_date for row in batch.select("alert_date").distinct().collect()]
-        warehouse.append_new(tables.BAND_BREACHES, band_breaches(batch, bands_for(bars, days)))
-        logged = warehouse.read_periods(tables.BAND_BREACHES, days)
-        warehouse.merge(tables.BAND_ALERTS, band_alerts(logged))
-
+    prices = closed_days(read_input(spark, source, "daily_prices"), as_of)
+    first_unbanded = (prices.agg(F.max("close_date")).first()[0] or date.min) + timedelta(2)
+    banded = warehouse.day_set(tables.DAILY_BANDS, "banded")
+
+    def alert(quotes: DataFrame) -> None:
+        if not (days := _days(quotes, "alert_date")):
+            return
+        if new_days := days - banded.days:
+            bands = bands_for(closed_bars(spark, source, as_of), new_days)
+            warehouse.append_new(tables.DAILY_BANDS, bands)
+            banded.add(new_days)
+        bands = warehouse.read_periods(tables.DAILY_BANDS, days)
+        with cached(band_breaches(quotes, bands)) as breaches:
+            warehouse.append_new(tables.BAND_BREACHES, breaches)
+            touched = breaches.select("series", "alert_date").distinct()
+            logged = warehouse.read_around(tables.BAND_BREACHES, touched)
+            recounted = band_alerts(logged.join(touched, touched.columns, "left_semi"))
+            warehouse.merge(tables.BAND_ALERTS, recounted)
+
+    def take_in(batch: DataFrame, _: int) -> None:
+        early = open_days(batch, first_unbanded, "alert_date")
+        if not early.isEmpty():
+            warehouse.append_new(tables.WAITING_QUOTES, early.distinct())
+        alert(closed_days(batch, first_unbanded, "alert_date"))
+
+    if (waiting := warehouse.find(tables.WAITING_QUOTES)) is not None:
+        ready = closed_days(waiting, first_unbanded, "alert_date")
+        if not ready.isEmpty():
+            alert(ready)
+            still_early = open_days(waiting, first_unbanded, "alert_date")
+            warehouse.replace(tables.WAITING_QUOTES, still_early)
     points = priced_points(stream_input(spark, source, "price_points", files_per_batch))
     quotes = points.select("point_id", "series", "ts", "price", utc_date("ts").alias("alert_date"))
-    return catch_up(quotes, warehouse, tables.BAND_ALERTS, alert)
+    catch_up(quotes, warehouse, tables.BAND_ALERTS, take_in)
+    return warehouse.read(tables.BAND_ALERTS)
 
 
-def bands_for(bars: DataFrame, days: Sequence[date]) -> DataFrame:
+def bands_for(bars: DataFrame, days: Collection[date]) -> DataFrame:
     """The bands that hold on each of ``days``, as ``alert_date``: those of the day before."""
     is_wanted = F.date_add("close_date", 1).isin(*days)
     first = bars.where(is_wanted).agg(F.min("close_date")).first()[0] or date.max
     lead_in = last_n_rows(closed_days(bars, first), BAND_LENGTH - 1)
-    recent = bars.where(f"close_date >= DATE '{first}'").unionByName(lead_in)
-    bands = with_indicators(recent, BANDS).where(is_wanted)
+    bands = with_indicators(open_days(bars, first).unionByName(lead_in), BANDS).where(is_wanted)
     return bands.selectExpr("series", "close_date + 1 AS alert_date", "upper_band", "lower_band")
 
 
@@ -206,3 +257,8 @@ def band_alerts(breaches: DataFrame) -> DataFrame:
     return alerts.selectExpr(
         "* EXCEPT (first)", "first.band_value", "first.ts AS first_ts", "first.price AS first_price"
     )
+
+
+def _days(rows: DataFrame, column: str) -> set[date]:
+    """The dates in a column. A batch spans a few, and the calendar bounds them in any case."""
+    return {row[0] for row in rows.select(column).distinct().collect()}

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidegauge.defaults import run_date
 from tidegauge.feeds.bars import transactions_per_day
@@ -28,16 +29,19 @@ def stream_chart_upsert(
     """Upsert chart responses into a daily price table as they land, in place of a full reload.
 
     Each stored value remembers the point that it came from, so the order of arrival is immaterial.
+    Only the months and buckets in which a response changes something are written again.
     """
     warehouse = open_warehouse(spark, output)
 
-    def upsert(batch: DataFrame) -> None:
+    def upsert(batch: DataFrame, _: int) -> None:
         batch = spread(batch, "payload_id")
         with loading(batch, MARKET_CHART, CHART_CLOSES, warehouse.append_new) as usable:
-            warehouse.merge(CHART_CLOSES, stamped_closes(chart_points(usable)), combine_closes)
+            closes = stamped_closes(chart_points(usable))
+            warehouse.merge_changes(CHART_CLOSES, closes, combine_closes)
 
     responses = stream_input(spark, source, "chart_payloads", files_per_batch)
-    return catch_up(responses, warehouse, CHART_CLOSES, upsert).select(*DAILY_PRICES.columns)
+    catch_up(responses, warehouse, CHART_CLOSES, upsert)
+    return warehouse.read(CHART_CLOSES).select(*DAILY_PRICES.columns)
 
 
 def stream_snapshot_append(
@@ -49,12 +53,13 @@ def stream_snapshot_append(
     """Append each landed whole-market snapshot to a partitioned log, exactly once."""
     warehouse = open_warehouse(spark, output)
 
-    def append(batch: DataFrame) -> None:
+    def append(batch: DataFrame, _: int) -> None:
         with loading(batch, GLOBAL_METRICS, LIVE_SNAPSHOTS, warehouse.append_new) as usable:
             warehouse.append_new(LIVE_SNAPSHOTS, snapshot_rows(usable).distinct())
 
     responses = stream_input(spark, source, "snapshot_payloads", files_per_batch)
-    return catch_up(responses, warehouse, LIVE_SNAPSHOTS, append)
+    catch_up(responses, warehouse, LIVE_SNAPSHOTS, append)
+    return warehouse.read(LIVE_SNAPSHOTS)
 
 
 def stream_daily_transactions(
@@ -66,15 +71,29 @@ def stream_daily_transactions(
 ) -> DataFrame:
     """Keep each chain's daily transaction totals current as blocks arrive, however late.
 
-    Sums cannot be applied twice, so they live in Spark's state store: two numbers per chain and
-    day. Each batch hands on the full totals of the days that it changed.
+    Sums cannot be applied twice, so each stored total remembers the last batch that it includes.
+    The table is the only state.
     """
     as_of = run_date(as_of)
     warehouse = open_warehouse(spark, output)
-    blocks = recent_months(stream_input(spark, source, "chain_blocks", files_per_batch), as_of)
 
-    def upsert(totals: DataFrame) -> None:
-        # A stateful stream keeps all its shuffle partitions, and each would write a tiny file.
-        warehouse.merge(LIVE_TRANSACTIONS, totals.repartition(LIVE_TRANSACTIONS.period()))
+    def add(batch: DataFrame, number: int) -> None:
+        totals = transactions_per_day(batch).withColumn("last_batch", F.lit(number))
+        warehouse.merge(LIVE_TRANSACTIONS, totals, _add_once)
 
-    return catch_up(transactions_per_day(blocks), warehouse, LIVE_TRANSACTIONS, upsert, "update")
+    blocks = recent_months(stream_input(spark, source, "chain_blocks", files_per_batch), as_of)
+    catch_up(blocks, warehouse, LIVE_TRANSACTIONS, add)
+    return warehouse.read(LIVE_TRANSACTIONS).drop("last_batch")
+
+
+def _add_once(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    new = incoming.join(stored, [*LIVE_TRANSACTIONS.key, "last_batch"], "left_anti")
+    return (
+        stored.unionByName(new)
+        .groupBy(*LIVE_TRANSACTIONS.key)
+        .agg(
+            F.expr("sum(block_count) AS block_count"),
+            F.expr("sum(total_transactions) AS total_transactions"),
+            F.expr("max(last_batch) AS last_batch"),
+        )
+    )

@@ -11,19 +11,15 @@ from tidegauge.sources.warehouse import Warehouse
 
 
 def catch_up(
-    stream: DataFrame,
-    warehouse: Warehouse,
-    table: Table,
-    apply: Callable[[DataFrame], object],
-    output_mode: str = "append",
-) -> DataFrame:
-    """Pass every batch that is available now to ``apply``, then return the table that it keeps.
+    stream: DataFrame, warehouse: Warehouse, table: Table, apply: Callable[[DataFrame, int], None]
+) -> None:
+    """Pass every batch that is available now, and its number, to ``apply``, which keeps ``table``.
 
-    The stream's offsets and state lie beside the table, so the two stay together.
+    The stream's offsets lie beside the table, so the two stay together. Afterwards the table
+    exists, even if nothing has landed yet.
     """
     query = (
-        stream.writeStream.foreachBatch(lambda batch, _batch_id: apply(batch))
-        .outputMode(output_mode)
+        stream.writeStream.foreachBatch(apply)
         .option("checkpointLocation", f"{warehouse.root}/_checkpoints/{table.name}")
         .trigger(availableNow=True)
         .start()
@@ -34,4 +30,3 @@ def catch_up(
         query.stop()
     if not warehouse.exists(table):
         warehouse.replace(table, warehouse.spark.createDataFrame([], table.schema))
-    return warehouse.read(table)

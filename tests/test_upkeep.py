@@ -3,7 +3,9 @@
 from datetime import date, timedelta
 from pathlib import Path
 
-from tests.building import AS_OF, bars, chart, response, source_of, tuples
+import pytest
+
+from tests.building import AS_OF, bars, chart, frame, response, source_of, tuples
 from tests.comparing import assert_same_rows, sql_result
 from tidegauge.operators.indicators import ALL, with_indicators
 from tidegauge.plans import upkeep
@@ -68,6 +70,30 @@ def test_an_extension_goes_on_from_corrected_prices(spark, output):
     assert tuples(extended.select("sma_10")) == [(4.0,)]
 
 
+@pytest.mark.parametrize("middle", ["correct list", "list correct", "correct extend list"])
+def test_any_order_of_upkeep_ends_in_the_table_of_a_full_rebuild(spark, output, middle):
+    old, new = (bars(name, [float(n) for n in range(1, 101)]) for name in ("old", "new"))
+    text = "timestamp,price,market_cap,total_volume\n2025-09-15,7,,\n"
+    files, listed = [{"file_id": 1, "series": "old", "csv_text": text}], old
+
+    def source():
+        return source_of(spark, daily_prices=listed, price_exports=files)
+
+    upkeep.extend_indicators(spark, source(), output, date(2025, 9, 10))
+    for step in middle.split():
+        if step == "list":
+            listed = old + new
+        elif step == "correct":
+            upkeep.rebuild_corrected_indicators(spark, source(), output, date(2025, 9, 16))
+        else:
+            upkeep.extend_indicators(spark, source(), output)
+    upkeep.extend_indicators(spark, source(), output)
+
+    old[-2]["price"] = 7.0
+    rebuilt = with_indicators(frame(spark, "daily_prices", old + new)).select(INDICATORS.columns)
+    assert_same_rows(Warehouse(spark, output).read(INDICATORS), rebuilt)
+
+
 def test_a_backfill_goes_on_with_the_missing_run_dates_only(spark, awkward, output):
     upkeep.backfill_report_history(spark, awkward, output, AS_OF - timedelta(3), days=2)
     earlier_files = set(Path(output).rglob("*.parquet"))

@@ -20,7 +20,7 @@ from tidegauge.operators.periods import PANEL_DAYS, closed_days, history_range
 from tidegauge.operators.signals import VOLUME_ROWS, VOTING_INDICATORS, score_latest
 from tidegauge.plans.exports import import_price_csv
 from tidegauge.plans.reading import closed_bars
-from tidegauge.session import broadcast_if_small, cached
+from tidegauge.session import broadcast_if_small, cached, checkpoint
 from tidegauge.sources.inputs import Source, read_input
 from tidegauge.sources.outputs import open_warehouse
 from tidegauge.sources.tables import INDICATOR_STATE, INDICATORS, MERGED_PRICES, VERDICT_HISTORY
@@ -73,14 +73,13 @@ def rebuild_corrected_indicators(
 ) -> DataFrame:
     """Apply corrected prices from CSV files, and rebuild and return the rows that they can affect.
 
-    Those are a corrected series' rows from its earliest correction on. An output that has no
-    indicator table yet first gets that of the uncorrected prices.
+    Those are a corrected series' rows from its earliest correction on. The stored indicators are
+    first extended to ``as_of``, so a new output starts from those of the uncorrected prices. The
+    corrections then apply to the stored prices, and so add to those of earlier runs.
     """
     as_of = run_date(as_of)
     warehouse = open_warehouse(spark, output)
-    bars = closed_bars(spark, source, as_of)
-    if not warehouse.exists(INDICATORS):
-        warehouse.replace(INDICATORS, with_indicators(bars))
+    _extend(warehouse, closed_bars(spark, source, as_of), as_of)
     imported = closed_days(import_price_csv(spark, source, warehouse), as_of)
     corrections = imported.where("price IS NOT NULL").selectExpr(*_BAR, "price AS corrected")
     earliest = corrections.groupBy("series").agg(F.expr("min(close_date) AS since"))
@@ -89,13 +88,12 @@ def rebuild_corrected_indicators(
     def affected(rows: DataFrame) -> DataFrame:
         return rows.join(since, "series").where("close_date >= since").drop("since")
 
-    history = bars.join(since, "series", "left_semi").join(corrections, _BAR, "full")
+    history = warehouse.read_series(INDICATORS, since).join(corrections, _BAR, "full")
     corrected = history.selectExpr(*_BAR, "coalesce(corrected, price) AS price")
-    rebuilt = with_indicators(corrected)
+    rebuilt = checkpoint(with_indicators(corrected))
     warehouse.merge(INDICATORS, affected(rebuilt))
-    if warehouse.exists(INDICATOR_STATE):
-        # Later extensions must go on from the corrected history too.
-        warehouse.merge(INDICATOR_STATE, advance_state(rebuilt, None))
+    # Later extensions must go on from the corrected history too.
+    warehouse.merge(INDICATOR_STATE, advance_state(rebuilt, None))
     return affected(closed_days(warehouse.read(INDICATORS), as_of))
 
 
@@ -109,31 +107,46 @@ def extend_indicators(
     """Extend the stored indicators by newly closed days, and return their rows from ``since`` on.
 
     ``since`` defaults to the first of the month of the last closed day. Earlier prices are read
-    only as far as no run has covered them, so a new output first gets one run over all of those.
+    only as far as no run has covered them, so a new output first gets one run over all of those,
+    and a newly listed series gets the history that it arrives with.
     """
     as_of = run_date(as_of)
-    since = since or (as_of - timedelta(1)).replace(day=1)
+    since = min(since or (as_of - timedelta(1)).replace(day=1), as_of)
     warehouse = open_warehouse(spark, output)
     bars = closed_bars(spark, source, as_of)
-    covered = warehouse.bookmark(INDICATOR_STATE, "covered")
-    for start, end in ((covered.day, min(since, as_of)), (since, as_of)):
-        if start < end:
-            stretch = history_range(bars, "close_date", start, end - timedelta(1))
-            append_indicators(stretch, warehouse)
-            covered.advance(end)
+    _extend(warehouse, bars, since)
+    _extend(warehouse, bars, as_of, again_from=since)
     return closed_days(warehouse.read_since(INDICATORS, since), as_of)
 
 
+def _extend(warehouse: Warehouse, bars: DataFrame, end: date, again_from: date = date.max) -> None:
+    """Take in the days before ``end`` that no run has covered, and those from ``again_from`` on."""
+    covered = warehouse.bookmark(INDICATOR_STATE, "covered")
+    start = min(covered.day, again_from)
+    if start >= end:
+        return
+    stretch = history_range(bars, "close_date", start, end - timedelta(1))
+    if warehouse.exists(INDICATOR_STATE):
+        listed = stretch.select("series").distinct()
+        newcomers = checkpoint(listed.join(warehouse.read(INDICATOR_STATE), "series", "left_anti"))
+        if not newcomers.isEmpty():
+            past = closed_days(bars, start).join(broadcast_if_small(newcomers), "series", "semi")
+            stretch = stretch.unionByName(past)
+    append_indicators(stretch, warehouse)
+    covered.advance(end)
+
+
 def append_indicators(bars: DataFrame, warehouse: Warehouse) -> None:
     """Append the indicator rows of those ``bars`` that the saved state does not cover yet."""
-    state = warehouse.find(INDICATOR_STATE)
+    has_state = warehouse.exists(INDICATOR_STATE)
+    state = warehouse.read_series(INDICATOR_STATE, bars) if has_state else None
     new_rows = continue_indicators(bars, state)
     # A first run's rows are the whole table. The state needs none of their windows, so computing
     # it afresh is cheaper than caching them.
-    with nullcontext() if state is None else cached(new_rows):
+    with cached(new_rows) if has_state else nullcontext():
         # Rows go first: after a stop in between they are computed again, and found present.
         warehouse.append_new(INDICATORS, new_rows)
-        warehouse.replace(INDICATOR_STATE, advance_state(new_rows, state))
+        warehouse.merge(INDICATOR_STATE, advance_state(new_rows, state))
 
 
 def backfill_report_history(

@@ -4,6 +4,8 @@ from datetime import UTC, date, datetime
 
 import pytest
 
+from tests.building import bars, chart, response, write_inputs
+from tests.landing import data_files
 from tidegauge import cli
 from tidegauge.defaults import RUN_DATE_VARIABLE
 from tidegauge.jobs import all_jobs
@@ -29,6 +31,7 @@ def test_options_are_typed_and_the_run_date_is_today(monkeypatch):
     arguments = ["extend_indicators", "--source", "landed", "--since", "2025-01-02"]
     options = cli.build_parser().parse_args(arguments)
     assert options.since == date(2025, 1, 2)
+    assert cli.build_parser().parse_args("ema --source x --spans 5 8".split()).spans == [5, 8]
     assert before <= options.as_of <= datetime.now(UTC).date()
 
 
@@ -45,3 +48,21 @@ def test_a_result_can_be_saved(spark, tiny_sample, output):
 
 def test_a_refresh_with_failed_jobs_exits_with_an_error(tmp_path, output):
     assert cli.main(["daily_refresh", "--source", str(tmp_path / "none"), "--output", output]) == 1
+
+
+def test_a_report_shows_the_price_that_the_refresh_has_just_loaded(tmp_path, output, capsys):
+    fresh = [response(1, chart([("2025-09-16", 7.0), ("2025-09-17", 4321.5)]))]
+    landed = write_inputs(tmp_path / "in", daily_prices=bars("aaa", [1.0]), chart_payloads=fresh)
+    assert cli.main(["daily_refresh", "--source", landed, "--output", output]) == 0
+    refreshed = data_files(output)
+    for job in ("indicator_report", "indicator_panel", "price_change"):
+        stores = ["--output", output] if job != "price_change" else []
+        assert cli.main([job, "--source", output, *stores]) == 0
+    printed = capsys.readouterr().out
+    assert all(text in printed for text in ("Closing Price: $4,321.50", "|2164.25|", "|4314.5"))
+    assert all("report_history" in path.parts for path in data_files(output) ^ refreshed)
+
+
+def test_names_that_would_end_with_the_command_are_refused(empty, caplog):
+    assert cli.main(["daily_refresh", "--source", empty, "--database", "signals"]) == 2
+    assert "needs a catalog that outlives" in caplog.text

@@ -10,13 +10,19 @@ from tidegauge.feeds.charts import MARKET_CHART, chart_closes
 from tidegauge.feeds.responses import usable
 from tidegauge.jobs import all_jobs
 from tidegauge.operators.indicators import with_indicators
-from tidegauge.plans import reading
+from tidegauge.plans import reading, refresh
+from tidegauge.session import checkpoint
+from tidegauge.sources.schema import Table
 from tidegauge.streaming.quotes import band_breaches
 
 JOBS = all_jobs()
 READ_ONLY = [
     name for name, job in JOBS.items() if "output" not in inspect.signature(job).parameters
 ]
+FUNNELS_OR_PAIRS = "SinglePartition|CartesianProduct|NestedLoop|BatchEvalPython|WithState"
+
+# These only call other jobs, whose writes are checked.
+COMPOSED = {"refresh_and_report", "table_catalog", "repair_closed_days", "feed_to_sentiment"}
 
 
 @pytest.fixture
@@ -34,10 +40,51 @@ def plan_of(capsys, setting):
     return explain
 
 
+@pytest.fixture
+def written_plans(monkeypatch, setting):
+    """The plans of all rows that are written to a table, or shared within a refresh."""
+    plans, conform = [], Table.conform
+
+    def noted(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    monkeypatch.setattr(Table, "conform", lambda table, rows: noted(conform(table, rows)))
+    monkeypatch.setattr(refresh, "checkpoint", lambda rows: checkpoint(noted(rows)))
+    with setting("spark.sql.autoBroadcastJoinThreshold", -1):
+        yield plans
+
+
 @pytest.mark.parametrize("name", READ_ONLY)
 def test_no_job_funnels_rows_or_pairs_them_all(spark, awkward, plan_of, name):
     plan = plan_of(JOBS[name](spark, awkward))
-    assert not re.findall("SinglePartition|CartesianProduct|NestedLoop|BatchEvalPython", plan)
+    assert not re.findall(FUNNELS_OR_PAIRS, plan)
+
+
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - {*READ_ONLY, *COMPOSED}))
+def test_no_write_funnels_rows_or_pairs_them_all(spark, awkward, written_plans, name):
+    JOBS[name](spark, awkward)
+    assert written_plans and not re.findall(FUNNELS_OR_PAIRS, "".join(written_plans))
+
+
+def test_a_refresh_parses_charts_once_and_shuffles_prices_once(spark, sample, written_plans):
+    refresh.daily_refresh(spark, sample)
+    assert sum("from_json(StructField(market_caps" in plan for plan in written_plans) == 1
+    assert not any("from_json(StructField(prices" in plan for plan in written_plans)
+    from_files = (plan for plan in written_plans if "FileScan" in plan)
+    (one_pass,) = (plan for plan in from_files if re.search("sma_10|ema_200|rsi_14|bb_width", plan))
+    assert one_pass.count("Exchange") == one_pass.count("FileScan") == 1
+
+
+def test_the_panel_opens_recent_quarters_only_and_shuffles_once(spark, sample, plan_of):
+    plan = plan_of(JOBS["indicator_panel"](spark, sample))
+    assert plan.count("Exchange") == 1
+    assert len(re.findall(r"PartitionFilters: \[[^]]*>= 2025-01-01", plan)) == 5
+
+
+def test_no_payload_is_part_of_a_shuffle_key(spark, sample, plan_of):
+    keys = re.findall(r"hashpartitioning\(([^)]*)", plan_of(JOBS["price_revisions"](spark, sample)))
+    assert keys and not re.search("payload#|body#", " ".join(keys))
 
 
 def test_all_indicators_share_one_pruned_scan_one_shuffle_and_one_sort(spark, sample, plan_of):

@@ -16,6 +16,7 @@ from tidegauge.defaults import RUN_DATE_VARIABLE
 from tidegauge.jobs import all_jobs
 from tidegauge.plans.refresh import RefreshError
 from tidegauge.session import build_session
+from tidegauge.sources.catalog import is_transient
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +30,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tidegauge").setLevel(logging.INFO)
     spark = build_session()
+    if options.get("database") and is_transient(spark):
+        log.error("--database needs a catalog that outlives the command, such as a Hive metastore.")
+        return 2
     try:
         result = job(spark, **options)
     except RefreshError as error:
@@ -51,7 +55,7 @@ def build_parser() -> argparse.ArgumentParser:
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
-        command.add_argument("--source", required=True, help="folder of the input tables")
+        command.add_argument("--source", required=True, help="landed or refreshed tables")
         _add_parameters(command, job)
         command.add_argument("--save-to", help="new folder to write the result to, as Parquet")
         command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
@@ -69,8 +73,13 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable[..., DataFra
             command.add_argument(flag, action="store_true")
         else:
             default = from_the_clock.get(name, parameter.default)
-            parse = _PARSERS.get(kind, str)
-            command.add_argument(flag, type=parse, default=default, help="default: %(default)s")
+            command.add_argument(
+                flag,
+                type=_PARSERS.get(kind, str),
+                nargs="+" if typing.get_origin(hints[name]) is tuple else None,
+                default=default,
+                help="default: %(default)s",
+            )
 
 
 def _show(result: DataFrame, rows: int) -> None:

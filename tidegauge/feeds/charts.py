@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.defaults import PRICE_MEASURES
-from tidegauge.feeds.responses import Feed
+from tidegauge.feeds.responses import Feed, parsed_body, rejection_reason
 from tidegauge.functions.dates import EPOCH_SECONDS_RANGE
 from tidegauge.operators.ranking import last_n_rows
 from tidegauge.operators.resample import daily_close
@@ -30,6 +30,28 @@ def _chart_feed(measures: Sequence[str]) -> Feed:
 
 MARKET_CHART = _chart_feed(PRICE_MEASURES)
 SUPPLY_CHART = _chart_feed(SUPPLY_MEASURES)
+_PRICES_LAST = _chart_feed((*SUPPLY_MEASURES, "price"))
+
+
+def screen_both_ways(responses: DataFrame) -> DataFrame:
+    """Screen charts as ``MARKET_CHART``, adding the ``supply_reason`` that ``SUPPLY_CHART`` gives.
+
+    One parse serves both, except for a stablecoin's response that does not fit the market chart:
+    its fault may lie in the prices, which play no role in its supply.
+    """
+    no_prices = F.lit(None).cast("array<array<double>>")
+    supply = F.transform(
+        F.array(parsed_body(SUPPLY_CHART)), lambda body: body.withField("prices", no_prices)
+    )
+    is_stablecoin = F.col("kind") == "stablecoin"
+    second_try = F.when(is_stablecoin & F.col("body").isNull(), supply)
+    return (
+        responses.withColumn("body", F.explode(F.array(parsed_body(_PRICES_LAST))))
+        .withColumn("reason", rejection_reason(MARKET_CHART))
+        .withColumn("body", F.explode(second_try.otherwise(F.array("body"))))
+        .withColumn("supply_reason", F.when(is_stablecoin, rejection_reason(SUPPLY_CHART)))
+        .drop("payload")
+    )
 
 
 def align_metrics(charts: DataFrame, measures: Sequence[str] = PRICE_MEASURES) -> DataFrame:
@@ -71,6 +93,11 @@ def chart_closes(charts: DataFrame, measures: Sequence[str] = PRICE_MEASURES) ->
     return daily_close(chart_points(charts, measures), measures)
 
 
+def supply_closes(charts: DataFrame) -> DataFrame:
+    """As ``chart_closes``, with market cap and volume only."""
+    return chart_closes(charts, SUPPLY_MEASURES)
+
+
 def newest_chart_closes(charts: DataFrame) -> DataFrame:
     """The daily table of each series' newest usable response alone."""
     responses = charts.select("series", "payload_id", "body")

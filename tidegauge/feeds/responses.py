@@ -31,9 +31,21 @@ class Feed:
 
 def screen(responses: DataFrame, feed: Feed) -> DataFrame:
     """Replace ``payload`` by its decoded ``body`` and the ``reason`` to reject it, if any."""
-    bodies = F.array(parse_object(F.expr("IF(http_status = 200, payload, NULL)"), feed.fields))
+    bodies = F.array(parsed_body(feed))
     if feed.decode:
         bodies = F.transform(bodies, lambda body: F.when(body.isNotNull(), feed.decode(body)))
+    # Filters cannot pass below a generator, where each of them would parse the body again.
+    parsed = responses.withColumn("body", F.explode(bodies))
+    return parsed.withColumn("reason", rejection_reason(feed)).drop("payload")
+
+
+def parsed_body(feed: Feed) -> Column:
+    """The ``payload`` of an answered request in the feed's form, or null."""
+    return parse_object(F.expr("IF(http_status = 200, payload, NULL)"), feed.fields)
+
+
+def rejection_reason(feed: Feed) -> Column:
+    """Why a response with its ``payload`` and decoded ``body`` is unusable, or null."""
     flaws = {
         "no answer": "http_status IS NULL",
         "error status": "http_status != 200",
@@ -43,9 +55,7 @@ def screen(responses: DataFrame, feed: Feed) -> DataFrame:
         **feed.flaws,
     }
     cases = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in flaws.items())
-    # Filters cannot pass below a generator, where each of them would parse the body again.
-    parsed = responses.withColumn("body", F.explode(bodies))
-    return parsed.withColumn("reason", F.expr(f"CASE {cases} END")).drop("payload")
+    return F.expr(f"CASE {cases} END")
 
 
 def accepted(screened: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame
 
 _MODULES = (
+    "plans.daily",
     "plans.refresh",
     "plans.verdicts",
     "plans.ingest",

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidegauge.operators.indicators import ALL, Indicators, with_indicators
 from tidegauge.operators.periods import lookback_window
@@ -27,8 +29,13 @@ def compute_panel(bars: DataFrame, as_of: date, wanted: Indicators = ALL) -> Dat
 
 
 def join_panel(prices: DataFrame, tables: Iterable[DataFrame], as_of: date) -> DataFrame:
-    """The panel from stored indicator tables. A bar that one of them lacks gets nulls."""
-    panel = prices
-    for table in tables:
-        panel = panel.join(table.drop("price"), ["series", "close_date"], "left")
-    return panel_rows(panel, as_of)
+    """The panel from stored indicator tables. A bar that one of them lacks gets nulls.
+
+    The tables are stacked and folded by bar, which takes one shuffle however many they are.
+    """
+    parts = [prices.withColumn("is_bar", F.lit(True)), *(table.drop("price") for table in tables)]
+    stacked = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+    bar = ["series", "close_date"]
+    values = (F.expr(f"max({name}) AS {name}") for name in stacked.columns if name not in bar)
+    panel = lookback_window(stacked, as_of).repartition("series").groupBy(bar).agg(*values)
+    return require_indicators(panel.where("is_bar").drop("is_bar"))

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegauge.defaults import run_date
 from tidegauge.feeds import price_files
 from tidegauge.operators.ranking import last_n_rows
-from tidegauge.plans.indicators import INDICATOR_TABLES, write_indicator_tables
+from tidegauge.plans.indicators import sma, write_indicator_tables
+from tidegauge.plans.ingest import ingest_sentiment_index
 from tidegauge.plans.reading import closed_bars
-from tidegauge.session import cached
+from tidegauge.session import cached, side_by_side
 from tidegauge.sources import tables
 from tidegauge.sources.inputs import Source, read_input
 from tidegauge.sources.outputs import Output, open_csv_store, open_store
@@ -43,6 +44,30 @@ def export_price_csv(spark: SparkSession, source: Source, output: str | None = N
     return open_csv_store(spark, output).rebuild(tables.DAILY_PRICES, prices)
 
 
+def export_newest_first(
+    spark: SparkSession, source: Source, output: str | None = None, as_of: date | None = None
+) -> DataFrame:
+    """Export the moving averages and the fear and greed table as CSV, with the newest day first.
+
+    Returns the lines that the files hold, each with its place among its series' lines.
+    """
+    as_of = run_date(as_of)
+    store = open_csv_store(spark, output)
+    jobs = [partial(sma, as_of=as_of), ingest_sentiment_index]
+    side_by_side(spark, lambda job: job(spark, source, store), jobs)
+    averages, moods = (
+        store.read_numbered(table).selectExpr(
+            f"'{job}' AS job",
+            "series",
+            f"{table.date_column} AS row_date",
+            "line_no",
+            *(name for name in table.columns if name not in table.key),
+        )
+        for job, table in (("sma", tables.SMA), ("ingest_sentiment_index", tables.FEAR_GREED))
+    )
+    return averages.unionByName(moods, allowMissingColumns=True)
+
+
 def import_price_csv(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Read CSV price files into a typed daily table, quarantining unfit files and lines."""
     store = open_store(spark, output)
@@ -76,7 +101,7 @@ def chart_rows(store: Store, period: int = CHART_PERIOD) -> DataFrame:
         last_n_rows(store.read(table), period)
         .unpivot(["series", "close_date"], PLOTTED_LINES[table.name], "line_name", "line_value")
         .selectExpr(f"'{table.name}' AS page", "*")
-        for table in INDICATOR_TABLES
+        for table in tables.INDICATOR_TABLES
     )
     return reduce(DataFrame.unionByName, pages)
 

@@ -11,25 +11,25 @@ from tidegauge.operators import resample
 from tidegauge.operators.changes import with_price_change
 from tidegauge.operators.indicators import (
     BANDS,
-    EMA,
+    EMA_SPANS,
     RSI,
     SMA,
+    Indicators,
     macd_of_averages,
     with_indicators,
     with_latest_indicators,
 )
-from tidegauge.operators.panel import join_panel, panel_rows
+from tidegauge.operators.panel import panel_rows
 from tidegauge.operators.ranking import last_n_rows
 from tidegauge.operators.rolling import RollingMean, RollingStd, with_rolling
-from tidegauge.plans.reading import bar_closes, closed_bars
+from tidegauge.plans.reading import bar_closes, closed_bars, refreshed_panel, stored_panel
 from tidegauge.session import cached, side_by_side
 from tidegauge.sources import tables
-from tidegauge.sources.inputs import Source
+from tidegauge.sources.inputs import Source, read_input
 from tidegauge.sources.outputs import Output, open_store
 from tidegauge.sources.store import Store
 
 WEEKS = 50
-INDICATOR_TABLES = (tables.SMA, tables.EMA, tables.RSI, tables.MACD, tables.BOLLINGER_BANDS)
 
 
 def sma(
@@ -42,12 +42,21 @@ def sma(
 
 
 def ema(
-    spark: SparkSession, source: Source, output: Output = None, as_of: date | None = None
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    as_of: date | None = None,
+    spans: tuple[int, ...] = EMA_SPANS,
 ) -> DataFrame:
-    """Rebuild the table of exponential moving averages with spans 9, 12, 26, 20, 50 and 200."""
+    """Rebuild the table of exponential moving averages, with a column for each of ``spans``.
+
+    The stored MACD and the report read the six standard spans, and refuse a table without them.
+    """
     as_of = run_date(as_of)
-    rows = with_indicators(closed_bars(spark, source, as_of), EMA)
-    return open_store(spark, output).rebuild(tables.EMA, rows)
+    if not spans or min(spans) < 1:
+        raise ValueError("There must be a span, and each must be 1 or more.")
+    rows = with_indicators(closed_bars(spark, source, as_of), Indicators(ema=tuple(spans)))
+    return open_store(spark, output).rebuild(tables.ema_table(spans), rows)
 
 
 def macd(
@@ -86,18 +95,22 @@ def bollinger_bands(
 def write_indicator_tables(bars: DataFrame, store: Store) -> None:
     """Rebuild all five indicator tables from one pass over the bars."""
     with cached(with_indicators(bars)) as rows:
-        side_by_side(store.spark, lambda table: store.replace(table, rows), INDICATOR_TABLES)
+        side_by_side(store.spark, lambda table: store.replace(table, rows), tables.INDICATOR_TABLES)
 
 
 def indicator_panel(
     spark: SparkSession, source: Source, output: Output = None, as_of: date | None = None
 ) -> DataFrame:
-    """Bring the five indicator tables up to date and join them to the last 180 closed days."""
+    """Bring the five indicator tables up to date and join them to the last 180 closed days.
+
+    If ``source`` is the output of a refresh, its tables are joined as they are and none is written.
+    """
     as_of = run_date(as_of)
+    if (panel := refreshed_panel(spark, source, as_of)) is not None:
+        return panel
     store = open_store(spark, output)
     write_indicator_tables(closed_bars(spark, source, as_of), store)
-    prices = closed_bars(spark, source, as_of, "market_cap", "total_volume")
-    return join_panel(prices, map(store.read, INDICATOR_TABLES), as_of)
+    return stored_panel(read_input(spark, source, "daily_prices"), store, as_of)
 
 
 def latest_indicators(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:

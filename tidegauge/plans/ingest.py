@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidegauge.defaults import run_date
 from tidegauge.feeds import charts, observations, snapshots
-from tidegauge.feeds.responses import Feed, loading
+from tidegauge.feeds.responses import Feed, accepted, loading, rejected, screen
 from tidegauge.plans.reading import bar_closes, recent_transactions, stablecoin_responses
+from tidegauge.session import cached
 from tidegauge.sources import tables
 from tidegauge.sources.inputs import Source, read_input
 from tidegauge.sources.outputs import Output, open_store
 from tidegauge.sources.schema import Table
+from tidegauge.sources.store import Store
 
 
 def ingest_market_chart(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
@@ -49,8 +51,7 @@ def ingest_stablecoin_chart(
 ) -> DataFrame:
     """Load the daily market cap and volume of stablecoins. Their price plays no role."""
     responses = stablecoin_responses(spark, source)
-    supply = partial(charts.chart_closes, measures=charts.SUPPLY_MEASURES)
-    return _reload(responses, charts.SUPPLY_CHART, supply, tables.STABLECOINS, output)
+    return _reload(responses, charts.SUPPLY_CHART, charts.supply_closes, tables.STABLECOINS, output)
 
 
 def ingest_asset_metric(
@@ -75,9 +76,14 @@ def ingest_sentiment_index(
     return _reload(responses, observations.SENTIMENT_INDEX, readings, tables.FEAR_GREED, output)
 
 
-def ingest_macro_series(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Load monthly price index levels in their newest revision. A bad number becomes null."""
-    responses = read_input(spark, source, "macro_payloads")
+def ingest_macro_series(
+    spark: SparkSession, source: Source, output: Output = None, series: str | None = None
+) -> DataFrame:
+    """Load the monthly levels of one price index ``series``, or of all, in their newest revision.
+
+    A bad number becomes null.
+    """
+    responses = _only(read_input(spark, source, "macro_payloads"), series)
     readings = observations.macro_readings
     return _reload(responses, observations.MACRO_SERIES, readings, tables.MACRO_SERIES, output)
 
@@ -104,10 +110,11 @@ def ingest_close_history(
     output: Output = None,
     as_of: date | None = None,
     years: int = 1,
+    series: str | None = None,
 ) -> DataFrame:
-    """Reduce downloaded equity index bars to daily closes and reload their table."""
+    """Reload the table of daily closes from the bars of one equity index ``series``, or of all."""
     as_of = run_date(as_of)
-    closes = bar_closes(spark, source, "index", as_of, years)
+    closes = _only(bar_closes(spark, source, "index", as_of, years), series)
     return open_store(spark, output).rebuild(tables.INDEX_CLOSES, closes)
 
 
@@ -120,6 +127,18 @@ def daily_transactions(
     return open_store(spark, output).rebuild(tables.DAILY_TRANSACTIONS, totals)
 
 
+def load_screened(
+    screened: DataFrame, to_rows: Callable[[DataFrame], DataFrame], table: Table, store: Store
+) -> DataFrame:
+    """Reload a table from the usable ones of screened responses, and record the others."""
+    store.replace(tables.rejects_of(table), rejected(screened))
+    return store.rebuild(table, to_rows(accepted(screened)))
+
+
+def _only(rows: DataFrame, series: str | None) -> DataFrame:
+    return rows if series is None else rows.where(rows["series"] == series)
+
+
 def _reload(
     responses: DataFrame,
     feed: Feed,
@@ -127,6 +146,5 @@ def _reload(
     table: Table,
     output: Output,
 ) -> DataFrame:
-    store = open_store(responses.sparkSession, output)
-    with loading(responses, feed, table, store.replace) as usable:
-        return store.rebuild(table, to_rows(usable))
+    with cached(screen(responses, feed)) as screened:
+        return load_screened(screened, to_rows, table, open_store(responses.sparkSession, output))

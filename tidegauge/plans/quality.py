@@ -19,6 +19,7 @@ from tidegauge.functions.numbers import percent_change
 from tidegauge.operators.blocks import Blocks, with_previous
 from tidegauge.operators.runs import unpriced_stretches, value_runs
 from tidegauge.plans.reading import closed_bars
+from tidegauge.session import broadcast_if_small, checkpoint
 from tidegauge.sources.inputs import Source, read_input
 
 FEEDS = {
@@ -100,10 +101,15 @@ def flatten_snapshot_fields(spark: SparkSession, source: Source) -> DataFrame:
 def align_metrics(spark: SparkSession, source: Source) -> DataFrame:
     """Unnest every chart response and pair price, market cap and volume on the millisecond."""
     responses = read_input(spark, source, "chart_payloads")
-    distinct = responses.select("payload_id", "series", "http_status", "payload").distinct()
-    return charts.align_metrics(usable(distinct, charts.MARKET_CHART)).select(
-        "payload_id", "ts_ms", "series", *charts.ARRAYS
+    # The ids alone tell which responses were delivered again, so only those few are shuffled.
+    deliveries = responses.groupBy("payload_id").count()
+    repeated = broadcast_if_small(checkpoint(deliveries.where("count > 1").select("payload_id")))
+    once, again = (
+        usable(responses.join(repeated, "payload_id", how), charts.MARKET_CHART)
+        for how in ("left_anti", "left_semi")
     )
+    distinct = once.union(again.dropDuplicates(["payload_id"]))
+    return charts.align_metrics(distinct).select("payload_id", "ts_ms", "series", *charts.ARRAYS)
 
 
 def price_revisions(

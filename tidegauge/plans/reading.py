@@ -11,10 +11,12 @@ from tidegauge.feeds import observations
 from tidegauge.feeds.bars import downloaded_closes, transactions_per_day
 from tidegauge.feeds.responses import usable
 from tidegauge.operators.indicators import Indicators, with_latest_indicators
-from tidegauge.operators.panel import compute_panel, panel_rows
-from tidegauge.operators.periods import closed_days, recent_months, trailing_years
+from tidegauge.operators.panel import compute_panel, join_panel, panel_rows
+from tidegauge.operators.periods import closed_days, lookback_range, recent_months, trailing_years
 from tidegauge.operators.signals import VOLUME_ROWS, VOTING_INDICATORS, score_latest
-from tidegauge.sources.inputs import Source, read_input
+from tidegauge.sources.inputs import Source, read_input, refreshed_source
+from tidegauge.sources.store import Store
+from tidegauge.sources.tables import DAILY_PRICES, INDICATOR_TABLES
 
 
 def closed_bars(spark: SparkSession, source: Source, as_of: date, *measures: str) -> DataFrame:
@@ -35,8 +37,25 @@ def voting_panel(
     return compute_panel(bars, as_of, VOTING_INDICATORS | also)
 
 
+def stored_panel(prices: DataFrame, store: Store, as_of: date) -> DataFrame:
+    """The panel of ``prices`` and of the five indicator tables as they are stored."""
+    first_day, _ = lookback_range(as_of)
+    return join_panel(prices, (store.read_since(t, first_day) for t in INDICATOR_TABLES), as_of)
+
+
+def refreshed_panel(spark: SparkSession, source: Source, as_of: date) -> DataFrame | None:
+    """The panel of the six tables that a refresh stored, if ``source`` is its output."""
+    warehouse = refreshed_source(spark, source, DAILY_PRICES, *INDICATOR_TABLES)
+    return warehouse and stored_panel(warehouse.read(DAILY_PRICES), warehouse, as_of)
+
+
 def latest_scores(spark: SparkSession, source: Source, as_of: date) -> DataFrame:
-    """Each series' latest panel row, with its six signals and its verdict."""
+    """Each series' latest panel row, with its six signals and its verdict.
+
+    The output of a refresh supplies the indicators too. For any other source they are computed.
+    """
+    if (panel := refreshed_panel(spark, source, as_of)) is not None:
+        return score_latest(panel)
     bars = closed_bars(spark, source, as_of, "total_volume")
     recent = with_latest_indicators(bars, VOTING_INDICATORS, VOLUME_ROWS)
     return score_latest(panel_rows(recent, as_of))

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
+import threading
 import time
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
-from functools import partial
+from functools import cache, partial
 from typing import Literal
 
 import pyarrow as pa
@@ -17,11 +18,14 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegauge.defaults import run_date
+from tidegauge.feeds import charts
+from tidegauge.operators.indicators import BANDS, EMA, RSI, SMA, with_indicators
 from tidegauge.plans import indicators, ingest, market
+from tidegauge.plans.reading import closed_bars
+from tidegauge.session import checkpoint
 from tidegauge.sources import tables
-from tidegauge.sources.catalog import register_views
 from tidegauge.sources.files import Record
-from tidegauge.sources.inputs import Inputs, Source
+from tidegauge.sources.inputs import Inputs, Source, read_input, spread
 from tidegauge.sources.outputs import open_csv_store, open_warehouse
 from tidegauge.sources.schema import Table
 from tidegauge.sources.store import Store
@@ -88,8 +92,8 @@ def daily_refresh(
     """Run the sixteen daily jobs and report what each of their tables holds.
 
     Mode ``prod`` writes Parquet tables, of which a failed job leaves the earlier one whole. With a
-    ``database`` they are also registered under that name in Spark's catalog. Mode ``local``
-    overwrites one CSV folder per job instead.
+    ``database`` they are also published under that name in Spark's catalog, and the names follow
+    every later write. Mode ``local`` overwrites one CSV folder per job instead.
 
     A failed job stops no other; once all have had their turn, ``RefreshError`` names the failures.
     ``resume`` then redoes only what they left missing or stale.
@@ -101,9 +105,9 @@ def daily_refresh(
         raise ValueError("Only the tables of mode prod can be registered in a database.")
     store = STORES[mode](spark, output)
     jobs = daily_jobs(source, store, as_of)
-    outcomes = run_jobs(jobs, store, as_of, resume)
     if database:
-        register_views(store, database, [job.table for job in jobs])
+        store.publish(database, [job.table for job in jobs])
+    outcomes = run_jobs(jobs, store, as_of, resume)
     failures = [f"{each.job} ({each.error})" for each in outcomes if each.status == "failed"]
     if failures:
         raise RefreshError(f"Failed jobs: {'; '.join(failures)}")
@@ -111,33 +115,57 @@ def daily_refresh(
 
 
 def daily_jobs(source: Source, store: Store, as_of: date) -> list[Job]:
-    """The sixteen jobs, each listed after those it reads. Derived ones read ``store``'s tables."""
+    """The sixteen jobs, each listed after those it reads. Derived ones read ``store``'s tables.
+
+    The three chart loads share one parse, and four indicator tables one pass over the prices. Each
+    shared result is computed by the first job that needs it, so a list of jobs serves one run.
+    """
+    spark = store.spark
+    prices, snapshots = "ingest_market_chart", "ingest_global_metrics"
     loaded = Inputs(
         readers={
-            "daily_prices": partial(store.read, tables.DAILY_PRICES),
+            "daily_prices": lambda: spread(store.read(tables.DAILY_PRICES), "series"),
             "market_snapshots": partial(store.read, tables.MARKET_SNAPSHOTS),
         }
     )
 
+    @_shared
+    def all_charts() -> DataFrame:
+        return charts.screen_both_ways(read_input(spark, source, "chart_payloads"))
+
+    def supply_charts() -> DataFrame:
+        stablecoins = all_charts().where("kind = 'stablecoin'")
+        return stablecoins.withColumn("reason", stablecoins["supply_reason"])
+
+    @_shared
+    def indicator_rows() -> DataFrame:
+        return with_indicators(closed_bars(spark, loaded, as_of), SMA | EMA | RSI | BANDS)
+
     def job(function: Callable[..., DataFrame], table: Table, *after: str, **options: date) -> Job:
-        run = partial(function, store.spark, loaded if after else source, store, **options)
+        run = partial(function, spark, loaded if after else source, store, **options)
         return Job(function.__name__, table, run, after)
 
-    prices, snapshots = "ingest_market_chart", "ingest_global_metrics"
+    def chart_job(name: str, table: Table, screened: Callable, to_rows: Callable) -> Job:
+        return Job(name, table, lambda: ingest.load_screened(screened(), to_rows, table, store))
+
+    def indicator_job(table: Table) -> Job:
+        return Job(table.name, table, lambda: store.replace(table, indicator_rows()), (prices,))
+
+    reload, supply = "reload_market_chart_partitioned", "ingest_stablecoin_chart"
     return [
-        job(ingest.ingest_market_chart, tables.DAILY_PRICES),
-        job(ingest.reload_market_chart_partitioned, tables.LATEST_CHART),
-        job(ingest.ingest_stablecoin_chart, tables.STABLECOINS),
+        chart_job(prices, tables.DAILY_PRICES, all_charts, charts.chart_closes),
+        chart_job(reload, tables.LATEST_CHART, all_charts, charts.newest_chart_closes),
+        chart_job(supply, tables.STABLECOINS, supply_charts, charts.supply_closes),
         job(ingest.ingest_global_metrics, tables.MARKET_SNAPSHOTS),
         job(ingest.ingest_asset_metric, tables.MVRV, as_of=as_of),
         job(ingest.ingest_sentiment_index, tables.FEAR_GREED),
         job(ingest.ingest_close_history, tables.INDEX_CLOSES, as_of=as_of),
         job(ingest.daily_transactions, tables.DAILY_TRANSACTIONS, as_of=as_of),
         job(indicators.weekly_sma, tables.WEEKLY_SMA, as_of=as_of),
-        job(indicators.sma, tables.SMA, prices, as_of=as_of),
-        job(indicators.ema, tables.EMA, prices, as_of=as_of),
-        job(indicators.rsi, tables.RSI, prices, as_of=as_of),
-        job(indicators.bollinger_bands, tables.BOLLINGER_BANDS, prices, as_of=as_of),
+        indicator_job(tables.SMA),
+        indicator_job(tables.EMA),
+        indicator_job(tables.RSI),
+        indicator_job(tables.BOLLINGER_BANDS),
         job(market.residual_dominance, tables.RESIDUAL_DOMINANCE, snapshots),
         job(market.ex_majors_ratio, tables.EX_MAJORS_RATIO, snapshots, prices),
         Job("macd", tables.MACD, partial(indicators.macd_from_stored, store), ("ema",)),
@@ -186,6 +214,17 @@ def outcome_rows(spark: SparkSession, outcomes: Sequence[Outcome]) -> DataFrame:
     )
 
 
+def _shared(plan: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+    """Compute a plan's rows into the shared folder on the first call, for which the others wait."""
+    lock, computed = threading.Lock(), cache(lambda: checkpoint(plan()))
+
+    def rows() -> DataFrame:
+        with lock:
+            return computed()
+
+    return rows
+
+
 def _attempt(job: Job, store: Store) -> Outcome:
     """Run a job, then validate its table by reading it back."""
     log.info("%s: started", job.name)

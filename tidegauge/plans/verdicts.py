@@ -44,6 +44,7 @@ def indicator_report(
 ) -> DataFrame:
     """Render each series' technical analysis report and append it to the report history.
 
+    Pass the output of a refresh as ``source`` to report on the six tables that it stored.
     ``run_time`` is printed in UTC and defaults to the morning of ``as_of``. Earlier entries stay,
     and a retry under the same run time adds only the reports still missing.
     """

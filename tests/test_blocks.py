@@ -1,6 +1,7 @@
 """Results are the same however long series are cut into blocks."""
 
 import random
+import statistics
 from datetime import timedelta
 
 import pytest
@@ -10,8 +11,9 @@ from tests.awkward import walk
 from tests.building import column, frame, source_of, utc
 from tests.comparing import assert_same_rows, sql_result
 from tidegauge.operators.blocks import Blocks
+from tidegauge.operators.ticks import with_frame_median
 from tidegauge.plans.quality import price_revisions
-from tidegauge.plans.quotes import tick_band_breakouts, tick_macd, tick_rsi
+from tidegauge.plans.quotes import screen_quote_spikes, tick_band_breakouts, tick_macd, tick_rsi
 
 
 def quotes(series, prices, start="2025-09-01", step=timedelta(seconds=1)):
@@ -21,13 +23,13 @@ def quotes(series, prices, start="2025-09-01", step=timedelta(seconds=1)):
     ]
 
 
-@pytest.mark.parametrize("job", [tick_macd, tick_rsi, tick_band_breakouts])
+@pytest.mark.parametrize("job", [tick_macd, tick_rsi, tick_band_breakouts, screen_quote_spikes])
 @pytest.mark.parametrize(
     ("folder", "block_rows"), [("awkward", 1), ("awkward", 7), ("sample", 200)]
 )
 def test_cut_series_equal_whole_ones(spark, request, job, folder, block_rows):
     source = request.getfixturevalue(folder)
-    assert_same_rows(job(spark, source, block_rows), sql_result(job.__name__, source))
+    assert_same_rows(job(spark, source, block_rows=block_rows), sql_result(job.__name__, source))
 
 
 @pytest.mark.parametrize("block_rows", [1, 2])
@@ -36,6 +38,16 @@ def test_revisions_are_found_across_blocks_of_responses(spark, sample, block_row
     assert_same_rows(revisions, sql_result("price_revisions", sample))
 
 
+@pytest.mark.parametrize("block_rows", [1, 3, 40])
+def test_a_frame_reaches_across_blocks_on_both_sides(spark, block_rows):
+    prices = walk(random.Random(6), 200, 10.0)
+    points = frame(spark, "price_points", quotes("aaa", prices))
+    medians = with_frame_median(points, Blocks.measure(points, "ts", block_rows), 5)
+    assert column(medians, "frame_median", "ts") == [
+        statistics.median(prices[max(0, place - 5) : place + 6]) for place in range(200)
+    ]
+
+
 def test_a_burst_of_one_series_is_cut_evenly(spark):
     burst = quotes("btc", [1.0] * 20_000, step=timedelta(microseconds=1))
     trickle = quotes("btc", [1.0] * 200, "1970-01-01", timedelta(days=100))

@@ -22,7 +22,7 @@ from tidegauge.operators.indicators import (
     with_recursive_indicators,
     with_window_indicators,
 )
-from tidegauge.operators.ranking import last_n_rows, latest_row
+from tidegauge.operators.ranking import latest_row
 from tidegauge.operators.recurrences import (
     FAINTEST_MOVE,
     MACD_FAST,
@@ -57,32 +57,67 @@ def _thinned(points: DataFrame, blocks: Blocks) -> DataFrame:
 def _corrected_in_blocks(points: DataFrame) -> DataFrame:
     """As ``corrected_ticks``, within the shuffle and sort that the indicators need anyway."""
     is_last = f"NOT ts <=> lead(ts) OVER ({window_clause(_BLOCK, 'ts, point_id')}) AS is_last"
-    return points.selectExpr("*", is_last).where("is_last").drop("is_last", "point_id")
+    return points.selectExpr("*", is_last).where("is_last").drop("is_last")
 
 
 def with_tick_bands(points: DataFrame, blocks: Blocks) -> DataFrame:
     """The corrected ticks, with the Bollinger bands over each and the 19 before it."""
+    rows = _with_margins(points, blocks, before=BAND_LENGTH - 1, after=0)
+    banded = with_window_indicators(rows, BANDS, _BLOCK, "ts")
+    return banded.where("is_own").drop("is_own", "block", "point_id")
+
+
+def with_frame_median(points: DataFrame, blocks: Blocks, reach: int) -> DataFrame:
+    """The corrected ticks, with the ``frame_size`` and ``frame_median`` of each one's frame.
+
+    That is the tick itself and up to ``reach`` ticks on either side.
+    """
+    frame = f"{window_clause(_BLOCK, 'ts')} ROWS BETWEEN {reach} PRECEDING AND {reach} FOLLOWING"
+    return (
+        _with_margins(points, blocks, before=reach, after=reach)
+        .selectExpr("*", f"sort_array(collect_list(price) OVER ({frame})) AS prices")
+        .where("is_own")
+        .selectExpr(
+            *_POINT,
+            "size(prices) AS frame_size",
+            "(prices[(frame_size - 1) >> 1] + prices[frame_size >> 1]) / 2 AS frame_median",
+        )
+    )
+
+
+def _with_margins(points: DataFrame, blocks: Blocks, before: int, after: int) -> DataFrame:
+    """Each block's corrected ticks, marked ``is_own``, and so many ticks around the block."""
     priced = _thinned(points, blocks)
     rows = blocks.assign(priced).withColumn("is_own", F.lit(True))
     if blocks.cuts is not None:
-        borrowed = _lead_in(_corrected_in_blocks(blocks.assign_long(priced)), BAND_LENGTH - 1)
-        rows = rows.unionByName(borrowed, allowMissingColumns=True)
-    banded = with_window_indicators(_corrected_in_blocks(rows), BANDS, _BLOCK, "ts")
-    return banded.where("is_own").drop("is_own", "block")
-
-
-def _lead_in(ticks: DataFrame, reach: int) -> DataFrame:
-    """For every block, the ``reach`` ticks before it, however many short blocks they span."""
-    tails = (
-        last_n_rows(ticks, reach, _BLOCK, "ts")
+        margins = _margins(_corrected_in_blocks(blocks.assign_long(priced)), before, after)
+        rows = rows.unionByName(margins, allowMissingColumns=True)
+    return _corrected_in_blocks(rows)
+
+
+def _margins(ticks: DataFrame, before: int, after: int) -> DataFrame:
+    """For every block, the ticks just before and after it, however many short blocks they span."""
+    within, across = window_clause(_BLOCK, "ts"), window_clause(order="block")
+    near_an_end = f"""lead(ts, {max(before, 1)}) OVER ({within}) IS NULL
+                      OR row_number() OVER ({within}) <= {after} AS near_an_end"""
+    ends = (
+        ticks.selectExpr("*", near_an_end)
+        .where("near_an_end")
         .groupBy(*_BLOCK)
-        .agg(F.expr("collect_list(struct(ts, price)) AS tail"))
-    )
-    earlier = f"PARTITION BY series ORDER BY block ROWS BETWEEN {reach} PRECEDING AND 1 PRECEDING"
-    return tails.selectExpr(*_BLOCK, f"collect_list(tail) OVER ({earlier}) AS tails").selectExpr(
-        *_BLOCK, f"inline(slice(sort_array(flatten(tails), FALSE), 1, {reach}))"
+        .agg(F.expr("collect_list(struct(ts, price)) AS ends"))
     )
 
+    def nearest(count: int, frame: str, ascending: bool) -> list[str]:
+        around = f"flatten(collect_list(ends) OVER ({across} ROWS BETWEEN {frame}))"
+        return [f"slice(sort_array({around}, {ascending}), 1, {count})"] if count else []
+
+    sides = [
+        *nearest(before, f"{before} PRECEDING AND 1 PRECEDING", ascending=False),
+        *nearest(after, f"1 FOLLOWING AND {after} FOLLOWING", ascending=True),
+    ]
+    around = ends.selectExpr(*_BLOCK, f"concat({', '.join(sides)}) AS margin")
+    return around.selectExpr(*_BLOCK, "inline(margin)")
+
 
 def with_tick_recurrences(points: DataFrame, wanted: Indicators, blocks: Blocks) -> DataFrame:
     """The corrected ticks, with the wanted EMAs, MACD and RSI over each series' whole run.
@@ -97,7 +132,7 @@ def with_tick_recurrences(points: DataFrame, wanted: Indicators, blocks: Blocks)
         carries = _carries(_corrected_in_blocks(blocks.assign_long(priced)), wanted.recurrences)
         # One row per cut, and the number of cuts is bounded.
         ticks = ticks.join(F.broadcast(carries), ["series", "ts"], "left")
-    return with_recursive_indicators(ticks, wanted, _BLOCK, "ts").drop("block")
+    return with_recursive_indicators(ticks, wanted, _BLOCK, "ts").drop("block", "point_id")
 
 
 def _carries(ticks: DataFrame, recurrences: Recurrences) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.defaults import PRICE_MEASURES
-from tidegauge.functions.dates import HOUR_SECONDS, utc_date, utc_hour
+from tidegauge.functions.dates import HOUR_SECONDS, close_date, utc_date, utc_hour
 from tidegauge.operators import resample
 from tidegauge.operators.blocks import Blocks
 from tidegauge.operators.indicators import MACD, RSI, Indicators
@@ -14,10 +14,14 @@ from tidegauge.operators.ranking import latest_row
 from tidegauge.operators.ticks import (
     corrected_ticks,
     priced_points,
+    with_frame_median,
     with_tick_bands,
     with_tick_recurrences,
 )
+from tidegauge.session import cached
 from tidegauge.sources.inputs import Source, read_input
+from tidegauge.sources.outputs import Output, open_store
+from tidegauge.sources.tables import CLEAN_TICKS, QUOTE_SPIKES
 
 # 2^14 registers count distinct series with a standard error below 1%.
 _SKETCH_BITS = 14
@@ -73,6 +77,41 @@ def tick_band_breakouts(
     )
 
 
+def screen_quote_spikes(
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    reach: int = 5,
+    factor: float = 4.0,
+    block_rows: int | None = None,
+) -> DataFrame:
+    """Quarantine price spikes in the live feed, and give each day's range and close without them.
+
+    A spike lies more than ``factor`` times above or below the median of itself and the ``reach``
+    ticks on either side, given three ticks and a positive median. Spikes go to the table
+    ``quote_spikes`` and all other ticks to ``clean_ticks``.
+    """
+    store = open_store(spark, output)
+    is_far = f"price > frame_median * {factor}D OR price < frame_median / {factor}D"
+    judged = with_frame_median(*_in_blocks(spark, source, block_rows), reach).withColumns(
+        {
+            "close_date": close_date("ts"),
+            "is_spike": F.expr(f"frame_size >= 3 AND frame_median > 0 AND ({is_far})"),
+        }
+    )
+    with cached(judged):
+        spikes = store.rebuild(QUOTE_SPIKES, judged.where("is_spike"))
+        clean = store.rebuild(CLEAN_TICKS, judged.where("NOT is_spike"))
+    ticks = clean.unionByName(spikes.select("series", "close_date"), allowMissingColumns=True)
+    return ticks.groupBy("series", "close_date").agg(
+        F.expr("count(*) AS tick_count"),
+        F.expr("count_if(price IS NULL) AS spike_count"),
+        F.expr("min(price) AS low_price"),
+        F.expr("max(price) AS high_price"),
+        F.expr("max_by(price, ts) AS price"),
+    )
+
+
 def _in_blocks(
     spark: SparkSession, source: Source, block_rows: int | None
 ) -> tuple[DataFrame, Blocks]:

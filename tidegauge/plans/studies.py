@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tidegauge.defaults import run_date
 from tidegauge.operators.changes import with_forward_returns
-from tidegauge.operators.indicators import MACD, RSI, Indicators, with_indicators
+from tidegauge.operators.indicators import EMA_SPANS, MACD, RSI, Indicators, with_indicators
 from tidegauge.operators.median import exact_median, sliced_counts
-from tidegauge.operators.panel import compute_panel
+from tidegauge.operators.panel import compute_panel, require_indicators
 from tidegauge.operators.ranking import top_n
 from tidegauge.operators.runs import crossovers
 from tidegauge.operators.signals import FAMILIES, LABEL_SEPARATOR, VOTING_INDICATORS, score
+from tidegauge.operators.trading import backtest, walk_forward
 from tidegauge.plans.reading import closed_bars, fear_greed
 from tidegauge.sources.inputs import Source
 
@@ -107,3 +108,26 @@ def fear_greed_forward_returns(
     return totals.join(exact_median(counts, level, "change"), level).selectExpr(
         *level, "observations", "mean_return", "median AS median_return", "share_up"
     )
+
+
+def verdict_backtest(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
+    """Trade every series by its daily verdict over its whole history, and compare with holding it.
+
+    A bullish verdict buys, a bearish one sells, and a neutral one keeps the position.
+    """
+    as_of = run_date(as_of)
+    bars = with_indicators(closed_bars(spark, source, as_of, "total_volume"), VOTING_INDICATORS)
+    stance = "contains(nullif(overall_sentiment, 'NEUTRAL'), 'BULLISH') AS stance"
+    return backtest(score(require_indicators(bars)).where("price > 0").selectExpr("*", stance))
+
+
+def ema_walk_forward(
+    spark: SparkSession,
+    source: Source,
+    as_of: date | None = None,
+    spans: tuple[int, ...] = EMA_SPANS,
+) -> DataFrame:
+    """Tune each series' EMA crossover on its own past, month by month, and test it on the next."""
+    as_of = run_date(as_of)
+    averages = with_indicators(closed_bars(spark, source, as_of), Indicators(ema=tuple(spans)))
+    return walk_forward(averages.where("price > 0"), spans)

@@ -13,7 +13,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame
 
 from tidegauge.defaults import RUN_DATE_VARIABLE
-from tidegauge.jobs import all_jobs
+from tidegauge.jobs import Jobs, all_jobs
 from tidegauge.plans.refresh import RefreshError
 from tidegauge.session import build_session
 from tidegauge.sources.catalog import is_transient
@@ -23,9 +23,9 @@ log = logging.getLogger(__name__)
 _PARSERS = {int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> int:
     """Run one job and show the first rows of its result. Return the exit status."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, shown, save_to = options.pop("job"), options.pop("show"), options.pop("save_to")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tidegauge").setLevel(logging.INFO)
@@ -46,11 +46,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of the job's parameters."""
-    parser = argparse.ArgumentParser("tidegauge", description="Market analytics on PySpark.")
+    parser = argparse.ArgumentParser("tidegauge", description="Run one job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)

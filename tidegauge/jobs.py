@@ -5,9 +5,12 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 _MODULES = (
     "plans.daily",
     "plans.refresh",
@@ -29,9 +32,13 @@ _MODULES = (
 )
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of ``(spark, source, ...)`` that the job modules define."""
-    modules = (import_module(f"tidegauge.{name}") for name in _MODULES)
+def all_jobs() -> Jobs:
+    """The jobs on market data."""
+    return jobs_of(*(import_module(f"tidegauge.{name}") for name in _MODULES))
+
+
+def jobs_of(*modules: ModuleType) -> Jobs:
+    """Every public function of ``(spark, source, ...)`` that the modules define."""
     return {
         name: member
         for module in modules

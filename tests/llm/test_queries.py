@@ -12,6 +12,8 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import bag, words_of
+from tidegauge import cli
+from tidegauge.jobs import jobs_of
 from tidegauge.llm import queries, statements
 from tidegauge.llm.byte_bpe import read_ranks
 from tidegauge.llm.tokens import SPLIT_PATTERN, vocabulary_file
@@ -97,3 +99,10 @@ def test_personal_data_goes_and_other_documents_stay(spark, sample, docs):
         values = personal.findall(docs[row.doc_id]["text"])
         assert not any(value in row.text for value in values)
         assert (row.text == docs[row.doc_id]["text"]) == (not values) == (row.n_replaced == 0)
+
+
+def test_a_query_runs_as_a_command(spark, sample, docs, output, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    arguments = ["pseudonymised_documents", "--source", sample, "--save-to", output, "--show", "0"]
+    assert cli.main(arguments, jobs_of(queries)) == 0
+    assert spark.read.parquet(output).count() == len(docs)

@@ -131,7 +131,8 @@ def _prefixes(sets: DataFrame, unsettled: DataFrame, minhash: MinHash) -> DataFr
 
     Only shingles that occur in several components count. If a shingle is the rarest of a pair, the
     pair shares at most the shingles from there on, so the partner can have ``room`` shingles at
-    most. ``smallest`` is the holder of the shingle that has the fewest.
+    most. The smaller of a pair thus has room for its own size, and is called an ``anchor``.
+    ``smallest`` is the shingle's smallest anchor. Holders that fit no anchor are left out.
     """
     part, whole = minhash.ratio
     held = sets.join(broadcast_if_small(unsettled), "node").selectExpr(
@@ -153,17 +154,21 @@ def _prefixes(sets: DataFrame, unsettled: DataFrame, minhash: MinHash) -> DataFr
     ).selectExpr(
         "shingle", "node", "size", f"(common - rank) * {whole + part} DIV {part} - size AS room"
     )
-    smallest = F.expr("min(struct(size, node, room)) AS smallest")
-    fitting = with_group_values(checkpoint(entries), ["shingle"], smallest)
-    return checkpoint(fitting.where("room >= smallest.size"))
+    bounded = with_group_values(
+        checkpoint(entries.withColumn("anchor", F.expr("room >= size"))),
+        ["shingle"],
+        F.expr("min(struct(size, node, room)) FILTER (WHERE anchor) AS smallest"),
+        F.expr("max(room) FILTER (WHERE anchor) AS most_room"),
+    )
+    return checkpoint(bounded.where("least(size, room) >= smallest.size AND size <= most_room"))
 
 
 def _pairs_with_smallest(prefixes: DataFrame) -> DataFrame:
-    """Each holder of a shingle with the smallest one, its likeliest partner in another component.
+    """Each holder of a shingle with its smallest anchor, if that lies in another component.
 
     Among texts that add a little to the same boilerplate, this alone finds every group.
     """
-    theirs = F.expr("min(struct(size, node, component)).component AS theirs")
+    theirs = F.expr("min(component) FILTER (WHERE node = smallest.node) AS theirs")
     apart = with_group_values(prefixes, ["shingle"], theirs).where("component != theirs")
     return apart.where("size <= smallest.room").selectExpr("node", "smallest.node AS peer")
 
@@ -173,18 +178,26 @@ def _pairs_with_outsiders(prefixes: DataFrame) -> DataFrame:
 
     One end of such a pair lies outside the component that holds the shingle most often. Only these
     outsiders look for partners, in slices of the holders, so a hot shingle is shared among tasks.
+    The anchors fill the first slices, and an outsider that is no anchor looks no further.
     """
-    tallies = prefixes.groupBy("shingle", "component").count()
+    tallies = prefixes.groupBy("shingle", "component").agg(
+        F.expr("count_if(anchor) AS anchors"), F.expr("count_if(NOT anchor) AS others")
+    )
     shingles = tallies.groupBy("shingle").agg(
-        F.expr("max(struct(count, component)).component AS largest"),
-        F.ceil(F.sum("count") / _HOLDERS_PER_SLICE).alias("slices"),
+        F.expr("max(struct(anchors + others, component)).component AS largest"),
+        F.ceil(F.sum("anchors") / _HOLDERS_PER_SLICE).alias("anchor_slices"),
+        F.ceil(F.sum("others") / _HOLDERS_PER_SLICE).alias("other_slices"),
         F.count("*").alias("components"),
     )
     holders = checkpoint(prefixes.join(checkpoint(shingles.where("components > 1")), "shingle"))
-    anyone = holders.selectExpr("*", "pmod(xxhash64(node), slices) AS slice")
+    anyone = holders.selectExpr(
+        "*",
+        "xxhash64(node) AS lot",
+        "if(anchor, pmod(lot, anchor_slices), anchor_slices + pmod(lot, other_slices)) AS slice",
+    )
     outsiders = holders.where("component != largest").selectExpr(
         "shingle",
-        "explode(sequence(0, slices - 1)) AS slice",
+        "explode(sequence(0, anchor_slices + if(anchor, other_slices, 0) - 1)) AS slice",
         "struct(node, component, size, room) AS outsider",
     )
     return (

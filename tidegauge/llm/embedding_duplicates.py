@@ -112,7 +112,8 @@ def _cells(
 
     nearest = sliced_udf(nearest_pivot, "length BIGINT, pivot BIGINT, distance DOUBLE")
     placed = with_fields(distinct.select("point", "copies", "vector"), nearest("vector"))
-    placed = placed.withColumn("core", F.col("distance") <= float(reach / 2 - MARGIN))
+    # Stored, since a task run again on another machine could round a tie between pivots otherwise.
+    placed = written(placed.withColumn("core", F.col("distance") <= float(reach / 2 - MARGIN)))
     ring = ["length", "pivot", "core"]
     measures = ("count(*) AS points", "sum(copies) AS copies", "max(distance) AS distance")
     rings = written(

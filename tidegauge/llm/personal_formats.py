@@ -161,8 +161,9 @@ def _credential(value: str, permutation: Permutation) -> str:
     return "".join(symbols)
 
 
-def _credential_unless_word(value: str, permutation: Permutation) -> str | None:
-    return None if value.rstrip(".!?)").isalpha() else _credential(value, permutation)
+def _credential_with_digit(value: str, permutation: Permutation) -> str | None:
+    """Without quotes or a digit, what follows "secret:" or "token =" is likelier prose or code."""
+    return _credential(value, permutation) if _digits(value) else None
 
 
 def _scrambled(value: str, permutation: Permutation) -> str:
@@ -200,7 +201,8 @@ def _refilled(value: str, slot: str, fillings: Iterable[str]) -> str:
 
 _MONTH = "(?i:sept|" + "|".join(f"{month[:3]}(?:{month[3:]})?" for month in _MONTHS) + ")"
 _LETTER = "0-9A-Za-zÀ-ÖØ-öø-῿"
-_SECRET_NAME = r"""(?i:password|passwd|secret|token|(?:api|access|secret)[_-]?key)["']?[ \t]{0,8}"""
+_SECRET_NAME = r"""(?i:password|passwd|secret|token|(?:api|access|secret)[_-]?key)["']?"""
+_ASSIGNED = r"[ \t]{0,8}[=:][ \t]{0,8}"
 _SECRET = r"""[^\x00-\x20"'`,;<>]{6,}"""
 _SIXTEEN_DIGITS = "[0-9]{16}|[0-9]{4}(?:[ -][0-9]{4}){3}"
 _SLASHED_DATE = "[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}"
@@ -209,8 +211,8 @@ _SLASHED_DATE = "[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}"
 FORMATS = (
     Format("secret", "[0-9A-Z]{16}", _credential, lead="(?:AKIA|ASIA)"),
     Format("secret", "[0-9A-Za-z]{20,255}", _credential, lead="(?:gh[opsu]_|sk_live_|sk-)"),
-    Format("secret", _SECRET, _credential, _SECRET_NAME + r"""(?:= ?["']?|: ?["'])""", "", ""),
-    Format("secret", _SECRET, _credential_unless_word, _SECRET_NAME + r":[ \t]{0,8}", "", ""),
+    Format("secret", _SECRET, _credential, f"""{_SECRET_NAME}(?:{_ASSIGNED}["']|=)""", "", ""),
+    Format("secret", _SECRET, _credential_with_digit, _SECRET_NAME + _ASSIGNED, "", ""),
     Format(
         "email",
         rf"[{_LETTER}][{_LETTER}_.%+-]{{0,63}}@(?:[{_LETTER}-]{{1,63}}\.){{1,8}}[A-Za-z]{{2,24}}",

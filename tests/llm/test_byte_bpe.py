@@ -6,7 +6,7 @@ import pytest
 import tiktoken
 
 from tests.llm.corpus import bag, documents, prose, with_odd_rows
-from tidegauge.llm.byte_bpe import decode, encode, read_ranks, serialise_model
+from tidegauge.llm.byte_bpe import decode, encode, read_ranks, round_trip, serialise_model
 from tidegauge.llm.tokens import SPLIT_PATTERN, vocabulary_file
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
@@ -42,6 +42,12 @@ def test_ties_gaps_in_the_ranks_and_tokens_that_no_merge_reaches(spark):
     assert_encodes_like_tiktoken(spark, ranks, list(enumerate(["aaa", "aaaaa", "xyz", "xyzw"])))
 
 
+def test_a_round_trip_gives_the_packed_ids_and_the_text(spark):
+    docs = documents(spark, [(0, "hé"), (1, None)], ["ids"])
+    rows = round_trip(docs, serialise_model(SINGLE_BYTES)).select("ids", "decoded").collect()
+    assert rows == [(b"h\0\0\0\xc3\0\0\0\xa9\0\0\0", "hé".encode()), (b"", b"")]
+
+
 def test_unknown_and_null_ids_decode_to_nothing(spark):
     lists = [[104, None, -1, 256, 10**6, 105], None, []]
     rows = spark.createDataFrame(zip(lists), "token_ids ARRAY<INT>")

@@ -20,6 +20,8 @@ def sliced(*columns: pa.Array, budget: int = SLICE_BYTES) -> Iterator[tuple[pa.A
     cuts = [*np.flatnonzero(np.diff(filled, prepend=-1)), len(filled)]
     for start, stop in itertools.pairwise(cuts):
         yield tuple(column[start:stop] for column in columns)
+    # Spark keeps idle Python processes alive, and Arrow would keep their freed memory with them.
+    pa.default_memory_pool().release_unused()
 
 
 def sliced_udf(function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:

@@ -9,19 +9,20 @@ from __future__ import annotations
 
 import base64
 import struct
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tidegauge.llm.batches import binary_array, flat_bytes, flat_lists, sliced, struct_array
 from tidegauge.llm.frames import text_or_empty, with_fields
-from tidegauge.llm.tokens import SPLIT_PATTERN, WordEncoder
+from tidegauge.llm.tokens import SPLIT_PATTERN, WordEncoder, id_bytes
 
 # Bytes become the letters from U+0100 on, none of which means anything to SentencePiece.
 _TO_LETTERS = {byte: 0x100 + byte for byte in range(256)}
@@ -62,16 +63,11 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
     A null or empty text has no ids, and the spelling of a special token is ordinary text. Each row
     is encoded for itself, so repeated rows stay repeated and other columns pass through.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.arrow_udf("token_ids ARRAY<INT>")
-    def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = WordEncoder(_Codec(shared.value).encode_words)
-        for batch in batches:
-            for (texts,) in sliced(batch):
-                yield struct_array({"token_ids": encoder.encode(texts)})
+    def step(codec: _Codec, texts: pa.Array) -> dict[str, pa.Array]:
+        return {"token_ids": codec.encode(texts)}
 
-    return with_fields(docs, encode_texts(text_or_empty()))
+    return _with_codec(docs, model, text_or_empty(), step, "token_ids ARRAY<INT>")
 
 
 def decode(rows: DataFrame, model: bytes) -> DataFrame:
@@ -79,49 +75,87 @@ def decode(rows: DataFrame, model: bytes) -> DataFrame:
 
     A null list, a null id and an id outside the vocabulary stand for no bytes.
     """
+
+    def step(codec: _Codec, ids: pa.Array) -> dict[str, pa.Array]:
+        return {"decoded": codec.decode(ids)}
+
+    return _with_codec(rows, model, F.col("token_ids").cast("array<int>"), step, "decoded BINARY")
+
+
+def round_trip(docs: DataFrame, model: bytes) -> DataFrame:
+    """``encode`` and then ``decode`` in one Python process per task, rather than in two.
+
+    Adds ``ids``, as little-endian unsigned 32-bit integers, and the ``decoded`` bytes.
+    """
+
+    def step(codec: _Codec, texts: pa.Array) -> dict[str, pa.Array]:
+        ids = codec.encode(texts)
+        return {"ids": id_bytes(ids), "decoded": codec.decode(ids)}
+
+    return _with_codec(docs, model, text_or_empty(), step, "ids BINARY, decoded BINARY")
+
+
+def _with_codec(
+    rows: DataFrame,
+    model: bytes,
+    column: Column,
+    step: Callable[[_Codec, pa.Array], dict[str, pa.Array]],
+    fields: str,
+) -> DataFrame:
+    """Add the ``fields`` that ``step`` makes of each slice of ``column``. A task loads once."""
     shared = rows.sparkSession.sparkContext.broadcast(model)
 
-    @F.arrow_udf("decoded BINARY")
-    def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = _Codec(shared.value).token_bytes()
+    @F.arrow_udf(fields)
+    def apply_codec(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = _Codec(shared.value)
         for batch in batches:
-            for (lists,) in sliced(batch):
-                ids, bounds = flat_lists(lists)
-                known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
-                data, token_bounds = flat_bytes(tokens.take(pc.if_else(known, ids, None)))
-                yield struct_array({"decoded": binary_array(data, token_bounds[bounds])})
+            for (some,) in sliced(batch):
+                yield struct_array(step(codec, some))
 
-    return with_fields(rows, decode_ids(F.col("token_ids").cast("array<int>")))
+    return with_fields(rows, apply_codec(column))
 
 
 class _Codec:
     """A loaded model."""
 
     def __init__(self, model: bytes) -> None:
-        self._processor = SentencePieceProcessor(model_proto=model)
-        self._pieces = self._processor.id_to_piece(list(range(len(self._processor))))
-        self._ids = {piece: number for number, piece in enumerate(self._pieces)}
-        self._split = regex.compile(SPLIT_PATTERN).findall
-
-    def encode_words(self, words: list[str]) -> list[list[int]]:
-        """The ids of each word, pre-token by pre-token."""
-        split = list(map(self._split, words))
-        mapped = {part: _to_letters(part) for parts in split for part in parts}
-        merged = self._processor.encode(list(mapped.values()), num_threads=1) if mapped else []
-        # A pre-token that is itself a token is taken whole, even if no chain of merges reaches it.
-        ids = {
-            part: [self._ids[letters]] if letters in self._ids else merges
-            for (part, letters), merges in zip(mapped.items(), merged)
-        }
-        return [[number for part in parts for number in ids[part]] for parts in split]
-
-    def token_bytes(self) -> pa.Array:
-        """The bytes of each id. Placeholders, the only pieces in ASCII, have none."""
-        return pa.array(
+        processor = SentencePieceProcessor(model_proto=model)
+        pieces = processor.id_to_piece(list(range(len(processor))))
+        ids = {piece: number for number, piece in enumerate(pieces)}
+        self._encoder = WordEncoder(partial(_encode_words, processor, ids))
+        # Placeholders, the only pieces in ASCII, stand for no bytes.
+        self._tokens = pa.array(
             b"" if piece.isascii() else piece.translate(_TO_BYTES).encode("latin-1")
-            for piece in self._pieces
+            for piece in pieces
         )
 
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text."""
+        return self._encoder.encode(texts)
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """The bytes of each list of ids."""
+        ids, bounds = flat_lists(lists)
+        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._tokens)))
+        data, token_bounds = flat_bytes(self._tokens.take(pc.if_else(known, ids, None)))
+        return binary_array(data, token_bounds[bounds])
+
+
+def _encode_words(
+    processor: SentencePieceProcessor, piece_ids: Mapping[str, int], words: list[str]
+) -> pa.Array:
+    """The ids of each word, pre-token by pre-token."""
+    split = list(map(regex.compile(SPLIT_PATTERN).findall, words))
+    mapped = {part: _to_letters(part) for parts in split for part in parts}
+    merged = processor.encode(list(mapped.values()), num_threads=1) if mapped else []
+    # A pre-token that is itself a token is taken whole, even if no chain of merges reaches it.
+    ids = {
+        part: [piece_ids[letters]] if letters in piece_ids else merges
+        for (part, letters), merges in zip(mapped.items(), merged)
+    }
+    joined = [[number for part in parts for number in ids[part]] for parts in split]
+    return pa.array(joined, pa.list_(pa.int32()))
+
 
 def _to_letters(token: str | bytes) -> str:
     raw = token.encode() if isinstance(token, str) else token

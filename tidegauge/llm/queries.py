@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.llm import byte_bpe
-from tidegauge.llm.batches import sliced_udf
 from tidegauge.llm.embedding_duplicates import embedding_groups
 from tidegauge.llm.language import fit_language_model, identify_language
 from tidegauge.llm.license_templates import COMMON_NAMES
@@ -19,7 +18,7 @@ from tidegauge.llm.near_duplicates import near_duplicate_groups
 from tidegauge.llm.packing import pack_documents
 from tidegauge.llm.pseudonyms import pseudonymise
 from tidegauge.llm.tables import read_documents, read_table
-from tidegauge.llm.tokens import id_bytes, vocabulary_file
+from tidegauge.llm.tokens import vocabulary_file
 from tidegauge.sources.inputs import Source
 
 log = logging.getLogger(__name__)
@@ -59,11 +58,10 @@ def token_round_trip(
     """Encode and decode each document with the multilingual vocabulary; give digests of both."""
     ranks = byte_bpe.read_ranks(vocabulary_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
     model = byte_bpe.serialise_model(ranks)
-    encoded = byte_bpe.encode(read_documents(spark, source), model)
-    return byte_bpe.decode(encoded.select("doc_id", "token_ids"), model).select(
+    return byte_bpe.round_trip(read_documents(spark, source), model).select(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(sliced_udf(id_bytes, "BINARY")("token_ids"), 256).alias("ids_sha256"),
+        F.expr("length(ids) DIV 4 AS n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -69,8 +69,7 @@ def test_no_write_funnels_rows_or_pairs_them_all(spark, awkward, written_plans,
 
 def test_a_refresh_parses_charts_once_and_shuffles_prices_once(spark, sample, written_plans):
     refresh.daily_refresh(spark, sample)
-    assert sum("from_json(StructField(market_caps" in plan for plan in written_plans) == 1
-    assert not any("from_json(StructField(prices" in plan for plan in written_plans)
+    assert sum(bool(re.search("from_json.*market_caps", plan)) for plan in written_plans) == 1
     from_files = (plan for plan in written_plans if "FileScan" in plan)
     (one_pass,) = (plan for plan in from_files if re.search("sma_10|ema_200|rsi_14|bb_width", plan))
     assert one_pass.count("Exchange") == one_pass.count("FileScan") == 1

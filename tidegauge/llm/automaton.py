@@ -9,14 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
 from tidegauge.llm.batches import bounds_of
-from tidegauge.llm.ngrams import Block
+from tidegauge.llm.ngrams import KEY_BITS, Block, Level, longer_keys
 
-_ROOT = 0
-_LANE_TOKENS = 128
+_LANE_TOKENS = 64
+_ARCS_AT_ONCE = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -50,44 +51,22 @@ class Smoothing:
 class Automaton:
     """The states and arcs of the corpus's automaton that the texts of one block can reach.
 
+    A state is a context: its ``depth`` in tokens, and its position in the block's level of that
+    length. The root has depth 0 and an arc for every token, so each chain of failures ends.
+
     ``counts`` are the corpus-wide counts of the block's levels; ``total`` is ``N + 0.5 (V + 1)``.
-    ``word_counts`` and ``word_weights`` give each token's count and the weight of its root arc.
     """
 
     def __init__(
         self, block: Block, counts: Sequence[np.ndarray], total: float, smoothing: Smoothing
     ) -> None:
-        self._order, self._width = smoothing.order, block.end + 1
-        firsts = bounds_of([1, *map(len, counts)])
-        words = np.argsort(block.levels[0].token)
-        start_state = firsts[1] + words[block.end] if smoothing.order > 1 else _ROOT
-        chances = (counts[0] + 0.5) / total
-        self.word_counts, self.word_weights = counts[0][words], np.log10(chances[words])
-
-        arcs, targets, weights = [], [], []
-        failures, failure_weights = [[_ROOT]], [[0.0]]
-        for below, (level, count) in enumerate(zip(block.levels, counts)):
-            if below:
-                seen = counts[below - 1][level.context]
-                share = smoothing.backoff(counts[below - 1])[level.context]
-                chances = (1 - share) * count / np.maximum(seen, 1) + share * chances[level.suffix]
-            target = shorter = firsts[below] + level.suffix
-            if below + 1 < smoothing.order:
-                target = firsts[below + 1] + np.arange(len(count))
-                failures.append(shorter)
-                failure_weights.append(np.log10(smoothing.backoff(count)))
-            # The root has an arc for every token, so each chain of failures ends.
-            kept = (count > 0) | (below == 0)
-            arcs.append(self._arc(firsts[below] + level.context[kept], level.token[kept]))
-            targets.append(np.where(level.token == block.end, start_state, target)[kept])
-            weights.append(np.log10(chances[kept]))
-        self._failures = np.concatenate(failures, dtype=np.int32)
-        self._failure_weights = np.concatenate(failure_weights)
-        arcs = np.concatenate(arcs)
-        order = np.argsort(arcs)
-        self._arcs = arcs[order]
-        self._targets = np.concatenate(targets, dtype=np.int32)[order]
-        self._weights = np.concatenate(weights)[order]
+        self._end, self._token_keys = block.end, block.levels[0].keys
+        self.root_weights = np.log10((counts[0] + 0.5) / total)
+        self._layers: list[_Layer] = []
+        shorter = self.root_weights
+        for levels, level_counts in zip(pairwise(block.levels), pairwise(counts)):
+            self._layers.append(_Layer(*levels, *level_counts, shorter, smoothing))
+            shorter = self._layers[-1].weights
 
     def traverse(self, tokens: np.ndarray) -> np.ndarray:
         """The log10 probability of each token of the block's stream, read from left to right.
@@ -96,28 +75,65 @@ class Automaton:
         before it, which bring it from the root to the state that a single reader would be in.
         """
         lanes = np.arange(0, len(tokens), _LANE_TOKENS)
-        states = np.full(len(lanes), _ROOT)
+        depths, states = np.zeros((2, len(lanes)), np.int64)
         scores = np.empty((len(lanes), _LANE_TOKENS))
-        for step in range(1 - self._order, _LANE_TOKENS):
-            paid = self._advance(states, tokens.take(lanes + step, mode="wrap"))
+        for step in range(-len(self._layers), _LANE_TOKENS):
+            paid = self._advance(depths, states, tokens.take(lanes + step, mode="wrap"))
             if step >= 0:
                 scores[:, step] = paid
         return scores.ravel()[: len(tokens)]
 
-    def _advance(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    def _advance(self, depths: np.ndarray, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """Move each state on by its token, and return the weights of the arcs taken."""
-        paid = np.zeros(len(states))
-        waiting = np.arange(len(states))
-        while len(waiting):
-            wanted = self._arc(states[waiting], tokens[waiting])
-            slots = np.searchsorted(self._arcs, wanted)
-            found = self._arcs.take(slots, mode="clip") == wanted
-            moving, slots, waiting = waiting[found], slots[found], waiting[~found]
-            paid[moving] += self._weights[slots]
-            states[moving] = self._targets[slots]
-            paid[waiting] += self._failure_weights[states[waiting]]
-            states[waiting] = self._failures[states[waiting]]
+        paid, deepest = np.zeros(len(tokens)), len(self._layers)
+        for depth, layer in zip(range(deepest, 0, -1), reversed(self._layers)):
+            here = np.flatnonzero(depths == depth)
+            arcs, found = layer.find(states[here], self._token_keys[tokens[here]])
+            moving, arcs, failing = here[found], arcs[found], here[~found]
+            paid[moving] += layer.weights[arcs]
+            # The longest contexts cannot grow, and drop their first token instead.
+            states[moving] = layer.arcs.suffix[arcs] if depth == deepest else arcs
+            depths[moving] = min(depth + 1, deepest)
+            paid[failing] += layer.failure_weights[states[failing]]
+            states[failing] = layer.states.suffix[states[failing]] if depth > 1 else 0
+            depths[failing] = depth - 1
+        at_root = depths == 0
+        paid[at_root] += self.root_weights[tokens[at_root]]
+        afresh = at_root | (tokens == self._end)
+        depths[afresh], states[afresh] = min(1, deepest), tokens[afresh]
         return paid
 
-    def _arc(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        return states.astype(np.int64) * self._width + tokens
+
+class _Layer:
+    """The ``states`` of one depth and the ``arcs`` that may leave them, with log10 weights."""
+
+    def __init__(
+        self,
+        states: Level,
+        arcs: Level,
+        state_counts: np.ndarray,
+        arc_counts: np.ndarray,
+        shorter_weights: np.ndarray,
+        smoothing: Smoothing,
+    ) -> None:
+        self.states, self.arcs, self._exists = states, arcs, arc_counts > 0
+        self.failure_weights = np.log10(smoothing.backoff(state_counts))
+        self.weights = np.empty(len(arc_counts))
+        for start in range(0, len(arc_counts), _ARCS_AT_ONCE):
+            some = slice(start, start + _ARCS_AT_ONCE)
+            seen = state_counts[arcs.context[some]]
+            own, share = arc_counts[some] / np.maximum(seen, 1), smoothing.backoff(seen)
+            shorter = 10 ** shorter_weights[arcs.suffix[some]]
+            self.weights[some] = np.log10((1 - share) * own + share * shorter)
+        # Keys are sorted hashes, so their leading bits point to within a few places of each.
+        self._shift = np.uint64(KEY_BITS + 1 - len(arc_counts).bit_length())
+        self._starts = bounds_of(np.bincount((arcs.keys >> self._shift).view(np.int64)))
+
+    def find(self, states: np.ndarray, token_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The n-grams of the block that go on from ``states``, and whether each is an arc."""
+        wanted = longer_keys(self.states.keys[states], token_keys)
+        arcs = self._starts[wanted >> self._shift]
+        short = np.arange(len(arcs))
+        while len(short := short[self.arcs.keys[arcs[short]] < wanted[short]]):
+            arcs[short] += 1
+        return arcs, self._exists[arcs]

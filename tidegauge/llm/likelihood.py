@@ -71,15 +71,19 @@ def score_documents(
 
     def score(rows: pa.Table, replies: pa.Table) -> pa.Table:
         block = _block_of(rows, smoothing.order)
-        automaton = Automaton(block, read_replies(replies, smoothing.order), total, smoothing)
-        per_token = {
-            "n_tokens": np.ones(len(block.tokens), np.bool_),
-            "n_known": automaton.word_counts[block.tokens] > 0,
-            "unigram_score": automaton.word_weights[block.tokens],
-            "score": automaton.traverse(block.tokens),
-        }
-        sums = {name: np.add.reduceat(each, block.bounds[:-1]) for name, each in per_token.items()}
-        return pa.table({"doc_id": rows["doc_id"], "training": rows["training"], **sums})
+        counts = read_replies(replies, smoothing.order)
+        automaton = Automaton(block, counts, total, smoothing)
+        starts = block.bounds[:-1]
+        return pa.table(
+            {
+                "doc_id": rows["doc_id"],
+                "training": rows["training"],
+                "n_tokens": np.diff(block.bounds),
+                "n_known": np.add.reduceat((counts[0] > 0)[block.tokens], starts),
+                "unigram_score": np.add.reduceat(automaton.root_weights[block.tokens], starts),
+                "score": np.add.reduceat(automaton.traverse(block.tokens), starts),
+            }
+        )
 
     # A row's block follows from its content, so a block that is computed again is the same block.
     dealt = texts.select(

@@ -23,7 +23,7 @@ REQUEST = "block BIGINT, length BIGINT, shard BIGINT, keys BINARY, counts BINARY
 REPLY = "block BIGINT, length BIGINT, shard BIGINT, counts BINARY"
 
 # Longer n-grams are nearly all that is shuffled, and give up a byte of their 64-bit hash for it.
-_SPARED_BITS = 8
+KEY_BITS = 56
 
 
 @dataclass(frozen=True)
@@ -31,66 +31,73 @@ class Level:
     """The distinct n-grams of one length in a block, in the order of their hashes, ``keys``.
 
     ``counts`` are those in the block's training texts. ``context`` and ``suffix`` locate an n-gram
-    without its last and without its first token in the level below, and ``token`` is its last.
+    without its last and without its first token in the level below; single tokens have neither.
     """
 
     keys: np.ndarray
     counts: np.ndarray
-    context: np.ndarray
-    suffix: np.ndarray
-    token: np.ndarray
+    context: np.ndarray | None = None
+    suffix: np.ndarray | None = None
 
 
 class Block:
     """Texts as one stream of ``tokens``, each text followed by ``end``, with its n-gram ``levels``.
 
-    The end of one text also stands for the start of the next, and no n-gram reaches back past it.
+    A token is a position in the first level. The end of one text also stands for the start of the
+    next. Stretches that reach back past it are no n-grams, and share the key 0, which none reads.
     """
 
     def __init__(self, texts: pa.Array, training: np.ndarray, order: int) -> None:
         words = split_words(texts)
-        self.end = len(words.vocabulary)
-        self.tokens = np.insert(words.codes, words.bounds[1:], self.end)
-        self.bounds = words.bounds + np.arange(len(words.bounds))
         hashes = np.append(hash_words(words.vocabulary), hash_words(pa.array([""])))
+        hashes, _, numbers = _distinct(hashes)
+        self.end = numbers[-1]
+        self.tokens = np.insert(numbers[words.codes], words.bounds[1:], self.end)
+        self.bounds = words.bounds + np.arange(len(words.bounds))
         learnt = np.repeat(training, np.diff(self.bounds))
 
-        self.levels: list[Level] = []
-        below = np.zeros(len(self.tokens), np.int32)
-        places, keys = np.arange(len(self.tokens), dtype=np.int32), hashes[self.tokens]
-        for length in range(1, order + 1):
-            keys, examples, codes = _distinct(keys)
-            at = places[examples]
-            counts = np.bincount(codes[learnt[places]], minlength=len(keys)).astype(np.uint32)
-            self.levels.append(Level(keys, counts, below[at - 1], below[at], self.tokens[at]))
-            below = np.full(len(self.tokens), -1, np.int32)
-            below[places] = codes
-            extends = (below >= 0) & ((self.tokens != self.end) | (length == 1))
-            places = np.flatnonzero(np.roll(extends, 1)).astype(np.int32)
-            if length < order:
-                longer = extend_hashes(keys[below[places - 1]], hashes[self.tokens[places]])
-                keys = longer >> np.uint64(_SPARED_BITS)
+        def counted(codes: np.ndarray, size: int) -> np.ndarray:
+            return np.bincount(codes[learnt], minlength=size).astype(np.uint32)
+
+        self.levels = [Level(hashes, counted(self.tokens, len(hashes)))]
+        below, too_long = self.tokens, np.zeros(len(self.tokens), np.bool_)
+        for _ in range(1, order):
+            keys = longer_keys(self.levels[-1].keys[np.roll(below, 1)], hashes[self.tokens])
+            keys[too_long] = 0
+            keys, at, codes = _distinct(keys)
+            self.levels.append(Level(keys, counted(codes, len(keys)), below[at - 1], below[at]))
+            below, too_long = codes, np.roll(too_long | (self.tokens == self.end), 1)
 
     def requests(self, number: int, shards: int) -> Iterator[dict[str, object]]:
         """One row of ``REQUEST`` for each length and each range of hashes that the block uses."""
+        compressor = zstandard.ZstdCompressor(level=1)
         for length, level in enumerate(self.levels, 1):
-            leading = level.keys >> np.uint64(32 if length == 1 else 32 - _SPARED_BITS)
-            shard_of = (leading * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
-            cuts = [*np.flatnonzero(np.diff(shard_of, prepend=-1)), len(shard_of)]
+            last_key = (1 << (64 if length == 1 else KEY_BITS)) - 1
+            shard_of = level.keys // np.uint64(last_key // shards)
+            cuts = [0, *np.flatnonzero(shard_of[1:] != shard_of[:-1]) + 1, len(shard_of)]
             for start, stop in itertools.pairwise(cuts):
+                gaps = np.diff(level.keys[start:stop], prepend=np.uint64(0))
                 yield {
                     "block": number,
                     "length": length,
-                    "shard": shard_of[start],
-                    "keys": _pack(np.diff(level.keys[start:stop], prepend=np.uint64(0))),
-                    "counts": _pack(level.counts[start:stop]),
+                    "shard": int(shard_of[start]),
+                    "keys": _pack(gaps, compressor),
+                    "counts": _pack(level.counts[start:stop], compressor),
                 }
 
 
+def longer_keys(keys: np.ndarray, token_keys: np.ndarray) -> np.ndarray:
+    """The keys of n-grams after one more token each."""
+    longer = extend_hashes(keys, token_keys)
+    longer >>= np.uint64(64 - KEY_BITS)
+    return longer
+
+
 def answer_requests(requests: pa.Table) -> pa.Table:
     """The rows of ``REPLY`` to all requests that one shard has received for one length."""
     totals, codes, bounds = _summed(requests)
-    counts = [_pack(totals[codes[start:stop]]) for start, stop in itertools.pairwise(bounds)]
+    compressor = zstandard.ZstdCompressor(level=1)
+    counts = [_pack(totals[codes[a:b]], compressor) for a, b in itertools.pairwise(bounds)]
     return requests.select(["block", "length", "shard"]).append_column("counts", pa.array(counts))
 
 
@@ -102,7 +109,7 @@ def tally_requests(requests: pa.Table) -> pa.Table:
 
 def read_replies(replies: pa.Table, order: int) -> list[np.ndarray]:
     """The corpus-wide counts of a block's n-grams, level by level."""
-    counts = [[np.zeros(0, np.uint64)] for _ in range(order)]
+    counts = [[] for _ in range(order)]
     for reply in replies.sort_by("shard").to_pylist():
         counts[reply["length"] - 1].append(_unpack(reply["counts"]))
     return list(map(np.concatenate, counts))
@@ -119,7 +126,7 @@ def _summed(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct keys in order, a place where each occurs, and each key's number among them."""
-    order = np.argsort(keys)
+    order = np.argsort(keys).astype(np.int32)
     keys = keys[order]
     is_new = np.ones(len(keys), np.bool_)
     is_new[1:] = keys[1:] != keys[:-1]
@@ -128,17 +135,18 @@ def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return keys[is_new], order[is_new], codes
 
 
-def _pack(numbers: np.ndarray) -> bytes:
+def _pack(numbers: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
     """Compress byte plane by byte plane, so that small numbers take only the bits they need."""
-    stream = zstandard.ZstdCompressor(level=1).compressobj(size=8 * len(numbers))
-    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T
-    parts = [
-        stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-        for plane in planes
-    ]
-    return b"".join(parts) + stream.flush()
+    width = max(1, (int(numbers.max()).bit_length() + 7) // 8)
+    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T[:width].copy()
+    stream = compressor.compressobj(size=planes.size)
+    parts = [stream.compress(p) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for p in planes]
+    return b"".join([bytes([width]), *parts, stream.flush()])
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return planes.T.copy().view("<u8").ravel()
+    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    numbers = np.zeros((planes.shape[1], 8), np.uint8)
+    for place, plane in enumerate(planes):
+        numbers[:, place] = plane
+    return numbers.view("<u8").ravel()

@@ -11,7 +11,7 @@ from __future__ import annotations
 import bisect
 import itertools
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 from typing import NamedTuple
 
@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from tidegauge.llm.batches import flat_bytes, sliced, sliced_udf
+from tidegauge.llm.batches import bounds_of, flat_bytes, sliced, sliced_udf
 from tidegauge.llm.frames import text_or_empty, written
 from tidegauge.llm.tokens import WordEncoder, id_bytes
 
@@ -47,6 +48,8 @@ _COUNTER_BITS = 32
 _MERGE_TOKENS = 1 << 24
 _BATCH_TOKENS = 1 << 20
 
+_WORDS_PER_CALL = 256
+
 
 class Piece(NamedTuple):
     """``length`` ids of a document from ``start`` on, as little-endian unsigned 32-bit integers."""
@@ -151,18 +154,7 @@ def best_fit(
 def _pieces(
     batches: Iterator[pa.RecordBatch], definition: str, end_id: int, capacity: int
 ) -> Iterator[Piece]:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    tokenizer.encode_special_tokens = True
-
-    def encode_each(texts: list[str]) -> list[list[int]]:
-        return [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-
-    def encode_whole(texts: pa.Array) -> pa.Array:
-        return pa.array(encode_each(texts.to_pylist()), pa.list_(pa.int32()))
-
-    encode = WordEncoder(encode_each).encode if _keeps_words_apart(definition) else encode_whole
+    encode = _text_encoder(definition)
     end = end_id.to_bytes(4, "little")
     for batch in batches:
         for doc_ids, texts in sliced(*batch.columns):
@@ -174,16 +166,49 @@ def _pieces(
                     yield Piece(doc_id, start, len(part) // 4, count, part)
 
 
-def _keeps_words_apart(definition: str) -> bool:
-    """Whether a tokenizer does nothing to a text before splitting it by the byte-level pattern."""
+def _text_encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
+    """From texts to their ids: word by word where that is sure to give the same, or else whole."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    tokenizer.encode_special_tokens = True
+
+    def encode_each(texts: list[str]) -> pa.Array:
+        ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        return pa.array(ids, pa.list_(pa.int32()))
+
     settings = json.loads(definition)
-    splitter = settings["pre_tokenizer"] or {}
+    if not _is_plain_byte_level(settings):
+        return lambda texts: encode_each(texts.to_pylist())
+    vocabulary = settings["model"]["vocab"]
+    token_sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    token_sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+
+    def encode_words(words: list[str]) -> pa.Array:
+        # A call costs more than a word, so words that stay apart end to end are passed together.
+        texts = []
+        for apart, run in itertools.groupby(words, lambda w: w[0] == " " and not w[-1].isspace()):
+            while some := "".join(itertools.islice(run, _WORDS_PER_CALL if apart else 1)):
+                texts.append(some)
+        ids = encode_each(texts).flatten()
+        word_bounds = flat_bytes(pa.array(words, pa.large_string()))[1]
+        return pa.ListArray.from_arrays(bounds_of(token_sizes[ids]).searchsorted(word_bounds), ids)
+
+    return WordEncoder(encode_words).encode
+
+
+def _is_plain_byte_level(settings: dict) -> bool:
+    """Whether a tokenizer only splits by the byte-level pattern and then merges bytes."""
+    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
     return (
         settings["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and all(token["special"] for token in settings["added_tokens"])
+        and "merges" in model
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
     )
 
 

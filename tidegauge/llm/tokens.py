@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,8 @@ _WIDE_SPACE_ENDS = [
     int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()
 ]
 
+_STOPS = b".,;:!?"
+
 _REMEMBERED_BYTES = 16 << 20
 
 
@@ -41,17 +44,17 @@ def id_bytes(ids: pa.Array) -> pa.Array:
 class WordEncoder:
     """Encodes texts word by word, remembering the ids of a bounded number of words.
 
-    A word here is white space and all that follows up to the next. No match of ``SPLIT_PATTERN``
-    runs or looks from one such word into another, so the ids are those of the whole text.
+    A new word begins wherever white space does, and where a stop follows an ASCII letter. No match
+    of ``SPLIT_PATTERN`` runs or looks across such a cut, so the ids are those of the whole text.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], list[list[int]]]) -> None:
+    def __init__(self, encode_words: Callable[[list[str]], pa.Array]) -> None:
         self._encode_words = encode_words
         self._forget()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
-        words, bounds = _cut_before_white_space(texts)
+        words, bounds = _cut_into_words(texts)
         coded = words.dictionary_encode()
         ids, word_bounds = flat_lists(self._ids_of(coded.dictionary).take(coded.indices))
         return pa.ListArray.from_arrays(word_bounds[bounds], ids)
@@ -66,7 +69,7 @@ class WordEncoder:
         slots[slots < 0] = len(self._words) + np.arange(len(new))
         ids = self._encode_words(new.cast(pa.large_string()).to_numpy(False).tolist())
         self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, pa.array(ids, self._ids.type)])
+        self._ids = pa.concat_arrays([self._ids, ids.cast(self._ids.type)])
         return self._ids.take(slots)
 
     def _forget(self) -> None:
@@ -74,13 +77,14 @@ class WordEncoder:
         self._ids = pa.array([], pa.list_(pa.int32()))
 
 
-def _cut_before_white_space(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     data, bounds = flat_bytes(texts)
     blank = is_among(data, WHITE_SPACE)
     places = np.flatnonzero(blank[1:] & ~blank[:-1]) + 1
     before = 256 * data[np.maximum(places - 2, 0)].astype(np.int32) + data[places - 1]
     is_cut = np.zeros(len(data) + 1, np.bool_)
     is_cut[places[~np.isin(before, _WIDE_SPACE_ENDS)]] = True
+    is_cut[1:-1] |= is_among(data[1:], _STOPS) & is_among(data[:-1], ascii_letters.encode())
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     return binary_array(data, cuts), np.searchsorted(cuts, bounds)

@@ -74,7 +74,8 @@ def test_an_extension_goes_on_from_corrected_prices(spark, output):
 def test_any_order_of_upkeep_ends_in_the_table_of_a_full_rebuild(spark, output, middle):
     old, new = (bars(name, [float(n) for n in range(1, 101)]) for name in ("old", "new"))
     text = "timestamp,price,market_cap,total_volume\n2025-09-15,7,,\n"
-    files, listed = [{"file_id": 1, "series": "old", "csv_text": text}], old
+    files = [{"file_id": n, "series": s, "csv_text": text} for n, s in enumerate(["old", "new"])]
+    listed = old
 
     def source():
         return source_of(spark, daily_prices=listed, price_exports=files)
@@ -89,7 +90,7 @@ def test_any_order_of_upkeep_ends_in_the_table_of_a_full_rebuild(spark, output,
             upkeep.extend_indicators(spark, source(), output)
     upkeep.extend_indicators(spark, source(), output)
 
-    old[-2]["price"] = 7.0
+    old[-2]["price"] = new[-2]["price"] = 7.0
     rebuilt = with_indicators(frame(spark, "daily_prices", old + new)).select(INDICATORS.columns)
     assert_same_rows(Warehouse(spark, output).read(INDICATORS), rebuilt)
 

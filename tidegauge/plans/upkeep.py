@@ -81,16 +81,14 @@ def rebuild_corrected_indicators(
     warehouse = open_warehouse(spark, output)
     _extend(warehouse, closed_bars(spark, source, as_of), as_of)
     imported = closed_days(import_price_csv(spark, source, warehouse), as_of)
-    corrections = imported.where("price IS NOT NULL").selectExpr(*_BAR, "price AS corrected")
+    corrections = imported.where("price IS NOT NULL")
     earliest = corrections.groupBy("series").agg(F.expr("min(close_date) AS since"))
     since = broadcast_if_small(earliest)
 
     def affected(rows: DataFrame) -> DataFrame:
         return rows.join(since, "series").where("close_date >= since").drop("since")
 
-    history = warehouse.read_series(INDICATORS, since).join(corrections, _BAR, "full")
-    corrected = history.selectExpr(*_BAR, "coalesce(corrected, price) AS price")
-    rebuilt = checkpoint(with_indicators(corrected))
+    rebuilt = _recomputed(warehouse.read_series(INDICATORS, since), corrections)
     warehouse.merge(INDICATORS, affected(rebuilt))
     # Later extensions must go on from the corrected history too.
     warehouse.merge(INDICATOR_STATE, advance_state(rebuilt, None))
@@ -127,15 +125,36 @@ def _extend(warehouse: Warehouse, bars: DataFrame, end: date, again_from: date =
         return
     stretch = history_range(bars, "close_date", start, end - timedelta(1))
     if warehouse.exists(INDICATOR_STATE):
-        listed = stretch.select("series").distinct()
-        newcomers = checkpoint(listed.join(warehouse.read(INDICATOR_STATE), "series", "left_anti"))
-        if not newcomers.isEmpty():
-            past = closed_days(bars, start).join(broadcast_if_small(newcomers), "series", "semi")
-            stretch = stretch.unionByName(past)
+        unstored = stretch.join(warehouse.read_since(INDICATORS, start), _BAR, "left_anti")
+        _start_over_where_needed(warehouse, bars, unstored)
     append_indicators(stretch, warehouse)
     covered.advance(end)
 
 
+def _start_over_where_needed(warehouse: Warehouse, bars: DataFrame, unstored: DataFrame) -> None:
+    """Run the whole history of each series whose state cannot take in one of its unstored bars.
+
+    That is a newly listed series, or one whose bar has landed after a later one or a correction.
+    """
+    lasts = warehouse.read(INDICATOR_STATE).selectExpr(
+        "series", "array_max(recent_bars.close_date) AS last_bar"
+    )
+    unfit = unstored.join(lasts, "series", "left").where("(close_date > last_bar) IS NOT TRUE")
+    series = checkpoint(unfit.select("series").distinct())
+    if not series.isEmpty():
+        history = bars.join(broadcast_if_small(series), "series", "left_semi")
+        rebuilt = _recomputed(history, warehouse.read_series(INDICATORS, series))
+        # The state goes first: after a stop in between, the bars are still found unstored.
+        warehouse.merge(INDICATOR_STATE, advance_state(rebuilt, None))
+        warehouse.merge(INDICATORS, rebuilt)
+
+
+def _recomputed(bars: DataFrame, overriding: DataFrame) -> DataFrame:
+    """All indicators of two sets of bars together. Where both have a price, the second counts."""
+    both = bars.join(overriding.selectExpr(*_BAR, "price AS override"), _BAR, "full")
+    return checkpoint(with_indicators(both.selectExpr(*_BAR, "coalesce(override, price) AS price")))
+
+
 def append_indicators(bars: DataFrame, warehouse: Warehouse) -> None:
     """Append the indicator rows of those ``bars`` that the saved state does not cover yet."""
     has_state = warehouse.exists(INDICATOR_STATE)

@@ -65,6 +65,11 @@ def test_reworded_notices_are_found_across_diagonals(spark):
     ]
 
 
+def test_a_long_text_that_is_nothing_but_names_takes_linear_work(spark):
+    found = scan_licenses(documents(spark, [(0, "MIT License " * 100_000)]))
+    assert found.selectExpr("n_words", "size(spans)").collect() == [(200_000, 100_000)]
+
+
 def test_an_empty_table_has_no_rows(spark):
     assert scan_licenses(documents(spark, [])).isEmpty()
 

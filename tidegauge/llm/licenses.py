@@ -10,22 +10,23 @@ to verify the span. Only votes are shuffled, never documents.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Sequence
 from difflib import SequenceMatcher
-from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidegauge.llm.batches import sliced_udf, struct_array
 from tidegauge.llm.frames import text_or_empty, with_fields
 from tidegauge.llm.license_templates import TEMPLATES, Template
-from tidegauge.session import broadcast_if_small
+from tidegauge.llm.words import word_lists
 
-# Digits, letters and all that is not ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
+
+# The positions in the templates are broadcast, so their number is bounded.
+MAX_TEMPLATE_WORDS = 1_000_000
 
 _GRAM_WORDS = 3
 _ROW = ("doc_id", "text_hash")
@@ -51,7 +52,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
         .groupBy(F.struct(*_ROW).alias("row"))
         .agg(F.sort_array(F.collect_set(span)).alias("spans"))
     )
-    n_words = F.regexp_count("text", F.lit(_WORD)).cast("bigint")
+    n_words = sliced_udf(_count_words, "BIGINT")("text")
     return (
         texts.select(F.struct(*_ROW).alias("row"), n_words.alias("n_words"))
         .join(found, "row", "left")
@@ -62,19 +63,22 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
 def _diagonals(texts: DataFrame, templates: Sequence[Template]) -> DataFrame:
     """The ``votes`` for each diagonal, with the document's words around it as ``context``."""
     sizes = sorted({_gram_size(template) for template in templates})
-    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
-    worded = texts.select(*_ROW, F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words"))
+    worded = texts.select(*_ROW, sliced_udf(_split, "ARRAY<STRING>")("text").alias("words"))
     grams = _grams(worded.withColumn("k", F.explode(F.lit(sizes).cast("array<int>"))))
     positions = _grams(_template_rows(texts.sparkSession, templates)).select(
         "gram", "template", "slack", "quorum", "length", F.col("position").alias("offset")
     )
-    context = F.expr("array_join(slice(words, origin + 1, length + 2 * slack), ' ')")
-    return (
-        grams.join(broadcast_if_small(positions), "gram")
+    votes = (
+        grams.join(F.broadcast(positions), "gram")
         .withColumn("diagonal", F.expr("position - offset"))
         .withColumn("origin", F.expr("greatest(diagonal - slack, 0)"))
+    )
+    # Cut out here, since inside the aggregate every vote would bring all its document's words.
+    context = "struct(array_join(slice(words, origin + 1, length + 2 * slack), ' ') AS context)"
+    return (
+        with_fields(votes, F.expr(context))
         .groupBy(*_ROW, "template", "slack", "quorum", "diagonal", "origin")
-        .agg(F.size(F.collect_set("offset")).alias("votes"), F.first(context).alias("context"))
+        .agg(F.size(F.collect_set("offset")).alias("votes"), F.first("context").alias("context"))
     )
 
 
@@ -143,12 +147,22 @@ def _template_rows(spark: SparkSession, templates: Sequence[Template]) -> DataFr
     for number, template in enumerate(templates):
         words, k = _words(template), _gram_size(template)
         rows.append((number, words, len(words), k, _slack(template), _quorum(template, k)))
+    if sum(length for _, _, length, *_ in rows) > MAX_TEMPLATE_WORDS:
+        raise ValueError(f"The templates have more than {MAX_TEMPLATE_WORDS:,} words in all.")
     columns = "template INT, words ARRAY<STRING>, length INT, k INT, slack INT, quorum INT"
     return spark.createDataFrame(rows, columns).coalesce(1)
 
 
+def _split(texts: pa.Array) -> pa.Array:
+    return word_lists(texts, _SEPARATORS)
+
+
+def _count_words(texts: pa.Array) -> pa.Array:
+    return pc.list_value_length(_split(texts))
+
+
 def _words(template: Template) -> list[str]:
-    words = re.findall(_WORD, template.text.encode().lower().decode())
+    words = _split(pa.array([template.text]))[0].as_py()
     if not words or not 0.5 < template.min_score <= 1:
         raise ValueError(f"A template needs words and a least score in (0.5, 1]: {template}")
     return words

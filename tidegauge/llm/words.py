@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tidegauge.llm.batches import binary_array, flat_bytes
+from tidegauge.llm.batches import binary_array, flat_bytes, flat_lists
 
 WHITE_SPACE = b" \t\n\v\f\r"
 
@@ -24,6 +24,13 @@ class Words:
 
 
 def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
+    """The result of ``word_lists``, with each distinct word held once."""
+    words, bounds = flat_lists(word_lists(texts, separators))
+    coded = words.dictionary_encode()
+    return Words(coded.dictionary, coded.indices.to_numpy(), bounds)
+
+
+def word_lists(texts: pa.Array, separators: bytes = WHITE_SPACE) -> pa.Array:
     """Lower-case A to Z and split at runs of the given ASCII characters."""
     data, bounds = flat_bytes(pc.ascii_lower(texts))
     inside = ~is_among(data, separators)
@@ -33,9 +40,8 @@ def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
     begins[text_starts] = inside[text_starts]
     letters = data[inside]
     words = binary_array(letters, np.append(np.flatnonzero(begins[inside]), len(letters)))
-    coded = words.dictionary_encode()
     word_bounds = np.searchsorted(np.flatnonzero(begins), bounds)
-    return Words(coded.dictionary, coded.indices.to_numpy(), word_bounds)
+    return pa.ListArray.from_arrays(word_bounds, words.view(pa.large_string()))
 
 
 def is_among(data: np.ndarray, wanted: bytes) -> np.ndarray:

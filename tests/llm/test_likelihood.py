@@ -4,12 +4,17 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, prose, with_odd_rows, words_of
 from tidegauge.llm.automaton import Smoothing
 from tidegauge.llm.likelihood import score_documents
+from tidegauge.llm.messages import pack_runs, unpack_runs
 
 START, END = ("start",), ("end",)
 
@@ -78,3 +83,11 @@ def test_with_nothing_to_learn_from_every_score_is_zero(spark):
     scores = score_documents(documents(spark, [(0, "a b"), (1, None)]), F.lit(False), block_bytes=8)
     assert sorted(scores.select("n_tokens", "n_known", "score").collect()) == [(1, 0, 0), (3, 0, 0)]
     assert score_documents(documents(spark, []), F.lit(True)).collect() == []
+
+
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 2**64 - 1), min_size=1), st.integers(1, 100))
+def test_short_and_long_runs_of_any_numbers_survive_packing(numbers, repeats):
+    numbers = np.array(numbers * repeats, np.uint64)
+    packed = pack_runs(numbers, np.array([0, 1, len(numbers)]))
+    assert (unpack_runs(pa.chunked_array([packed[:1], packed[1:]])) == numbers).all()

@@ -49,7 +49,7 @@ def score_documents(
     Tokens are the words between ASCII white space, with A to Z lower-cased, and then one end token.
     Returns per row doc_id, training, ``n_tokens``, ``n_known`` (tokens seen in training), the log10
     probabilities ``unigram_score`` and ``score``, ``perplexity`` and ``train_tokens``. A task needs
-    about forty times ``block_bytes`` of memory; the results do not depend on it.
+    about thirty times ``block_bytes`` of memory; the results do not depend on it.
 
     A null or empty text is its end token alone, and a null ``training`` is false. Repeated rows
     count and are scored as often as they occur, as are rows without an id. With nothing to learn
@@ -66,8 +66,7 @@ def score_documents(
     total = train_tokens + 0.5 * (train_types + 1)
 
     def ask(rows: pa.Table) -> pa.Table:
-        block = _block_of(rows, smoothing.order)
-        return pa.Table.from_pylist(list(block.requests(rows["block"][0].as_py(), blocks)))
+        return _block_of(rows, smoothing.order).requests(rows["block"][0].as_py(), blocks)
 
     def score(rows: pa.Table, replies: pa.Table) -> pa.Table:
         block = _block_of(rows, smoothing.order)
@@ -109,7 +108,7 @@ def _vocabulary_size(texts: DataFrame, shards: int, block_bytes: int) -> tuple[i
         for batch in batches:
             for (some,) in sliced(batch["text"], budget=block_bytes):
                 block = Block(some, np.ones(len(some), np.bool_), order=1)
-                yield pa.RecordBatch.from_pylist(list(block.requests(0, shards)))
+                yield from block.requests(0, shards).to_batches()
 
     counted = texts.select("text").mapInArrow(count_words, REQUEST)
     tallies = counted.groupBy("shard").applyInArrow(tally_requests, "tokens BIGINT, types BIGINT")

@@ -3,24 +3,25 @@
 The counts of a large corpus fit on no single machine, so they are sharded by the n-gram's hash. A
 block sends each shard one message with its distinct n-grams and its own counts of them, and the
 shard answers with the sums over all blocks. However frequent an n-gram is, its shard sees it once
-per block, so no key is hot.
+per block, so no key is hot. With very many shards a message shrinks to a single n-gram, and the
+exchange becomes an ordinary shuffle of rows; no Python runs per short message.
 """
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import zstandard
+import pyarrow.compute as pc
 
-from tidegauge.llm.batches import bounds_of
+from tidegauge.llm.batches import binary_array, flat_bytes
+from tidegauge.llm.messages import PACKED, pack_runs, unpack_runs
 from tidegauge.llm.words import extend_hashes, hash_words, split_words
 
-REQUEST = "block BIGINT, length BIGINT, shard BIGINT, keys BINARY, counts BINARY"
-REPLY = "block BIGINT, length BIGINT, shard BIGINT, counts BINARY"
+_ADDRESS = "block BIGINT, length BIGINT, shard BIGINT"
+REQUEST = f"{_ADDRESS}, lower_halves BINARY, steps {PACKED}, counts {PACKED}"
+REPLY = f"{_ADDRESS}, counts {PACKED}"
 
 # Longer n-grams are nearly all that is shuffled, and give up a byte of their 64-bit hash for it.
 KEY_BITS = 56
@@ -68,22 +69,29 @@ class Block:
             self.levels.append(Level(keys, counted(codes, len(keys)), below[at - 1], below[at]))
             below, too_long = codes, np.roll(too_long | (self.tokens == self.end), 1)
 
-    def requests(self, number: int, shards: int) -> Iterator[dict[str, object]]:
-        """One row of ``REQUEST`` for each length and each range of hashes that the block uses."""
-        compressor = zstandard.ZstdCompressor(level=1)
+    def requests(self, number: int, shards: int) -> pa.Table:
+        """One row of ``REQUEST`` for each length and each range of hashes that the block uses.
+
+        Keys ascend, so their upper halves travel as the small ``steps`` between them.
+        """
+        tables = []
         for length, level in enumerate(self.levels, 1):
             last_key = (1 << (64 if length == 1 else KEY_BITS)) - 1
             shard_of = level.keys // np.uint64(last_key // shards)
-            cuts = [0, *np.flatnonzero(shard_of[1:] != shard_of[:-1]) + 1, len(shard_of)]
-            for start, stop in itertools.pairwise(cuts):
-                gaps = np.diff(level.keys[start:stop], prepend=np.uint64(0))
-                yield {
-                    "block": number,
-                    "length": length,
-                    "shard": int(shard_of[start]),
-                    "keys": _pack(gaps, compressor),
-                    "counts": _pack(level.counts[start:stop], compressor),
-                }
+            starts = np.append(0, np.flatnonzero(shard_of[1:] != shard_of[:-1]) + 1)
+            bounds = np.append(starts, len(shard_of))
+            steps = np.diff(level.keys >> 32, prepend=np.uint64(0))
+            steps[starts] = level.keys[starts] >> 32
+            rows = {
+                "block": np.full(len(starts), number),
+                "length": np.full(len(starts), length),
+                "shard": shard_of[starts].astype(np.int64),
+                "lower_halves": binary_array(level.keys.astype("<u4"), 4 * bounds).cast("binary"),
+                "steps": pack_runs(steps, bounds),
+                "counts": pack_runs(level.counts, bounds),
+            }
+            tables.append(pa.table(rows))
+        return pa.concat_tables(tables)
 
 
 def longer_keys(keys: np.ndarray, token_keys: np.ndarray) -> np.ndarray:
@@ -96,9 +104,8 @@ def longer_keys(keys: np.ndarray, token_keys: np.ndarray) -> np.ndarray:
 def answer_requests(requests: pa.Table) -> pa.Table:
     """The rows of ``REPLY`` to all requests that one shard has received for one length."""
     totals, codes, bounds = _summed(requests)
-    compressor = zstandard.ZstdCompressor(level=1)
-    counts = [_pack(totals[codes[a:b]], compressor) for a, b in itertools.pairwise(bounds)]
-    return requests.select(["block", "length", "shard"]).append_column("counts", pa.array(counts))
+    counts = pack_runs(totals[codes], bounds)
+    return requests.select(["block", "length", "shard"]).append_column("counts", counts)
 
 
 def tally_requests(requests: pa.Table) -> pa.Table:
@@ -109,19 +116,19 @@ def tally_requests(requests: pa.Table) -> pa.Table:
 
 def read_replies(replies: pa.Table, order: int) -> list[np.ndarray]:
     """The corpus-wide counts of a block's n-grams, level by level."""
-    counts = [[] for _ in range(order)]
-    for reply in replies.sort_by("shard").to_pylist():
-        counts[reply["length"] - 1].append(_unpack(reply["counts"]))
-    return list(map(np.concatenate, counts))
+    levels = (replies.filter(pc.equal(replies["length"], n)) for n in range(1, order + 1))
+    return [unpack_runs(level.sort_by("shard")["counts"]) for level in levels]
 
 
 def _summed(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    keys = [_unpack(gaps.as_py()).cumsum() for gaps in requests["keys"]]
-    counts = np.concatenate([_unpack(counts.as_py()) for counts in requests["counts"]])
-    distinct, _, codes = _distinct(np.concatenate(keys))
+    """The sum for each distinct key, each entry's number among those, and each request's bounds."""
+    lower_halves, bounds = flat_bytes(requests["lower_halves"].combine_chunks())
+    bounds, climbed = bounds // 4, unpack_runs(requests["steps"]).cumsum()
+    climbed[bounds[1] :] -= np.repeat(climbed[bounds[1:-1] - 1], np.diff(bounds[1:]))
+    distinct, _, codes = _distinct(climbed << 32 | lower_halves.view("<u4"))
     totals = np.zeros(len(distinct), np.uint64)
-    np.add.at(totals, codes, counts)
-    return totals, codes, bounds_of(list(map(len, keys)))
+    np.add.at(totals, codes, unpack_runs(requests["counts"]))
+    return totals, codes, bounds
 
 
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -133,20 +140,3 @@ def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     codes = np.empty(len(keys), np.int32)
     codes[order] = is_new.cumsum(dtype=np.int32) - 1
     return keys[is_new], order[is_new], codes
-
-
-def _pack(numbers: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
-    """Compress byte plane by byte plane, so that small numbers take only the bits they need."""
-    width = max(1, (int(numbers.max()).bit_length() + 7) // 8)
-    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T[:width].copy()
-    stream = compressor.compressobj(size=planes.size)
-    parts = [stream.compress(p) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for p in planes]
-    return b"".join([bytes([width]), *parts, stream.flush()])
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
-    numbers = np.zeros((planes.shape[1], 8), np.uint8)
-    for place, plane in enumerate(planes):
-        numbers[:, place] = plane
-    return numbers.view("<u8").ravel()

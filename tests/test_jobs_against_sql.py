@@ -44,5 +44,7 @@ def test_job_makes_nothing_of_nothing(results, folder, name):
     rows = results[name, folder].result().to_pylist()
     if name == "daily_refresh":
         assert {tuple(row.values())[1:] for row in rows} == {(0, 0, None, None)}
+    elif name == "table_catalog":
+        assert {(row["row_count"], row["non_null"]) for row in rows} == {(0, 0)}
     else:
         assert rows == []

@@ -40,11 +40,11 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], *aggregates: Column)
     return rows.join(checkpoint(rows.groupBy(*keys).agg(*aggregates)), list(keys))
 
 
-def written(rows: DataFrame) -> DataFrame:
+def written(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, where they outlive any executor.
 
     Unlike a checkpoint, a table is read column by column and tells the planner its true size.
     """
     folder = scratch_folder(rows.sparkSession)
-    rows.write.parquet(folder, compression="zstd")
+    rows.write.parquet(folder, partitionBy=list(partition_by), compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import bisect
 import itertools
 import json
+import os
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 from typing import NamedTuple
@@ -45,7 +46,7 @@ _PLACED = pa.schema(
 _COUNTER_BITS = 32
 
 # How many tokens the leftovers of one merge may hold, and how many go into one output batch.
-_MERGE_TOKENS = 1 << 24
+_MERGE_TOKENS = 1 << 21
 _BATCH_TOKENS = 1 << 20
 
 _WORDS_PER_CALL = 256
@@ -96,7 +97,7 @@ def pack_documents(
 
     schema = from_arrow_schema(_PLACED)
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
-    placed = written(texts.mapInArrow(pack_partition, schema))
+    placed = written(texts.mapInArrow(pack_partition, schema), "leftover")
     partitions_per_merge = max(2, _MERGE_TOKENS // (open_windows * sequence_length))
     merge = F.expr(f"shiftright(sequence_id, {_COUNTER_BITS + 1}) DIV {partitions_per_merge}")
     leftovers = placed.where("leftover").withColumn("merge", merge)
@@ -168,14 +169,16 @@ def _pieces(
 
 def _text_encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
     """From texts to their ids: word by word where that is sure to give the same, or else whole."""
+    # A task has one core, so the library must not start a thread for each of the machine's.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     tokenizer.encode_special_tokens = True
 
     def encode_each(texts: list[str]) -> pa.Array:
-        ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-        return pa.array(ids, pa.list_(pa.int32()))
+        encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return pa.array([each.ids for each in encodings], pa.list_(pa.int32()))
 
     settings = json.loads(definition)
     if not _is_plain_byte_level(settings):
@@ -187,7 +190,7 @@ def _text_encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
     def encode_words(words: list[str]) -> pa.Array:
         # A call costs more than a word, so words that stay apart end to end are passed together.
         texts = []
-        for apart, run in itertools.groupby(words, lambda w: w[0] == " " and not w[-1].isspace()):
+        for apart, run in itertools.groupby(words, _stays_apart):
             while some := "".join(itertools.islice(run, _WORDS_PER_CALL if apart else 1)):
                 texts.append(some)
         ids = encode_each(texts).flatten()
@@ -197,6 +200,10 @@ def _text_encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
     return WordEncoder(encode_words).encode
 
 
+def _stays_apart(word: str) -> bool:
+    return word[0] in " \n" and not word[-1].isspace()
+
+
 def _is_plain_byte_level(settings: dict) -> bool:
     """Whether a tokenizer only splits by the byte-level pattern and then merges bytes."""
     splitter, model = settings["pre_tokenizer"] or {}, settings["model"]

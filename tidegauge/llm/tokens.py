@@ -50,7 +50,8 @@ class WordEncoder:
 
     def __init__(self, encode_words: Callable[[list[str]], pa.Array]) -> None:
         self._encode_words = encode_words
-        self._forget()
+        self._words = pa.array([], pa.large_binary())
+        self._ids = pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
@@ -61,7 +62,9 @@ class WordEncoder:
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
         if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
-            self._forget()
+            # The words that were met first are the likeliest to be frequent.
+            half = len(self._words) // 2
+            self._words, self._ids = self._words[:half], self._ids[:half]
         asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         slots = np.full(len(words), -1)
         slots[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
@@ -72,10 +75,6 @@ class WordEncoder:
         self._ids = pa.concat_arrays([self._ids, ids.cast(self._ids.type)])
         return self._ids.take(slots)
 
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.large_binary())
-        self._ids = pa.array([], pa.list_(pa.int32()))
-
 
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     data, bounds = flat_bytes(texts)

@@ -19,7 +19,7 @@ from tidegauge.llm.batches import ranges
 # A chord that comes from a rounded cosine is off by far less. Bounds must hold by this margin.
 MARGIN = 1e-6
 
-_TILE_PAIRS = 1 << 16
+_TILE_SIDE = 256
 
 
 class CoverTree(NamedTuple):
@@ -99,36 +99,62 @@ def close_nodes(
     reach = chord(threshold)
     left_units, right_units = directions(left.vectors), directions(right.vectors)
     root = np.zeros(1, np.int64)
-    waiting = [(root, root, np.ones((1, 1), np.bool_))]
+    waiting = [_Tile(root, root, np.ones((1, 1), np.bool_))]
     while waiting:
-        rows, columns, pairs = waiting.pop()
-        height, width = left.fanout[rows].sum(), right.fanout[columns].sum()
-        if height * width > _TILE_PAIRS and len(rows) > 1:
-            half = len(rows) // 2
-            waiting += _trimmed(rows[:half], columns, pairs[:half])
-            waiting += _trimmed(rows[half:], columns, pairs[half:])
-            continue
-        all_rows, row_parents = ranges(left.child[rows], left.fanout[rows])
-        columns, column_parents = ranges(right.child[columns], right.fanout[columns])
-        pairs, centres = pairs[:, column_parents], right_units[right.start[columns]].T
-        step = max(1, _TILE_PAIRS // width)
-        for top in range(0, height, step):
-            rows = all_rows[top : top + step]
-            apart = chord(left_units[left.start[rows]] @ centres)
-            radii = left.radius[rows, None] + right.radius[columns]
-            near = pairs[row_parents[top : top + step]] & (apart - radii <= reach + MARGIN)
-            i, j = np.nonzero(near)
-            close = apart[i, j] + radii[i, j] <= reach - MARGIN
-            points = (left.size[rows] == 1)[i] & (right.size[columns] == 1)[j]
-            unsure = points & ~close
-            one, other = left.start[rows[i[unsure]]], right.start[columns[j[unsure]]]
-            close[unsure] = _cosines(left.vectors[one], right.vectors[other]) >= threshold
-            if close.any():
-                yield rows[i[close]], columns[j[close]]
-            near[i, j] = ~(close | points)
-            # Points meet only the few nodes that have children, so their tile is kept narrow.
-            for part in (left.size[rows] == 1, left.size[rows] > 1):
-                waiting += _trimmed(rows[part], columns, near[part])
+        parents = waiting.pop()
+        below = list(_children(right, parents.columns, right_units))
+        for one in _children(left, parents.rows, left_units):
+            open_columns = parents.pairs[one.parents[0] : one.parents[-1] + 1].any(axis=0)
+            for other in (side for side in below if open_columns[side.parents].any()):
+                cosines = one.centres @ other.centres.T
+                limit = reach + MARGIN + one.radii[:, None] + other.radii
+                i, j = np.divmod(np.flatnonzero(cosines >= 1 - limit**2 / 2), len(other.nodes))
+                asked = parents.pairs[one.parents[i], other.parents[j]]
+                if not asked.any():
+                    continue
+                i, j = i[asked], j[asked]
+                a, b = one.nodes[i], other.nodes[j]
+                close = chord(cosines[i, j]) + left.radius[a] + right.radius[b] <= reach - MARGIN
+                points = (left.size[a] == 1) & (right.size[b] == 1)
+                unsure = points & ~close
+                ends = left.vectors[left.start[a[unsure]]], right.vectors[right.start[b[unsure]]]
+                close[unsure] = _cosines(*ends) >= threshold
+                if close.any():
+                    yield a[close], b[close]
+                undecided = np.zeros(cosines.shape, np.bool_)
+                undecided[i, j] = ~(close | points)
+                if (rows := undecided.any(axis=1)).any():
+                    columns = undecided.any(axis=0)
+                    pairs = undecided[rows][:, columns]
+                    waiting.append(_Tile(one.nodes[rows], other.nodes[columns], pairs))
+
+
+class _Tile(NamedTuple):
+    """Nodes of two trees, and which ``pairs`` of them have children that are yet to be compared."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    pairs: np.ndarray
+
+
+class _Side(NamedTuple):
+    """Some ``nodes``, the places of their ``parents`` in a tile, and their balls."""
+
+    nodes: np.ndarray
+    parents: np.ndarray
+    centres: np.ndarray
+    radii: np.ndarray
+
+
+def _children(tree: CoverTree, nodes: np.ndarray, units: np.ndarray) -> Iterator[_Side]:
+    """The nodes' children, a few at a time. Single points come apart, sharing one radius of 0."""
+    children, parents = ranges(tree.child[nodes], tree.fanout[nodes])
+    for are_points in (True, False):
+        places = np.flatnonzero((tree.size[children] == 1) == are_points)
+        for start in range(0, len(places), _TILE_SIDE):
+            some = places[start : start + _TILE_SIDE]
+            radii = np.zeros(1) if are_points else tree.radius[children[some]]
+            yield _Side(children[some], parents[some], units[tree.start[children[some]]], radii)
 
 
 def _cover(units: np.ndarray, radius: float) -> list[np.ndarray]:
@@ -143,7 +169,7 @@ def _cover(units: np.ndarray, radius: float) -> list[np.ndarray]:
     free = np.ones(len(units), np.bool_)
     balls = []
     while len(rest := np.flatnonzero(free)):
-        centres = rest[: max(1, _TILE_PAIRS // len(rest))]
+        centres = rest[:_TILE_SIDE]
         for centre, covered in zip(centres, units[centres] @ units[rest].T >= least_cosine):
             if free[centre]:
                 free[centre] = False
@@ -153,15 +179,5 @@ def _cover(units: np.ndarray, radius: float) -> list[np.ndarray]:
     return balls
 
 
-def _trimmed(
-    rows: np.ndarray, columns: np.ndarray, pairs: np.ndarray
-) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The tile without the nodes that are in none of its pairs, or nothing if it has no pair."""
-    used_rows, used_columns = pairs.any(axis=1), pairs.any(axis=0)
-    if not used_rows.any():
-        return []
-    return [(rows[used_rows], columns[used_columns], pairs[used_rows][:, used_columns])]
-
-
 def _cosines(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return np.vecdot(one, other) / np.sqrt(np.vecdot(one, one) * np.vecdot(other, other))

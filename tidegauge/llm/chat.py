@@ -49,35 +49,7 @@ def link_messages(turns: DataFrame, tools: Tools) -> DataFrame:
     form one conversation. Other columns are ignored.
     """
     messages = _parsed(turns)
-    calls = checkpoint(_ordered_calls(messages, tools))
-    results = messages.where("call_id IS NOT NULL")
-    first_calls = checkpoint(
-        calls.groupBy(_LINK).agg(F.min(F.struct("turn", "message", "slot", "name")).alias("call"))
-    ).hint("shuffle_hash")
-    first_results = checkpoint(
-        results.groupBy(_LINK).agg(F.min(F.struct("turn", "message")).alias("result"))
-    ).hint("shuffle_hash")
-    notes = checkpoint(
-        _call_notes(calls, first_calls, first_results).unionByName(
-            _result_notes(results, first_calls, first_results), allowMissingColumns=True
-        )
-    )
-    own_place = F.struct("turn", "message", F.lit(-1).alias("slot"))
-    body = F.struct(
-        "content",
-        F.col("call.name").alias("name"),
-        "role",
-        F.col("call_id").alias("tool_call_id"),
-        "tool_calls",
-    )
-    return messages.join(notes, "message", "left").select(
-        F.col("conversation.conv_id").alias("conv_id"),
-        F.coalesce(F.col("call").dropFields("name"), own_place).alias("place"),
-        "role",
-        F.to_json(body, {"ignoreNullFields": "true"}).alias("json"),
-        F.size("calls").alias("n_calls"),
-        F.sort_array(F.array_union("flaws", F.coalesce("problems", F.array()))).alias("problems"),
-    )
+    return _serialised(messages, _notes(_outline(messages), tools))
 
 
 def format_conversations(turns: DataFrame, tools: Tools, segment_turns: int = 1024) -> DataFrame:
@@ -94,24 +66,24 @@ def format_conversations(turns: DataFrame, tools: Tools, segment_turns: int = 10
     limit = 4 * segment_turns
     turn = F.col("place.turn")
     first_turn = turn - F.pmod(turn, F.lit(segment_turns))
-    messages = link_messages(turns, tools).withColumns(
-        {
-            "segment": F.struct("conv_id", first_turn.alias("turn")),
-            "own_turn": F.struct("conv_id", turn.alias("turn")),
-        }
-    )
-    per_turn = checkpoint(messages.groupBy("segment", "own_turn").count())
+    segment = F.struct("conv_id", first_turn.alias("turn")).alias("segment")
+    own_turn = F.struct("conv_id", turn.alias("turn")).alias("own_turn")
+    parsed = _parsed(turns)
+    outline = _outline(parsed)
+    notes = _notes(outline, tools)
+    messages = _serialised(parsed, notes).select("*", own_turn)
+    per_turn = checkpoint(_placed(outline, notes).groupBy(segment, own_turn).count())
     sized = with_group_values(per_turn, ["segment"], F.sum("count").alias("size"))
     crowded = checkpoint(sized.where(f"size > {limit}").select("own_turn", "count"))
-    # The leading hex digits of a message's hash cut a turn into parts without changing its order.
-    lot = F.conv(F.substring("place.message", 1, 8), 16, 10).cast("bigint")
+    # The leading bytes of a message's hash cut a turn into parts without changing its order.
+    lot = F.conv(F.hex(F.substring("place.message", 1, 4)), 16, 10).cast("bigint")
     part = F.shiftright(lot * F.ceil(F.col("count") / limit), 32)
     in_order = F.sort_array(F.collect_set(F.struct("place", "json", "n_calls", "problems")))
     return (
         messages.join(broadcast_if_small(crowded), "own_turn", "left")
         .groupBy(
             "conv_id",
-            F.when(part.isNull(), F.col("segment.turn")).otherwise(turn).alias("first_turn"),
+            F.when(part.isNull(), first_turn).otherwise(turn).alias("first_turn"),
             F.coalesce(part, F.lit(0)).alias("part"),
         )
         .agg(in_order.alias("messages"))
@@ -127,6 +99,56 @@ def format_conversations(turns: DataFrame, tools: Tools, segment_turns: int = 10
     )
 
 
+def _outline(messages: DataFrame) -> DataFrame:
+    """The messages without their prose, which linking does not need, and their calls in order."""
+    calls = _topological(F.col("calls")).alias("calls")
+    return checkpoint(messages.select("conversation", "turn", "message", "call_id", calls))
+
+
+def _notes(outline: DataFrame, tools: Tools) -> DataFrame:
+    """What the joins by id tell about each message that makes or answers a call."""
+    calls = outline.selectExpr("* EXCEPT (call_id, calls)", "posexplode(calls) AS (slot, call)")
+    calls, results = calls.selectExpr("* EXCEPT (call)", "call.*"), outline.dropna(subset="call_id")
+    first_calls = checkpoint(
+        calls.groupBy(_LINK).agg(F.min(F.struct("turn", "message", "slot", "name")).alias("call"))
+    ).hint("shuffle_hash")
+    first_results = checkpoint(
+        results.groupBy(_LINK).agg(F.min(F.struct("turn", "message")).alias("result"))
+    ).hint("shuffle_hash")
+    on_calls = _call_notes(_validated(calls, tools), first_calls, first_results)
+    on_results = _result_notes(results, first_calls, first_results)
+    return checkpoint(on_calls.unionByName(on_results, allowMissingColumns=True))
+
+
+def _placed(messages: DataFrame, notes: DataFrame) -> DataFrame:
+    """Each message with its notes, its ``conv_id`` and its ``place``: a result's is its call's."""
+    own_place = F.struct("turn", "message", F.lit(-1).alias("slot"))
+    return messages.join(notes, "message", "left").withColumns(
+        {
+            "conv_id": F.col("conversation.conv_id"),
+            "place": F.coalesce(F.col("call").dropFields("name"), own_place),
+        }
+    )
+
+
+def _serialised(messages: DataFrame, notes: DataFrame) -> DataFrame:
+    body = F.struct(
+        "content",
+        F.col("call.name").alias("name"),
+        "role",
+        F.col("call_id").alias("tool_call_id"),
+        "tool_calls",
+    )
+    return _placed(messages, notes).select(
+        "conv_id",
+        "place",
+        "role",
+        F.to_json(body, {"ignoreNullFields": "true"}).alias("json"),
+        F.size("calls").alias("n_calls"),
+        F.sort_array(F.array_union("flaws", F.coalesce("problems", F.array()))).alias("problems"),
+    )
+
+
 def _parsed(turns: DataFrame) -> DataFrame:
     """Each message with its ``content``, its ``calls`` or the ``call_id`` it answers, and flaws."""
     rows = turns.select(
@@ -140,7 +162,7 @@ def _parsed(turns: DataFrame) -> DataFrame:
     rows = rows.select(
         "*",
         F.struct("conv_id").alias("conversation"),
-        F.md5(F.to_json(F.struct("*"))).alias("message"),
+        F.unhex(F.md5(F.to_json(F.struct("*")))).alias("message"),
     )
     read = F.struct(
         F.when((role == "assistant") & text.contains(_OPEN), pieces).alias("pieces"),
@@ -194,11 +216,8 @@ def _is_call(piece: Column) -> Column:
     return piece["call_id"].isNotNull() & piece["name"].isNotNull()
 
 
-def _ordered_calls(messages: DataFrame, tools: Tools) -> DataFrame:
-    """A row per call, with its ``slot`` in its message and the ``problems`` that it has alone."""
-    ordered = F.posexplode(_topological(F.col("calls"))).alias("slot", "call")
-    calls = messages.select("conversation", "turn", "message", ordered)
-    calls = calls.select("conversation", "turn", "message", "slot", "call.*").drop("text")
+def _validated(calls: DataFrame, tools: Tools) -> DataFrame:
+    """Each call with the ``problems`` that it has whatever the other messages are."""
     calls = with_fields(calls, F.struct(F.try_parse_json("arguments").alias("value")))
     breaches = F.lit(["unknown_tool"])
     for name, schema in tools.items():
@@ -227,7 +246,7 @@ def _topological(calls: Column) -> Column:
         return F.struct(done.alias("done"), waiting.alias("waiting"), ids)
 
     def marked(some: Column, stuck: bool) -> Column:
-        return F.transform(some, lambda call: call.withField("stuck", F.lit(stuck)))
+        return F.transform(some, lambda c: c.withField("stuck", F.lit(stuck)).dropFields("text"))
 
     return F.aggregate(
         calls,

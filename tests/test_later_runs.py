@@ -59,11 +59,13 @@ def test_finish_a_run_land_more_and_run_on_a_later_day(spark, sample, tmp_path,
     assert_same_rows(second, expected)
 
 
-def test_quotes_wait_for_the_bar_that_their_bands_rest_on(spark, sample, tmp_path, output):
+@pytest.mark.parametrize("punctual", [[], bars("punctual", [1.0])], ids=["all late", "some late"])
+def test_quotes_wait_for_the_bar_that_their_bands_need(spark, sample, tmp_path, output, punctual):
     prices = sample_rows(sample, "daily_prices", "close_date")
     Landing(tmp_path, "price_points").land(sample_rows(sample, "price_points", "point_id"))
     landing = Landing(tmp_path, "daily_prices")
     landing.land(bar for bar in prices if bar["close_date"] <= EARLIER)
+    landing.land(punctual)
     early = run(spark, "stream_band_alerts", tmp_path, output, AS_OF)
     landing.land(bar for bar in prices if bar["close_date"] > EARLIER)
     alerts = run(spark, "stream_band_alerts", tmp_path, output, AS_OF)

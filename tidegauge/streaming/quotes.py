@@ -181,14 +181,15 @@ def stream_band_alerts(
     """Raise one alert per series, day and side when quotes leave the previous day's bands.
 
     A day's bands are computed once, when the price table has reached the day before. Quotes that
-    come sooner wait in the table ``waiting_quotes`` for the run that can check them. Breaching
-    quotes are logged by id, and the alerts that a batch touches are counted afresh from that log,
-    so a quote delivered twice counts once however far apart the copies land.
+    come before their series' bar wait in the table ``waiting_quotes``, and are tried again by each
+    run until the price table has moved past that bar's day. Breaching quotes are logged by id, and
+    the alerts that a batch touches are counted afresh from that log, so a quote delivered twice
+    counts once however far apart the copies land.
     """
     as_of = run_date(as_of)
     warehouse = open_warehouse(spark, output)
     prices = closed_days(read_input(spark, source, "daily_prices"), as_of)
-    first_unbanded = (prices.agg(F.max("close_date")).first()[0] or date.min) + timedelta(2)
+    newest = (prices.agg(F.max("close_date")).first()[0] or date.min) + timedelta(1)
     banded = warehouse.day_set(tables.DAILY_BANDS, "banded")
 
     def alert(quotes: DataFrame) -> None:
@@ -206,18 +207,25 @@ def stream_band_alerts(
             recounted = band_alerts(logged.join(touched, touched.columns, "left_semi"))
             warehouse.merge(tables.BAND_ALERTS, recounted)
 
+    def unbanded(quotes: DataFrame) -> DataFrame:
+        recent = open_days(quotes, newest, "alert_date")
+        if not banded.days:
+            return recent
+        bands = warehouse.read_periods(tables.DAILY_BANDS, [newest])
+        return recent.join(bands, list(tables.DAILY_BANDS.key), "left_anti")
+
     def take_in(batch: DataFrame, _: int) -> None:
-        early = open_days(batch, first_unbanded, "alert_date")
-        if not early.isEmpty():
+        alert(closed_days(batch, newest + timedelta(1), "alert_date"))
+        if not (early := unbanded(batch)).isEmpty():
             warehouse.append_new(tables.WAITING_QUOTES, early.distinct())
-        alert(closed_days(batch, first_unbanded, "alert_date"))
 
     if (waiting := warehouse.find(tables.WAITING_QUOTES)) is not None:
-        ready = closed_days(waiting, first_unbanded, "alert_date")
-        if not ready.isEmpty():
-            alert(ready)
-            still_early = open_days(waiting, first_unbanded, "alert_date")
-            warehouse.replace(tables.WAITING_QUOTES, still_early)
+        due = closed_days(waiting, newest + timedelta(1), "alert_date")
+        if due_days := _days(due, "alert_date"):
+            stragglers = closed_bars(spark, source, as_of).join(due, "series", "left_semi")
+            warehouse.append_new(tables.DAILY_BANDS, bands_for(stragglers, due_days))
+            alert(due)
+            warehouse.replace(tables.WAITING_QUOTES, unbanded(waiting))
     points = priced_points(stream_input(spark, source, "price_points", files_per_batch))
     quotes = points.select("point_id", "series", "ts", "price", utc_date("ts").alias("alert_date"))
     catch_up(quotes, warehouse, tables.BAND_ALERTS, take_in)

@@ -15,12 +15,13 @@ No bucket is capped or sampled: the groups are those that comparing all its pair
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.llm.components import connected_components, with_component
 from tidegauge.llm.frames import text_or_empty, with_fields, with_group_values, written
 from tidegauge.llm.minhash import MinHash
+from tidegauge.operators.ranking import top_n
 from tidegauge.session import broadcast_if_small, checkpoint
 
 # How many holders of one shingle a task compares an outsider with.
@@ -55,12 +56,16 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 
     Of rows that repeat a kept id, the one with the longest text stays. Rows without an id all stay.
     """
-    kept = checkpoint(near_duplicate_groups(docs, minhash).where("kept").select("doc_id"))
-    whole = docs.join(kept, "doc_id", "left_semi").select("doc_id", "text", F.struct("*"))
-    whole = whole.toDF("doc_id", "text", "row")
-    longest_first = Window.partitionBy("doc_id").orderBy(F.length("text").desc(), "text")
-    once = whole.withColumn("copy", F.row_number().over(longest_first)).where("copy = 1")
-    return docs.where(F.col("doc_id").isNull()).unionByName(once.select("row.*"))
+    groups = near_duplicate_groups(docs, minhash).dropna(subset="doc_id")
+    by_id = groups.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
+    exceptions = checkpoint(by_id.where("NOT kept OR n > 1"))
+    staying = docs.join(broadcast_if_small(exceptions), "doc_id", "left_anti")
+    if not (repeated := exceptions.where("kept")).isEmpty():
+        copies = docs.join(broadcast_if_small(repeated), "doc_id", "left_semi")
+        whole = copies.select("doc_id", "text", F.struct("*").alias("row"))
+        once = top_n(whole, 1, ["doc_id"], [F.length("text").desc(), "text"], "copy")
+        staying = staying.union(once.select("row.*"))
+    return staying.to(docs.schema)
 
 
 def _components(texts: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame:
@@ -71,7 +76,7 @@ def _components(texts: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFra
         both = _beside(pairs, sets, "shingles")
         return both.where(minhash.sets_match(F.col("own"), F.col("other"))).select("node", "peer")
 
-    signed = _beside(spokes.select("node", "peer").distinct(), nodes, "signature")
+    signed = _beside(spokes.select("node", "peer").distinct(), sets, "signature")
     likely = signed.where(minhash.signatures_agree(F.col("own"), F.col("other")))
     components = connected_components(confirmed(likely))
 
@@ -104,12 +109,12 @@ def _spokes(nodes: DataFrame) -> DataFrame:
 def _shingle_sets(
     texts: DataFrame, nodes: DataFrame, spokes: DataFrame, minhash: MinHash
 ) -> DataFrame:
-    """The full sets of the nodes that share a bucket. Those of all others are never stored."""
+    """The signature and full set of each node that shares a bucket. No other set is stored."""
     ids = checkpoint(spokes.select(F.explode(F.array("node", "peer")).alias("node")).distinct())
     wanted = texts.toDF("node", "text").join(broadcast_if_small(ids), "node", "left_semi")
     sets = with_fields(wanted, minhash.shingle_set(F.col("text"))).drop("text")
     keys = ["node", "digest"]
-    return sets.dropDuplicates(keys).join(nodes, keys, "left_semi")
+    return sets.dropDuplicates(keys).join(nodes.drop("bands"), keys)
 
 
 def _beside(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:

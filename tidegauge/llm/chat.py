@@ -8,7 +8,8 @@ assistant may hold calls, and the text of a ``tool`` is the result of one::
 
 Results are hash-joined to their calls by id. The calls of a message are ordered so that each comes
 after those that it depends on, and their results follow the message in that order, wherever they
-were logged. Everything here is a built-in Spark function.
+were logged. Only ids and results go through that join, so prose is shuffled once, into its
+conversation. Everything here is a built-in Spark function.
 
 Nothing is dropped. What is wrong with a message is named among its ``problems``:
 
@@ -28,7 +29,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.llm.frames import valid_text, with_fields, with_group_values
+from tidegauge.llm.frames import valid_text, with_fields, with_group_values, written
 from tidegauge.llm.json_schema import violations
 from tidegauge.session import broadcast_if_small, checkpoint
 
@@ -48,8 +49,12 @@ def link_messages(turns: DataFrame, tools: Tools) -> DataFrame:
     of one turn are ordered by their hash, and null turns come first. Rows without a ``conv_id``
     form one conversation. Other columns are ignored.
     """
-    messages = _parsed(turns)
-    return _serialised(messages, _notes(_outline(messages), tools))
+    messages, faults = _linked(turns, tools)
+    of_calls = faults.groupBy("place").agg(F.flatten(F.collect_set("problems")).alias("of_calls"))
+    problems = F.sort_array(F.array_union("problems", F.coalesce("of_calls", F.array())))
+    return messages.join(of_calls, "place", "left").select(
+        "conv_id", "place", "role", "json", "n_calls", problems.alias("problems")
+    )
 
 
 def format_conversations(turns: DataFrame, tools: Tools, segment_turns: int = 1024) -> DataFrame:
@@ -68,25 +73,27 @@ def format_conversations(turns: DataFrame, tools: Tools, segment_turns: int = 10
     first_turn = turn - F.pmod(turn, F.lit(segment_turns))
     segment = F.struct("conv_id", first_turn.alias("turn")).alias("segment")
     own_turn = F.struct("conv_id", turn.alias("turn")).alias("own_turn")
-    parsed = _parsed(turns)
-    outline = _outline(parsed)
-    notes = _notes(outline, tools)
-    messages = _serialised(parsed, notes).select("*", own_turn)
-    per_turn = checkpoint(_placed(outline, notes).groupBy(segment, own_turn).count())
+    messages, faults = _linked(turns, tools)
+    per_turn = checkpoint(messages.groupBy(segment, own_turn).count())
     sized = with_group_values(per_turn, ["segment"], F.sum("count").alias("size"))
     crowded = checkpoint(sized.where(f"size > {limit}").select("own_turn", "count"))
     # The leading bytes of a message's hash cut a turn into parts without changing its order.
     lot = F.conv(F.hex(F.substring("place.message", 1, 4)), 16, 10).cast("bigint")
     part = F.shiftright(lot * F.ceil(F.col("count") / limit), 32)
-    in_order = F.sort_array(F.collect_set(F.struct("place", "json", "n_calls", "problems")))
+    entry = F.when(F.col("n_calls").isNotNull(), F.struct("place", "json", "n_calls"))
     return (
-        messages.join(broadcast_if_small(crowded), "own_turn", "left")
+        messages.unionByName(faults, allowMissingColumns=True)
+        .select("*", own_turn)
+        .join(broadcast_if_small(crowded), "own_turn", "left")
         .groupBy(
             "conv_id",
             F.when(part.isNull(), first_turn).otherwise(turn).alias("first_turn"),
             F.coalesce(part, F.lit(0)).alias("part"),
         )
-        .agg(in_order.alias("messages"))
+        .agg(
+            F.sort_array(F.collect_set(entry)).alias("messages"),
+            F.flatten(F.collect_set("problems")).alias("problems"),
+        )
         .selectExpr(
             "conv_id",
             "first_turn",
@@ -94,63 +101,95 @@ def format_conversations(turns: DataFrame, tools: Tools, segment_turns: int = 10
             """concat('{"messages":[', array_join(messages.json, ','), ']}') AS json""",
             "bigint(size(messages)) AS n_messages",
             "aggregate(messages.n_calls, 0L, (total, more) -> total + more) AS n_calls",
-            "sort_array(array_distinct(flatten(messages.problems))) AS problems",
+            "sort_array(array_distinct(problems)) AS problems",
         )
     )
 
 
-def _outline(messages: DataFrame) -> DataFrame:
-    """The messages without their prose, which linking does not need, and their calls in order."""
-    calls = _topological(F.col("calls")).alias("calls")
-    return checkpoint(messages.select("conversation", "turn", "message", "call_id", calls))
-
-
-def _notes(outline: DataFrame, tools: Tools) -> DataFrame:
-    """What the joins by id tell about each message that makes or answers a call."""
-    calls = outline.selectExpr("* EXCEPT (call_id, calls)", "posexplode(calls) AS (slot, call)")
-    calls, results = calls.selectExpr("* EXCEPT (call)", "call.*"), outline.dropna(subset="call_id")
-    first_calls = checkpoint(
-        calls.groupBy(_LINK).agg(F.min(F.struct("turn", "message", "slot", "name")).alias("call"))
-    ).hint("shuffle_hash")
-    first_results = checkpoint(
-        results.groupBy(_LINK).agg(F.min(F.struct("turn", "message")).alias("result"))
-    ).hint("shuffle_hash")
-    on_calls = _call_notes(_validated(calls, tools), first_calls, first_results)
-    on_results = _result_notes(results, first_calls, first_results)
-    return checkpoint(on_calls.unionByName(on_results, allowMissingColumns=True))
-
-
-def _placed(messages: DataFrame, notes: DataFrame) -> DataFrame:
-    """Each message with its notes, its ``conv_id`` and its ``place``: a result's is its call's."""
-    own_place = F.struct("turn", "message", F.lit(-1).alias("slot"))
-    return messages.join(notes, "message", "left").withColumns(
-        {
-            "conv_id": F.col("conversation.conv_id"),
-            "place": F.coalesce(F.col("call").dropFields("name"), own_place),
-        }
+def _linked(turns: DataFrame, tools: Tools) -> tuple[DataFrame, DataFrame]:
+    """The serialised messages, and apart from them the ``problems`` of the calls at a ``place``."""
+    messages = written(_parsed(turns))
+    calls = messages.selectExpr("conversation", "place", "posexplode(calls) AS (slot, call)")
+    calls = calls.selectExpr("* EXCEPT (call)", "call.*")
+    findings = written(_findings(_mentions(messages, calls)))
+    results = findings.where("kind = 'result'").withColumn("role", F.lit("tool"))
+    placed = messages.where("call_id IS NULL").unionByName(results, allowMissingColumns=True)
+    fault = ("conversation.conv_id", "place", "problems")
+    invalid = _validated(calls, tools).where("size(problems) > 0").select(*fault)
+    return _serialised(placed), findings.where("kind != 'result'").select(*fault).union(invalid)
+
+
+def _mentions(messages: DataFrame, calls: DataFrame) -> DataFrame:
+    """Each use of a ``call_id``, of one ``kind``: by a call, by its result, or as a need."""
+    made = calls.selectExpr(*_LINK, "place", "'call' AS kind", "slot", "name")
+    answered = messages.selectExpr(*_LINK, "place", "'result' AS kind", "content")
+    needs = calls.withColumn("call_id", F.explode("needs"))
+    needed = needs.selectExpr(*_LINK, "place", "'need' AS kind")
+    halves = made.unionByName(answered.dropna(subset="call_id"), allowMissingColumns=True)
+    return halves.unionByName(needed, allowMissingColumns=True)
+
+
+def _findings(mentions: DataFrame) -> DataFrame:
+    """The results, at the ``place`` of the call that each is first to answer, and all bad links."""
+    own_call = "struct(place.turn, place.message, slot, name)"
+    firsts = (
+        mentions.where("kind != 'need'")
+        .groupBy(_LINK)
+        .agg(
+            F.expr(f"min({own_call}) FILTER (WHERE kind = 'call') AS call"),
+            F.expr("min(place) FILTER (WHERE kind = 'result')")["message"].alias("result"),
+        )
+    )
+    problems = _named(
+        later_dependency=F.expr("kind = 'need' AND call.turn > place.turn"),
+        orphan_result=F.expr("kind = 'result' AND call IS NULL"),
+        repeated_call_id=F.expr(f"kind = 'call' AND call != {own_call}"),
+        repeated_result=F.expr("kind = 'result' AND result != place.message"),
+        unanswered_call=F.expr("kind = 'call' AND result IS NULL"),
+        unknown_dependency=F.expr("kind = 'need' AND call IS NULL"),
+    )
+    answered = F.expr("IF(kind = 'result' AND result = place.message, call, NULL)")
+    return (
+        mentions.join(checkpoint(firsts).hint("shuffle_hash"), _LINK, "left")
+        .select(
+            *_LINK,
+            "kind",
+            "content",
+            answered["name"].alias("name"),
+            F.coalesce(answered.dropFields("name"), "place").alias("place"),
+            problems.alias("problems"),
+        )
+        .where("kind = 'result' OR size(problems) > 0")
     )
 
 
-def _serialised(messages: DataFrame, notes: DataFrame) -> DataFrame:
-    body = F.struct(
-        "content",
-        F.col("call.name").alias("name"),
-        "role",
-        F.col("call_id").alias("tool_call_id"),
-        "tool_calls",
-    )
-    return _placed(messages, notes).select(
-        "conv_id",
+def _serialised(messages: DataFrame) -> DataFrame:
+    def canonical(call: Column) -> Column:
+        return F.struct(
+            F.try_parse_json(call["arguments"]).alias("arguments"),
+            F.when(F.size(call["needs"]) > 0, call["needs"]).alias("depends_on"),
+            call["call_id"].alias("id"),
+            call["name"].alias("name"),
+        )
+
+    n_calls = F.coalesce(F.array_size("calls"), F.lit(0))
+    tool_calls = F.when(n_calls > 0, F.transform("calls", canonical)).alias("tool_calls")
+    body = F.struct("content", "name", "role", F.col("call_id").alias("tool_call_id"), tool_calls)
+    return messages.select(
+        "conversation.conv_id",
         "place",
         "role",
         F.to_json(body, {"ignoreNullFields": "true"}).alias("json"),
-        F.size("calls").alias("n_calls"),
-        F.sort_array(F.array_union("flaws", F.coalesce("problems", F.array()))).alias("problems"),
+        n_calls.alias("n_calls"),
+        "problems",
     )
 
 
 def _parsed(turns: DataFrame) -> DataFrame:
-    """Each message with its ``content``, its ``calls`` or the ``call_id`` it answers, and flaws."""
+    """Each message with its ``content``, and its ``calls`` in order or the ``call_id`` it answers.
+
+    Its ``problems`` so far are those of its form.
+    """
     rows = turns.select(
         "conv_id",
         F.col("turn").cast("bigint"),
@@ -159,11 +198,7 @@ def _parsed(turns: DataFrame) -> DataFrame:
     )
     role, text = F.col("role"), F.col("text")
     pieces = F.transform(F.split(text, f"(?={_OPEN})|(?<={_CLOSE})"), _piece)
-    rows = rows.select(
-        "*",
-        F.struct("conv_id").alias("conversation"),
-        F.unhex(F.md5(F.to_json(F.struct("*")))).alias("message"),
-    )
+    rows = rows.withColumn("message", F.unhex(F.md5(F.to_json(F.struct("*")))))
     read = F.struct(
         F.when((role == "assistant") & text.contains(_OPEN), pieces).alias("pieces"),
         F.when(role == "tool", F.try_parse_json(text)).alias("result"),
@@ -172,18 +207,22 @@ def _parsed(turns: DataFrame) -> DataFrame:
     prose = F.array_join(F.filter("pieces", lambda piece: ~_is_call(piece))["text"], "")
     call_id = F.try_variant_get("result", "$.tool_call_id", "string")
     answer = F.try_variant_get("result", "$.content", "string")
-    return with_fields(rows, read).withColumns(
-        {
-            "calls": F.coalesce(calls, F.array()),
-            "call_id": call_id,
-            "content": F.when(call_id.isNotNull(), answer)
-            .when(F.size(calls) > 0, F.btrim(prose, F.lit(" \t\r\n")))
-            .otherwise(text),
-            "flaws": _named(
-                malformed_call=prose.contains(_OPEN),
-                malformed_result=(role == "tool") & call_id.isNull(),
-            ),
-        }
+    content = (
+        F.when(call_id.isNotNull(), answer)
+        .when(F.size(calls) > 0, F.btrim(prose, F.lit(" \t\r\n")))
+        .otherwise(text)
+    )
+    problems = _named(
+        malformed_call=prose.contains(_OPEN), malformed_result=(role == "tool") & call_id.isNull()
+    )
+    return with_fields(rows, read).select(
+        F.struct("conv_id").alias("conversation"),
+        F.struct("turn", "message", F.lit(-1).alias("slot")).alias("place"),
+        "role",
+        content.alias("content"),
+        _topological(F.coalesce(calls, F.array())).alias("calls"),
+        call_id.alias("call_id"),
+        problems.alias("problems"),
     )
 
 
@@ -226,7 +265,7 @@ def _validated(calls: DataFrame, tools: Tools) -> DataFrame:
         )
         breaches = F.when(F.col("name") == name, named).otherwise(breaches)
     problems = F.concat(breaches, _named(dependency_cycle=F.col("stuck")))
-    return calls.withColumn("problems", problems).drop("value", "stuck")
+    return with_fields(calls, F.struct(problems.alias("problems")))
 
 
 def _topological(calls: Column) -> Column:
@@ -256,59 +295,6 @@ def _topological(calls: Column) -> Column:
     )
 
 
-def _call_notes(calls: DataFrame, first_calls: DataFrame, first_results: DataFrame) -> DataFrame:
-    """For each message with calls: its ``tool_calls`` in order, and their ``problems``."""
-    is_first = F.expr("call.message = message AND call.slot = slot")
-    linked = calls.join(first_calls, _LINK).join(first_results, _LINK, "left")
-    own = linked.select(
-        "message",
-        F.struct("slot", "arguments", "needs", "call_id", "name").alias("entry"),
-        F.concat(
-            "problems",
-            _named(repeated_call_id=~is_first, unanswered_call=F.col("result").isNull()),
-        ).alias("problems"),
-    )
-    needs = calls.select("conversation", "turn", "message", F.explode("needs").alias("call_id"))
-    unmet = needs.join(first_calls, _LINK, "left").select(
-        "message",
-        _named(
-            unknown_dependency=F.col("call").isNull(), later_dependency=F.expr("call.turn > turn")
-        ).alias("problems"),
-    )
-
-    def canonical(entry: Column) -> Column:
-        return F.struct(
-            F.try_parse_json(entry["arguments"]).alias("arguments"),
-            F.when(F.size(entry["needs"]) > 0, entry["needs"]).alias("depends_on"),
-            entry["call_id"].alias("id"),
-            entry["name"].alias("name"),
-        )
-
-    return (
-        own.unionByName(unmet, allowMissingColumns=True)
-        .groupBy("message")
-        .agg(
-            F.transform(F.sort_array(F.collect_set("entry")), canonical).alias("tool_calls"),
-            F.flatten(F.collect_set("problems")).alias("problems"),
-        )
-    )
-
-
-def _result_notes(
-    results: DataFrame, first_calls: DataFrame, first_results: DataFrame
-) -> DataFrame:
-    """For each result: the ``call`` that it is the first to answer, and its ``problems``."""
-    is_first = F.expr("result.message = message")
-    problems = _named(repeated_result=~is_first, orphan_result=F.col("call").isNull())
-    answers = results.select(*_LINK, "message").distinct()
-    return (
-        answers.join(first_results, _LINK)
-        .join(first_calls, _LINK, "left")
-        .select("message", F.when(is_first, F.col("call")), problems)
-        .toDF("message", "call", "problems")
-    )
-
-
 def _named(**tests: Column) -> Column:
     """The names of the tests that hold."""
     return F.array_compact(F.array(*(F.when(test, name) for name, test in tests.items())))

@@ -5,7 +5,7 @@ import pytest
 
 from tests.llm.corpus import bag, smallest_reachable
 from tidegauge.llm import cover_tree
-from tidegauge.llm.cover_tree import build_tree, chord, close_nodes, directions
+from tidegauge.llm.cover_tree import CoverTree, build_tree, chord, close_nodes, directions
 from tidegauge.llm.embedding_duplicates import embedding_groups
 
 SCHEMA = "vec_id BIGINT, embedding ARRAY<DOUBLE>"
@@ -71,6 +71,21 @@ def test_groups_equal_those_of_all_pairs(spark, dimensions, threshold):
     assert bag(groups) == bag(brute_force(vectors, threshold))
 
 
+def test_floats_in_groves_of_one_tree_link_as_their_doubles_do(spark):
+    vectors = np.vstack([cloud(10, 200, 12, 0.3), cloud(11, 200, 12)]).astype(np.float32)
+    rows = spark.createDataFrame(enumerate(vectors.tolist()), SCHEMA.replace("DOUBLE", "FLOAT"))
+    groups = embedding_groups(rows, 0.9, block_rows=64, grove_bytes=1)
+    assert bag(groups) == bag(brute_force(vectors.astype(np.float64), 0.9))
+
+
+def test_a_packed_tree_is_narrowed_only_where_no_bit_is_lost():
+    doubles = cloud(12, 300, 64)
+    wide, narrow = tree_of(doubles), tree_of(doubles.astype(np.float32).astype(np.float64))
+    assert len(narrow.to_bytes()) < 0.7 * len(wide.to_bytes())
+    for tree in (wide, narrow):
+        assert CoverTree.from_bytes(tree.to_bytes()).vectors.tobytes() == tree.vectors.tobytes()
+
+
 def test_odd_vectors_and_rows(spark):
     unlinkable = [None, [], [0.0, 0.0], [3.0, None], [3.0, float("nan")], [float("inf"), 4.0]]
     rows = [

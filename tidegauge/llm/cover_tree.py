@@ -40,15 +40,18 @@ class CoverTree(NamedTuple):
     fanout: np.ndarray
 
     def to_bytes(self) -> bytes:
-        """The tree as one value that can be shuffled."""
+        """The tree as one value to shuffle, in single precision where that loses no bit."""
+        narrow = self.vectors.astype(np.float32)
+        packed = self._replace(vectors=narrow) if (narrow == self.vectors).all() else self
         buffer = io.BytesIO()
-        np.savez(buffer, **self._asdict())
+        np.savez(buffer, **packed._asdict())
         return buffer.getvalue()
 
     @classmethod
     def from_bytes(cls, packed: bytes) -> CoverTree:
         """The opposite of ``to_bytes``."""
-        return cls(**np.load(io.BytesIO(packed)))
+        tree = cls(**np.load(io.BytesIO(packed)))
+        return tree._replace(vectors=tree.vectors.astype(np.float64, copy=False))
 
 
 def chord(cosine: np.ndarray | float) -> np.ndarray:

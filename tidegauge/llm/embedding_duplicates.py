@@ -4,7 +4,8 @@ The top level of the tree is a set of cells, each a ball around a pivot. Below i
 into blocks of bounded size, and each block is a cover tree of its own (``cover_tree``). Pairs of
 cells are judged by their covering radii like any other pair of nodes: far ones are dropped, and
 close ones are counted in bulk, which is how a huge cluster of near copies costs linear work. Only
-the blocks of undecided cells meet in tasks, two at a time, and return counts and spanning links.
+the trees of undecided cells are traversed, and return counts and spanning links. Trees stand in
+groves, and a task takes two groves, so a tree is shipped once per grove that it has to meet.
 
 The bounds prune well where the vectors have low intrinsic dimension. Where they are spread evenly
 over many dimensions, nearly all blocks meet, and the work grows with the square of their number.
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -35,25 +37,36 @@ _LINKABLE = """
     )
 """
 
+# How a cell is cut: it has this many blocks, named from ``start`` on at intervals of ``step``.
+_CUTS = ["cell", "blocks", "start", "step"]
+
 
 def embedding_groups(
-    embeddings: DataFrame, threshold: float = 0.9, block_rows: int = 4096, max_pivots: int = 512
+    embeddings: DataFrame,
+    threshold: float = 0.9,
+    block_rows: int = 4096,
+    max_pivots: int = 512,
+    grove_bytes: int = 64 << 20,
 ) -> DataFrame:
     """For each row of ``vec_id`` and ``embedding``: vec_id, n_links, component_id and kept.
 
     Two rows link if their cosine in double precision is ``threshold`` or more. ``n_links`` counts
     the other rows linked directly, ``component_id`` is the smallest id that links reach, and
-    ``kept`` marks the row that has it. ``block_rows`` bounds a task's memory and ``max_pivots`` the
-    table of cells, which is broadcast. Neither changes the result.
+    ``kept`` marks the row that has it. ``block_rows`` bounds a tree, ``grove_bytes`` each of a
+    task's two groves, and ``max_pivots`` the table of cells, which is broadcast. None of them
+    changes the result.
 
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing,
     and vectors of different lengths never link. A row without an id links with nothing either, and
     is kept with a null component. Repeated rows link with each other. Other columns are ignored.
     """
-    if not -1 <= threshold <= 1 or block_rows < 1 or max_pivots < 1:
+    if not -1 <= threshold <= 1 or min(block_rows, max_pivots, grove_bytes) < 1:
         raise ValueError("The threshold must be a cosine, and the sizes positive.")
+    # Floats are shuffled as they are, at half the size, and widened in the tasks.
+    [(_, given)] = embeddings.select("embedding").dtypes
+    kind = given if given == "array<float>" else "array<double>"
     rows = embeddings.select(
-        F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>").alias("vector")
+        F.col("vec_id").cast("bigint"), F.col("embedding").cast(kind).alias("vector")
     ).withColumn("key", F.expr("unhex(md5(to_json(vector)))"))
     distinct = written(
         rows.where(_LINKABLE)
@@ -61,7 +74,7 @@ def embedding_groups(
         .agg(*map(F.expr, ("min(vec_id) AS node", "count(*) AS copies", "first(vector) AS vector")))
         .withColumn("point", F.monotonically_increasing_id())
     )
-    found = written(_findings(distinct, threshold, block_rows, max_pivots))
+    found = written(_findings(distinct, threshold, block_rows, max_pivots, grove_bytes))
     nodes = distinct.select("point", "node")
     links = found.join(nodes, "point").join(nodes.toDF("partner", "peer"), "partner")
     components = connected_components(links.select("node", "peer"))
@@ -73,9 +86,12 @@ def embedding_groups(
     return groups.withColumn("kept", F.expr("vec_id <=> component_id"))
 
 
-def _findings(distinct: DataFrame, threshold: float, block_rows: int, max_pivots: int) -> DataFrame:
+def _findings(
+    distinct: DataFrame, threshold: float, block_rows: int, max_pivots: int, grove_bytes: int
+) -> DataFrame:
     """Rows of ``point``, a number of rows ``close`` to it, and a ``partner`` in its component."""
-    count = min(max_pivots, math.ceil(distinct.count() / block_rows))
+    points, longest = distinct.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").first()
+    count = min(max_pivots, math.ceil(points / block_rows))
     drawn = [row.vector for row in distinct.orderBy("key").select("vector").take(count)]
     pivots = {
         length: directions(np.array([vector for vector in drawn if len(vector) == length]))
@@ -86,8 +102,12 @@ def _findings(distinct: DataFrame, threshold: float, block_rows: int, max_pivots
     in_bulk = placed.join(F.broadcast(pairs.where("close")), "cell").select(
         "point", F.col("other_copies").alias("close"), F.col("other_point").alias("partner")
     )
-    undecided = pairs.where("NOT close").select("cell", "other_cell", "other_blocks")
-    return in_bulk.union(_traverse_blocks(placed, undecided, threshold))
+    cores = distinct.sparkSession.sparkContext.defaultParallelism
+    # A grove holds as much as a task can, unless that leaves fewer pairs of groves than cores.
+    shared_out = math.ceil(points / math.isqrt(2 * cores))
+    grove_rows = max(1, min(grove_bytes // (8 * longest), shared_out))
+    meetings = _meetings(_trees(placed), pairs.where("NOT close"), grove_rows)
+    return in_bulk.union(_traverse(meetings, threshold))
 
 
 def _cells(
@@ -97,6 +117,7 @@ def _cells(
 
     The vectors within half the reach of their nearest pivot all link with each other. Where they
     are many, they form a cell of their own. Lengths that no pivot has share one cell, of length 0.
+    With all cells laid end to end, a block is named by the row at which it would start.
     """
     shared = distinct.sparkSession.sparkContext.broadcast(pivots)
 
@@ -121,14 +142,18 @@ def _cells(
         .agg(*map(F.expr, measures), F.min("point").alias("point"))
         .withColumn("cell", F.expr(f"xxhash64(length, pivot, core AND 4 * points >= {block_rows})"))
     )
-    cells = rings.groupBy("cell", "length", "pivot").agg(
-        F.ceil(F.sum("points") / block_rows).alias("blocks"),
-        *map(F.expr, measures[1:]),
-        F.min("point").alias("point"),
+    cells = (
+        rings.groupBy("cell", "length", "pivot")
+        .agg(*map(F.expr, ("sum(points) AS points", *measures[1:], "min(point) AS point")))
+        .selectExpr("*", f"ceil(points / {block_rows}) AS blocks", "points DIV blocks AS step")
+        .toArrow()
     )
-    layout = rings.select(*ring, "cell").join(cells.select("cell", "blocks"), "cell")
-    placed = placed.join(F.broadcast(layout), ring)
-    return placed.withColumn("block", F.expr("pmod(xxhash64(point), blocks)")), cells.toArrow()
+    sizes = cells["points"].to_numpy()
+    cells = cells.append_column("start", pa.array(sizes.cumsum() - sizes))
+    cuts = distinct.sparkSession.createDataFrame(cells.select(_CUTS))
+    placed = placed.join(F.broadcast(rings.select(*ring, "cell").join(cuts, "cell")), ring)
+    block = "start + step * pmod(xxhash64(point), blocks) AS block"
+    return placed.selectExpr("point", "copies", "vector", "cell", block), cells
 
 
 def _cell_pairs(cells: pa.Table, pivots: dict[int, np.ndarray], reach: float) -> pa.Table:
@@ -145,12 +170,14 @@ def _cell_pairs(cells: pa.Table, pivots: dict[int, np.ndarray], reach: float) ->
         {
             "cell": cells["cell"].take(one),
             "close": (apart + both_radii)[one, other] <= reach - MARGIN,
-            **{f"other_{c}": cells[c].take(other) for c in ("cell", "blocks", "copies", "point")},
+            **{f"other_{c}": cells[c].take(other) for c in (*_CUTS, "copies", "point")},
         }
     )
 
 
-def _traverse_blocks(placed: DataFrame, cell_pairs: DataFrame, threshold: float) -> DataFrame:
+def _trees(placed: DataFrame) -> DataFrame:
+    """A packed ``tree`` for each block, and for each ``length`` of vector in it."""
+
     def build(rows: pa.Table) -> pa.Table:
         points, copies = rows["point"].to_numpy(), rows["copies"].to_numpy()
         home = rows.select(["cell", "block"]).slice(0, 1).to_pylist()[0]
@@ -160,24 +187,45 @@ def _traverse_blocks(placed: DataFrame, cell_pairs: DataFrame, threshold: float)
             built.append(home | {"length": length, "tree": tree.to_bytes()})
         return pa.Table.from_pylist(built)
 
-    def traverse(meeting: pa.Table) -> pa.Table:
-        trees = [CoverTree.from_bytes(packed) for packed in meeting["tree"].to_pylist()]
-        if len(trees) == 2 or meeting["low"].equals(meeting["high"]):
-            return _summarise(trees, threshold)
-        return pa.table({})
-
-    trees = placed.groupBy("cell", "block").applyInArrow(
+    return placed.groupBy("cell", "block").applyInArrow(
         build, "cell BIGINT, block BIGINT, length BIGINT, tree BINARY"
     )
-    own, other = "array(cell, block)", "array(other_cell, other_block)"
+
+
+def _meetings(trees: DataFrame, cell_pairs: DataFrame, grove_rows: int) -> DataFrame:
+    """Each tree once for every pair of groves in which it meets one of its ``partners``' cells."""
+    others = cell_pairs.groupBy("cell").agg(
+        F.collect_list(F.struct(*(F.col(f"other_{c}").alias(c) for c in _CUTS))).alias("others")
+    )
+    blocks = "transform(others, o -> sequence(o.start, o.start + o.step * (o.blocks - 1), o.step))"
+    groves = f"array_distinct(transform(flatten({blocks}), start -> start DIV {grove_rows}))"
     return (
-        trees.join(F.broadcast(cell_pairs), "cell")
-        .withColumn("other_block", F.expr("explode(sequence(0, other_blocks - 1))"))
+        trees.join(F.broadcast(others), "cell")
+        .selectExpr("*", f"block DIV {grove_rows} AS grove", f"explode({groves}) AS other_grove")
         .selectExpr(
-            f"least({own}, {other}) AS low", f"greatest({own}, {other}) AS high", "length", "tree"
+            "least(grove, other_grove) AS low",
+            "greatest(grove, other_grove) AS high",
+            "others.cell AS partners",
+            "grove",
+            "cell",
+            "length",
+            "tree",
         )
-        .groupBy("low", "high", "length")
-        .applyInArrow(traverse, "point BIGINT, close BIGINT, partner BIGINT")
+    )
+
+
+def _traverse(meetings: DataFrame, threshold: float) -> DataFrame:
+    def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        present = [row for batch in batches for row in batch.to_pylist()]
+        for one, other in combinations_with_replacement(present, 2):
+            meet_here = {one["grove"], other["grove"]} == {one["low"], one["high"]}
+            if meet_here and other["cell"] in one["partners"]:
+                sides = [one] if one is other else [one, other]
+                trees = [CoverTree.from_bytes(side["tree"]) for side in sides]
+                yield from _summarise(trees, threshold).to_batches()
+
+    return meetings.groupBy("low", "high", "length").applyInArrow(
+        traverse, "point BIGINT, close BIGINT, partner BIGINT"
     )
 
 
@@ -211,4 +259,5 @@ def _by_length(vectors: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
     lengths = np.diff(flat_lists(vectors)[1])
     for length in np.unique(lengths).tolist():
         rows = np.flatnonzero(lengths == length)
-        yield length, rows, vectors.take(rows).flatten().to_numpy().reshape(-1, length)
+        numbers = vectors.take(rows).flatten().to_numpy().astype(np.float64, copy=False)
+        yield length, rows, numbers.reshape(-1, length)

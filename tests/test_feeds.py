@@ -1,5 +1,6 @@
 """Loading landed responses and files. The broken bodies are made up for these tests."""
 
+import random
 from datetime import date
 
 import pytest
@@ -32,6 +33,30 @@ def test_arrays_pair_on_the_millisecond_not_the_position(spark):
     assert tuples(aligned) == [(7, 1, "aaa", 0.15, None, 10.0), (7, 3, "aaa", 0.3, 3.0, 30.0)]
 
 
+def test_short_and_very_long_arrays_pair_as_by_lookup(spark):
+    draw, names = random.Random(1), ("prices", "market_caps", "total_volumes")
+
+    def body(length, in_step):
+        instants = range(-length // 2, length // 2)
+        common = draw.choice([draw.sample, draw.choices])(instants, k=length)
+        listed = (common if in_step else draw.choices(instants, k=length) for _ in names)
+        arrays = ([[ms, draw.choice([None, draw.random()])] for ms in some] for some in listed)
+        return dict(zip(names, arrays))
+
+    def last_known(pairs):
+        return dict(pairs) | {ms: value for ms, value in pairs if value is not None}
+
+    lengths = [*range(8)] * 5 + [30_000]
+    bodies = [body(length, in_step) for length in lengths for in_step in (True, False)]
+    expected = []
+    for number, arrays in enumerate(bodies):
+        lookups = [last_known(arrays[name]) for name in names]
+        shared = sorted(set.intersection(*map(set, lookups)))
+        expected += [(number, ms, "aaa", *(known[ms] for known in lookups)) for ms in shared]
+    source = source_of(spark, chart_payloads=[response(*each) for each in enumerate(bodies)])
+    assert sorted(map(tuple, quality.align_metrics(spark, source).collect())) == expected
+
+
 def test_each_rejected_chart_is_recorded_once_with_its_reason(spark, output):
     good = chart([("2024-01-02", 1.0)])
     responses = [

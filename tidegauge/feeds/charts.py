@@ -57,31 +57,47 @@ def screen_both_ways(responses: DataFrame) -> DataFrame:
 def align_metrics(charts: DataFrame, measures: Sequence[str] = PRICE_MEASURES) -> DataFrame:
     """One row per usable response and millisecond ``ts_ms`` that all of its arrays hold.
 
-    This is an inner join on the millisecond, never a pairing by position. It runs inside each
-    response's row, so the points are not shuffled. Where an array repeats a millisecond, its last
-    non-null value counts.
+    This is an inner join on the millisecond. It runs inside each response's row, so the points are
+    not shuffled: arrays that list the same milliseconds, each once, are zipped, and any others are
+    sorted and merged. Where an array repeats a millisecond, its last non-null value counts.
     """
-    arrays = {measure: ARRAYS[measure] for measure in measures}
-    shared, *others = (f"transform(body.{name}, p -> p[0])" for name in arrays.values())
-    for instants in others:
-        shared = f"array_intersect({shared}, {instants})"
-    # Each array's milliseconds back to front, blanked where the value is null.
-    indexes = ", ".join(
-        f"reverse(transform(body.{name}, p -> IF(p[1] IS NULL, NULL, p[0]))) AS {name}"
-        for name in arrays.values()
-    )
-    # A response holds a year of points, and scanning so few beats building a map of them.
-    values = (
-        f"get(body.{name}, size({name}) - int(array_position({name}, ms)))[1] AS {measure}"
-        for measure, name in arrays.items()
-    )
+    arrays = [ARRAYS[measure] for measure in measures]
+    zipped = f"arrays_zip({', '.join(f'body.{name}' for name in arrays)})"
+    points = f"inline(IF({_in_step(*arrays)}, {zipped}, {_merged(arrays)}))"
+    values = (f"{ARRAYS[measure]}[1] AS {measure}" for measure in measures)
     return (
-        charts.selectExpr("*", f"inline(array(struct({shared} AS shared, {indexes})))")
-        .selectExpr("*", "explode(shared) AS ms")
-        .selectExpr("payload_id", "series", "bigint(ms) AS ts_ms", *values)
+        charts.selectExpr("payload_id", "series", points)
+        .selectExpr("payload_id", "series", f"bigint({arrays[0]}[0]) AS ts_ms", *values)
+        .where("ts_ms IS NOT NULL")
     )
 
 
+def _in_step(first: str, *others: str) -> str:
+    """SQL for whether a body's arrays list the same milliseconds in the same order, each once."""
+    instants = "transform(body.{}, p -> bigint(p[0]))".format
+    as_long = "".join(f"size(body.{name}) = size(body.{first}) AND " for name in others)
+    equal = "".join(f"{instants(name)} = ms AND " for name in others)
+    return as_long + _let("ms", instants(first), f"{equal}size(array_distinct(ms)) = size(ms)")
+
+
+def _merged(arrays: Sequence[str]) -> str:
+    """SQL for the sort-merge join of a body's arrays: structs of a pair from each, among nulls."""
+    entry = "struct(p[0] AS ms, {} AS side, IF(p[1] IS NULL, -1, i) AS rank, p AS pair)".format
+    sides = (f"transform(body.{name}, (p, i) -> {entry(n)})" for n, name in enumerate(arrays))
+    entries = f"sort_array(concat({', '.join(sides)}))"
+    outranked = "get(entries, i + 1).side <=> e.side AND get(entries, i + 1).ms = e.ms"
+    best = _let("entries", entries, f"filter(entries, (e, i) -> NOT ({outranked}))")
+    # Each array is left with one entry per millisecond, so a full run of them is a match.
+    is_full = f"e.side = 0 AND get(best, i + {len(arrays) - 1}).ms = e.ms"
+    run = ", ".join(f"best[i + {n}].pair AS {name}" for n, name in enumerate(arrays))
+    return _let("best", best, f"transform(best, (e, i) -> IF({is_full}, struct({run}), NULL))")
+
+
+def _let(name: str, value: str, result: str) -> str:
+    """SQL for ``result``, in which ``name`` stands for ``value``, computed only once."""
+    return f"transform(array({value}), {name} -> {result})[0]"
+
+
 def chart_points(charts: DataFrame, measures: Sequence[str] = PRICE_MEASURES) -> DataFrame:
     """Aligned points in the form of live quotes. A later response outranks an earlier one."""
     points = align_metrics(charts, measures).withColumnRenamed("payload_id", "point_id")

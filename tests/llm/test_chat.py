@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import plan_of
-from tidegauge.llm.chat import format_conversations
+from tidegauge.llm.chat import format_conversations, link_messages
 from tidegauge.llm.json_schema import violations
 
 TURNS = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
@@ -140,6 +140,36 @@ def test_long_and_crowded_conversations_come_in_bounded_rows(spark):
     assert max(row.n_messages for row in parts) < 64
 
 
+def test_each_message_carries_its_own_problems(spark):
+    rows = [
+        (None, None, "assistant", call("b", "a", "z", name="nope") + call("a")),
+        (None, 1, "user", "Well?"),
+        *[(None, 2, "tool", result("a"))] * 2,
+        (None, 3, "tool", result("a", "again")),
+    ]
+    linked = link_messages(spark.createDataFrame(rows, TURNS), TOOLS).orderBy("place")
+    assert [(row.role, row.n_calls, row.problems) for row in linked.collect()] == [
+        ("assistant", 2, ["unanswered_call", "unknown_dependency", "unknown_tool"]),
+        *[("tool", 0, [])] * 2,
+        ("user", 0, []),
+        ("tool", 0, ["repeated_result"]),
+    ]
+
+
+def test_results_and_problems_follow_their_call_into_its_part(spark):
+    names = [f"c{n}" for n in range(60)]
+    rows = [(1, 0, "assistant", call(name, *["z"] * (name == "c7"))) for name in names]
+    rows += [(1, 100 + n, "tool", result(name)) for n, name in enumerate(names)]
+    turns = spark.createDataFrame(rows, TURNS)
+    parts = format_conversations(turns, TOOLS, segment_turns=4).collect()
+    assert len(parts) > 1 and sum(row.n_messages for row in parts) == len(rows)
+    for row in parts:
+        messages = json.loads(row.json)["messages"]
+        asked = [each["tool_calls"][0]["id"] for each in messages[::2]]
+        assert [each["tool_call_id"] for each in messages[1::2]] == asked
+        assert row.problems == ["unknown_dependency"] * ("c7" in asked)
+
+
 def test_an_empty_table_has_no_conversations(spark):
     assert format_conversations(spark.createDataFrame([], TURNS), {}).collect() == []
 

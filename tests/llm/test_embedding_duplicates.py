@@ -117,5 +117,16 @@ def test_a_cosine_right_on_the_threshold_links():
     assert not list(close_nodes(left, right, np.nextafter(0.8, 1)))
 
 
+@pytest.mark.parametrize("dimensions", [2, 64, 3072])
+def test_cosines_that_single_precision_cannot_tell_apart_are_judged_right(dimensions):
+    [axis], noise = directions(cloud(13, 1, dimensions)), cloud(14, 200, dimensions)
+    sideways = directions(noise - np.outer(noise @ axis, axis))
+    cosines = 0.9 + np.linspace(-1e-8, 1e-8, 200)[:, None]
+    ring = tree_of(cosines * axis + np.sqrt(1 - cosines**2) * sideways)
+    nodes = np.concatenate([other for _, other in close_nodes(tree_of(axis[None]), ring, 0.9)])
+    linked = [ring.ids[ring.start[node] :][: ring.size[node]] for node in nodes]
+    assert sorted(np.concatenate(linked)) == list(range(100, 200))
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert embedding_groups(spark.createDataFrame([], SCHEMA)).collect() == []

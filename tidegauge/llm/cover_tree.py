@@ -19,7 +19,7 @@ from tidegauge.llm.batches import ranges
 # A chord that comes from a rounded cosine is off by far less. Bounds must hold by this margin.
 MARGIN = 1e-6
 
-_TILE_SIDE = 256
+_TILE_SIDE = 512
 
 
 class CoverTree(NamedTuple):
@@ -98,9 +98,13 @@ def close_nodes(
 
     A pair of nodes is dropped if even its nearest points must be too far apart, and reported whole
     if even its farthest must be close. Otherwise its children are visited, a tile at a time.
+
+    Centres are compared in single precision where that barely blurs the reach, with bounds widened
+    by the most that rounding can add up to. Points left in doubt are compared in double precision.
     """
     reach = chord(threshold)
-    left_units, right_units = directions(left.vectors), directions(right.vectors)
+    kind, rounding = _precision(left.vectors.shape[1], reach)
+    left_units, right_units = (directions(tree.vectors).astype(kind) for tree in (left, right))
     root = np.zeros(1, np.int64)
     waiting = [_Tile(root, root, np.ones((1, 1), np.bool_))]
     while waiting:
@@ -111,17 +115,20 @@ def close_nodes(
             for other in (side for side in below if open_columns[side.parents].any()):
                 cosines = one.centres @ other.centres.T
                 limit = reach + MARGIN + one.radii[:, None] + other.radii
-                i, j = np.divmod(np.flatnonzero(cosines >= 1 - limit**2 / 2), len(other.nodes))
+                least = (1 - limit**2 / 2 - rounding).astype(kind)
+                i, j = np.divmod(np.flatnonzero(cosines >= least), len(other.nodes))
                 asked = parents.pairs[one.parents[i], other.parents[j]]
                 if not asked.any():
                     continue
                 i, j = i[asked], j[asked]
                 a, b = one.nodes[i], other.nodes[j]
-                close = chord(cosines[i, j]) + left.radius[a] + right.radius[b] <= reach - MARGIN
+                apart = chord(cosines[i, j].astype(np.float64) - rounding)
+                close = apart + left.radius[a] + right.radius[b] <= reach - MARGIN
                 points = (left.size[a] == 1) & (right.size[b] == 1)
-                unsure = points & ~close
-                ends = left.vectors[left.start[a[unsure]]], right.vectors[right.start[b[unsure]]]
-                close[unsure] = _cosines(*ends) >= threshold
+                unsure = np.flatnonzero(points & ~close)
+                for some in np.array_split(unsure, 1 + len(unsure) // _TILE_SIDE):
+                    ends = left.vectors[left.start[a[some]]], right.vectors[right.start[b[some]]]
+                    close[some] = _cosines(*ends) >= threshold
                 if close.any():
                     yield a[close], b[close]
                 undecided = np.zeros(cosines.shape, np.bool_)
@@ -149,6 +156,12 @@ class _Side(NamedTuple):
     radii: np.ndarray
 
 
+def _precision(dimensions: int, reach: float) -> tuple[type[np.floating], float]:
+    """The type in which to take cosines of unit vectors, and how far off they can then be."""
+    single, double = ((dimensions + 4) * float(np.finfo(t).eps) for t in (np.float32, np.float64))
+    return (np.float32, single) if chord(1 - single) < reach / 8 else (np.float64, double)
+
+
 def _children(tree: CoverTree, nodes: np.ndarray, units: np.ndarray) -> Iterator[_Side]:
     """The nodes' children, a few at a time. Single points come apart, sharing one radius of 0."""
     children, parents = ranges(tree.child[nodes], tree.fanout[nodes])

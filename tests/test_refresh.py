@@ -6,8 +6,9 @@ from pathlib import Path
 
 import pytest
 
-from tests.building import AS_OF, bars, frame
+from tests.building import AS_OF, bars, frame, tuples
 from tests.comparing import assert_same_rows, sql_result
+from tidegauge.plans import refresh
 from tidegauge.plans.refresh import Job, RefreshError, daily_jobs, daily_refresh, run_jobs
 from tidegauge.sources import tables
 from tidegauge.sources.inputs import Inputs, read_input
@@ -18,6 +19,19 @@ def unreachable():
     raise OSError("the feed is down")
 
 
+@pytest.fixture
+def read_back(monkeypatch):
+    """The names of the tables that are read only to describe them."""
+    names, measure = [], refresh._measure
+
+    def noted(table, store):
+        names.append(table.name)
+        return measure(table, store)
+
+    monkeypatch.setattr(refresh, "_measure", noted)
+    return names
+
+
 @pytest.mark.parametrize(("mode", "suffix"), [("prod", "parquet"), ("local", "csv")])
 def test_both_modes_write_sixteen_tables_and_can_be_repeated(spark, awkward, output, mode, suffix):
     expected = sql_result("daily_refresh", awkward)
@@ -39,6 +53,29 @@ def test_the_tables_can_be_queried_by_name(spark, request, output, folder):
     assert all(column.description for column in spark.catalog.listColumns(view))
 
 
+def test_only_the_appended_log_is_read_back(spark, awkward, read_back):
+    assert_same_rows(daily_refresh(spark, awkward), sql_result("daily_refresh", awkward))
+    assert read_back == ["market_snapshots"]
+
+
+def test_empty_tables_are_counted_without_reading_them_back(spark, empty, read_back):
+    assert tuples(daily_refresh(spark, empty).drop("job")) == [(0, 0, None, None)] * 16
+    assert read_back == ["market_snapshots"]
+
+
+@pytest.mark.parametrize("table", [tables.DAILY_PRICES, tables.LATEST_CHART], ids=lambda t: t.name)
+def test_figures_count_null_keys_and_repeated_rows(spark, output, read_back, table):
+    whole = {**bars("aaa", [1.0])[0], "market_cap": 2.0, "total_volume": float("nan")}
+    odd = [whole | {"series": None, "close_date": AS_OF}, whole | {"close_date": None}, {}]
+    warehouse, rows = Warehouse(spark, output), frame(spark, "daily_prices", [whole, whole, *odd])
+    job = Job(table.name, table, lambda: warehouse.replace(table, rows))
+    (outcome,) = run_jobs([job], warehouse, AS_OF)
+    assert not read_back
+    assert (outcome.row_count, outcome.complete_rows) == (5, 2)
+    assert (outcome.first_date, outcome.last_date) == ("2025-09-16", "2025-09-17")
+    assert refresh._measure(table, warehouse).items() <= vars(outcome).items()
+
+
 def test_an_unknown_mode_is_refused(spark, empty):
     with pytest.raises(ValueError, match="prod, local"):
         daily_refresh(spark, empty, mode="test")

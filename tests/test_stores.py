@@ -9,6 +9,8 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tests.building import frame, source_of, tuples
@@ -95,6 +97,24 @@ def test_a_stop_just_before_the_switch_shows_none_of_the_merge(
     assert stored(warehouse, table) == [(JANUARY, 1.0), (MARCH.replace(day=11), 7.0)]
 
 
+@either_layout
+@pytest.mark.parametrize("write", ["replace", "append", "append_new", "merge"])
+def test_a_tally_describes_the_whole_table_or_stays_empty(spark, warehouse, table, write):
+    with warehouse.tallying(table, ["count(*) AS n"]) as tally:
+        warehouse.replace(table, prices(spark, {JANUARY: 1.0, FEBRUARY: 2.0}))
+        assert tally == {"n": 2}
+        getattr(warehouse, write)(table, prices(spark, {MARCH: 3.0}))
+    assert tally in ({}, {"n": warehouse.read(table).count()})
+
+
+def test_models_can_still_be_applied_after_a_tally(spark, warehouse):
+    with warehouse.tallying(DAILY_PRICES, ["count(*) AS n"]):
+        warehouse.replace(DAILY_PRICES, prices(spark, {JANUARY: 1.0}))
+    cases = spark.range(4).selectExpr("double(id > 1) AS label", "array(double(id)) AS x")
+    cases = cases.withColumn("features", array_to_vector("x"))
+    assert len(LogisticRegression(maxIter=1).fit(cases).transform(cases).collect()) == 4
+
+
 def test_merges_rewrite_only_their_partitions_and_reuse_space(spark, warehouse):
     warehouse.replace(MONTHLY, prices(spark, {JANUARY: 1.0, FEBRUARY: 2.0}))
     root = Path(warehouse.root)

refresh_and_report: count a table's rows while writing it

Symptom: Each refresh read all sixteen tables back right after writing them, only to get their row counts and date ranges.
Evidence: At ten times sf0.1, the 30 scans of freshly replaced tables were 11.9M of the 24.7M rows read and 60 of the 192 stages.
Fix: A Parquet replace observes the same aggregates in its last stage. The appended snapshot log, CSV folders and the table of a failed job are still read back.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2399 -> 2521 s, shuffle 5.09 -> 5.09 GB, spill 0.00 -> 0.00 GB, read 8.04 -> 4.78 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 9430 -> 9720 s, shuffle 28.02 -> 28.02 GB, spill 0.00 -> 0.00 GB, read 48.21 -> 28.55 GB, longest task 59 -> 64 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 2565 -> 2494 s, shuffle 5.09 -> 5.09 GB, spill 0.00 -> 0.00 GB, read 8.04 -> 4.78 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -226,12 +226,13 @@ def _shared(plan: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
 
 
 def _attempt(job: Job, store: Store) -> Outcome:
-    """Run a job, then validate its table by reading it back."""
+    """Run a job and validate its table: by what the write counted, or else by reading it back."""
     log.info("%s: started", job.name)
     started = time.monotonic()
     try:
-        job.run()
-        figures = _measure(job.table, store)
+        with store.tallying(job.table, _figures(job.table)) as tallied:
+            job.run()
+        figures = tallied or _measure(job.table, store)
     except Exception as error:
         log.exception("%s: failed", job.name)
         cause = f"{type(error).__name__}: {error}".splitlines()[0]
@@ -243,15 +244,19 @@ def _attempt(job: Job, store: Store) -> Outcome:
     return Outcome(job.name, "done", seconds, version=uuid.uuid4().hex, **figures)
 
 
-def _measure(table: Table, store: Store) -> dict[str, object]:
+def _figures(table: Table) -> list[str]:
+    """SQL for the figures of a table that an outcome holds."""
     complete = " AND ".join(f"{name} IS NOT NULL" for name in table.columns)
-    figures = store.read(table).selectExpr(
+    return [
         "count(*) AS row_count",
         f"count_if({complete}) AS complete_rows",
         f"string(min(date({table.date_column}))) AS first_date",
         f"string(max(date({table.date_column}))) AS last_date",
-    )
-    return figures.first().asDict()
+    ]
+
+
+def _measure(table: Table, store: Store) -> dict[str, object]:
+    return store.read(table).selectExpr(*_figures(table)).first().asDict()
 
 
 def _measure_earlier(table: Table, store: Store) -> dict[str, object]:

@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
@@ -87,6 +87,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def observed(rows: DataFrame, observation: Observation, aggregates: Sequence[str]) -> DataFrame:
+    """Have the next action on ``rows`` leave the values of SQL ``aggregates`` in ``observation``.
+
+    The rows move to a copy of their session. In Spark 4.1 a session that has seen an observation
+    can no longer be serialized, which would fail the ML models that the caller applies in it.
+    """
+    spark = rows.sparkSession
+    dataset = spark._jvm.org.apache.spark.sql.classic.Dataset
+    moved = dataset.ofRows(spark._jsparkSession.cloneSession(), rows._jdf.logicalPlan())
+    return DataFrame(moved, spark).observe(observation, *map(F.expr, aggregates))
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Count narrow ``rows`` and mark them for broadcast if they are few. Many are left to shuffle.
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +43,14 @@ class Store(ABC):
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add all of ``rows``, leaving the stored ones in place."""
 
+    @contextmanager
+    def tallying(self, table: Table, aggregates: Sequence[str]) -> Iterator[dict[str, object]]:
+        """Yield a dict for the values of SQL ``aggregates`` over ``table`` as a block leaves it.
+
+        It stays empty unless the store can tell them from the block's writes alone.
+        """
+        yield {}
+
     def find(self, table: Table) -> DataFrame | None:
         """The stored rows, or None if the table has never been written."""
         return self.read(table) if self.exists(table) else None

@@ -14,15 +14,16 @@ A partition is ``period=<date>``, ``bucket=<number>`` or both, as the table decl
 from __future__ import annotations
 
 import secrets
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType
 
-from tidegauge.session import cached
+from tidegauge.session import cached, observed
 from tidegauge.sources import catalog
 from tidegauge.sources.files import Bookmark, DaySet, Record
 from tidegauge.sources.schema import SchemaError, Table
@@ -44,9 +45,20 @@ class _Layout(NamedTuple):
         return f"int({_among(table, self.flipped)})"
 
 
+class _Tally(NamedTuple):
+    """The aggregates that are wanted of a table, and their values while these are known."""
+
+    aggregates: Sequence[str]
+    values: dict[str, object]
+
+
 class Warehouse(Store):
     """The Parquet store that jobs use by default."""
 
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        super().__init__(spark, root)
+        self._tallies: dict[str, _Tally] = {}
+
     def exists(self, table: Table) -> bool:
         return self._layout(table) is not None
 
@@ -97,13 +109,29 @@ class Warehouse(Store):
             if self.exists(table):
                 self._update_view(table)
 
+    @contextmanager
+    def tallying(self, table: Table, aggregates: Sequence[str]) -> Iterator[dict[str, object]]:
+        """A replace sees every row, so it fills the dict. An append or a merge empties it again."""
+        tally = self._tallies[table.name] = _Tally(aggregates, {})
+        try:
+            yield tally.values
+        finally:
+            del self._tallies[table.name]
+
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Truncate and reload: partitions that ``rows`` do not fill are gone afterwards."""
         live = self._layout(table)
         idle = _Layout("b" if live and live.side == "a" else "a")
-        writer = _writer(table, rows, idle).option("partitionOverwriteMode", "static")
+        placed = _placed(table, rows)
+        if tally := self._tallies.get(table.name):
+            # Only after the last shuffle does Spark count a task that runs twice just once.
+            observation = Observation()
+            placed = observed(placed, observation, tally.aggregates)
+        writer = _writer(table, placed, idle).option("partitionOverwriteMode", "static")
         writer.parquet(self._path(table, idle), mode="overwrite")
         self._switch(table, idle)
+        if tally:
+            tally.values.update(observation.get)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         live = self._layout(table)
@@ -112,7 +140,9 @@ class Warehouse(Store):
             return
         # Under a shared attempt number, this write would commit what a killed one left behind.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
-        _writer(table, rows, live).options(**attempt).parquet(self._path(table, live), "append")
+        self._clear_tally(table)
+        writer = _writer(table, _placed(table, rows), live).options(**attempt)
+        writer.parquet(self._path(table, live), "append")
         self._update_view(table)
 
     def merge(
@@ -135,7 +165,8 @@ class Warehouse(Store):
                 return frozenset()
             touched = _partitions(table, incoming)
             if touched:
-                merged = combine(self._read_partitions(table, touched), incoming)
+                self._clear_tally(table)
+                merged = _placed(table, combine(self._read_partitions(table, touched), incoming))
                 after = _Layout(live.side, live.flipped ^ touched)
                 writer = _writer(table, merged, after).option("partitionOverwriteMode", "dynamic")
                 writer.parquet(self._path(table, after), mode="overwrite")
@@ -152,6 +183,10 @@ class Warehouse(Store):
             changed = table.project(combine(stored, incoming)).subtract(table.project(stored))
             self.merge(table, changed)
 
+    def _clear_tally(self, table: Table) -> None:
+        if tally := self._tallies.get(table.name):
+            tally.values.clear()
+
     def _read_partitions(self, table: Table, partitions: Collection[str]) -> DataFrame:
         return self._scan(table).where(_among(table, partitions)).drop(*_FOLDER_COLUMNS)
 
@@ -207,14 +242,21 @@ class Warehouse(Store):
             catalog.point_view(self.spark, database, f"{self.root}/_database", table, live)
 
 
-def _writer(table: Table, rows: DataFrame, layout: _Layout) -> DataFrameWriter:
+def _placed(table: Table, rows: DataFrame) -> DataFrame:
+    """The rows as the table declares them, with their partition, in the tasks that write them."""
     rows = table.conform(rows)
     if not table.partition_columns:
-        return rows.write
+        return rows
     placed = table.with_partition(rows)
     if table.gathered:
         # Rebalancing gathers a small partition into one file and splits a large one among tasks.
         placed = placed.hint("rebalance", *table.partition_columns)
+    return placed
+
+
+def _writer(table: Table, placed: DataFrame, layout: _Layout) -> DataFrameWriter:
+    if not table.partition_columns:
+        return placed.write
     placed = placed.withColumn("copy", F.expr(layout.live_copy(table)))
     return placed.write.partitionBy("copy", *table.partition_columns)
 

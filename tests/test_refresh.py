@@ -103,6 +103,23 @@ def test_a_restart_redoes_only_what_an_outage_left_missing_or_stale(spark, awkwa
     assert_same_rows(resumed, sql_result("daily_refresh", awkward))
 
 
+def test_an_outage_and_its_restart_read_no_new_table_back(spark, awkward, output, read_back):
+    warehouse = Warehouse(spark, output)
+    stale = [*bars("aaa", [1.0, None]) * 2, *bars(None, [3.0]), {}]
+    warehouse.replace(tables.DAILY_PRICES, frame(spark, "daily_prices", stale))
+
+    def row_counts(source):
+        outcomes = run_jobs(daily_jobs(source, warehouse, AS_OF), warehouse, AS_OF, resume=True)
+        return {outcome.job: outcome.row_count for outcome in outcomes}
+
+    during = row_counts(Inputs(awkward).with_readers(chart_payloads=unreachable))
+    assert during["ingest_market_chart"] == 6
+    assert {during[table.name] for table in tables.INDICATOR_TABLES} == {5}
+    expected = sql_result("daily_refresh", awkward).to_pylist()
+    assert row_counts(awkward) == {row["job"]: row["row_count"] for row in expected}
+    assert sorted(read_back) == ["daily_prices", "market_snapshots"]
+
+
 def test_staleness_survives_a_stop_between_a_job_and_its_dependant(spark, output):
     warehouse, rows = Warehouse(spark, output), frame(spark, "daily_prices", bars("aaa", [1.0]))
 

@@ -75,6 +75,19 @@ def test_a_refresh_parses_charts_once_and_shuffles_prices_once(spark, sample, wr
     assert one_pass.count("Exchange") == one_pass.count("FileScan") == 1
 
 
+def test_one_write_computes_the_indicators_for_all_five(spark, awkward, monkeypatch):
+    found_filled, conform = [], Table.conform
+
+    def noted(table, rows):
+        cache = rows.select("*")._jdf.queryExecution().optimizedPlan().cacheBuilder()
+        found_filled.append(cache.isCachedColumnBuffersLoaded())
+        return conform(table, rows)
+
+    monkeypatch.setattr(Table, "conform", noted)
+    JOBS["dashboard_chart_rows"](spark, awkward)
+    assert found_filled == [False, True, True, True, True]
+
+
 def test_the_panel_opens_recent_quarters_only_and_shuffles_once(spark, sample, plan_of):
     plan = plan_of(JOBS["indicator_panel"](spark, sample))
     assert plan.count("Exchange") == 1

dashboard_chart_rows: compute the indicators once for five exports

Symptom: The five exports started together on an unfilled cache, so each ran its own stage to fill it and some partitions were computed twice.
Evidence: At ten times sf0.1, the filling stage ran five times, and 118 MB of shuffle was read where 113 MB had been written.
Fix: Write the first table alone, which fills the cache, and then the other four side by side. indicator_panel shares this code.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1055 -> 1071 s, shuffle 1.10 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 20.68 -> 13.94 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4231 -> 4176 s, shuffle 6.60 -> 4.29 GB, spill 0.00 -> 0.00 GB, read 123.66 -> 83.48 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1131 -> 1086 s, shuffle 1.10 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 20.68 -> 13.94 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -94,8 +94,11 @@ def bollinger_bands(
 
 def write_indicator_tables(bars: DataFrame, store: Store) -> None:
     """Rebuild all five indicator tables from one pass over the bars."""
+    first, *others = tables.INDICATOR_TABLES
     with cached(with_indicators(bars)) as rows:
-        side_by_side(store.spark, lambda table: store.replace(table, rows), tables.INDICATOR_TABLES)
+        # Each write that finds the cache unfilled runs a stage of its own to fill it.
+        store.replace(first, rows)
+        side_by_side(store.spark, lambda table: store.replace(table, rows), others)
 
 
 def indicator_panel(

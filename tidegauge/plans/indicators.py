dashboard_chart_rows: export the averages without a second shuffle

Symptom: The SMA export shuffled the whole history by series again, although the indicator pass had just left each series in one task.
Evidence: At ten times sf0.1, that exchange moved 1,018,027 rows and was 39 of the 113 MB shuffled.
Fix: The indicator pass marks its tables as pregrouped, so the export only sorts within each task. Rows from any other caller are still shuffled.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1055 -> 1071 s, shuffle 1.10 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 20.68 -> 13.94 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4231 -> 4176 s, shuffle 6.60 -> 4.29 GB, spill 0.00 -> 0.00 GB, read 123.66 -> 83.48 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1131 -> 1086 s, shuffle 1.10 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 20.68 -> 13.94 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,7 +95,8 @@ def bollinger_bands(
 
 def write_indicator_tables(bars: DataFrame, store: Store) -> None:
     """Rebuild all five indicator tables from one pass over the bars."""
-    first, *others = tables.INDICATOR_TABLES
+    # The pass leaves each series in one task, which Spark forgets once rows go through Python.
+    first, *others = (replace(table, pregrouped=True) for table in tables.INDICATOR_TABLES)
     with cached(with_indicators(bars)) as rows:
         # Each write that finds the cache unfilled runs a stage of its own to fill it.
         store.replace(first, rows)

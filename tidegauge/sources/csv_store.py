@@ -70,5 +70,7 @@ class CsvStore(Store):
 def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
     rows, order = table.conform(rows), table.key
     if table.newest_first:
-        rows, order = rows.repartition("series"), ("series", F.desc(table.date_column))
+        order = ("series", F.desc(table.date_column))
+        if not table.pregrouped:
+            rows = rows.repartition("series")
     return rows.sortWithinPartitions(*order).write.options(**_DIALECT)

@@ -26,7 +26,8 @@ class Table:
     ``key`` identifies a row. The table is partitioned by the ``grain`` of ``date_column``, if it
     has one, and into ``buckets`` by the hash of ``series``, if it has any. A write shuffles each
     partition's rows together if they are to be ``gathered``; otherwise every task writes its own
-    share of each. ``newest_first`` is the order of a series' lines in a CSV export.
+    share of each. ``newest_first`` is the order of a series' lines in a CSV export, which
+    shuffles the rows by series unless they come ``pregrouped``, each series whole in one task.
     """
 
     name: str
@@ -38,6 +39,7 @@ class Table:
     buckets: int = 0
     gathered: bool = True
     newest_first: bool = False
+    pregrouped: bool = False
 
     @property
     def schema(self) -> StructType:
